@@ -20,8 +20,8 @@ from tests.support import (
 from wickline.functions.utc import DAY, HOUR
 from wickline.schemas import BAR_COLUMNS
 
-CLEAN_PAIRS = ("QORVEX_SPOT_AAA_USD", "OTHER_SPOT_AAA_USD", 'X_SPOT_B,"V2"_USD', "É猫_SPOT_ZYRAQ_EUR")
-DIRTY_PAIRS = ("QORVEX_SPOT_AAA_USD ", "qorvex_spot_aaa_usd", "X_FTS_C_USD_26", "X_IDX_C", "SOLO", "")
+CLEAN_PAIRS = ("QORVEX_SPOT_AAA_USD", "Y_SPOT_AAA_USD", 'X_SPOT_B,"V2"_USD', "É猫_SPOT_ZYRAQ_EUR")
+DIRTY_PAIRS = ("QORVEX_SPOT_AAA_USD ", "qorvex_spot_aaa_usd", "X_FTS_C_USD_6", "X_IDX_C", "ONE", "")
 PAIRS = CLEAN_PAIRS + DIRTY_PAIRS
 
 _PAYLOAD_FAULTS = (
@@ -129,7 +129,8 @@ class _Market:
             starts = map(time, self.random.sample(range(4, 12), self.random.randint(0, 3)))
             lines = [csv_line(row) for row in self.bars(self.random.choice(PAIRS), starts, period)]
             lines = [self.random.choice(_LINE_FAULTS)(t) if self.chance(0.2) else t for t in lines]
-            staged_at, line_end = day(self.random.randint(9, 12)), self.random.choice(["\n", "\r\n"])
+            staged_at = day(self.random.randint(9, 12))
+            line_end = self.random.choice(["\n", "\r\n"])
             rows.append(staged_file(file_id, feed, staged_at, lines, line_end))
         return rows
 

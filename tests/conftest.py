@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_market
 from tests.support import write_datasets
+from wickline.sources.files import Files
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,38 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_at_every_step(monkeypatch):
+    """Run an action again and again, stopping it once before and once after each table changes.
+
+    Returns the number of stops that it took for the action to get through.
+    """
+    publish = Files.create_text
+
+    def run(action):
+        stopped = set()
+
+        def stop_once(*place):
+            if place not in stopped:
+                stopped.add(place)
+                raise RuntimeError("stopped by the test")
+
+        def publish_with_stops(files, path, text):
+            table = path.rpartition("/versions/")[0]
+            stop_once(table, "before")
+            publish(files, path, text)
+            stop_once(table, "after")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Files, "create_text", publish_with_stops)
+            while True:
+                try:
+                    action()
+                    return len(stopped)
+                except Exception as error:
+                    if "stopped by the test" not in str(error):
+                        raise
+
+    return run

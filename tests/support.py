@@ -1,8 +1,9 @@
 """Building small inputs, and comparing results as bags of rows."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -12,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wickline.functions.utc import DAY, HOUR
+from wickline.plans.catalog import all_queries, sql_of
 from wickline.schemas import BAR, BAR_COLUMNS, DATASETS
 
 ORIGIN = datetime(2026, 3, 1, tzinfo=UTC)
+# A line is fitted from sums of squares, so its errors are relative to the price level.
+FITTED_LINES = ("forecast_fit", "forecast_trend", "forecast_model_selection")
 
 
 def day(number):
@@ -150,8 +154,11 @@ def assert_same_rows(actual, expected, row_tolerance=0.0):
     assert len(actual) == len(expected)
     names = list(expected[0]) if expected else []
     assert not actual or set(actual[0]) == set(names)
-    bags = [sorted(([row[n] for n in names] for row in rows), key=_order) for rows in (actual, expected)]
-    for got, wanted in zip(*bags):
+
+    def in_order(rows):
+        return sorted(([row[name] for name in names] for row in rows), key=_order)
+
+    for got, wanted in zip(in_order(actual), in_order(expected)):
         slack = row_tolerance * max((abs(v) for v in wanted if isinstance(v, float)), default=0)
         for name, a, b in zip(names, got, wanted):
             both_doubles = isinstance(a, float) and isinstance(b, float)
@@ -159,6 +166,24 @@ def assert_same_rows(actual, expected, row_tolerance=0.0):
             assert same, f"{name}: {a!r} is not {b!r}\n got {got}\n not {wanted}"
 
 
+def assert_matches_sql(spark, name, data_dir):
+    """A ready-made query has the columns and rows of its SQL, and is not empty."""
+    query = all_queries()[name]
+    actual, expected = query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert actual.num_rows > 0
+    assert_same_rows(actual, expected, 1e-7 if name in FITTED_LINES else 0.0)
+
+
+def final_plan(rows):
+    """The physical plan of ``rows`` as it was executed."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""

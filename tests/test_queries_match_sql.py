@@ -2,34 +2,29 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows
 from wickline.plans.catalog import all_queries, sql_of
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
-# A line is fitted from sums of squares, so its errors are relative to the price level.
-ROW_TOLERANCE = dict.fromkeys(["forecast_fit", "forecast_trend", "forecast_model_selection"], 1e-7)
-
-
-def check_against_sql(spark, name, data_dir):
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    expected = run_sql(sql_of(QUERIES[name]), data_dir)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected, ROW_TOLERANCE.get(name, 0.0))
-    return actual.num_rows
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_sample_data(spark, sample_dir, name):
-    assert check_against_sql(spark, name, sample_dir) > 0
+    assert_matches_sql(spark, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_data(spark, awkward_dir, name):
-    assert check_against_sql(spark, name, awkward_dir) > 0
+    assert_matches_sql(spark, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_data(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).count() == (9 if name == "quality_report" else 0)
+
+
+@pytest.mark.parametrize("other", [[1e-8], [1e-8, 1e-8], [1.000001e-8, None], [1e-8, 0.0]])
+def test_the_comparison_notices_small_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([{"x": x} for x in other], [{"x": 1e-8}, {"x": None}])

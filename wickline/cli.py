@@ -1,0 +1,260 @@
+"""Run a batch job, a streaming job or a ready-made query.
+
+An input path names a published table or plain Parquet, unless --raw is given.
+"""
+
+import argparse
+import inspect
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wickline.forecasting.methods import METHODS
+from wickline.functions.utc import DAY, HOUR
+from wickline.jobs import analytics, daily, extracts, forecasts, loads, maintenance
+from wickline.operators.merge import PROVISIONAL
+from wickline.operators.selection import LOOKBACK_DAYS
+from wickline.plans.catalog import all_queries
+from wickline.runtime import session_builder
+from wickline.schemas import BAR, PRICES, RESPONSE, STAGED_FILE, TRADE, VOLUME
+from wickline.sources.csv_stage import CsvStage
+from wickline.sources.datasets import read_input
+from wickline.sources.landing import read_response_files, read_staged_csv_files
+from wickline.sources.table import Table
+from wickline.streaming.bar_tables import InsertOnlyBars, LiveForecasts, LiveIndicators, UpsertBars
+from wickline.streaming.feeds import landing_stream
+from wickline.streaming.responses import DailyRefresh, FeedHealth
+from wickline.streaming.trades import ForecastAlerts, LiveHourlyBars, LiveTicker
+
+STREAMS = {
+    "upsert": UpsertBars,
+    "insert-only": InsertOnlyBars,
+    "hourly-bars": LiveHourlyBars,
+    "ticker": LiveTicker,
+    "feed-health": FeedHealth,
+}
+STREAMS_OVER_STORED_BARS = {
+    "indicators": LiveIndicators,
+    "forecasts": LiveForecasts,
+    "alerts": ForecastAlerts,
+    "daily": DailyRefresh,
+}
+
+_FORECAST = forecasts.DAILY_OPENS
+OPTIONS = {
+    "responses": {"required": True, "help": "landed responses"},
+    "files": {"required": True, "help": "staged CSV files"},
+    "raw": {"action": "store_true", "help": "the input is a folder of raw files"},
+    "bars": {"required": True, "help": "bars to read"},
+    "trades": {"required": True, "help": "trades to read"},
+    "table": {"required": True, "help": "the table to change"},
+    "daily-table": {"required": True, "help": "the table of daily bars"},
+    "hourly-table": {"required": True, "help": "the table of hourly bars"},
+    "quarantine": {"required": True, "help": "the table for what is refused or removed"},
+    "output": {"required": True, "help": "the folder for the results"},
+    "lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days of history to accept"},
+    "purge-hours": {"type": float, "default": PROVISIONAL / HOUR, "help": "provisional hours"},
+    "no-purge": {"action": "store_true", "help": "only replace bars that are delivered again"},
+    "run-at": {"type": datetime.fromisoformat, "help": "the run's UTC time, if not now"},
+    "method": {"choices": METHODS, "default": _FORECAST.method.name, "help": "how to forecast"},
+    "target": {"choices": (*PRICES, VOLUME), "default": _FORECAST.target, "help": "its column"},
+    "hourly": {"action": "store_true", "help": "the bars are hourly, not daily"},
+    "horizon": {"type": int, "default": _FORECAST.horizon, "help": "steps to forecast"},
+    "level": {"type": float, "default": _FORECAST.level, "help": "coverage of the intervals"},
+    "on-error": {"choices": ("skip", "abort"), "default": "skip", "help": "for unfittable series"},
+    "job": {"required": True, "choices": [*STREAMS, *STREAMS_OVER_STORED_BARS]},
+    "landing": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "stored-bars": {"help": f"bars to start from, for {', '.join(STREAMS_OVER_STORED_BARS)}"},
+    "interval": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
+    "max-files": {"type": int, "help": "the most files in one batch"},
+    "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "%(choices)s"},
+    "data": {"required": True, "help": "the folder of input datasets"},
+    "save-as": {"help": "publish the result as this table instead of showing its first rows"},
+}
+
+
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.raw:
+        return read_response_files(spark, args.responses)
+    return read_input(spark, args.responses, RESPONSE)
+
+
+def _run_time(args: Namespace) -> datetime:
+    return args.run_at or datetime.now(UTC)
+
+
+def load_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge the unseen bars of history responses into the daily table."""
+    table = loads.daily_table(spark, args.table)
+    loads.load_history(_responses(spark, args), table, args.lookback_days)
+
+
+def refresh_latest(spark: SparkSession, args: Namespace) -> None:
+    """Apply hourly polls to the hourly table."""
+    purge = None if args.no_purge else args.purge_hours * HOUR
+    loads.refresh_latest(_responses(spark, args), loads.hourly_table(spark, args.table), purge)
+
+
+def load_files(spark: SparkSession, args: Namespace) -> None:
+    """Validate staged CSV files and load them into the daily and hourly tables."""
+    if args.raw:
+        files = read_staged_csv_files(spark, args.files)
+    else:
+        files = read_input(spark, args.files, STAGED_FILE)
+    loads.load_staged_files(
+        files,
+        loads.daily_table(spark, args.daily_table),
+        loads.hourly_table(spark, args.hourly_table),
+        Table(spark, args.quarantine),
+    )
+
+
+def import_bars(spark: SparkSession, args: Namespace) -> None:
+    """Create a bar table from existing bars, unless it exists already."""
+    bar_table = loads.hourly_table if args.hourly else loads.daily_table
+    bar_table(spark, args.table).create_if_absent(read_input(spark, args.bars, BAR))
+
+
+def export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Export bars as compressed CSV files, and print the folder that holds them."""
+    stage = CsvStage(spark, args.output, compressed=True).replace(read_input(spark, args.bars, BAR))
+    print(*stage.folders())
+
+
+def extract_history(spark: SparkSession, args: Namespace) -> None:
+    """Export each pair's newest usable history response as CSV."""
+    extracts.extract_history(_responses(spark, args), args.output, args.lookback_days)
+
+
+def extract_latest(spark: SparkSession, args: Namespace) -> None:
+    """Export each pair's newest polled bar as CSV."""
+    extracts.extract_latest(_responses(spark, args), args.output)
+
+
+def build_indicators(spark: SparkSession, args: Namespace) -> None:
+    """Replace the four indicator tables, check them, and snapshot the pairs that pass."""
+    analytics.build_indicators(read_input(spark, args.bars, BAR), args.output, _run_time(args))
+
+
+def check_indicators(spark: SparkSession, args: Namespace) -> int:
+    """Check the stored indicator tables; the exit status is 1 if any check fails."""
+    models = analytics.IndicatorTables(spark, args.output).read()
+    report = analytics.run_checks(spark, models, args.output)
+    report.results.read().show()
+    return 0 if report.passed() else 1
+
+
+def trades_to_indicators(spark: SparkSession, args: Namespace) -> None:
+    """Build daily bars from raw trades, and the indicator tables from those."""
+    analytics.indicators_from_trades(read_input(spark, args.trades, TRADE), args.output)
+
+
+def forecast(spark: SparkSession, args: Namespace) -> None:
+    """Train a model per pair, and publish its metrics and forecasts."""
+    method = METHODS[args.method](period=HOUR if args.hourly else DAY)
+    settings = forecasts.ForecastSettings(
+        method, args.target, args.horizon, args.level, args.on_error
+    )
+    forecasts.build_forecasts(read_input(spark, args.bars, BAR), args.output, settings)
+
+
+def daily_chain(spark: SparkSession, args: Namespace) -> None:
+    """Load history responses, then refresh indicators, checks, snapshots and forecasts."""
+    daily.run_daily_chain(
+        _responses(spark, args),
+        loads.daily_table(spark, args.table),
+        args.output,
+        _run_time(args),
+        lookback_days=args.lookback_days,
+        forecast=forecasts.ForecastSettings(horizon=args.horizon, level=args.level),
+    )
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Move repeats and unusable rows from the daily table to a quarantine."""
+    table = Table(spark, args.table)
+    maintenance.repair_history(table.read(), table, Table(spark, args.quarantine))
+
+
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Delete the provisional bars from the hourly table."""
+    maintenance.purge_recent(Table(spark, args.table), _run_time(args), args.purge_hours * HOUR)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Gather a table's scattered files, and print the folders that it no longer uses."""
+    for folder in Table(spark, args.table).compact().unused_folders():
+        print(folder)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume a streaming job on a landing folder."""
+    if args.job in STREAMS:
+        job = STREAMS[args.job](spark, args.output)
+    elif args.stored_bars:
+        stored = read_input(spark, args.stored_bars, BAR)
+        job = STREAMS_OVER_STORED_BARS[args.job](spark, args.output, stored)
+    else:
+        raise SystemExit(f"the job {args.job} needs --stored-bars")
+    landed = landing_stream(spark, args.landing, job.input_schema, args.max_files)
+    job.start(landed, args.interval).awaitTermination()
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of input datasets."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.save_as:
+        Table(spark, args.save_as).replace(result)
+    else:
+        result.show(truncate=False)
+
+
+COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], Sequence[str]] = {
+    load_history: ("responses", "raw", "table", "lookback-days"),
+    refresh_latest: ("responses", "raw", "table", "purge-hours", "no-purge"),
+    load_files: ("files", "raw", "daily-table", "hourly-table", "quarantine"),
+    import_bars: ("bars", "table", "hourly"),
+    export_csv: ("bars", "output"),
+    extract_history: ("responses", "raw", "output", "lookback-days"),
+    extract_latest: ("responses", "raw", "output"),
+    build_indicators: ("bars", "output", "run-at"),
+    check_indicators: ("output",),
+    trades_to_indicators: ("trades", "output"),
+    forecast: ("bars", "output", "method", "target", "hourly", "horizon", "level", "on-error"),
+    daily_chain: (
+        *("responses", "raw", "table", "lookback-days"),
+        *("output", "run-at", "horizon", "level"),
+    ),
+    repair: ("table", "quarantine"),
+    purge: ("table", "run-at", "purge-hours"),
+    compact: ("table",),
+    stream: ("job", "landing", "output", "stored-bars", "interval", "max-files"),
+    query: ("name", "data", "save-as"),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wickline", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for run, options in COMMANDS.items():
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=inspect.getdoc(run),
+            description=inspect.getdoc(run),
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        command.set_defaults(run=run)
+        for option in options:
+            command.add_argument(f"--{option}", **OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in ``spark`` or in a session of its own, and return the exit status."""
+    args = _parser().parse_args(argv)
+    if spark is not None:
+        return args.run(spark, args) or 0
+    with session_builder().getOrCreate() as own_session:
+        return args.run(own_session, args) or 0

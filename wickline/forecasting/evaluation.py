@@ -13,7 +13,7 @@ from wickline.forecasting.model import (
     with_prediction,
     z_score,
 )
-from wickline.forecasting.training import MIN_ROWS, TARGET, observations
+from wickline.forecasting.training import MIN_ROWS, TARGET, observations, repeats_time
 from wickline.operators.keyed import present
 from wickline.operators.series import PairSeries
 from wickline.schemas import BAR_KEY, PAIR
@@ -56,6 +56,23 @@ def accuracy(predictions: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def compare_methods(
+    bars: DataFrame, *methods: Method, horizon: int = HORIZON, level: float = LEVEL
+) -> DataFrame:
+    """Each method's relative error and coverage per step, over all pairs with a settled history.
+
+    All methods are fitted in the same pass and tested on the same held-out opens.
+    """
+    trial = held_out_steps(fit(bars, *methods, min_rows=SETTLED_ROWS, holdout=horizon))
+
+    def entry(method: Method) -> Column:
+        columns = {"method": F.lit(method.name), **method.predict(z_score(level))._asdict()}
+        return F.struct(*[column.alias(name) for name, column in columns.items()])
+
+    predictions = trial.select("step", "actual", F.inline(F.array(*map(entry, methods))))
+    return accuracy(predictions, "method", "step").select("method", "step", "smape", "coverage")
+
+
 def forecast_with_better_method(
     bars: DataFrame, incumbent: Method, challenger: Method, horizon: int = HORIZON
 ) -> DataFrame:
@@ -84,10 +101,11 @@ def _drift_model_at_every_row(bars: DataFrame, horizon: int) -> DataFrame:
 
     def with_neighbours(rows: DataFrame, window: WindowSpec) -> DataFrame:
         ahead = {f"actual_{h}": F.lead("value", h).over(window) for h in range(1, horizon + 1)}
-        return rows.withColumns({"change": F.col("value") - F.lag("value").over(window), **ahead})
+        change = F.col("value") - F.lag("value").over(window)
+        return rows.withColumns({"ts_1": F.lag("ts").over(window), "change": change, **ahead})
 
     change = F.col("change")
-    series = PairSeries.of(observations(bars), ["ts"], before=1, after=horizon, sized_by=bars)
+    series = PairSeries.of(observations(bars), ["ts"], before=1, after=horizon)
     rows = series.apply(with_neighbours).rows_with_running_sums(
         {
             "n": F.lit(1),
@@ -135,8 +153,8 @@ def backtest_drift(
     return (
         _drift_model_at_every_row(bars, horizon)
         .groupBy(PAIR)
-        .agg(scores.alias("scores"), F.max("copies").alias("copies"))
-        .where(F.col("copies") == 1)
+        .agg(scores.alias("scores"), F.bool_or(repeats_time()).alias("repeats"))
+        .where(~F.col("repeats"))
         .select(PAIR, F.inline("scores"))
         .where(F.col("origins") > 0)
     )

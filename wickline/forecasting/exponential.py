@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from wickline.forecasting.training import MIN_ROWS, TARGET, observations
+from wickline.forecasting.training import MIN_ROWS, TARGET, observations, repeats_time
 from wickline.operators.series import CHUNK, PairSeries
 from wickline.schemas import PAIR
 
@@ -76,18 +76,19 @@ def tune_smoothing(bars: DataFrame, target: str = TARGET) -> DataFrame:
     def with_change(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns(
             {
+                "ts_1": F.lag("ts").over(window),
                 "change": F.col("value") - F.coalesce(F.lag("value").over(window), "value"),
                 "block": F.floor(F.row_number().over(window) / _BLOCK_ROWS),
             }
         )
 
-    series = PairSeries.of(observations(bars, target), ["ts"], before=1, sized_by=bars)
+    series = PairSeries.of(observations(bars, target), ["ts"], before=1)
     rows = series.apply(with_change).chunks()
     blocks = rows.groupBy(PAIR, CHUNK, "block").agg(
         F.sort_array(F.collect_list(F.struct("ts", "change")))["change"].alias("changes"),
         F.max("ts").alias("ts"),
         F.max_by("value", "ts").alias("value"),
-        F.max("copies").alias("copies"),
+        F.bool_or(repeats_time()).alias("repeats"),
     )
     summaries = blocks.withColumns(
         {"sums": _summarize_blocks("changes"), "changes": F.size("changes")}
@@ -96,11 +97,11 @@ def tune_smoothing(bars: DataFrame, target: str = TARGET) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("ts", "changes", "sums"))).alias("blocks"),
         F.sum("changes").alias("n"),
         F.max_by("value", "ts").alias("last_value"),
-        F.max("copies").alias("copies"),
+        F.bool_or("repeats").alias("repeats"),
     )
     best = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(_GRID_SIZE - 1)), _trial))
     return (
-        pairs.where((F.col("n") >= MIN_ROWS) & (F.col("copies") == 1))
+        pairs.where((F.col("n") >= MIN_ROWS) & ~F.col("repeats"))
         .withColumn("best", best)
         .select(PAIR, "n", "best.alpha", "best.sse", "best.forecast")
     )

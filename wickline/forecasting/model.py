@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.forecasting.methods import Method, Prediction
-from wickline.forecasting.training import MIN_ROWS, TARGET, observations
+from wickline.forecasting.training import MIN_ROWS, TARGET, observations, repeats_time
 from wickline.functions.utc import shift_time
 from wickline.operators.series import PairSeries
 from wickline.schemas import PAIR
@@ -46,27 +46,28 @@ def fit(
         [F.desc("ts")],
         before=holdout + max(method.memory for method in methods),
         after=max(lag for _, lag in _LAGS.values()),
-        sized_by=bars,
     )
     is_training = F.col("age") > 0
     held_out = F.struct((1 - F.col("age")).alias("step"), "ts", F.col("value").alias("actual"))
     visible = {name: F.when(is_training, F.col(name)) for name in ("ts", "value", "age", *_LAGS)}
     rows = series.apply(with_history).rows()
-    rows = rows.withColumns({"_held_out": F.when(~is_training, held_out), **visible})
+    rows = rows.withColumns(
+        {"_repeats": repeats_time(), "_held_out": F.when(~is_training, held_out), **visible}
+    )
 
     columns = {
         "n": F.count("value"),
         "first_time": F.min("ts"),
         "last_time": F.max("ts"),
         "last_value": F.max_by("value", "ts"),
-        "_copies": F.max("copies"),
+        "_repeats": F.bool_or("_repeats"),
     }
     for method in methods:
         columns |= method.parameters()
     if holdout:
         columns["held_out"] = F.sort_array(F.collect_list("_held_out"))
     model = rows.groupBy(PAIR).agg(*[column.alias(name) for name, column in columns.items()])
-    return model.where((F.col("n") >= min_rows) & (F.col("_copies") == 1)).drop("_copies")
+    return model.where((F.col("n") >= min_rows) & ~F.col("_repeats")).drop("_repeats")
 
 
 def future_steps(model: DataFrame, method: Method, horizon: int = HORIZON) -> DataFrame:

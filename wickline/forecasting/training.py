@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.keyed import present
@@ -24,12 +24,14 @@ def training_view(bars: DataFrame, target: str = TARGET) -> DataFrame:
 
 
 def observations(bars: DataFrame, target: str = TARGET) -> DataFrame:
-    """One ``value`` per pair and time ``ts``, with the number of ``copies`` that time has.
+    """The pair, time ``ts`` and target ``value`` of the bars that have all three."""
+    usable = bars.where(present(*BAR_KEY, target))
+    return usable.select(PAIR, F.col(START).alias("ts"), F.col(target).alias("value"))
 
-    Repeats disqualify a series; reducing them here keeps a mass of them out of later stages.
-    """
-    times = bars.where(present(*BAR_KEY, target)).groupBy(PAIR, F.col(START).alias("ts"))
-    return times.agg(F.max(target).alias("value"), F.count("*").alias("copies"))
+
+def repeats_time() -> Column:
+    """Whether an observation has the same time as the one before it, given as ``ts_1``."""
+    return F.col("ts").eqNullSafe(F.col("ts_1"))
 
 
 def screen_series(

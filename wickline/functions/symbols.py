@@ -19,6 +19,11 @@ def segment_count(symbol: Column | str = PAIR) -> Column:
     return F.array_size(F.split(symbol, "_"))
 
 
+def is_spot_pair(symbol: Column | str = PAIR) -> Column:
+    """Whether the symbol has exactly four segments, and SPOT as its market."""
+    return F.rlike(symbol, F.lit(r"\A[^_]*+_SPOT_[^_]*+_[^_]*+\z"))
+
+
 def exchange_of(symbol: Column | str = PAIR) -> Column:
     """The symbol up to its first underscore, or all of it."""
     return F.substring_index(symbol, "_", 1)

@@ -64,11 +64,11 @@ def extract_latest(responses: DataFrame, output: str) -> DataFrame:
 
 def audit_feeds(feeds: Mapping[str, DataFrame], output: str) -> DataFrame:
     """The outcome of every response of the named feeds; unusable ones are also quarantined."""
-    judged = [
+    outcomes = [
         parse_responses(responses).drop("bars").withColumn("feed", F.lit(feed))
         for feed, responses in feeds.items()
     ]
-    parsed = materialize(union_all(*judged), "judged-responses")
+    parsed = materialize(union_all(*outcomes), "response-outcomes")
     _quarantine(unusable_responses(parsed), output)
     return audits.audit_responses(parsed)
 

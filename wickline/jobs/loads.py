@@ -20,7 +20,12 @@ from wickline.runtime import cached, run_together
 from wickline.schemas import BAR, BAR_COLUMNS, START
 from wickline.sources import staged_files
 from wickline.sources.csv_stage import CsvStage
-from wickline.sources.responses import ARRIVAL, OK, parse_responses, unusable_responses
+from wickline.sources.responses import (
+    ARRIVAL,
+    parse_responses,
+    unusable_responses,
+    usable_responses,
+)
 from wickline.sources.table import Table, by_day, by_year
 
 log = logging.getLogger(__name__)
@@ -63,7 +68,7 @@ def load_history(responses: DataFrame, table: Table, lookback_days: int = LOOKBA
     with cached(parse_responses(unapplied(responses, "response_id", table, quarantine))) as parsed:
         run_together(
             table.spark,
-            lambda: merge_bars(parsed.where(F.col("outcome") == OK)),
+            lambda: merge_bars(usable_responses(parsed)),
             lambda: _set_aside(quarantine, unusable_responses(parsed), "response_id"),
         )
     return table
@@ -99,7 +104,7 @@ def refresh_latest(
     with cached(parse_responses(unapplied(responses, "response_id", table, quarantine))) as parsed:
         run_together(
             table.spark,
-            lambda: apply_polls(parsed.where(F.col("outcome") == OK)),
+            lambda: apply_polls(usable_responses(parsed)),
             lambda: _set_aside(quarantine, unusable_responses(parsed), "response_id"),
         )
     return table

@@ -14,7 +14,7 @@ from wickline.functions.utc import instant
 from wickline.operators import merge
 from wickline.operators.keyed import not_matching, present
 from wickline.operators.repair import with_removal_reason
-from wickline.runtime import cached, run_together
+from wickline.runtime import cached
 from wickline.schemas import BAR_KEY
 from wickline.sources.table import Table
 
@@ -87,11 +87,13 @@ def purge_recent(table: Table, as_of: datetime, span: timedelta = merge.PROVISIO
 
 
 def repair_history(bars: DataFrame, repaired: Table, quarantine: Table) -> Table:
-    """Split daily bars into a table that passes the checks and a quarantine of all the rest."""
-    judged = with_removal_reason(bars)
-    run_together(
-        repaired.spark,
-        lambda: quarantine.replace(judged.where(present("reason"))),
-        lambda: repaired.replace(judged.where(F.col("reason").isNull()).drop("reason")),
-    )
-    return repaired
+    """Replace ``repaired`` by the daily bars that pass the checks, and quarantine all the rest.
+
+    ``bars`` may be the table's own rows. They are safe in the quarantine before they leave the
+    table, and a repair that is stopped in between does not quarantine them again.
+    """
+    sorted_out = with_removal_reason(bars)
+    step, version = f"repair of {repaired.path}", repaired.version()
+    if quarantine.mark(step) != version:
+        quarantine.append(sorted_out.where(present("reason")), marks={step: version})
+    return repaired.replace(sorted_out.where(F.col("reason").isNull()).drop("reason"))

@@ -9,16 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.utc import instant, to_micros, utc_midnight
+from wickline.operators.balance import greatest_per_time
 from wickline.operators.indicators import (
     MODEL_KEY,
     MODELS,
     with_indicators,
     with_price_volume_ratio,
 )
-from wickline.operators.keyed import greatest_per_key, matching, not_matching, present
+from wickline.operators.keyed import greatest_per_key, not_matching, present
 from wickline.operators.prices import daily_closes
 from wickline.operators.runs import run_calendar
-from wickline.operators.versions import advance_versions, as_open_versions, version_id
+from wickline.operators.versions import (
+    DELETE,
+    advance_versions,
+    as_open_versions,
+    changed_keys,
+    version_id,
+)
+from wickline.runtime import cached
 from wickline.schemas import BAR_KEY, CLOSE, PAIR, RUN, VOLUME
 from wickline.sources.table import UNDATED, Table, by_year
 
@@ -59,24 +67,42 @@ class Snapshot:
         """The current version of each key."""
         return self.table.read([UNDATED])
 
+    def as_of(self, moment: datetime) -> DataFrame:
+        """The versions that were open after the last run up to ``moment``."""
+        now = instant(moment)
+        known = self.table.read().where(F.col("opened_run") <= now)
+        ranking = ["opened_run", *known.drop(*self.key, "opened_run").columns]
+        deleted = (F.col("closed_by") == DELETE) & (F.col("valid_to") <= now)
+        return greatest_per_key(known, self.key, ranking).where(~deleted.eqNullSafe(True))
+
     def record(self, source: DataFrame, run_at: datetime, frozen: DataFrame | None = None) -> Self:
         """Record one run whose ``source`` has one row per key. Repeating it changes nothing.
 
         The pairs listed in ``frozen`` are left out of the run: their versions stay as they are.
+        Only keys and update times are compared, and unless a version closes the run just appends.
         """
-        rows = source.withColumns({RUN: instant(run_at), "next_run": instant(None)})
-        deliveries = self._as_deliveries(rows)
-        if frozen is not None:
-            deliveries = not_matching(deliveries, frozen, [PAIR])
+
+        def unfrozen(rows: DataFrame) -> DataFrame:
+            return rows if frozen is None else not_matching(rows, frozen, [PAIR])
+
+        run = source.withColumns({RUN: instant(run_at), "next_run": instant(None)})
+        deliveries = self._as_deliveries(run)
         if not self.table.exists():
-            versions = as_open_versions(deliveries)
-        elif frozen is None:
-            versions = self._advance(self.open_versions(), deliveries, run_at)
-        else:
-            current = self.open_versions()
-            advanced = self._advance(not_matching(current, frozen, [PAIR]), deliveries, run_at)
-            versions = advanced.unionByName(matching(current, frozen, [PAIR]))
-        self.table.rewrite([UNDATED], versions)
+            self.table.append(as_open_versions(unfrozen(deliveries)))
+            return self
+
+        current = self.open_versions()
+        changes = changed_keys(current, deliveries, self.key, hard_deletes=self.hard_deletes)
+        with cached(unfrozen(changes)) as changed:
+            total, closing = changed.agg(F.count("*"), F.count_if("closes")).first()
+            news = deliveries.join(changed, list(self.key), "left_semi")
+            if closing:
+                outdated = current.join(changed, list(self.key), "left_semi")
+                kept = current.join(changed, list(self.key), "left_anti")
+                versions = kept.unionByName(self._advance(outdated, news, run_at))
+                self.table.rewrite([UNDATED], versions)
+            elif total:
+                self.table.append(as_open_versions(news))
         return self
 
     def record_runs(self, sources: DataFrame, feed: DataFrame) -> Self:
@@ -113,7 +139,7 @@ def snapshot_bars(runs: DataFrame, path: str, *, hard_deletes: bool) -> Snapshot
     Set ``hard_deletes`` if each run is a complete refetch, so that a missing bar is a deleted one.
     """
     usable = runs.where(present(*BAR_KEY, "time_close"))
-    sources = greatest_per_key(usable, [*BAR_KEY, RUN], ["time_close", CLOSE, VOLUME])
+    sources = greatest_per_time(usable, BAR_KEY, [RUN], ["time_close", CLOSE, VOLUME])
     snapshot = Snapshot(runs.sparkSession, path, BAR_KEY, F.col("time_close"), hard_deletes)
     return snapshot.record_runs(sources, runs)
 

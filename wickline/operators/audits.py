@@ -1,12 +1,22 @@
 """Finding what is wrong with raw data: broken bars, holes, disagreeing feeds, failed fetches."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.symbols import exchange_of
-from wickline.functions.utc import HOUR, floor_time, micros, micros_between, shift_time, utc_date
+from wickline.functions.utc import (
+    HOUR,
+    floor_time,
+    instant,
+    micros,
+    micros_between,
+    shift_time,
+    utc_date,
+    utc_midnight,
+)
+from wickline.operators.balance import greatest_per_time
 from wickline.operators.keyed import greatest_per_key, lookup, present
 from wickline.operators.merge import PROVISIONAL
 from wickline.operators.selection import LOOKBACK_DAYS
@@ -24,13 +34,13 @@ def broken_rules(bars: DataFrame, period: timedelta) -> DataFrame:
         return (F.col(time) < F.col(START)) | (F.col(time) >= F.col(END))
 
     highest, lowest = F.greatest(*PRICES), F.least(*PRICES)
-    opens_after_close = F.col("time_open") > F.col("time_close")
+    closes_first = F.col("time_open") > F.col("time_close")
     rules = {
         "missing_value": ~present(*BAR_COLUMNS),
         "price_order": (F.col("price_high") < highest) | (F.col("price_low") > lowest),
         "price_not_positive": lowest <= 0,
         "negative_amount": (F.col(VOLUME) < 0) | (F.col("trades_count") < 0),
-        "trade_time": outside_period("time_open") | outside_period("time_close") | opens_after_close,
+        "trade_time": outside_period("time_open") | outside_period("time_close") | closes_first,
         "period_length": micros_between(START, END) != micros(period),
     }
     names = F.array(*[F.when(broken, name) for name, broken in rules.items()])
@@ -44,7 +54,7 @@ def missing_day_ranges(bars: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> D
     """
     days = bars.where(present(*BAR_KEY)).select(PAIR, utc_date(START).alias("day"))
     oldest_fetched = days.agg(F.date_add(F.max("day"), 1 - lookback_days)).scalar()
-    gaps = days.distinct().select(
+    gaps = greatest_per_time(days, [PAIR], ["day"], []).select(
         PAIR,
         F.date_add(F.lag("day").over(pair_window("day")), 1).alias("gap_start"),
         F.date_sub("day", 1).alias("gap_end"),
@@ -58,6 +68,52 @@ def missing_day_ranges(bars: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> D
     )
 
 
+def refetch_plan(
+    bars: DataFrame, as_of: datetime | None, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The narrowest history request per pair that covers every day that it could still gain.
+
+    Those are the days without a bar, from the pair's first day or the start of the lookback up to
+    the day before ``as_of``. The range ends before ``time_end``. Complete pairs need no request.
+    """
+    today = utc_date(instant(as_of))
+    days = bars.where(present(*BAR_KEY)).select(PAIR, utc_date(START).alias("day"))
+    next_day = F.least(F.lead("day").over(pair_window("day")), today)
+    gaps = greatest_per_time(days.where(F.col("day") < today), [PAIR], ["day"], []).select(
+        PAIR,
+        F.greatest(F.date_add("day", 1), F.date_sub(today, lookback_days)).alias("first"),
+        next_day.alias("until"),
+    )
+    return (
+        gaps.where(F.col("first") < F.col("until"))
+        .groupBy(PAIR)
+        .agg(
+            utc_midnight(F.min("first")).alias("time_start"),
+            utc_midnight(F.max("until")).alias("time_end"),
+            F.sum(F.datediff("until", "first")).alias("missing_days"),
+        )
+    )
+
+
+def suspect_closes(closes: DataFrame, factor: float = 3.0) -> DataFrame:
+    """The daily closes that look like bad ticks, each of which distorts 30 rows of indicators.
+
+    A ``spike`` or ``dip`` differs from both positive neighbours by more than ``factor``. A price
+    that jumps and stays is not suspect.
+    """
+    window, close = pair_window("date"), F.col(CLOSE)
+    neighbours = {"prev_close": F.lag(CLOSE).over(window), "next_close": F.lead(CLOSE).over(window)}
+    kind = F.when(close > factor * F.greatest(*neighbours), "spike").when(
+        close * factor < F.least(*neighbours), "dip"
+    )
+    return (
+        closes.withColumns(neighbours)
+        .where((F.col("prev_close") > 0) & (F.col("next_close") > 0))
+        .withColumn("kind", kind)
+        .where(present("kind"))
+    )
+
+
 def reconcile_feeds(hourly_bars: DataFrame, daily_bars: DataFrame) -> DataFrame:
     """Roll hourly bars up to days and compare close and volume with the daily bars."""
     usable = present(*BAR_KEY, CLOSE, VOLUME)

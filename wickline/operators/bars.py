@@ -1,12 +1,14 @@
 """Aggregating trades into open-high-low-close-volume bars, and bars into longer ones."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.utc import floor_time, shift_time, utc_date
-from wickline.operators.keyed import greatest_per_key, present
+from wickline.operators.balance import greatest_per_time
+from wickline.operators.keyed import present
 from wickline.schemas import BAR_COLUMNS, BAR_VALUES, CLOSE, END, PAIR, PRICES, START, VOLUME
 
 # How long a live bar waits for a trade; one received later than this is too late.
@@ -18,20 +20,26 @@ def priced_trades(trades: DataFrame) -> DataFrame:
     return trades.where(present(PAIR, "traded_at", "price"))
 
 
-def distinct_trades(trades: DataFrame) -> DataFrame:
-    """Each priced trade once, however often it was delivered, without its time of receipt."""
-    return priced_trades(trades).drop("received_at").distinct()
+def in_periods(trades: DataFrame, period: timedelta) -> DataFrame:
+    """Each trade with the start of the period in which it happened."""
+    return trades.withColumn(START, floor_time("traded_at", period))
 
 
-def one_trade_bars(trades: DataFrame, period: timedelta) -> DataFrame:
-    """Each trade as a partial bar, ready for ``merge_partial_bars``.
+def distinct_trades(trades: DataFrame, period: timedelta, values: Sequence[str]) -> DataFrame:
+    """Each priced trade once, with its period's start and ``values``, grouped for aggregating."""
+    dated = in_periods(priced_trades(trades), period)
+    return greatest_per_time(dated, [START, PAIR], ["trade_id"], values)
+
+
+def one_trade_bars(trades: DataFrame) -> DataFrame:
+    """Each trade of ``in_periods`` as a partial bar, ready for ``merge_partial_bars``.
 
     A partial bar keeps its first and last trade whole, so that merging can break ties in time.
     """
     trade = F.struct("traded_at", "trade_id", "price")
     return trades.select(
+        START,
         PAIR,
-        floor_time("traded_at", period).alias(START),
         trade.alias("first_trade"),
         trade.alias("last_trade"),
         F.col("price").alias("price_high"),
@@ -43,7 +51,7 @@ def one_trade_bars(trades: DataFrame, period: timedelta) -> DataFrame:
 
 def merge_partial_bars(partials: DataFrame) -> DataFrame:
     """Merge partial bars of different trades into one per pair and period, in any order."""
-    return partials.groupBy(PAIR, START).agg(
+    return partials.groupBy(START, PAIR).agg(
         F.min("first_trade").alias("first_trade"),
         F.max("last_trade").alias("last_trade"),
         F.max("price_high").alias("price_high"),
@@ -69,10 +77,11 @@ def finish_bars(partials: DataFrame, period: timedelta) -> DataFrame:
 
 def bars_from_trades(trades: DataFrame, period: timedelta) -> DataFrame:
     """One bar per pair and period with trades. Late trades count in full, repeated ones once."""
-    return finish_bars(merge_partial_bars(one_trade_bars(distinct_trades(trades), period)), period)
+    counted = distinct_trades(trades, period, ["traded_at", "price", "quantity"])
+    return finish_bars(merge_partial_bars(one_trade_bars(counted)), period)
 
 
-def calendar_bars(daily_bars: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> DataFrame:
+def calendar_bars(daily_bars: DataFrame, grains: Sequence[str] = ("week", "month")) -> DataFrame:
     """Roll daily bars up to weeks (from Monday), months, quarters or years, in one pass.
 
     Bars lacking a price are ignored, and a repeated date counts once, with its greatest bar.
@@ -83,7 +92,7 @@ def calendar_bars(daily_bars: DataFrame, grains: tuple[str, ...] = ("week", "mon
         for grain in grains
     ]
     return (
-        greatest_per_key(dated, [PAIR, "day"], [START, *BAR_VALUES])
+        greatest_per_time(dated, [PAIR], ["day"], [START, *BAR_VALUES])
         .select("*", F.inline(F.array(*periods)))
         .groupBy("grain", PAIR, "period_start")
         .agg(

@@ -6,12 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.symbols import SEGMENTS, segment_count, symbol_parts
+from wickline.functions.symbols import SEGMENTS, is_spot_pair, segment_count, symbol_parts
 from wickline.functions.utc import DAY, shift_time, utc_date
+from wickline.operators.balance import greatest_per_time
 from wickline.operators.indicators import LONG_FRAME, MODELS, with_moving_averages
 from wickline.operators.keyed import greatest_per_key, lookup, present, top_per_key
 from wickline.operators.merge import PROVISIONAL
-from wickline.operators.prices import daily_closes, priced_bars
+from wickline.operators.prices import daily_closes, daily_prices, priced_bars
 from wickline.operators.series import pair_window, so_far
 from wickline.schemas import BAR_KEY, CLOSE, END, PAIR, START, VOLUME
 
@@ -47,9 +48,8 @@ def activity_summary(bars: DataFrame) -> DataFrame:
     Turnover is in the quote currency, so there is no total across quotes.
     """
     usable = bars.where(present(START, CLOSE) & (segment_count() >= len(SEGMENTS)))
-    days = greatest_per_key(
-        usable.withColumn("day", utc_date(START)), [PAIR, "day"], [CLOSE, VOLUME, "trades_count"]
-    )
+    dated = usable.withColumn("day", utc_date(START))
+    days = greatest_per_time(dated, [PAIR], ["day"], [CLOSE, VOLUME, "trades_count"])
     # Grouping sets copy their input once per set, so it is reduced to months first.
     months = days.groupBy(PAIR, F.trunc("day", "month").alias("month")).agg(
         F.count("*").alias("bars"),
@@ -99,13 +99,13 @@ def market_overview(
 
 def coin_prices(bars: DataFrame) -> DataFrame:
     """One volume-weighted spot close per coin, quote and date, and its extremes by exchange."""
-    parts = symbol_parts()
-    is_spot = (segment_count() == len(SEGMENTS)) & (parts["market"] == "SPOT")
-    closes = daily_closes(bars.where((F.col(CLOSE) > 0) & is_spot), ranking=[CLOSE, VOLUME])
+    spot = priced_bars(bars).where((F.col(CLOSE) > 0) & is_spot_pair())
+    listings = daily_prices(spot).withColumns(symbol_parts())
+    group = ["date", "coin", "quote"]
     weight = F.when(F.col(VOLUME) > 0, F.col(VOLUME))
-    return (
-        closes.withColumns(parts)
-        .groupBy("coin", "quote", "date")
+    prices = (
+        greatest_per_time(listings, group, ["exchange"], [CLOSE, VOLUME])
+        .groupBy(*group)
         .agg(
             F.count("*").alias("exchanges"),
             F.min(CLOSE).alias("low_close"),
@@ -116,6 +116,7 @@ def coin_prices(bars: DataFrame) -> DataFrame:
             (F.sum(weight * F.col(CLOSE)) / F.sum(weight)).alias("weighted_close"),
         )
     )
+    return prices.select("coin", "quote", "date", *prices.drop(*group).columns)
 
 
 def live_price_vs_averages(hourly_bars: DataFrame, daily_bars: DataFrame) -> DataFrame:

@@ -15,25 +15,27 @@ def recompute_affected(
     """``compute`` for the changed rows (``is_new``) and the ``reach`` rows after each of them.
 
     Both inputs have the same columns and one row per pair and time; a changed row supersedes a
-    stored one. Of a pair's history outside the changed span, only the nearest ``reach`` rows on
-    either side enter the window, however far away in time they are.
+    stored one. Other pairs are left out, and so is a changed pair's earlier history, apart from
+    the last ``reach`` rows before its first change, however old those are.
     """
-    spans = changed.groupBy(PAIR).agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
-    history, moment = lookup(stored, spans, [PAIR], "inner"), F.col(time)
-    neighbours = [
-        top_per_key(history.where(moment < F.col("_from")), [PAIR], [moment.desc()], reach),
-        history.where(moment.between(F.col("_from"), F.col("_to"))).join(
-            changed, [PAIR, time], "left_anti"
-        ),
-        top_per_key(history.where(moment > F.col("_to")), [PAIR], [moment.asc()], reach),
-    ]
+
+    def with_affected(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("_affected", F.max("is_new").over(trailing(window, reach + 1)))
+
+    first_changes = changed.groupBy(PAIR).agg(F.min(time).alias("_first_change"))
+    history = lookup(stored, first_changes, [PAIR], "inner")
+    is_earlier = F.col(time) < F.col("_first_change")
+    context = top_per_key(history.where(is_earlier), [PAIR], [F.desc(time)], reach)
     rows = union_all(
-        *[part.select(*changed.columns, F.lit(False).alias("is_new")) for part in neighbours],
+        context.select(*changed.columns, F.lit(False).alias("is_new")),
+        history.where(~is_earlier).select(*changed.columns, F.lit(False).alias("is_new")),
         changed.withColumn("is_new", F.lit(True)),
     )
-
-    def with_affected(part: DataFrame, window: WindowSpec) -> DataFrame:
-        return part.withColumn("_affected", F.max("is_new").over(trailing(window, reach + 1)))
-
-    series = PairSeries.of(rows, [time], before=reach, sized_by=stored.unionByName(changed))
+    series = PairSeries.of_greatest(
+        rows,
+        [time],
+        ["is_new", *changed.drop(PAIR, time).columns],
+        before=reach,
+        sized_by=stored.unionByName(changed),
+    )
     return series.apply(compute, with_affected).rows().where("_affected").drop("_affected")

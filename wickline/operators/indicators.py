@@ -10,8 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.operators.bars import distinct_trades
-from wickline.operators.keyed import greatest_per_key
+from wickline.operators.bars import priced_trades
 from wickline.operators.prices import daily_prices, priced_bars
 from wickline.operators.series import PairSeries, WindowStep, trailing
 from wickline.schemas import CLOSE, END, PAIR, VOLUME
@@ -144,18 +143,19 @@ def indicator_models(bars: DataFrame, rolling: DataFrame) -> dict[str, DataFrame
 
 def hourly_indicators(bars: DataFrame) -> DataFrame:
     """All indicators per pair and period end, from the greatest of any repeated bars."""
-    closes = greatest_per_key(priced_bars(bars), [PAIR, END], [CLOSE, VOLUME])
-    series = PairSeries.of(closes, [END], before=REACH, sized_by=bars)
+    series = PairSeries.of_greatest(priced_bars(bars), [END], [CLOSE, VOLUME], before=REACH)
     indicators = with_price_volume_ratio(series.apply(with_intraday_indicators).rows())
     return indicators.select(PAIR, END, CLOSE, *INTRADAY_COLUMNS, "price_volume_ratio")
 
 
 def trade_indicators(trades: DataFrame) -> DataFrame:
-    """The previous price, moving averages and volatility at every single trade."""
-    ticks = distinct_trades(trades.drop("quantity"))
-    series = PairSeries.of(ticks, ["traded_at", "trade_id"], before=REACH, sized_by=trades).apply(
+    """The previous price, moving averages and volatility at every trade, each counted once."""
+    order = ["traded_at", "trade_id"]
+    series = PairSeries.of_greatest(priced_trades(trades), order, ["price"], before=REACH).apply(
         lambda rows, window: rows.withColumn("prev_price", F.lag("price").over(window)),
         partial(with_moving_averages, price="price", suffix=""),
         partial(with_volatility, price="price", suffix=""),
     )
-    return series.rows().select(*ticks.columns, "prev_price", "ma_7", "ma_30", "volatility_30")
+    return series.rows().select(
+        "trade_id", PAIR, "traded_at", "price", "prev_price", "ma_7", "ma_30", "volatility_30"
+    )

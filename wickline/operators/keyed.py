@@ -50,6 +50,8 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], ranking: Sequence[str]
 
     This is an aggregate, so repeats are reduced before the shuffle.
     """
+    if not ranking:
+        return rows.select(*key).distinct()
     if len(ranking) == 1:
         return rows.groupBy(*key).agg(F.max(ranking[0]).alias(ranking[0]))
     best = rows.groupBy(*key).agg(F.max(F.struct(*ranking)).alias("_best"))

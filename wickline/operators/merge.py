@@ -73,27 +73,33 @@ def improvements(
     )
 
 
+def _is_provisional(as_of: Column, span: timedelta) -> Column:
+    return F.coalesce(F.col(START) >= shift_time(as_of, -span), F.lit(False))
+
+
 def purge_provisional(bars: DataFrame, as_of: Column, span: timedelta = PROVISIONAL) -> DataFrame:
     """Drop the bars that start ``span`` before ``as_of`` or later. Nulls never cause a purge."""
-    return bars.where(F.coalesce(F.col(START) < shift_time(as_of, -span), F.lit(True)))
+    return bars.where(~_is_provisional(as_of, span))
 
 
-def surviving_polled_bars(polls: DataFrame, purge: timedelta | None) -> DataFrame:
-    """The bars left by usable polls that each purge, delete what they overlap, and insert.
-
-    Of all later polls of a pair the very next one purges furthest back, so only it is looked at.
-    """
+def _polled_bars_with_next_poll(polls: DataFrame) -> DataFrame:
+    """Of all later polls of a pair the very next one purges furthest back, so only it matters."""
 
     def with_next_poll(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("next_poll", F.lead("fetched_at").over(window))
 
-    if purge is None:
-        return last_deliveries(response_bars(polls), ARRIVAL).select(*BAR_COLUMNS)
     series = PairSeries.of(polls.select(PAIR, *ARRIVAL, "bars"), ARRIVAL, after=1)
-    bars = response_bars(series.apply(with_next_poll).rows(), "next_poll")
-    # If a key's last delivery is purged then so are all before it, so purging may come first.
-    unpurged = purge_provisional(bars, F.col("next_poll"), purge)
-    return last_deliveries(unpurged, ARRIVAL).select(*BAR_COLUMNS)
+    return response_bars(series.apply(with_next_poll).rows(), "next_poll")
+
+
+def surviving_polled_bars(polls: DataFrame, purge: timedelta | None) -> DataFrame:
+    """The bars left by usable polls that each purge, delete what they overlap, and insert."""
+    if purge is None:
+        bars = response_bars(polls)
+    else:
+        # If a key's last delivery is purged then so are all before it, so purging may come first.
+        bars = purge_provisional(_polled_bars_with_next_poll(polls), F.col("next_poll"), purge)
+    return last_deliveries(bars, ARRIVAL).select(*BAR_COLUMNS)
 
 
 def purge_polled_pairs(stored: DataFrame, polls: DataFrame, purge: timedelta) -> DataFrame:
@@ -103,6 +109,28 @@ def purge_polled_pairs(stored: DataFrame, polls: DataFrame, purge: timedelta) ->
     return purge_provisional(polled, F.col("_first_poll"), purge).drop("_first_poll")
 
 
+def lost_to_purge(stored: DataFrame, polls: DataFrame, purge: timedelta = PROVISIONAL) -> DataFrame:
+    """The hours that were stored or polled but are missing after refreshes that purge.
+
+    Each was purged by a poll that did not bring it again. ``was_stored`` tells whether the table
+    had it before the first poll, and ``deliveries`` how often polls brought it.
+    """
+    polled = _polled_bars_with_next_poll(polls).select(*BAR_KEY, "next_poll", "response_id")
+    first_polls = polls.groupBy(PAIR).agg(F.min("fetched_at").alias("next_poll"))
+    before = lookup(stored.select(*BAR_KEY), first_polls, [PAIR], "inner")
+    return (
+        polled.unionByName(before, allowMissingColumns=True)
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.bool_or(F.col("response_id").isNull()).alias("was_stored"),
+            F.count("response_id").alias("deliveries"),
+            F.bool_and(_is_provisional(F.col("next_poll"), purge)).alias("_lost"),
+        )
+        .where("_lost")
+        .drop("_lost")
+    )
+
+
 def overlap_by_start(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored bars that a delete keyed on the start alone would remove.
 

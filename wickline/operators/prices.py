@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.utc import utc_date
-from wickline.operators.keyed import greatest_per_key, present
+from wickline.operators.balance import greatest_per_time
+from wickline.operators.keyed import present
 from wickline.operators.series import pair_window, trailing
 from wickline.schemas import CLOSE, END, PAIR, START
 
@@ -28,7 +29,7 @@ def daily_closes(
     bars: DataFrame, *, per: Sequence[str] = (), ranking: Sequence[str] = (CLOSE,)
 ) -> DataFrame:
     """One row per pair and date, and per any further columns; the greatest of any repeats."""
-    return greatest_per_key(daily_prices(priced_bars(bars)), [*per, PAIR, "date"], ranking)
+    return greatest_per_time(daily_prices(priced_bars(bars)), [PAIR], [*per, "date"], ranking)
 
 
 def day_on_day_ratios(closes: DataFrame) -> DataFrame:

@@ -25,12 +25,12 @@ def with_removal_reason(bars: DataFrame) -> DataFrame:
     parts = [
         bars.where(~present(*_REQUIRED)).withColumn("reason", missing),
         lookup(usable, repeated, _KEY, "left_anti").withColumn("reason", F.lit(None)),
-        _judge_repeats(lookup(usable, repeated, _KEY, "left_semi")),
+        _choose_among_repeats(lookup(usable, repeated, _KEY, "left_semi")),
     ]
     return union_all(*[part.select(*BAR_COLUMNS, "reason") for part in parts])
 
 
-def _judge_repeats(repeats: DataFrame) -> DataFrame:
+def _choose_among_repeats(repeats: DataFrame) -> DataFrame:
     # Identical rows can only be told apart by an id, and an id is stable only once it is stored.
     numbered = materialize(repeats.withColumn("_id", F.monotonically_increasing_id()), "repeats")
     rank = F.struct("time_close", *[name for name in BAR_COLUMNS if name != "time_close"])

@@ -9,7 +9,7 @@ from wickline.functions.utc import DAY, floor_time, instant, shift_time
 from wickline.operators.keyed import greatest_per_key, present, top_per_key
 from wickline.operators.series import PairSeries
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PAIR, START
-from wickline.sources.responses import ARRIVAL, OK, response_bars
+from wickline.sources.responses import ARRIVAL, response_bars, usable_responses
 
 # What a history request asks for: three years of daily bars, and at most this many of them.
 LOOKBACK_DAYS = 1095
@@ -70,8 +70,8 @@ def requested_history(
 
 def newest_responses(parsed: DataFrame) -> DataFrame:
     """Each pair's most recent response that has bars."""
-    usable = parsed.where(F.col("outcome") == OK)
-    return top_per_key(usable, [PAIR], [F.desc(name) for name in ARRIVAL], 1).drop("place")
+    newest_first = [F.desc(name) for name in ARRIVAL]
+    return top_per_key(usable_responses(parsed), [PAIR], newest_first, 1).drop("place")
 
 
 def newest_polled_bars(parsed: DataFrame) -> DataFrame:

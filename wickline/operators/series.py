@@ -1,28 +1,29 @@
 """Window calculations along each pair's rows that do not need a whole pair in one task.
 
 A table with one row per pair and date can use a plain window, because the calendar bounds every
-series. Trades and tables with repeats have no such bound. There, a pair with more than one task's
-share of the rows is sorted across the cluster and cut into chunks of equal length. Each chunk
-borrows the few neighbouring rows that its frames reach, so the results are exactly those of a
-plain window. All other pairs take the plain path.
+series. Trades and tables with repeats have no such bound. There, a pair that would overload a task
+is sorted across the cluster and cut into chunks of equal length. Each chunk borrows the few
+neighbouring rows that its frames reach, so the results are exactly those of a plain window. All
+other pairs take the plain path.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wickline.operators.balance import Spread, first_of_each_time, greatest_first, measure_spread
+from wickline.operators.keyed import greatest_per_key
 from wickline.runtime import materialize
 from wickline.schemas import PAIR
 
-# Session setting: a pair with no more rows than this is never split.
-MIN_SPLIT_ROWS = "spark.wickline.minSplitRows"
 CHUNK = "_chunk"
 
-_DEFAULT_MIN_SPLIT_ROWS = 250_000
-_CHUNKS_PER_TASK = 16
+# Chunks are hashed to tasks, so they must be well below a task's allowance to spread evenly.
+_CHUNKS_PER_ALLOWANCE = 8
 _BORROWED = "_borrowed"
 _POSITION = "_position"
 
@@ -66,24 +67,52 @@ class PairSeries:
         before: int = 0,
         after: int = 0,
         sized_by: DataFrame | None = None,
+        reduce_long: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Self:
         """Lay out ``rows`` for frames of at most ``before`` preceding and ``after`` following rows.
 
         Pairs are measured at once, by a scan of the pair column. If ``rows`` is costly to compute,
-        pass the input that it was reduced from as ``sized_by``.
+        pass the input that it was selected from as ``sized_by``. The rows of long pairs go through
+        ``reduce_long`` before they are sorted.
         """
-        long_pairs, share = _find_long_pairs(rows if sized_by is None else sized_by)
+        measured = rows if sized_by is None else sized_by
+        spread = measure_spread(measured, [PAIR])
+        long_pairs = _long_pairs(measured, spread)
         whole = rows.withColumns({CHUNK: F.lit(None).cast("long"), _BORROWED: F.lit(False)})
         if not long_pairs:
             return cls(whole, pair_window(*order), False)
 
         is_long = _is_one_of(long_pairs)
-        numbered = _with_positions(rows.where(is_long), order)
-        chunk_rows = max(share // _CHUNKS_PER_TASK, before, after, 1)
-        chunks = _cut_into_chunks(numbered, chunk_rows, before, after)
-        laid_out = chunks.unionByName(whole.where(~is_long), allowMissingColumns=True)
+        numbered = _with_positions(reduce_long(rows.where(is_long)), order, spread.tasks)
+        chunk_rows = max(spread.allowance // _CHUNKS_PER_ALLOWANCE, before, after, 1)
+        laid_out = (
+            _cut_into_chunks(numbered, chunk_rows, before, after)
+            .unionByName(whole.where(~is_long), allowMissingColumns=True)
+            # Repeats compress so well that adaptive execution would merge their chunks again.
+            .repartition(spread.tasks, PAIR, CHUNK)
+        )
         return cls(laid_out, Window.partitionBy(PAIR, CHUNK).orderBy(_POSITION, *order), True)
 
+    @classmethod
+    def of_greatest(
+        cls,
+        rows: DataFrame,
+        time: Sequence[str],
+        ranking: Sequence[str],
+        *,
+        before: int,
+        sized_by: DataFrame | None = None,
+    ) -> Self:
+        """Like ``of``, for only the greatest row by ``ranking`` of each pair and non-null time."""
+        series = cls.of(
+            rows.select(PAIR, *time, *ranking),
+            greatest_first(time, ranking),
+            before=before,
+            sized_by=sized_by,
+            reduce_long=partial(greatest_per_key, key=[PAIR, *time], ranking=ranking),
+        )
+        return replace(series, _rows=first_of_each_time(series._rows, series._window, time))
+
     def apply(self, *steps: WindowStep) -> Self:
         """Add columns with functions of the rows and the window. They must not drop rows."""
         rows = self._rows
@@ -115,17 +144,12 @@ class PairSeries:
         return sums.drop(CHUNK, _BORROWED, _POSITION)
 
 
-def _find_long_pairs(rows: DataFrame) -> tuple[list[str | None], int]:
-    """One task's share of the rows, and the pairs above it: fewer than there are tasks."""
-    settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+def _long_pairs(rows: DataFrame, spread: Spread) -> list[str | None]:
+    """The pairs that exceed the allowance. At most about two per task can."""
+    if spread.is_even:
+        return []
     sizes = rows.groupBy(PAIR).count()
-    total, longest = sizes.agg(F.sum("count"), F.max("count")).first()
-    least = int(settings.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS)))
-    share = max((total or 0) // tasks, least)
-    if (longest or 0) <= share:
-        return [], share
-    return [row[PAIR] for row in sizes.where(F.col("count") > share).collect()], share
+    return [row[PAIR] for row in sizes.where(F.col("count") > spread.allowance).collect()]
 
 
 def _is_one_of(pairs: Sequence[str | None]) -> Column:
@@ -134,19 +158,19 @@ def _is_one_of(pairs: Sequence[str | None]) -> Column:
     return pair.isNull() | named if None in pairs else pair.isNotNull() & named
 
 
-def _with_positions(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _with_positions(rows: DataFrame, order: Sequence[Column | str], tasks: int) -> DataFrame:
     """Number the rows consecutively by pair and order, with a sort across the cluster."""
     # The input partition breaks ties, so even a mass of equal rows spreads over many ranges.
     ranged = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(PAIR, *order, "_origin")
+        .repartitionByRange(tasks, PAIR, *order, "_origin")
         .sortWithinPartitions(PAIR, *order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     # Range bounds come from a sample, so the numbering is only stable once it is stored.
     ranged = materialize(ranged, "long-series")
     ranges = ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
-    shifts, position = [0] * (max((row[0] for row in ranges), default=0) + 1), 0
+    shifts, position = [0] * tasks, 0
     for index, first_id, size in sorted(ranges):
         shifts[index] = position - first_id
         position += size
@@ -169,7 +193,7 @@ def _add_earlier_chunks(sums: DataFrame, totals: DataFrame, names: Sequence[str]
     chunk = F.struct(PAIR, CHUNK)
     carried = [F.sum(name).over(earlier(pair_window(CHUNK))).alias(name) for name in names]
     carries = totals.select(chunk.alias("_into"), F.struct(*carried).alias("_carry"))
-    # There are about _CHUNKS_PER_TASK chunks per shuffle partition, however large the data.
+    # Chunks grow with the data, so there are never more than a few dozen per shuffle partition.
     joined = sums.join(F.broadcast(carries), chunk == F.col("_into"), "left")
     return joined.withColumns(
         {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in names}

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.balance import greatest_per_time
 from wickline.operators.indicators import LONG_FRAME, RSI_FRAME, with_moving_averages, with_rsi
-from wickline.operators.keyed import greatest_per_key, present, top_per_key
+from wickline.operators.keyed import present, top_per_key
 from wickline.operators.prices import daily_prices, day_on_day_ratios
 from wickline.operators.series import pair_window, so_far
 from wickline.schemas import CLOSE, END, PAIR, VOLUME
@@ -17,7 +18,7 @@ def volume_spikes(bars: DataFrame, rows: int = 7, factor: float = 2.0) -> DataFr
     """The dates on which volume exceeded ``factor`` times its mean over the preceding rows."""
     usable = daily_prices(bars.where(present(PAIR, END) & (F.col(VOLUME) >= 0)))
     return (
-        greatest_per_key(usable, [PAIR, "date"], [VOLUME])
+        greatest_per_time(usable, [PAIR], ["date"], [VOLUME])
         .withColumn("avg_volume", F.avg(VOLUME).over(pair_window("date").rowsBetween(-rows, -1)))
         .withColumn("spike_ratio", F.try_divide(VOLUME, "avg_volume"))
         .where(F.round("spike_ratio", 9) > factor)

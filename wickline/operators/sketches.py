@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.symbols import exchange_of
-from wickline.functions.utc import micros, micros_between, utc_date
+from wickline.functions.utc import DAY, micros, micros_between, utc_date
 from wickline.operators.bars import TRADE_WAIT, distinct_trades
 from wickline.operators.keyed import present
 from wickline.operators.prices import day_on_day_ratios
-from wickline.schemas import PAIR
+from wickline.schemas import PAIR, START
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -26,8 +26,9 @@ def _quantiles(column: str, levels: Mapping[str, float], rank_error: float) -> l
 def price_bands(trades: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentiles of each pair's trade prices per day."""
     bands = _quantiles("price", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, rank_error=0.001)
-    days = distinct_trades(trades.drop("quantity")).withColumn("day", utc_date("traded_at"))
-    return days.groupBy(PAIR, "day").agg(F.count("*").alias("trades_count"), *bands)
+    days = distinct_trades(trades, DAY, ["price"]).groupBy(START, PAIR)
+    summary = days.agg(F.count("*").alias("trades_count"), *bands)
+    return summary.select(PAIR, utc_date(START).alias("day"), *summary.drop(PAIR, START).columns)
 
 
 def market_breadth(closes: DataFrame) -> DataFrame:

@@ -18,6 +18,20 @@ def as_open_versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def changed_keys(
+    open_versions: DataFrame, deliveries: DataFrame, key: Sequence[str], *, hard_deletes: bool
+) -> DataFrame:
+    """The keys whose history a single run changes, and whether it ``closes`` a version of each."""
+    delivered, stored = F.col("_delivered"), F.col("valid_from")
+    compared = open_versions.select(*key, stored).join(
+        deliveries.select(*key, stored.alias("_delivered")),
+        list(key),
+        "full" if hard_deletes else "right",
+    )
+    changes = compared.where(F.coalesce(delivered > stored, F.lit(True)))
+    return changes.select(*key, stored.isNotNull().alias("closes"))
+
+
 def advance_versions(
     open_versions: DataFrame,
     deliveries: DataFrame,

@@ -56,6 +56,18 @@ def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.forecast_with_better_method(bars, incumbent=Drift(), challenger=Trend())
 
 
+def forecast_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the momentum, drift and trend methods do at each horizon, across the whole market."""
+    bars = read_dataset(spark, data_dir, "historical_data")
+    return evaluation.compare_methods(bars, Momentum(), Drift(), Trend())
+
+
+def actuals_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored open with the drift forecasts stacked below, as one table for a chart."""
+    bars = read_dataset(spark, data_dir, "historical_data")
+    return reports.actuals_with_forecast(bars, forecast(bars, Drift()))
+
+
 def forecast_vs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift forecast against the opens that later daily runs delivered."""
     forecasts = forecast(read_dataset(spark, data_dir, "historical_data"), Drift())

@@ -97,6 +97,15 @@ SELECT asset_pair, method, step, ts,
 FROM choices JOIN drift_forecasts USING (asset_pair) JOIN {_lines_of("opens")} USING (asset_pair)
 """
 
+ACTUALS_WITH_FORECAST = f"""
+WITH {opens_of()}, {drift_of()}
+SELECT asset_pair, time_period_start, price_open AS actual FROM historical_data
+UNION ALL BY NAME
+SELECT replace(asset_pair, '"', '') AS asset_pair, ts AS time_period_start,
+    * EXCLUDE (asset_pair, step, ts)
+FROM drift_forecasts
+"""
+
 FORECAST_VS_DELIVERED = f"""
 WITH {opens_of()}, {drift_of()}, delivered AS (
     SELECT asset_pair, time_period_start AS ts,
@@ -114,5 +123,6 @@ WITH {opens_of()}, {drift_of()}, {INDICATORS}, timeline AS (
     UNION ALL BY NAME SELECT asset_pair, ts, forecast FROM drift_forecasts
 )
 SELECT timeline.*, ma_7_day
-FROM timeline LEFT JOIN indicators ON indicators.asset_pair = timeline.asset_pair AND date = ts::DATE
+FROM timeline
+LEFT JOIN indicators ON indicators.asset_pair = timeline.asset_pair AND date = ts::DATE
 """

@@ -6,9 +6,10 @@ from wickline.functions.utc import instant, latest_time
 from wickline.jobs import maintenance
 from wickline.jobs.loads import daily_table, hourly_table
 from wickline.operators import merge
-from wickline.runtime import working_folder
+from wickline.runtime import materialize, working_folder
 from wickline.schemas import END, RUN
 from wickline.sources.datasets import read_dataset
+from wickline.sources.responses import parse_responses, usable_responses
 from wickline.sources.table import Table
 
 
@@ -29,7 +30,7 @@ def upsert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly bars that a delete by start alone would remove, and whether a run replaces them."""
+    """The hourly bars that a delete by start alone would remove, and which a run replaces."""
     stored = read_dataset(spark, data_dir, "real_time_data")
     return merge.overlap_by_start(stored, read_dataset(spark, data_dir, "hourly_batches"))
 
@@ -43,6 +44,13 @@ def purge_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def purge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that the refresh's purge would lose for good, to decide whether to keep it on."""
+    parsed = parse_responses(read_dataset(spark, data_dir, "latest_responses"))
+    polls = materialize(usable_responses(parsed), "polls")
+    return merge.lost_to_purge(read_dataset(spark, data_dir, "real_time_data"), polls)
+
+
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily bars that the source has corrected since, which insert-only merges miss."""
     stored = read_dataset(spark, data_dir, "historical_data")

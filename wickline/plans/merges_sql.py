@@ -1,6 +1,14 @@
 """The results of ``plans.merges`` in DuckDB SQL."""
 
-from wickline.plans.shared_sql import GREATEST_VALUES_FIRST, HAS_KEY, IS_PRICED, inserted, upserted
+from wickline.plans.jobs_sql import JOB_LATEST_REFRESH
+from wickline.plans.shared_sql import (
+    GREATEST_VALUES_FIRST,
+    HAS_KEY,
+    IS_PRICED,
+    inserted,
+    responses_of,
+    upserted,
+)
 
 MERGE_INSERT_ONLY = inserted("historical_data", "daily_batches", "run_at")
 
@@ -21,6 +29,15 @@ WHERE (time_period_start >= (SELECT max(time_period_end) - INTERVAL 2 HOUR FROM
     IS NOT TRUE
 """
 
+PURGE_LOSSES = f"""
+WITH {responses_of("latest_responses")}
+SELECT asset_pair, time_period_start, bool_or(response_id IS NULL) AS was_stored,
+    count(response_id) AS deliveries
+FROM (FROM real_time_data UNION ALL BY NAME FROM response_bars)
+ANTI JOIN ({JOB_LATEST_REFRESH}) USING (asset_pair, time_period_start)
+WHERE {HAS_KEY} GROUP BY ALL
+"""
+
 IGNORED_CORRECTIONS = """
 WITH kept AS (
     SELECT DISTINCT ON (asset_pair, time_period_start) * FROM historical_data

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.utc import latest_time
 from wickline.jobs.analytics import publish_checked_averages, run_checks
 from wickline.operators import audits, checks
 from wickline.operators.indicators import indicator_models, rolling_indicators
 from wickline.operators.keyed import union_all
-from wickline.operators.prices import daily_prices
+from wickline.operators.prices import daily_closes, daily_prices
 from wickline.runtime import working_folder
-from wickline.schemas import GRAINS
+from wickline.schemas import END, GRAINS
 from wickline.sources.datasets import read_dataset
 from wickline.sources.table import Table
 
@@ -63,6 +64,17 @@ def missing_day_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missing_day_ranges(read_dataset(spark, data_dir, "historical_data"))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days to request for each incomplete pair, instead of three years for all of them."""
+    bars = read_dataset(spark, data_dir, "historical_data")
+    return audits.refetch_plan(bars, latest_time(bars, END))
+
+
+def suspect_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily closes that are more than three times above or below both of their neighbours."""
+    return audits.suspect_closes(daily_closes(read_dataset(spark, data_dir, "historical_data")))
+
+
 def hourly_daily_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's hourly bars add up to its daily bar."""
     hourly = read_dataset(spark, data_dir, "real_time_data")

@@ -1,6 +1,6 @@
 """The results of ``plans.quality`` in DuckDB SQL."""
 
-from wickline.plans.shared_sql import BAR, HAS_KEY, PRICES, indicators_of
+from wickline.plans.shared_sql import BAR, CLOSES, HAS_KEY, PRICES, indicators_of
 
 _EVERY_MODEL = "unnest(['moving_avg', 'volatility', 'rsi', 'volume_trend'])"
 
@@ -87,6 +87,30 @@ FROM (
 GROUP BY asset_pair, gap
 """
 
+REFETCH_PLAN = f"""
+WITH days AS (
+    SELECT DISTINCT asset_pair, time_period_start::DATE AS day,
+        (SELECT max(time_period_end)::DATE FROM historical_data) AS today
+    FROM historical_data WHERE {HAS_KEY}
+), missing AS (
+    SELECT asset_pair, unnest(range(min(day), today, INTERVAL 1 DAY))::DATE AS day, today
+    FROM days GROUP BY asset_pair, today
+    EXCEPT FROM days
+)
+SELECT asset_pair, min(day)::TIMESTAMPTZ AS time_start, (max(day) + 1)::TIMESTAMPTZ AS time_end,
+    count(*) AS missing_days
+FROM missing WHERE today - day <= 1095 GROUP BY asset_pair
+"""
+
+SUSPECT_CLOSES = f"""
+WITH {CLOSES}
+SELECT *, lag(price_close) OVER w AS prev_close, lead(price_close) OVER w AS next_close,
+    CASE WHEN price_close > 3 * prev_close AND price_close > 3 * next_close THEN 'spike'
+        WHEN 3 * price_close < prev_close AND 3 * price_close < next_close THEN 'dip' END AS kind
+FROM closes WINDOW w AS (PARTITION BY asset_pair ORDER BY date)
+QUALIFY prev_close > 0 AND next_close > 0 AND kind IS NOT NULL
+"""
+
 HOURLY_DAILY_RECONCILE = f"""
 WITH hourly AS (
     SELECT DISTINCT ON (asset_pair, date_trunc('hour', time_period_start)) * FROM real_time_data

@@ -169,7 +169,8 @@ REQUESTED_BARS = f"""{responses_of("history_responses")}, requested_bars AS (
         FROM response_bars
     )
     WHERE fetched_at::DATE - time_period_start::DATE BETWEEN 1 AND 1095
-    QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY time_period_start, position) <= 2000
+    WINDOW w AS (PARTITION BY response_id ORDER BY time_period_start, position)
+    QUALIFY row_number() OVER w <= 2000
 )"""
 
 
@@ -195,7 +196,8 @@ def _file_lines() -> str:
         CASE WHEN NOT has_eleven THEN 'field_count'
             WHEN bad_column IS NOT NULL THEN 'bad_value' END AS fault
     FROM (
-        SELECT file_id, line_number, regexp_full_match(line || ',', '({field}){{11}}') AS has_eleven,
+        SELECT file_id, line_number,
+            regexp_full_match(line || ',', '({field}){{11}}') AS has_eleven,
             [{unquoted} FOR text IN regexp_extract_all(line || ',', '{field}', 1)] AS fields
         FROM split_lines WHERE line_number > 1 AND line <> ''
     )

@@ -79,7 +79,7 @@ def _lost_a_value(raw: Column, typed: Column) -> Column:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Judge each response as a whole, without a shuffle. Works on streams too.
+    """Validate each response as a whole, without a shuffle. Works on streams too.
 
     ``outcome`` is the first that applies of ``no_answer``, ``http_error``, ``malformed`` (not one
     complete array of objects), ``bad_value`` (a field of the wrong type), ``empty`` and ``ok``.
@@ -124,6 +124,11 @@ def response_bars(parsed: DataFrame, *carried: str) -> DataFrame:
     return bars.select(*ARRIVAL, *carried, (F.col("index") + 1).alias("position"), "bar.*", PAIR)
 
 
+def usable_responses(parsed: DataFrame) -> DataFrame:
+    """The responses that have bars."""
+    return parsed.where(F.col("outcome") == OK)
+
+
 def unusable_responses(parsed: DataFrame) -> DataFrame:
     """The rejected and empty responses, with their outcome and payload."""
     return parsed.where(F.col("outcome") != OK).drop("bars", "bar_count")

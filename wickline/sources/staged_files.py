@@ -62,7 +62,7 @@ def _fault(line: Column, bar: Column) -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Judge each file as a whole, without a shuffle.
+    """Validate each file as a whole, without a shuffle.
 
     ``status`` is ``empty``, ``rejected`` (any bad line) or ``loadable``. The other new columns
     count the lines and locate the first fault. ``bars`` holds the typed rows of a loadable file.

@@ -10,7 +10,7 @@ A table has one writer at a time. Nothing is deleted; see ``Table.unused_folders
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from typing import Self
@@ -71,6 +71,9 @@ class _Version:
     receipts: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    def new_folder(self, kind: str) -> str:
+        return f"{kind}/{self.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -140,7 +143,7 @@ class Table:
         if not folders:
             return deliveries
         reader = self.spark.read.schema(deliveries.select(id_column).schema)
-        applied = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        applied = reader.parquet(*self._paths(folders))
         return deliveries.join(applied, id_column, "left_anti").select(deliveries.columns)
 
     def create_if_absent(self, initial: StructType | DataFrame) -> Self:
@@ -183,11 +186,19 @@ class Table:
         return self._write(version, rows, receipts, marks)
 
     def compact(self) -> Self:
-        """Rewrite each partition that appends have scattered over several folders."""
-        partitions = self._current().partitions
-        scattered = {name for name, folders in partitions.items() if len(folders) > 1}
+        """Gather the receipts, and each partition that appends have scattered, into one folder."""
+        version = self._current()
+        for id_column, folders in list(version.receipts.items()):
+            receipts = self.spark.read.parquet(*self._paths(folders)).hint("rebalance")
+            del version.receipts[id_column]
+            self._add_receipts(version, receipts)
+        scattered = {name for name, folders in version.partitions.items() if len(folders) > 1}
+        rows = self.read(scattered).hint("rebalance")
+        for name in scattered:
+            del version.partitions[name]
         if scattered:
-            self.rewrite(scattered, self.read(scattered).hint("rebalance"))
+            self._add_rows(version, rows)
+        self._publish(version)
         return self
 
     def unused_folders(self) -> list[str]:
@@ -195,13 +206,13 @@ class Table:
 
         Ask while no job is writing: a write in progress looks like an unfinished one.
         """
-        used = self.folders()
-        unused = []
+        version = self._current()
+        written = [f"receipts/{name}" for name in self._files.names(f"{self.path}/receipts/*")]
         for name in self._files.names(f"{self.path}/rows/*"):
-            write = f"{self.path}/rows/{name}"
-            parts = [f"{write}/{part}" for part in self._files.names(f"{write}/{_PARTITION}=*")]
-            unused += parts or [write]
-        return sorted(set(unused).difference(used))
+            parts = self._files.names(f"{self.path}/rows/{name}/{_PARTITION}=*")
+            written += [f"rows/{name}/{part}" for part in parts] or [f"rows/{name}"]
+        unused = set(written).difference(*version.partitions.values(), *version.receipts.values())
+        return self._paths(sorted(unused))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
@@ -215,13 +226,16 @@ class Table:
             return _Version(partitioning=self._initial_partitioning)
         return _Version(**json.loads(self._files.read_text(f"{self.path}/versions/{name}")))
 
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{folder}" for folder in folders]
+
     def _folders(self, version: _Version, partitions: Collection[str] | None = None) -> list[str]:
-        return [
-            f"{self.path}/{folder}"
+        return self._paths(
+            folder
             for name, folders in sorted(version.partitions.items())
             if partitions is None or name in partitions
             for folder in folders
-        ]
+        )
 
     def _write(
         self,
@@ -230,24 +244,24 @@ class Table:
         receipts: DataFrame | None,
         marks: Mapping[str, int] | None,
     ) -> Self:
-        name = f"{version.number + 1:08d}-{uuid.uuid4().hex[:12]}"
         if receipts is None:
-            self._add_rows(version, rows, f"rows/{name}")
+            self._add_rows(version, rows)
         else:
             run_together(
                 self.spark,
-                lambda: self._add_rows(version, rows, f"rows/{name}"),
-                lambda: self._add_receipts(version, receipts, f"receipts/{name}"),
+                lambda: self._add_rows(version, rows),
+                lambda: self._add_receipts(version, receipts.distinct()),
             )
         version.marks.update(marks or {})
         self._publish(version)
         return self
 
-    def _add_rows(self, version: _Version, rows: DataFrame, folder: str) -> None:
+    def _add_rows(self, version: _Version, rows: DataFrame) -> None:
         if version.schema is None:
             version.schema = rows.schema.jsonValue()
         else:
             rows = _conform(rows, StructType.fromJson(version.schema))
+        folder = version.new_folder("rows")
         if not version.partitioning:
             self._writer(rows).save(f"{self.path}/{folder}")
             version.partitions.setdefault(UNDATED, []).append(folder)
@@ -258,9 +272,10 @@ class Table:
             partition = written.removeprefix(f"{_PARTITION}=")
             version.partitions.setdefault(partition, []).append(f"{folder}/{written}")
 
-    def _add_receipts(self, version: _Version, receipts: DataFrame, folder: str) -> None:
+    def _add_receipts(self, version: _Version, receipts: DataFrame) -> None:
         (id_column,) = receipts.columns
-        receipts.distinct().write.parquet(f"{self.path}/{folder}")
+        folder = version.new_folder("receipts")
+        receipts.write.parquet(f"{self.path}/{folder}")
         version.receipts.setdefault(id_column, []).append(folder)
 
     def _publish(self, version: _Version) -> None:

@@ -45,14 +45,10 @@ def _delivered_prices(deliveries: DataFrame, price: str) -> DataFrame:
     return deliveries.where(present(*BAR_KEY, price)).select(*BAR_KEY, price, RUN)
 
 
-def _stored_prices(bars: DataFrame, price: str) -> DataFrame:
-    prices = greatest_per_key(bars.where(present(*BAR_KEY, price)), BAR_KEY, [price])
-    return prices.withColumn(RUN, instant(None))
-
-
 class _OneDeliveryPerBar(StreamingJob):
     """Keeps the highest ranking delivery of each bar. Rows without a key are quarantined."""
 
+    input_schema = DELIVERED_BAR
     partitioning: Partitioning
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -100,15 +96,17 @@ class LiveIndicators(StreamingJob):
     The table holds each close with its indicators, so both change in a single step.
     """
 
+    input_schema = DELIVERED_BAR
+
     _COLUMNS = (*BAR_KEY, CLOSE, RUN, *INTRADAY_COLUMNS)
 
     def __init__(self, spark: SparkSession, output: str, stored_bars: DataFrame) -> None:
         super().__init__(spark, output)
         self.indicators = self.table("indicators", by_day())
         if not self.indicators.exists():
-            closes = _stored_prices(stored_bars, CLOSE)
-            series = PairSeries.of(closes, [START], before=REACH, sized_by=stored_bars)
-            rows = series.apply(with_intraday_indicators).rows()
+            closes = stored_bars.where(present(*BAR_KEY, CLOSE))
+            series = PairSeries.of_greatest(closes, [START], [CLOSE], before=REACH)
+            rows = series.apply(with_intraday_indicators).rows().withColumn(RUN, instant(None))
             self.indicators.replace(rows.select(*self._COLUMNS))
 
     def apply(self, batch: MicroBatch) -> None:
@@ -130,10 +128,13 @@ class LiveForecasts(StreamingJob):
     The first open delivered for a day stands. Only the pairs of a batch are refitted.
     """
 
+    input_schema = DELIVERED_BAR
+
     def __init__(self, spark: SparkSession, output: str, stored_bars: DataFrame) -> None:
         super().__init__(spark, output)
         self.opens = self.table("opens", by_year())
-        self.opens.create_if_absent(_stored_prices(stored_bars, TARGET))
+        opens = greatest_per_key(stored_bars.where(present(*BAR_KEY, TARGET)), BAR_KEY, [TARGET])
+        self.opens.create_if_absent(opens.withColumn(RUN, instant(None)))
         self.forecasts = self.table("forecasts")
         if not self.forecasts.exists():
             self.forecasts.replace(forecast(self.opens.read(), Drift()))

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wickline.runtime import cached
 from wickline.sources.table import Partitioning, Table
@@ -13,6 +14,7 @@ from wickline.streaming.batches import MicroBatch
 class StreamingJob(ABC):
     """Keeps tables under the folder ``output`` current from a stream, and its checkpoint there."""
 
+    input_schema: StructType
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str) -> None:

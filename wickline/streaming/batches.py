@@ -32,8 +32,8 @@ class MicroBatch:
         return applied is not None and applied >= self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Append ``rows`` to ``table`` once."""
-        if not self.is_in(table):
+        """Append ``rows`` to ``table`` once, if there are any."""
+        if not self.is_in(table) and not rows.isEmpty():
             table.append(rows, marks=self.marks)
 
     def accumulate(

@@ -20,6 +20,7 @@ class FeedHealth(StreamingJob):
     exchange and hour, whatever the number of pairs.
     """
 
+    input_schema = RESPONSE
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -43,6 +44,8 @@ class DailyRefresh(StreamingJob):
     Every step of the chain can be repeated safely, so a replayed batch just finishes its work.
     """
 
+    input_schema = RESPONSE
+
     def __init__(self, spark: SparkSession, output: str, stored_bars: DataFrame) -> None:
         super().__init__(spark, output)
         self.stored_bars = stored_bars

@@ -12,6 +12,7 @@ from wickline.functions.utc import DAY, HOUR, micros, micros_between, utc_date
 from wickline.operators.bars import (
     TRADE_WAIT,
     finish_bars,
+    in_periods,
     merge_partial_bars,
     one_trade_bars,
     priced_trades,
@@ -28,14 +29,16 @@ class LiveHourlyBars(StreamingJob):
     """Hourly bars that are published while unfinished and revised as trades arrive.
 
     A trade received more than ``wait`` after it happened goes to the table ``too_late`` instead.
-    That is judged from the trade's own two times, so the result does not depend on batching.
+    That follows from the trade's own two times, so the result does not depend on batching.
     Trades must arrive in order of receipt, give or take ``wait``: ids are remembered for that long.
     """
 
+    input_schema = TRADE
+
     def __init__(self, spark: SparkSession, output: str, wait: timedelta = TRADE_WAIT) -> None:
         super().__init__(spark, output)
         self.wait = wait
-        partial_bar = one_trade_bars(no_rows(spark, TRADE), HOUR).schema
+        partial_bar = one_trade_bars(in_periods(no_rows(spark, TRADE), HOUR)).schema
         self.bars = self.table("bars", by_day()).create_if_absent(partial_bar)
         self.too_late = self.table("too_late").create_if_absent(TRADE)
 
@@ -51,7 +54,7 @@ class LiveHourlyBars(StreamingJob):
         if not batch.rows.count():
             return
         is_late = micros_between("traded_at", "received_at") > micros(self.wait)
-        partials = one_trade_bars(batch.rows.where(~is_late), HOUR)
+        partials = one_trade_bars(in_periods(batch.rows.where(~is_late), HOUR))
         run_together(
             self.spark,
             lambda: batch.accumulate(self.bars, partials, merge_partial_bars),
@@ -65,15 +68,17 @@ class LiveHourlyBars(StreamingJob):
 class LiveTicker(StreamingJob):
     """A board with each pair's last price, and its range and volume on the day of that price."""
 
+    input_schema = TRADE
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        partial_bar = one_trade_bars(no_rows(spark, TRADE), DAY).schema
+        partial_bar = one_trade_bars(in_periods(no_rows(spark, TRADE), DAY)).schema
         self.board = self.table("board").create_if_absent(partial_bar)
         self.ledger = self.table("seen_trades", by_day("received_at"))
 
     def apply(self, batch: MicroBatch) -> None:
         with batch.first_sightings(priced_trades(batch.rows), self.ledger) as trades:
-            batch.accumulate(self.board, one_trade_bars(trades, DAY), self._latest_days)
+            batch.accumulate(self.board, one_trade_bars(in_periods(trades, DAY)), self._latest_days)
 
     @staticmethod
     def _latest_days(partials: DataFrame) -> DataFrame:
@@ -100,6 +105,8 @@ class ForecastAlerts(StreamingJob):
     the table ``model`` to retrain; the next batch uses it.
     """
 
+    input_schema = TRADE
+
     def __init__(self, spark: SparkSession, output: str, stored_bars: DataFrame) -> None:
         super().__init__(spark, output)
         self.model = self.table("model")
