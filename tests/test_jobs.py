@@ -24,7 +24,7 @@ from tests.support import (
 from wickline.functions.utc import instant
 from wickline.jobs import analytics, daily, extracts, loads
 from wickline.jobs.forecasts import ForecastTables
-from wickline.operators.indicators import MODELS
+from wickline.operators.indicators import MODEL_KEY, MODELS
 from wickline.operators.selection import requested_history
 from wickline.plans import indicators_sql, jobs, jobs_sql, quality_sql
 from wickline.schemas import DELIVERED_BAR, RESPONSE, RUN, STAGED_FILE
@@ -65,9 +65,11 @@ def test_the_history_load_keeps_what_was_asked_for_and_sets_the_rest_aside(spark
 
 
 def test_the_limit_keeps_the_earliest_bars_of_each_response(spark):
-    bars = [bar("", day(2), 1.0), bar("", hour(30), 9.0), bar("", day(1), 3.0), bar("", day(0), 4.0)]
+    prices = {day(2): 1.0, hour(30): 9.0, day(1): 3.0, day(0): 4.0, day(-2000): 5.0}
+    bars = [bar("", start, price) for start, price in prices.items()]
     landed = frame(spark, [response(number, "A", day(5), bars) for number in (1, 2)], RESPONSE)
-    assert values(requested_history(parse_responses(landed), limit=2), "price_close") == [4, 4, 9, 9]
+    kept = requested_history(parse_responses(landed), limit=2)
+    assert values(kept, "price_close") == [4, 4, 9, 9]
 
 
 def test_a_response_that_lands_late_is_still_loaded(spark, tmp_path):
@@ -83,7 +85,10 @@ def test_a_response_that_lands_late_is_still_loaded(spark, tmp_path):
 def test_the_purge_loses_a_bar_unless_it_is_switched_off(spark, tmp_path, options, closes):
     stored = [hourly_bar("A", 8, 1.0), hourly_bar("A", 9, 2.0), hourly_bar("B", 9, 3.0)]
     table = loads.hourly_table(spark, str(tmp_path)).create_if_absent(frame(spark, stored))
-    polls = [response(1, "A", hour(10.1), [hourly_bar("", 10, 4.0)]), response(2, "B", hour(10), [])]
+    polls = [
+        response(1, "A", hour(10.1), [hourly_bar("", 10, 4.0)]),
+        response(2, "B", hour(10), []),
+    ]
     loads.refresh_latest(frame(spark, polls, RESPONSE), table, **options)
     assert values(table.read(), "price_close") == closes
 
@@ -130,13 +135,14 @@ def test_a_failing_pair_is_published_and_named_but_its_snapshots_stand_still(spa
     second = daily_series("good", [9.0, 3.0], first_day=1) + [bar("bad", day(2), 7.0)] * 2
     analytics.build_indicators(frame(spark, second), str(tmp_path), day(11))
     assert not tables.quality.passed()
-    assert values(tables.quality.failures.read(), "asset_pair", "check_name") == [("bad", "unique")] * 4
+    failures = tables.quality.failures.read()
+    assert values(failures, "asset_pair", "check_name") == [("bad", "unique")] * 4
     assert values(tables.quality.results.read(), "passed") == [False] * 4 + [True] * 5
     assert values(tables.table("moving_avg").read(), "price_close") == [3, 7, 7, 9]
     assert values(tables.snapshot("moving_avg").versions(), "price_close") == [1, 2, 3, 5, 6]
     for model in MODELS:
         closed = tables.snapshot(model).versions().where("valid_to IS NOT NULL")
-        assert values(closed, "asset_pair", "date", "valid_to") == [("good", date(2026, 3, 2), day(11))]
+        assert values(closed, *MODEL_KEY, "valid_to") == [("good", date(2026, 3, 2), day(11))]
 
 
 def test_an_incremental_refresh_equals_a_full_rebuild(spark, tmp_path):
@@ -187,15 +193,18 @@ def trades_to_indicators(spark, data_dir, root):
     analytics.indicators_from_trades(read_dataset(spark, data_dir, "trades"), root)
 
 
-@pytest.mark.parametrize("job", [daily_chain, hourly_refresh, staged_file_load, trades_to_indicators])
+@pytest.mark.parametrize(
+    "job", [daily_chain, hourly_refresh, staged_file_load, trades_to_indicators]
+)
 def test_a_job_stopped_at_every_step_ends_in_the_same_tables(
     spark, awkward_dir, tmp_path, stop_at_every_step, job
 ):
     smooth, bumpy = f"{tmp_path}/smooth", f"{tmp_path}/bumpy"
+    daily_bars = read_dataset(spark, awkward_dir, "historical_data")
+    hourly_bars = read_dataset(spark, awkward_dir, "real_time_data")
     for root in (smooth, bumpy):
-        stored = [read_dataset(spark, awkward_dir, n) for n in ("historical_data", "real_time_data")]
-        loads.daily_table(spark, f"{root}/daily").replace(stored[0])
-        loads.hourly_table(spark, f"{root}/hourly").replace(stored[1])
+        loads.daily_table(spark, f"{root}/daily").replace(daily_bars)
+        loads.hourly_table(spark, f"{root}/hourly").replace(hourly_bars)
     job(spark, awkward_dir, smooth)
     assert stop_at_every_step(lambda: job(spark, awkward_dir, bumpy)) >= 6
     actual, expected = published_tables(spark, bumpy), published_tables(spark, smooth)

@@ -73,7 +73,9 @@ def test_upserting_on_time_alone_erases_other_pairs(spark, table):
         (upsert_deliveries, merges.upsert_replace, "real_time_data", "hourly_batches"),
     ],
 )
-def test_runs_one_by_one_equal_all_at_once(spark, awkward_dir, tmp_path, apply, query, stored, feed):
+def test_runs_one_by_one_equal_all_at_once(
+    spark, awkward_dir, tmp_path, apply, query, stored, feed
+):
     table = Table(spark, str(tmp_path))
     table.replace(read_dataset(spark, awkward_dir, stored).withColumn(RUN, instant(None)))
     runs = read_dataset(spark, awkward_dir, feed)
@@ -97,9 +99,10 @@ def test_new_keys_are_appended_without_rewriting_anything(spark, table):
 
 def test_a_repair_gives_each_removed_row_a_reason(spark, tmp_path):
     unfinished = bar("A", day(0), 9.0, time_close=hour(3))
-    bars = [bar("A", day(0), 1.0)] * 3 + [unfinished, bar("A", day(1), None), bar(None, day(1), 2.0)]
+    incomplete = [bar("A", day(1), None), bar(None, day(1), 2.0)]
+    bars = frame(spark, [bar("A", day(0), 1.0)] * 3 + [unfinished, *incomplete])
     repaired, quarantine = Table(spark, f"{tmp_path}/bars"), Table(spark, f"{tmp_path}/removed")
-    assert values(repair_history(frame(spark, bars), repaired, quarantine).read(), "price_low") == [1]
+    assert values(repair_history(bars, repaired, quarantine).read(), "price_low") == [1]
     assert values(quarantine.read(), "reason", "price_close") == [
         ("exact_repeat", 1),
         ("exact_repeat", 1),

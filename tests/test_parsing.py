@@ -37,6 +37,7 @@ PAYLOAD_OUTCOMES = {
     "[{}] and more": "malformed",
     "[{}],[{}]": "malformed",
     '[{}]],"other":[[{}]': "malformed",
+    '[{}],[{"time_open": "end of payload"}]': "malformed",
     "[{},]": "malformed",
     "[{'price_open': 1}]": "malformed",
     '[{"price_open": NaN}]': "malformed",
@@ -142,7 +143,7 @@ def test_saved_bodies_are_read_as_responses(spark, tmp_path):
     for pair, body in {"007": payload_of([bar("", day(0), 2.0)]), "B": "<html>\n</html>"}.items():
         (tmp_path / f"asset_pair={pair}").mkdir()
         (tmp_path / f"asset_pair={pair}" / "body.json").write_text(body)
-    landed = read_response_files(spark, str(tmp_path))
+    landed = read_response_files(spark.read, str(tmp_path))
     assert landed.dtypes == frame(spark, [], RESPONSE).dtypes
     outcomes = values(parse_responses(landed), "asset_pair", "outcome")
     assert outcomes == [("007", "ok"), ("B", "malformed")]
@@ -153,7 +154,7 @@ def test_saved_csv_files_are_read_as_staged_files(spark, tmp_path):
     content = staged_file(0, "daily", day(1), [row])["content"]
     (tmp_path / "feed=daily").mkdir()
     (tmp_path / "feed=daily" / "bars.csv.gz").write_bytes(gzip.compress(content.encode()))
-    files = read_staged_csv_files(spark, str(tmp_path))
+    files = read_staged_csv_files(spark.read, str(tmp_path))
     assert files.dtypes == frame(spark, [], STAGED_FILE).dtypes
     assert values(files, "feed", "file_name") == [("daily", "bars.csv.gz")]
     assert records(file_bars(parse_files(files)).select(*row)) == [row]

@@ -29,7 +29,8 @@ EAGER_SPLITTING = {MIN_SKEW_ROWS: "1", "spark.sql.shuffle.partitions": "24"}
     history_row_cap moving_avg volatility rsi_14 price_change hourly_indicators trade_indicators
     indicators_incremental exponential_moving_avg bars_daily bars_weekly_monthly activity_summary
     missing_day_ranges snapshot_rsi forecast_fit forecast_metrics forecast_backtest purge_losses
-    job_latest_refresh job_indicators stream_indicators
+    job_latest_refresh job_indicators stream_indicators forecast_model_selection
+    forecast_cross_validation
     """.split(),
 )
 def test_splitting_changes_no_result(spark, awkward_dir, name):
@@ -44,7 +45,9 @@ def test_splitting_changes_no_fitted_model(spark, awkward_dir, name):
         assert_same_rows(QUERIES[name](spark, awkward_dir), whole)
 
 
-@pytest.mark.parametrize("name", ["historical_data", "real_time_data", "trades", "latest_responses"])
+@pytest.mark.parametrize(
+    "name", ["historical_data", "real_time_data", "trades", "latest_responses"]
+)
 def test_the_awkward_market_is_split_only_when_asked(spark, awkward_dir, name):
     rows = read_dataset(spark, awkward_dir, name)
     assert measure_spread(rows, ["asset_pair"]).is_even
@@ -107,7 +110,7 @@ def test_too_many_runs_to_broadcast_change_no_result(spark, awkward_dir, monkeyp
     price_change hourly_indicators trade_indicators rsi_wilder exponential_moving_avg bars_daily
     bars_weekly_monthly daily_gap_fill ma_crossovers rsi_episodes coin_price_across_exchanges
     volume_spikes approx_price_quantiles forecast_drift forecast_metrics forecast_backtest
-    history_row_cap
+    history_row_cap band_breakouts period_returns forecast_cross_validation check_not_null
     """.split(),
 )
 def test_even_data_takes_one_shuffle_and_stays_in_the_jvm(spark, sample_dir, name):

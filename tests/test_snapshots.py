@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, bar, day, frame, hour, records, values
 from wickline.functions.utc import instant
 from wickline.jobs.snapshots import Snapshot, snapshot_bars
-from wickline.schemas import DELIVERED_BAR, RUN
+from wickline.schemas import BAR_KEY, DELIVERED_BAR, RUN
 from wickline.sources.datasets import read_dataset
 
 VALUES = ("time_close", "price_close", "volume_traded")
@@ -30,7 +30,7 @@ def replay_in_python(deliveries, hard_deletes):
                 if row["time_close"] <= current[key]["valid_from"]:
                     continue
                 current[key].update(valid_to=row["time_close"], closed_by="update")
-            current[key] = {name: row[name] for name in ("asset_pair", "time_period_start", *VALUES)}
+            current[key] = {name: row[name] for name in (*BAR_KEY, *VALUES)}
             current[key].update(
                 opened_run=run_at, valid_from=row["time_close"], valid_to=None, closed_by=None
             )

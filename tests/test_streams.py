@@ -11,7 +11,7 @@ from wickline.plans import jobs, streams, streams_sql
 from wickline.sources.datasets import read_dataset
 from wickline.streaming.bar_tables import InsertOnlyBars, LiveForecasts, LiveIndicators, UpsertBars
 from wickline.streaming.feeds import landing_stream
-from wickline.streaming.responses import FeedHealth
+from wickline.streaming.responses import FeedHealth, HourlyRefresh
 from wickline.streaming.trades import ForecastAlerts, LiveHourlyBars, LiveTicker
 
 # Each job with its feed, the stored bars that it starts from, and its final table.
@@ -70,8 +70,20 @@ def test_live_bars_and_their_late_trades_survive_stops_and_replays(
     assert_same_rows(job.too_late.read(), run_sql(too_late, awkward_dir))
 
 
+def test_the_continuous_hourly_refresh_survives_stops_and_replays(
+    spark, awkward_dir, tmp_path, stop_at_every_step
+):
+    job = HourlyRefresh(spark, str(tmp_path), read_dataset(spark, awkward_dir, "real_time_data"))
+    polls = read_dataset(spark, awkward_dir, "latest_responses")
+    deliver(job, polls.where(F.col("fetched_at") <= hour(10)))
+    land(job, polls)
+    assert stop_at_every_step(lambda: catch_up(job)) == 6
+    assert_same_rows(job.result(), run_sql(streams_sql.STREAM_LATEST_REFRESH, awkward_dir))
+
+
 def test_an_unfinished_bar_is_published_and_then_revised(spark, tmp_path):
-    job, columns = LiveHourlyBars(spark, str(tmp_path)), ("price_open", "price_close", "trades_count")
+    job = LiveHourlyBars(spark, str(tmp_path))
+    columns = ("price_open", "price_close", "trades_count")
     first = trade(1, "A", hour(1.5), 10.0)
     deliver(job, [first, trade(2, "B", day(9), 1.0, delay=hour(1) - day(9))])
     assert values(job.result(), *columns) == [(1, 1, 1), (10, 10, 1)]

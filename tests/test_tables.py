@@ -13,6 +13,7 @@ from wickline.schemas import BAR, BAR_COLUMNS
 from wickline.sources.csv_stage import CsvStage
 from wickline.sources.files import Files
 from wickline.sources.table import UNDATED, Table, by_day, by_year
+from wickline.sources.views import register_views
 
 
 @pytest.fixture
@@ -93,6 +94,23 @@ def test_a_version_cannot_be_published_twice(spark, table):
         Files(spark, table.path).create_text(f"{table.path}/versions/00000001.json", "{}")
 
 
+def test_a_table_object_sees_what_others_publish(spark, table):
+    other = Table(spark, table.path)
+    other.append(other.read()).append(other.read())
+    assert (table.version(), table.read().count()) == (3, 16)
+
+
+def test_views_show_tables_as_they_were_registered(spark, table, tmp_path):
+    Table(spark, str(tmp_path / "empty")).create_if_absent(BAR)
+    CsvStage(spark, str(tmp_path / "export")).replace(table.read())
+    assert register_views(spark, str(tmp_path), "market") == ["market.bars", "market.empty"]
+    assert spark.table("market.empty").dtypes == spark.table("market.bars").dtypes
+    table.rewrite({UNDATED}, frame(spark, [bar("B", day(0), 9.0)]))
+    assert closes(spark.table("market.bars")) == [1, 2, 3, 4]
+    register_views(spark, str(tmp_path), "market")
+    assert closes(spark.table("market.bars")) == [1, 2, 3, 9]
+
+
 def test_csv_files_load_back_bit_for_bit(spark, tmp_path):
     pairs = ['a,"b"', " outer ", "line\nbreak", "crlf\r\nbreak", "end\r", "back\\", '\\"', "É猫𝄞"]
     pairs += ["#hash", "null", '""', "\t", "﻿mark", "nul\x00inside", None]

@@ -5,6 +5,7 @@ An input path names a published table or plain Parquet, unless --raw is given.
 
 import argparse
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -13,19 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.forecasting.methods import METHODS
 from wickline.functions.utc import DAY, HOUR
-from wickline.jobs import analytics, daily, extracts, forecasts, loads, maintenance
+from wickline.jobs import analytics, daily, extracts, forecasts, loads, maintenance, snapshots
 from wickline.operators.merge import PROVISIONAL
 from wickline.operators.selection import LOOKBACK_DAYS
 from wickline.plans.catalog import all_queries
 from wickline.runtime import session_builder
-from wickline.schemas import BAR, PRICES, RESPONSE, STAGED_FILE, TRADE, VOLUME
+from wickline.schemas import BAR, DELIVERED_BAR, PRICES, RESPONSE, RUN, STAGED_FILE, TRADE, VOLUME
 from wickline.sources.csv_stage import CsvStage
 from wickline.sources.datasets import read_input
 from wickline.sources.landing import read_response_files, read_staged_csv_files
-from wickline.sources.table import Table
+from wickline.sources.table import Table, no_rows
+from wickline.sources.views import register_views
 from wickline.streaming.bar_tables import InsertOnlyBars, LiveForecasts, LiveIndicators, UpsertBars
-from wickline.streaming.feeds import landing_stream
-from wickline.streaming.responses import DailyRefresh, FeedHealth
+from wickline.streaming.base import StreamingJob
+from wickline.streaming.feeds import landing_stream, raw_response_stream
+from wickline.streaming.responses import DailyRefresh, FeedHealth, HourlyRefresh
 from wickline.streaming.trades import ForecastAlerts, LiveHourlyBars, LiveTicker
 
 STREAMS = {
@@ -39,6 +42,7 @@ STREAMS_OVER_STORED_BARS = {
     "indicators": LiveIndicators,
     "forecasts": LiveForecasts,
     "alerts": ForecastAlerts,
+    "hourly": HourlyRefresh,
     "daily": DailyRefresh,
 }
 
@@ -48,6 +52,7 @@ OPTIONS = {
     "files": {"required": True, "help": "staged CSV files"},
     "raw": {"action": "store_true", "help": "the input is a folder of raw files"},
     "bars": {"required": True, "help": "bars to read"},
+    "runs": {"required": True, "help": "delivered bars, each with the time of its run"},
     "trades": {"required": True, "help": "trades to read"},
     "table": {"required": True, "help": "the table to change"},
     "daily-table": {"required": True, "help": "the table of daily bars"},
@@ -57,6 +62,7 @@ OPTIONS = {
     "lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days of history to accept"},
     "purge-hours": {"type": float, "default": PROVISIONAL / HOUR, "help": "provisional hours"},
     "no-purge": {"action": "store_true", "help": "only replace bars that are delivered again"},
+    "hard-deletes": {"action": "store_true", "help": "a bar that a run lacks has been deleted"},
     "run-at": {"type": datetime.fromisoformat, "help": "the run's UTC time, if not now"},
     "method": {"choices": METHODS, "default": _FORECAST.method.name, "help": "how to forecast"},
     "target": {"choices": (*PRICES, VOLUME), "default": _FORECAST.target, "help": "its column"},
@@ -64,20 +70,29 @@ OPTIONS = {
     "horizon": {"type": int, "default": _FORECAST.horizon, "help": "steps to forecast"},
     "level": {"type": float, "default": _FORECAST.level, "help": "coverage of the intervals"},
     "on-error": {"choices": ("skip", "abort"), "default": "skip", "help": "for unfittable series"},
+    "stored-model": {"action": "store_true", "help": "predict without training again"},
     "job": {"required": True, "choices": [*STREAMS, *STREAMS_OVER_STORED_BARS]},
-    "landing": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "landing": {"required": True, "help": "the folder in which files arrive"},
     "stored-bars": {"help": f"bars to start from, for {', '.join(STREAMS_OVER_STORED_BARS)}"},
     "interval": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
     "max-files": {"type": int, "help": "the most files in one batch"},
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "%(choices)s"},
     "data": {"required": True, "help": "the folder of input datasets"},
+    "database": {
+        "required": True,
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("NAME", "FOLDER"),
+        "help": "a database to fill with views of the tables under a folder; may be repeated",
+    },
+    "statement": {"help": "SQL to run on those views"},
     "save-as": {"help": "publish the result as this table instead of showing its first rows"},
 }
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.raw:
-        return read_response_files(spark, args.responses)
+        return read_response_files(spark.read, args.responses)
     return read_input(spark, args.responses, RESPONSE)
 
 
@@ -85,6 +100,13 @@ def _run_time(args: Namespace) -> datetime:
     return args.run_at or datetime.now(UTC)
 
 
+def _show_or_save(result: DataFrame, args: Namespace) -> None:
+    if args.save_as:
+        Table(result.sparkSession, args.save_as).replace(result)
+    else:
+        result.show(truncate=False)
+
+
 def load_history(spark: SparkSession, args: Namespace) -> None:
     """Merge the unseen bars of history responses into the daily table."""
     table = loads.daily_table(spark, args.table)
@@ -100,7 +122,7 @@ def refresh_latest(spark: SparkSession, args: Namespace) -> None:
 def load_files(spark: SparkSession, args: Namespace) -> None:
     """Validate staged CSV files and load them into the daily and hourly tables."""
     if args.raw:
-        files = read_staged_csv_files(spark, args.files)
+        files = read_staged_csv_files(spark.read, args.files)
     else:
         files = read_input(spark, args.files, STAGED_FILE)
     loads.load_staged_files(
@@ -111,6 +133,17 @@ def load_files(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def load_runs(spark: SparkSession, args: Namespace) -> None:
+    """Load typed runs of bars: insert unseen daily ones, or upsert hourly ones."""
+    runs = read_input(spark, args.runs, DELIVERED_BAR)
+    if args.hourly:
+        table = loads.hourly_table(spark, args.table).create_if_absent(BAR)
+        maintenance.upsert_deliveries(table, runs, [RUN])
+    else:
+        table = loads.daily_table(spark, args.table).create_if_absent(BAR)
+        maintenance.insert_deliveries(table, runs, [RUN])
+
+
 def import_bars(spark: SparkSession, args: Namespace) -> None:
     """Create a bar table from existing bars, unless it exists already."""
     bar_table = loads.hourly_table if args.hourly else loads.daily_table
@@ -146,6 +179,12 @@ def check_indicators(spark: SparkSession, args: Namespace) -> int:
     return 0 if report.passed() else 1
 
 
+def snapshot_bars(spark: SparkSession, args: Namespace) -> None:
+    """Continue the type-2 history of the bars that runs deliver."""
+    runs = read_input(spark, args.runs, DELIVERED_BAR)
+    snapshots.snapshot_bars(runs, args.table, hard_deletes=args.hard_deletes)
+
+
 def trades_to_indicators(spark: SparkSession, args: Namespace) -> None:
     """Build daily bars from raw trades, and the indicator tables from those."""
     analytics.indicators_from_trades(read_input(spark, args.trades, TRADE), args.output)
@@ -157,7 +196,8 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
     settings = forecasts.ForecastSettings(
         method, args.target, args.horizon, args.level, args.on_error
     )
-    forecasts.build_forecasts(read_input(spark, args.bars, BAR), args.output, settings)
+    bars = read_input(spark, args.bars, BAR)
+    forecasts.build_forecasts(bars, args.output, settings, retrain=not args.stored_model)
 
 
 def daily_chain(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +212,12 @@ def daily_chain(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def apply_corrections(spark: SparkSession, args: Namespace) -> None:
+    """Replace the stored daily bars that later runs have corrected."""
+    runs = read_input(spark, args.runs, DELIVERED_BAR)
+    maintenance.apply_corrections(Table(spark, args.table), runs)
+
+
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Move repeats and unusable rows from the daily table to a quarantine."""
     table = Table(spark, args.table)
@@ -189,49 +235,64 @@ def compact(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _streaming_job(spark: SparkSession, args: Namespace) -> StreamingJob:
+    if args.job in STREAMS:
+        return STREAMS[args.job](spark, args.output)
+    stored = read_input(spark, args.stored_bars, BAR) if args.stored_bars else no_rows(spark, BAR)
+    return STREAMS_OVER_STORED_BARS[args.job](spark, args.output, stored)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on a landing folder."""
-    if args.job in STREAMS:
-        job = STREAMS[args.job](spark, args.output)
-    elif args.stored_bars:
-        stored = read_input(spark, args.stored_bars, BAR)
-        job = STREAMS_OVER_STORED_BARS[args.job](spark, args.output, stored)
+    if args.job == "alerts" and not args.stored_bars:
+        raise SystemExit("alerts need --stored-bars to fit their model to")
+    job = _streaming_job(spark, args)
+    if not args.raw:
+        landed = landing_stream(spark, args.landing, job.input_schema, args.max_files)
+    elif job.input_schema == RESPONSE:
+        landed = raw_response_stream(spark, args.landing, args.max_files)
     else:
-        raise SystemExit(f"the job {args.job} needs --stored-bars")
-    landed = landing_stream(spark, args.landing, job.input_schema, args.max_files)
+        raise SystemExit(f"--raw is for responses, which the job {args.job} does not read")
     job.start(landed, args.interval).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input datasets."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.save_as:
-        Table(spark, args.save_as).replace(result)
-    else:
-        result.show(truncate=False)
+    _show_or_save(all_queries()[args.name](spark, args.data), args)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Register published tables as views in the catalog, and optionally run SQL on them."""
+    for database, folder in args.database:
+        register_views(spark, folder, database)
+    if args.statement:
+        _show_or_save(spark.sql(args.statement), args)
 
 
+_HISTORY_OPTIONS = ("responses", "raw", "lookback-days")
+_MODEL_OPTIONS = ("method", "target", "on-error", "stored-model")
 COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], Sequence[str]] = {
-    load_history: ("responses", "raw", "table", "lookback-days"),
+    load_history: (*_HISTORY_OPTIONS, "table"),
     refresh_latest: ("responses", "raw", "table", "purge-hours", "no-purge"),
     load_files: ("files", "raw", "daily-table", "hourly-table", "quarantine"),
+    load_runs: ("runs", "table", "hourly"),
     import_bars: ("bars", "table", "hourly"),
     export_csv: ("bars", "output"),
-    extract_history: ("responses", "raw", "output", "lookback-days"),
+    extract_history: (*_HISTORY_OPTIONS, "output"),
     extract_latest: ("responses", "raw", "output"),
     build_indicators: ("bars", "output", "run-at"),
     check_indicators: ("output",),
+    snapshot_bars: ("runs", "table", "hard-deletes"),
     trades_to_indicators: ("trades", "output"),
-    forecast: ("bars", "output", "method", "target", "hourly", "horizon", "level", "on-error"),
-    daily_chain: (
-        *("responses", "raw", "table", "lookback-days"),
-        *("output", "run-at", "horizon", "level"),
-    ),
+    forecast: ("bars", "output", "hourly", *_MODEL_OPTIONS, "horizon", "level"),
+    daily_chain: (*_HISTORY_OPTIONS, "table", "output", "run-at", "horizon", "level"),
+    apply_corrections: ("runs", "table"),
     repair: ("table", "quarantine"),
     purge: ("table", "run-at", "purge-hours"),
     compact: ("table",),
-    stream: ("job", "landing", "output", "stored-bars", "interval", "max-files"),
+    stream: ("job", "landing", "raw", "output", "stored-bars", "interval", "max-files"),
     query: ("name", "data", "save-as"),
+    sql: ("database", "statement", "save-as"),
 }
 
 
@@ -256,5 +317,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     if spark is not None:
         return args.run(spark, args) or 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wickline").setLevel(logging.INFO)
     with session_builder().getOrCreate() as own_session:
         return args.run(own_session, args) or 0

@@ -7,16 +7,18 @@ from wickline.forecasting.methods import Drift, Method, Prediction
 from wickline.forecasting.model import (
     HORIZON,
     LEVEL,
-    fit,
+    fit_trials,
+    full_fit,
     future_steps,
     held_out_steps,
     with_prediction,
     z_score,
 )
 from wickline.forecasting.training import MIN_ROWS, TARGET, observations, repeats_time
-from wickline.operators.keyed import present
+from wickline.operators.keyed import named
 from wickline.operators.series import PairSeries
-from wickline.schemas import BAR_KEY, PAIR
+from wickline.runtime import materialize
+from wickline.schemas import PAIR
 
 # Training rows below which a model's errors say little about the method.
 SETTLED_ROWS = 30
@@ -35,25 +37,55 @@ def holdout_predictions(
     level: float = LEVEL,
 ) -> DataFrame:
     """Each pair's last ``horizon`` values beside predictions made from its earlier rows only."""
-    model = fit(bars, method, target=target, min_rows=min_rows, holdout=horizon)
-    predicted = with_prediction(held_out_steps(model), method, level)
+    trials = fit_trials(bars, method, holdouts=[horizon], target=target, min_rows=min_rows)
+    predicted = with_prediction(held_out_steps(trials), method, level)
     return predicted.select(PAIR, "step", "ts", "actual", *Prediction._fields)
 
 
+def _error_measures() -> dict[str, Column]:
+    error = F.abs(F.col("actual") - F.col("forecast"))
+    covered = F.col("actual").between(F.col("lower_bound"), F.col("upper_bound"))
+    return {
+        "mae": F.avg(error),
+        "rmse": F.sqrt(F.avg(error * error)),
+        "mape": F.avg(F.try_divide(error, F.abs("actual"))),
+        "smape": F.avg(F.try_divide(2 * error, F.abs("actual") + F.abs("forecast"))),
+        "coverage": F.avg(covered.cast("double")),
+    }
+
+
 def accuracy(predictions: DataFrame, *by: str) -> DataFrame:
     """Error measures and interval coverage, per pair unless other columns are given.
 
     Relative errors are fractions; terms that would divide by zero are left out.
     """
-    error = F.abs(F.col("actual") - F.col("forecast"))
-    covered = F.col("actual").between(F.col("lower_bound"), F.col("upper_bound"))
-    return predictions.groupBy(*(by or [PAIR])).agg(
-        F.avg(error).alias("mae"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.avg(F.try_divide(error, F.abs("actual"))).alias("mape"),
-        F.avg(F.try_divide(2 * error, F.abs("actual") + F.abs("forecast"))).alias("smape"),
-        F.avg(covered.cast("double")).alias("coverage"),
-    )
+    return predictions.groupBy(*(by or [PAIR])).agg(*named(_error_measures()))
+
+
+def cross_validate(
+    bars: DataFrame, method: Method, *, folds: int = 4, horizon: int = HORIZON, level: float = LEVEL
+) -> DataFrame:
+    """Each pair's accuracy over its last ``folds`` horizons, refitted before each of them.
+
+    Beside the measures of ``accuracy``, ``direction_accuracy`` is the share of forecasts on the
+    right side of the last known value. ``interval_score`` is Winkler's: the interval's width plus
+    a penalty for each miss, so that wide intervals cannot win on coverage alone. Lower is better.
+    """
+    holdouts = [fold * horizon for fold in range(1, folds + 1)]
+    steps = held_out_steps(fit_trials(bars, method, holdouts=holdouts, min_rows=SETTLED_ROWS))
+    predictions = with_prediction(steps.where(F.col("step") <= horizon), method, level)
+
+    actual, last = F.col("actual"), F.col("last_value")
+    forecast, lower, upper = map(F.col, Prediction._fields)
+    right_side = F.signum(forecast - last) == F.signum(actual - last)
+    miss = F.greatest(lower - actual, actual - upper, F.lit(0.0))
+    measures = {
+        "folds": (F.count("*") / horizon).cast("int"),
+        **_error_measures(),
+        "direction_accuracy": F.avg(right_side.cast("double")),
+        "interval_score": F.avg(upper - lower + 2 * miss / (1 - level)),
+    }
+    return predictions.groupBy(PAIR).agg(*named(measures))
 
 
 def compare_methods(
@@ -63,13 +95,13 @@ def compare_methods(
 
     All methods are fitted in the same pass and tested on the same held-out opens.
     """
-    trial = held_out_steps(fit(bars, *methods, min_rows=SETTLED_ROWS, holdout=horizon))
+    steps = held_out_steps(fit_trials(bars, *methods, holdouts=[horizon], min_rows=SETTLED_ROWS))
 
     def entry(method: Method) -> Column:
-        columns = {"method": F.lit(method.name), **method.predict(z_score(level))._asdict()}
-        return F.struct(*[column.alias(name) for name, column in columns.items()])
+        prediction = method.predict(z_score(level))
+        return F.struct(F.lit(method.name).alias("method"), *named(prediction._asdict()))
 
-    predictions = trial.select("step", "actual", F.inline(F.array(*map(entry, methods))))
+    predictions = steps.select("step", "actual", F.inline(F.array(*map(entry, methods))))
     return accuracy(predictions, "method", "step").select("method", "step", "smape", "coverage")
 
 
@@ -82,12 +114,11 @@ def forecast_with_better_method(
     def mean_error(forecast: Column) -> Column:
         return F.avg(F.abs(F.col("actual") - forecast))
 
-    trial = held_out_steps(fit(bars, incumbent, challenger, holdout=horizon))
-    gains = trial.groupBy(PAIR).agg((mean_error(kept) - mean_error(challenging)).alias("gain"))
-    scales = bars.where(present(*BAR_KEY)).groupBy(PAIR).agg(F.max(F.abs(TARGET)).alias("scale"))
-    model = fit(bars, incumbent, challenger).join(gains, PAIR).join(scales, PAIR)
-    wins = F.col("gain") > _WINNING_MARGIN * F.col("scale")
-    return future_steps(model, incumbent, horizon).select(
+    trials = materialize(fit_trials(bars, incumbent, challenger, holdouts=[0, horizon]), "trials")
+    gain = mean_error(kept) - mean_error(challenging)
+    gains = held_out_steps(trials).groupBy(PAIR).agg(gain.alias("gain"))
+    wins = F.col("gain") > _WINNING_MARGIN * F.col("magnitude")
+    return future_steps(full_fit(trials).join(gains, PAIR), incumbent, horizon).select(
         PAIR,
         F.when(wins, challenger.name).otherwise(incumbent.name).alias("method"),
         "step",

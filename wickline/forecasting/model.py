@@ -1,5 +1,6 @@
 """Fitting methods to every pair, and predicting from the resulting model table."""
 
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, WindowSpec
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from wickline.forecasting.methods import Method, Prediction
 from wickline.forecasting.training import MIN_ROWS, TARGET, observations, repeats_time
 from wickline.functions.utc import shift_time
+from wickline.operators.keyed import named
 from wickline.operators.series import PairSeries
 from wickline.schemas import PAIR
 
@@ -25,34 +27,46 @@ def z_score(level: float = LEVEL) -> float:
 
 
 def fit(
+    bars: DataFrame, *methods: Method, target: str = TARGET, min_rows: int = MIN_ROWS
+) -> DataFrame:
+    """A model table: one row per pair with the parameters of all ``methods``, from one pass.
+
+    Pairs with a repeated time or fewer than ``min_rows`` rows are skipped.
+    """
+    return full_fit(fit_trials(bars, *methods, holdouts=[0], target=target, min_rows=min_rows))
+
+
+def fit_trials(
     bars: DataFrame,
     *methods: Method,
+    holdouts: Sequence[int],
     target: str = TARGET,
     min_rows: int = MIN_ROWS,
-    holdout: int = 0,
 ) -> DataFrame:
-    """A model table: one row per pair with the parameters of all ``methods``, from one pass.
+    """Like ``fit``, with one row per pair and ``holdout``, all from the same shuffle and sort.
 
-    Each pair's last ``holdout`` rows are hidden from the fit and returned in the array
-    ``held_out``. Pairs with a repeated time or fewer than ``min_rows`` other rows are skipped.
+    The pair's last ``holdout`` rows are hidden from that fit and returned in ``held_out``.
     """
 
     def with_history(rows: DataFrame, newest_first: WindowSpec) -> DataFrame:
         lags = {alias: F.lead(*source).over(newest_first) for alias, source in _LAGS.items()}
-        return rows.withColumns({"age": F.row_number().over(newest_first) - holdout, **lags})
+        return rows.withColumns({"age": F.row_number().over(newest_first), **lags})
 
     series = PairSeries.of(
         observations(bars, target),
         [F.desc("ts")],
-        before=holdout + max(method.memory for method in methods),
+        before=max(holdouts) + max(method.memory for method in methods),
         after=max(lag for _, lag in _LAGS.values()),
     )
     is_training = F.col("age") > 0
     held_out = F.struct((1 - F.col("age")).alias("step"), "ts", F.col("value").alias("actual"))
     visible = {name: F.when(is_training, F.col(name)) for name in ("ts", "value", "age", *_LAGS)}
-    rows = series.apply(with_history).rows()
-    rows = rows.withColumns(
-        {"_repeats": repeats_time(), "_held_out": F.when(~is_training, held_out), **visible}
+    rows = (
+        series.apply(with_history)
+        .rows()
+        .withColumn("holdout", F.explode(F.lit(list(holdouts))))
+        .withColumns({"age": F.col("age") - F.col("holdout"), "_repeats": repeats_time()})
+        .withColumns({"_held_out": F.when(~is_training, held_out), **visible})
     )
 
     columns = {
@@ -60,14 +74,19 @@ def fit(
         "first_time": F.min("ts"),
         "last_time": F.max("ts"),
         "last_value": F.max_by("value", "ts"),
+        "magnitude": F.max(F.abs("value")),
         "_repeats": F.bool_or("_repeats"),
+        "held_out": F.sort_array(F.collect_list("_held_out")),
     }
     for method in methods:
         columns |= method.parameters()
-    if holdout:
-        columns["held_out"] = F.sort_array(F.collect_list("_held_out"))
-    model = rows.groupBy(PAIR).agg(*[column.alias(name) for name, column in columns.items()])
-    return model.where((F.col("n") >= min_rows) & ~F.col("_repeats")).drop("_repeats")
+    trials = rows.groupBy(PAIR, "holdout").agg(*named(columns))
+    return trials.where((F.col("n") >= min_rows) & ~F.col("_repeats")).drop("_repeats")
+
+
+def full_fit(trials: DataFrame) -> DataFrame:
+    """The models among ``trials`` that have seen all of their pair's rows."""
+    return trials.where(F.col("holdout") == 0).drop("holdout", "held_out")
 
 
 def future_steps(model: DataFrame, method: Method, horizon: int = HORIZON) -> DataFrame:
@@ -78,9 +97,9 @@ def future_steps(model: DataFrame, method: Method, horizon: int = HORIZON) -> Da
     return steps.withColumn("ts", shift_time("last_time", method.period, F.col("step")))
 
 
-def held_out_steps(model: DataFrame) -> DataFrame:
-    """Each model row once per held-out row, with that row's ``step``, ``ts`` and ``actual``."""
-    return model.select(*model.drop("held_out").columns, F.inline("held_out"))
+def held_out_steps(trials: DataFrame) -> DataFrame:
+    """Each trial once per held-out row, with that row's ``step``, ``ts`` and ``actual``."""
+    return trials.select(*trials.drop("held_out").columns, F.inline("held_out"))
 
 
 def with_prediction(steps: DataFrame, method: Method, level: float = LEVEL) -> DataFrame:

@@ -1,6 +1,6 @@
 """The observations that models learn from, and which series can be fitted at all."""
 
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,10 @@ from wickline.schemas import BAR_KEY, PAIR, START
 
 TARGET = "price_open"
 MIN_ROWS = 3
+TOO_SHORT = "too_short"
+REPEATED_TIME = "repeated_time"
+
+OnError = Literal["skip", "abort"]
 
 _EXAMPLES_IN_ERROR = 5
 
@@ -35,18 +39,12 @@ def repeats_time() -> Column:
 
 
 def screen_series(
-    bars: DataFrame,
-    target: str = TARGET,
-    *,
-    min_rows: int = MIN_ROWS,
-    on_error: Literal["skip", "abort"] = "skip",
+    bars: DataFrame, target: str = TARGET, *, min_rows: int = MIN_ROWS, on_error: OnError = "skip"
 ) -> DataFrame:
     """Each pair's row counts, time span and ``status``: too_short, repeated_time or ok.
 
     With ``on_error="abort"``, any status but ok raises ``UnfittableSeriesError``.
     """
-    if on_error not in ("skip", "abort"):
-        raise ValueError(f"on_error must be 'skip' or 'abort', not {on_error!r}")
     times = (
         bars.where(present(PAIR))
         .groupBy(PAIR, F.when(present(target), F.col(START)).alias("ts"))
@@ -54,8 +52,8 @@ def screen_series(
     )
     copies = F.when(present("ts"), F.col("count")).otherwise(0)
     status = (
-        F.when(F.col("training_rows") < min_rows, "too_short")
-        .when(F.col("repeated_times") > 0, "repeated_time")
+        F.when(F.col("training_rows") < min_rows, TOO_SHORT)
+        .when(F.col("repeated_times") > 0, REPEATED_TIME)
         .otherwise("ok")
     )
     counts = times.groupBy(PAIR).agg(
@@ -66,14 +64,22 @@ def screen_series(
         F.count_if(copies > 1).alias("repeated_times"),
     )
     screened = counts.withColumn("status", status)
-    if on_error == "abort":
-        examples = skipped_series(screened).select(PAIR, "status").take(_EXAMPLES_IN_ERROR)
-        if examples:
-            listed = ", ".join(f"{pair!r} ({reason})" for pair, reason in examples)
-            raise UnfittableSeriesError(f"some series cannot be fitted, among them {listed}")
+    skip_or_abort(screened.where(F.col("status") != "ok"), on_error)
     return screened
 
 
-def skipped_series(screened: DataFrame) -> DataFrame:
-    """The screened series that cannot be fitted."""
-    return screened.where(F.col("status") != "ok")
+def skipped_series(bars: DataFrame, model: DataFrame, target: str = TARGET) -> DataFrame:
+    """The pairs that ``model`` lacks, and their ``status``. This shuffles pairs, not their rows."""
+    training_rows = F.count_if(present(START, target)).alias("training_rows")
+    skipped = bars.where(present(PAIR)).groupBy(PAIR).agg(training_rows).join(model, PAIR, "anti")
+    status = F.when(F.col("training_rows") < MIN_ROWS, TOO_SHORT).otherwise(REPEATED_TIME)
+    return skipped.withColumn("status", status)
+
+
+def skip_or_abort(skipped: DataFrame, on_error: OnError) -> None:
+    """Raise ``UnfittableSeriesError`` if there are skipped pairs and ``on_error`` is abort."""
+    if on_error not in get_args(OnError):
+        raise ValueError(f"on_error must be 'skip' or 'abort', not {on_error!r}")
+    if on_error == "abort" and (examples := skipped.take(_EXAMPLES_IN_ERROR)):
+        listed = ", ".join(f"{row[PAIR]!r} ({row.status})" for row in examples)
+        raise UnfittableSeriesError(f"some series cannot be fitted, among them {listed}")

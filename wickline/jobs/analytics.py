@@ -101,7 +101,7 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame], output: str
 def replace_indicator_tables(bars: DataFrame, output: str) -> IndicatorTables:
     """Replace the four indicator tables from one shuffle and sort of the daily bars."""
     tables = IndicatorTables(bars.sparkSession, output)
-    with cached(rolling_indicators(bars)) as rolling:
+    with cached(rolling_indicators(bars), eager=True) as rolling:
         writes = [
             partial(tables.table(model).replace, rows)
             for model, rows in indicator_models(bars, rolling).items()
@@ -147,8 +147,8 @@ def refresh_incrementally(runs: DataFrame, table: Table) -> DataFrame:
     stored = table.read().select(*MODEL_KEY, CLOSE)
     first_close = F.min_by(CLOSE, F.struct(RUN, -F.col(CLOSE))).alias(CLOSE)
     delivered = daily_prices(priced_bars(runs)).groupBy(*MODEL_KEY).agg(first_close)
-    with cached(delivered.join(stored, list(MODEL_KEY), "left_anti")) as new:
-        affected = recompute_affected(stored, new, "date", with_indicators)
+    with cached(delivered.join(stored, list(MODEL_KEY), "left_anti"), eager=True) as new:
+        affected = recompute_affected(stored, new, "date", [CLOSE], with_indicators)
         affected = materialize(affected.select(*MODEL_KEY, "is_new", *_REFRESHED), "affected")
     upsert(table, affected.drop("is_new"), MODEL_KEY)
     return affected

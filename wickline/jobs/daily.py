@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.jobs.analytics import IndicatorTables, build_indicators
 from wickline.jobs.forecasts import DAILY_OPENS, ForecastSettings, ForecastTables, build_forecasts
 from wickline.jobs.loads import load_history
-from wickline.operators.keyed import present
+from wickline.operators.keyed import present, union_all
 from wickline.operators.selection import LOOKBACK_DAYS
 from wickline.runtime import run_together
 from wickline.schemas import PAIR
@@ -44,39 +44,31 @@ def chain_summary(table: Table, output: str, earlier_bars: DataFrame) -> DataFra
     """
     indicators = IndicatorTables(table.spark, output)
     forecasts = ForecastTables(table.spark, output).forecasts.read()
-    count = F.count("*")
-    sources = [
-        (earlier_bars, {"earlier_bars": count}),
-        (indicators.quality.failures.read(), {"failed_checks": count}),
-        (indicators.snapshot("moving_avg").open_versions(), {"snapshot_rows": count}),
-        (
-            indicators.table("moving_avg").read(),
-            {"last_date": F.max("date"), "ma_30_day": F.max_by("ma_30_day", "date")},
-        ),
-        (indicators.table("rsi").read(), {"rsi_14_day": F.max_by("rsi_14_day", "date")}),
-        (
-            forecasts,
-            {
-                "forecast_rows": count,
-                "next_time": F.min("ts"),
-                "next_forecast": F.min_by("forecast", "ts"),
-            },
-        ),
-    ]
-    summary = table.read().where(present(PAIR)).groupBy(PAIR).agg(count.alias("bars"))
-    for rows, measures in sources:
-        facts = rows.groupBy(PAIR).agg(*[value.alias(name) for name, value in measures.items()])
-        summary = summary.join(facts, PAIR, "left")
-    passed = F.col("failed_checks").isNull()
-    return summary.fillna(0, ["earlier_bars", "snapshot_rows", "forecast_rows"]).select(
-        PAIR,
-        "bars",
-        (F.col("bars") - F.col("earlier_bars")).alias("bars_added"),
+    counted = {
+        "bars": table.read(),
+        "earlier_bars": earlier_bars,
+        "failed_checks": indicators.quality.failures.read(),
+        "snapshot_rows": indicators.snapshot("moving_avg").open_versions(),
+    }
+    # Stacked rather than joined, all seven tables are reduced before a single shuffle.
+    stacked = union_all(
+        *[rows.select(PAIR, F.lit(True).alias(name)) for name, rows in counted.items()],
+        indicators.table("moving_avg").read().select(PAIR, "date", "ma_30_day"),
+        indicators.table("rsi").read().select(PAIR, F.col("date").alias("rsi_date"), "rsi_14_day"),
+        forecasts.select(PAIR, "ts", "forecast"),
+        pad=True,
+    )
+    passed = F.count("failed_checks") == 0
+    pairs = stacked.where(present(PAIR)).groupBy(PAIR)
+    return pairs.agg(
+        F.count("bars").alias("bars"),
+        (F.count("bars") - F.count("earlier_bars")).alias("bars_added"),
         passed.alias("checks_passed"),
-        "snapshot_rows",
-        "last_date",
-        *[F.when(passed, F.col(name)).alias(name) for name in ("ma_30_day", "rsi_14_day")],
-        "forecast_rows",
-        "next_time",
-        "next_forecast",
+        F.count("snapshot_rows").alias("snapshot_rows"),
+        F.max("date").alias("last_date"),
+        F.when(passed, F.max_by("ma_30_day", "date")).alias("ma_30_day"),
+        F.when(passed, F.max_by("rsi_14_day", "rsi_date")).alias("rsi_14_day"),
+        F.count("ts").alias("forecast_rows"),
+        F.min("ts").alias("next_time"),
+        F.min_by("forecast", "ts").alias("next_forecast"),
     )

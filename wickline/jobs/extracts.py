@@ -43,7 +43,7 @@ def extract_history(
     """Replace the CSV at ``<output>/extract`` by each pair's newest usable history."""
     spark = responses.sparkSession
     extract = CsvStage(spark, f"{output}/extract", date_only=[START])
-    with cached(parse_responses(responses)) as parsed:
+    with cached(parse_responses(responses), eager=True) as parsed:
         bars = selection.requested_history(selection.newest_responses(parsed), lookback_days)
         extracted, _ = run_together(
             spark,

@@ -1,17 +1,30 @@
 """Training forecasting models, storing them, and publishing what they predict."""
 
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.forecasting.direction import direction_examples, fit_direction, score_direction
-from wickline.forecasting.evaluation import accuracy, holdout_predictions
+from wickline.forecasting.evaluation import accuracy
 from wickline.forecasting.methods import Method, Momentum
-from wickline.forecasting.model import HORIZON, LEVEL, fit, predict
+from wickline.forecasting.model import (
+    HORIZON,
+    LEVEL,
+    fit_trials,
+    full_fit,
+    held_out_steps,
+    predict,
+    with_prediction,
+)
 from wickline.forecasting.reports import actuals_with_forecast
-from wickline.forecasting.training import TARGET, screen_series, skipped_series, training_view
+from wickline.forecasting.training import (
+    TARGET,
+    OnError,
+    skip_or_abort,
+    skipped_series,
+    training_view,
+)
 from wickline.functions.utc import instant, latest_time, utc_date
 from wickline.operators.prices import daily_closes, priced_bars
 from wickline.runtime import materialize, run_together
@@ -29,7 +42,11 @@ class ForecastSettings:
     target: str = TARGET
     horizon: int = HORIZON
     level: float = LEVEL
-    on_error: Literal["skip", "abort"] = "skip"
+    on_error: OnError = "skip"
+
+    def __post_init__(self) -> None:
+        if self.horizon < 1 or not 0 < self.level < 1:
+            raise ValueError("the horizon must be at least 1, and the level between 0 and 1")
 
 
 DAILY_OPENS = ForecastSettings()
@@ -46,10 +63,10 @@ class ForecastTables:
         self.with_actuals = Table(spark, f"{output}/actuals_with_forecast")
 
 
-def train_and_predict(
+def train_model(
     bars: DataFrame, output: str, settings: ForecastSettings = DAILY_OPENS
 ) -> ForecastTables:
-    """Replace the model, its held-out metrics, the list of skipped pairs, and the forecasts.
+    """Replace the model, its held-out metrics and the list of skipped pairs, from one fit.
 
     The training rows are also exposed to SQL as the temporary view ``training_view``.
     """
@@ -57,34 +74,40 @@ def train_and_predict(
     method, target = settings.method, settings.target
     training = training_view(bars, target)
     training.createOrReplaceTempView(TRAINING_VIEW)
-    screened = screen_series(training, target, on_error=settings.on_error)
-
-    def publish_forecasts() -> None:
-        model = tables.model.replace(fit(training, method, target=target)).read()
-        tables.forecasts.replace(predict(model, method, settings.horizon, settings.level))
-
-    def publish_metrics() -> None:
-        trial = holdout_predictions(
-            training, method, target=target, horizon=settings.horizon, level=settings.level
-        )
-        tables.metrics.replace(accuracy(trial))
 
+    trials = fit_trials(training, method, holdouts=[0, settings.horizon], target=target)
+    trials = materialize(trials, "trials")
+    model = full_fit(trials)
+    skipped = skipped_series(training, model, target)
+    skip_or_abort(skipped, settings.on_error)
+    metrics = accuracy(with_prediction(held_out_steps(trials), method, settings.level))
     run_together(
         bars.sparkSession,
-        publish_forecasts,
-        publish_metrics,
-        lambda: tables.skipped.replace(skipped_series(screened)),
+        lambda: tables.model.replace(model),
+        lambda: tables.metrics.replace(metrics),
+        lambda: tables.skipped.replace(skipped),
     )
     return tables
 
 
+def publish_forecasts(tables: ForecastTables, settings: ForecastSettings = DAILY_OPENS) -> Table:
+    """Replace the forecasts by those of the stored model, whose method ``settings`` must name."""
+    forecasts = predict(tables.model.read(), settings.method, settings.horizon, settings.level)
+    return tables.forecasts.replace(forecasts)
+
+
 def build_forecasts(
-    bars: DataFrame, output: str, settings: ForecastSettings = DAILY_OPENS
+    bars: DataFrame, output: str, settings: ForecastSettings = DAILY_OPENS, *, retrain: bool = True
 ) -> ForecastTables:
-    """The forecast job: train and predict, then stack the forecasts on all actuals for charts."""
-    tables = train_and_predict(bars, output, settings)
-    stacked = actuals_with_forecast(bars, tables.forecasts.read(), settings.target)
-    tables.with_actuals.replace(stacked)
+    """The forecast job: train and predict, then stack the forecasts on all actuals for charts.
+
+    Without ``retrain`` the stored model is used, for instance for another horizon or level.
+    """
+    if retrain:
+        train_model(bars, output, settings)
+    tables = ForecastTables(bars.sparkSession, output)
+    forecasts = publish_forecasts(tables, settings).read()
+    tables.with_actuals.replace(actuals_with_forecast(bars, forecasts, settings.target))
     return tables
 
 

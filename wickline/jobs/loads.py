@@ -6,6 +6,8 @@ stop at any step leaves nothing half applied.
 """
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,17 +48,37 @@ def response_quarantine(table: Table) -> Table:
     return Table(table.spark, f"{table.path}/quarantine")
 
 
+@contextmanager
+def _parsed_once(parsed: DataFrame, verdict: str) -> Iterator[DataFrame]:
+    """Parse before the concurrent steps of a load start, and log how the deliveries fared."""
+    with cached(parsed):
+        counts = dict(parsed.groupBy(verdict).count().collect())
+        log.info("new deliveries by %s: %s", verdict, counts)
+        yield parsed
+
+
 def _set_aside(quarantine: Table, rows: DataFrame, id_column: str) -> None:
     quarantine.append(rows, receipts=rows.select(id_column))
 
 
+def _load_responses(responses: DataFrame, table: Table, apply: Callable[[DataFrame], None]) -> None:
+    """Parse the new responses once, ``apply`` those with bars, and quarantine the others."""
+    quarantine = response_quarantine(table.create_if_absent(BAR))
+    pending = unapplied(responses, "response_id", table, quarantine)
+    with _parsed_once(parse_responses(pending), "outcome") as parsed:
+        run_together(
+            table.spark,
+            lambda: apply(usable_responses(parsed)),
+            lambda: _set_aside(quarantine, unusable_responses(parsed), "response_id"),
+        )
+
+
 def load_history(responses: DataFrame, table: Table, lookback_days: int = LOOKBACK_DAYS) -> Table:
     """The daily load: add the bars of history responses whose pair and day the table lacks.
 
     Stored bars never change, so corrections are ignored. Each response repeats years of known
     bars; these are dropped first, and only the rest pass through the compressed CSV stage.
     """
-    quarantine = response_quarantine(table.create_if_absent(BAR))
     stage = CsvStage(table.spark, f"{table.path}/stage", compressed=True, date_only=[START])
 
     def merge_bars(usable: DataFrame) -> None:
@@ -65,12 +87,7 @@ def load_history(responses: DataFrame, table: Table, lookback_days: int = LOOKBA
         unseen = merge.unseen_deliveries(stored, bars, ARRIVAL).select(*BAR_COLUMNS)
         table.append(through_stage(stage, unseen), receipts=usable.select("response_id"))
 
-    with cached(parse_responses(unapplied(responses, "response_id", table, quarantine))) as parsed:
-        run_together(
-            table.spark,
-            lambda: merge_bars(usable_responses(parsed)),
-            lambda: _set_aside(quarantine, unusable_responses(parsed), "response_id"),
-        )
+    _load_responses(responses, table, merge_bars)
     return table
 
 
@@ -83,7 +100,6 @@ def refresh_latest(
     bar that is not delivered again stays lost; ``purge=None`` switches that off. Rejected and empty
     polls change nothing.
     """
-    quarantine = response_quarantine(table.create_if_absent(BAR))
     stage = CsvStage(table.spark, f"{table.path}/stage")
 
     def apply_polls(polls: DataFrame) -> None:
@@ -101,12 +117,7 @@ def refresh_latest(
         rows = merge.replace_overlap(stored, batch)
         table.rewrite(touched, rows, receipts=polls.select("response_id"))
 
-    with cached(parse_responses(unapplied(responses, "response_id", table, quarantine))) as parsed:
-        run_together(
-            table.spark,
-            lambda: apply_polls(usable_responses(parsed)),
-            lambda: _set_aside(quarantine, unusable_responses(parsed), "response_id"),
-        )
+    _load_responses(responses, table, apply_polls)
     return table
 
 
@@ -121,7 +132,7 @@ def load_staged_files(files: DataFrame, daily: Table, hourly: Table, quarantine:
     feed = F.col("feed")
     reason = F.when(feed.isin("daily", "hourly"), staged_files.rejection_reason())
 
-    with cached(staged_files.parse_files(pending)) as parsed:
+    with _parsed_once(staged_files.parse_files(pending), "status") as parsed:
         daily_bars = staged_files.file_bars(parsed.where(feed == "daily"))
         hourly_bars = staged_files.file_bars(parsed.where(feed == "hourly"))
         refused = refused_files(parsed, reason.otherwise("unknown_feed"))

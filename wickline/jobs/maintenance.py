@@ -1,4 +1,4 @@
-"""Changing a stored table: merge, upsert, purge and repair.
+"""Changing a stored table: merge, upsert, purge, correct and repair.
 
 Each change is published as a whole, and reads and rewrites only the partitions that it concerns.
 For that, a table's partitioning column must be part of the key.
@@ -86,6 +86,12 @@ def purge_recent(table: Table, as_of: datetime, span: timedelta = merge.PROVISIO
     return table.rewrite(recent, merge.purge_provisional(table.read(recent), instant(as_of), span))
 
 
+def apply_corrections(table: Table, runs: DataFrame) -> Table:
+    """Replace the stored daily bars that the source has corrected, which no daily load does."""
+    corrected = merge.corrected_bars(table.read(table.partitions_of(runs)), runs)
+    return upsert(table, corrected, BAR_KEY)
+
+
 def repair_history(bars: DataFrame, repaired: Table, quarantine: Table) -> Table:
     """Replace ``repaired`` by the daily bars that pass the checks, and quarantine all the rest.
 

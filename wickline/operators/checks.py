@@ -81,6 +81,17 @@ def summarize_failures(failures: DataFrame, checks: Sequence[Check] = CHECKS) ->
     return totals.agg(total.alias("failures"), (total == 0).alias("passed"))
 
 
+def null_values(prices: DataFrame) -> DataFrame:
+    """What the not-null checks find, by pair, from one scan of the prices that all models keep."""
+    counts = [
+        F.struct(*check.labels(), F.count_if(F.col(check.column).isNull()).alias("failures"))
+        for check in NOT_NULL_CHECKS
+    ]
+    incomplete = prices.where(~present(*[check.column for check in NOT_NULL_CHECKS]))
+    found = incomplete.groupBy(PAIR).agg(F.inline(F.array(*counts)))
+    return found.where(F.col("failures") > 0).select("model", "column_name", PAIR, "failures")
+
+
 def repeated_dates(prices: DataFrame) -> DataFrame:
     """The dates that a pair has more than once, and on how many closes the repeats differ."""
     closes = prices.where(present("date")).groupBy(*MODEL_KEY, CLOSE).count()

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.symbols import SEGMENTS, is_spot_pair, segment_count, symbol_parts
@@ -42,6 +42,28 @@ def market_filter(
     return chart.withColumns(parts).select(PAIR, *SEGMENTS, "date", *MODELS["moving_avg"])
 
 
+def period_returns(closes: DataFrame, spans: Sequence[int] = (1, 7, 30, 365)) -> DataFrame:
+    """Each pair's latest close, its relative change over spans of days, and its fall from the peak.
+
+    A change is measured from the last close at least that many calendar days back, so it is null
+    for a pair that is too young.
+    """
+    age = F.datediff(F.max("date").over(Window.partitionBy(PAIR)), "date")
+    latest = F.max_by(CLOSE, "date")
+
+    def change_over(days: int) -> Column:
+        then = F.max_by(CLOSE, F.when(F.col("_age") >= days, F.col("date")))
+        return (F.try_divide(latest, then) - 1).alias(f"change_{days}_day")
+
+    pairs = closes.withColumn("_age", age).groupBy(PAIR)
+    return pairs.agg(
+        F.max("date").alias("date"),
+        latest.alias(CLOSE),
+        *map(change_over, spans),
+        (1 - F.try_divide(latest, F.max(CLOSE))).alias("drawdown"),
+    )
+
+
 def activity_summary(bars: DataFrame) -> DataFrame:
     """Pairs, bars, trades and turnover by quote currency, exchange and month, with subtotals.
 

@@ -1,5 +1,7 @@
 """Recomputing only the indicator rows that new or revised closes affect."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,32 +12,42 @@ from wickline.schemas import PAIR
 
 
 def recompute_affected(
-    stored: DataFrame, changed: DataFrame, time: str, compute: WindowStep, reach: int = REACH
+    stored: DataFrame,
+    arrivals: DataFrame,
+    time: str,
+    ranking: Sequence[str],
+    compute: WindowStep,
+    reach: int = REACH,
 ) -> DataFrame:
-    """``compute`` for the changed rows (``is_new``) and the ``reach`` rows after each of them.
+    """``compute`` for the rows that ``arrivals`` change (``is_new``) and ``reach`` rows after each.
 
-    Both inputs have the same columns and one row per pair and time; a changed row supersedes a
-    stored one. Other pairs are left out, and so is a changed pair's earlier history, apart from
-    the last ``reach`` rows before its first change, however old those are.
+    ``stored`` has one row per pair and time, which stands unless an arrival is greater by the
+    ``ranking`` columns. Pairs without arrivals are left out, and so is a pair's earlier history,
+    apart from the last ``reach`` rows before its first arrival, however old those are.
     """
 
     def with_affected(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("_affected", F.max("is_new").over(trailing(window, reach + 1)))
+        is_new = ~F.col("_is_stored")
+        follows_change = F.max(is_new).over(trailing(window, reach + 1))
+        return rows.withColumns({"is_new": is_new, "_affected": follows_change})
+
+    def candidates(rows: DataFrame, *, is_stored: bool) -> DataFrame:
+        return rows.select(PAIR, time, *ranking, F.lit(is_stored).alias("_is_stored"))
 
-    first_changes = changed.groupBy(PAIR).agg(F.min(time).alias("_first_change"))
-    history = lookup(stored, first_changes, [PAIR], "inner")
-    is_earlier = F.col(time) < F.col("_first_change")
+    first_arrivals = arrivals.groupBy(PAIR).agg(F.min(time).alias("_first_arrival"))
+    history = lookup(stored, first_arrivals, [PAIR], "inner")
+    is_earlier = F.col(time) < F.col("_first_arrival")
     context = top_per_key(history.where(is_earlier), [PAIR], [F.desc(time)], reach)
-    rows = union_all(
-        context.select(*changed.columns, F.lit(False).alias("is_new")),
-        history.where(~is_earlier).select(*changed.columns, F.lit(False).alias("is_new")),
-        changed.withColumn("is_new", F.lit(True)),
-    )
     series = PairSeries.of_greatest(
-        rows,
+        union_all(
+            candidates(context, is_stored=True),
+            candidates(history.where(~is_earlier), is_stored=True),
+            candidates(arrivals, is_stored=False),
+        ),
         [time],
-        ["is_new", *changed.drop(PAIR, time).columns],
+        [*ranking, "_is_stored"],
         before=reach,
-        sized_by=stored.unionByName(changed),
+        sized_by=union_all(stored.select(PAIR), arrivals.select(PAIR)),
     )
-    return series.apply(compute, with_affected).rows().where("_affected").drop("_affected")
+    rows = series.apply(compute, with_affected).rows()
+    return rows.where("_affected").drop("_affected", "_is_stored")

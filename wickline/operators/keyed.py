@@ -1,6 +1,6 @@
 """Joins and per-key choices that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -15,9 +15,14 @@ def present(*columns: str) -> Column:
     return reduce(and_, [F.col(name).isNotNull() for name in columns])
 
 
-def union_all(*parts: DataFrame) -> DataFrame:
-    """All rows of DataFrames that have the same columns."""
-    return reduce(lambda stacked, part: stacked.unionByName(part), parts)
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name, for ``select``, ``agg`` or ``struct``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def union_all(*parts: DataFrame, pad: bool = False) -> DataFrame:
+    """All rows of several DataFrames. With ``pad``, columns that one of them lacks are null."""
+    return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=pad), parts)
 
 
 def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

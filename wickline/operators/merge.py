@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wickline.functions.utc import shift_time
 from wickline.operators.keyed import greatest_per_key, lookup, matching, not_matching, present
 from wickline.operators.series import PairSeries
-from wickline.schemas import BAR_COLUMNS, BAR_KEY, CLOSE, PAIR, RUN, START, VOLUME
+from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, CLOSE, PAIR, RUN, START, VOLUME
 from wickline.sources.responses import ARRIVAL, response_bars
 
 # An hourly bar younger than this may still change, and is purged before each refresh.
@@ -155,3 +155,10 @@ def ignored_corrections(stored: DataFrame, runs: DataFrame) -> DataFrame:
     return corrected.select(
         *BAR_KEY, "stored_close", "delivered_close", "stored_volume", "delivered_volume", RUN
     )
+
+
+def corrected_bars(stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """The whole of the latest delivery of each bar that ``ignored_corrections`` reports."""
+    candidates = lookup(runs, ignored_corrections(stored, runs), [*BAR_KEY, RUN], "left_semi")
+    ranking = [CLOSE, VOLUME, *[name for name in BAR_VALUES if name not in (CLOSE, VOLUME)]]
+    return greatest_per_key(candidates, BAR_KEY, ranking).select(*BAR_COLUMNS)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.utc import DAY, floor_time, instant, shift_time
@@ -28,16 +28,16 @@ def lookback(bars: DataFrame, as_of: datetime | None, days: int = LOOKBACK_DAYS)
 
 def earliest_bars(bars: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
     """Each pair's first ``limit`` bars with their ``position``; ``truncated`` if it has more."""
+
+    def with_position(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns(
+            {"position": F.row_number().over(window), "truncated": F.count("*").over(whole) > limit}
+        )
+
     order = [F.asc_nulls_last(name) for name in (START, *BAR_VALUES)]
-    position = F.col("position")
-    return (
-        PairSeries.of(bars.where(present(*BAR_KEY)), order)
-        .rows_with_running_sums({"position": F.lit(1)})
-        .where(position <= limit + 1)
-        .withColumn("truncated", F.max(position).over(Window.partitionBy(PAIR)) > limit)
-        .where(position <= limit)
-        .withColumn("position", position.cast("int"))
-    )
+    series = PairSeries.of(bars.where(present(*BAR_KEY)), order, before=limit, after=limit)
+    return series.apply(with_position).rows().where(F.col("position") <= limit)
 
 
 def latest_bars(bars: DataFrame, count: int = 1) -> DataFrame:
@@ -51,21 +51,22 @@ def requested_history(
 ) -> DataFrame:
     """The bars of parsed history responses that were asked for, with starts cut to the day.
 
-    Range and limit apply to each response by itself, inside its row, so nothing is shuffled.
+    Range and limit apply to each response by itself, so nothing is shuffled. Only a response with
+    more than ``limit`` bars is sorted.
     """
 
-    def dated(bar: Column) -> Column:
-        return bar.withField(START, floor_time(bar[START], DAY))
+    def is_requested(start: Column) -> Column:
+        return _in_lookback(start, F.col("fetched_at"), days)
 
     def sortable(bar: Column, index: Column) -> Column:
-        return F.struct(bar[START].alias("start"), index.alias("index"), bar.alias("bar"))
-
-    in_range = F.filter("bars", lambda bar: _in_lookback(bar[START], F.col("fetched_at"), days))
-    earliest = F.slice(F.sort_array(F.transform("bars", sortable)), 1, limit)["bar"]
-    requested = parsed.withColumn("bars", F.transform(in_range, dated)).withColumn(
-        "bars", F.when(F.size("bars") > limit, earliest).otherwise(F.col("bars"))
-    )
-    return response_bars(requested).drop("position")
+        day = floor_time(bar[START], DAY)
+        return F.struct(day.alias("day"), index.alias("index"), bar.alias("bar"))
+
+    in_range = F.filter("bars", lambda bar: is_requested(bar[START]))
+    earliest = F.slice(F.sort_array(F.transform(in_range, sortable)), 1, limit)["bar"]
+    limited = F.when(F.size("bars") > limit, earliest).otherwise(F.col("bars"))
+    bars = response_bars(parsed.withColumn("bars", limited)).drop("position")
+    return bars.where(is_requested(F.col(START))).withColumn(START, floor_time(START, DAY))
 
 
 def newest_responses(parsed: DataFrame) -> DataFrame:

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.balance import greatest_per_time
-from wickline.operators.indicators import LONG_FRAME, RSI_FRAME, with_moving_averages, with_rsi
+from wickline.operators.indicators import (
+    LONG_FRAME,
+    RSI_FRAME,
+    with_indicators,
+    with_moving_averages,
+    with_rsi,
+)
 from wickline.operators.keyed import present, top_per_key
 from wickline.operators.prices import daily_prices, day_on_day_ratios
 from wickline.operators.series import pair_window, so_far
@@ -55,6 +61,21 @@ def ma_crossovers(closes: DataFrame) -> DataFrame:
     )
 
 
+def band_breakouts(closes: DataFrame, deviations: float = 2.0) -> DataFrame:
+    """The closes more than ``deviations`` volatilities from their full 30-row average.
+
+    These are the closes outside Bollinger's bands. ``distance`` is in volatilities, with a sign.
+    """
+    window = pair_window("date")
+    distance = F.try_divide(F.col(CLOSE) - F.col("ma_30_day"), "volatility_30_day")
+    return (
+        with_indicators(closes, window)
+        .withColumns({"_row": F.row_number().over(window), "distance": distance})
+        .where((F.col("_row") >= LONG_FRAME) & (F.round(F.abs("distance"), 9) > deviations))
+        .select(PAIR, "date", CLOSE, "ma_30_day", "volatility_30_day", "distance")
+    )
+
+
 def rsi_episodes(closes: DataFrame, overbought: float = 70, oversold: float = 30) -> DataFrame:
     """Each unbroken run of rows in which a pair's RSI, once on a full frame, stayed extreme."""
     window = pair_window("date")

@@ -41,11 +41,21 @@ def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.ma_crossovers(daily_closes(read_dataset(spark, data_dir, "historical_data")))
 
 
+def band_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes that lay more than two volatilities from their pair's 30-row average."""
+    return signals.band_breakouts(daily_closes(read_dataset(spark, data_dir, "historical_data")))
+
+
 def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a pair stayed overbought or oversold."""
     return signals.rsi_episodes(daily_closes(read_dataset(spark, data_dir, "historical_data")))
 
 
+def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's price change over its last day, week, month and year, and since its peak."""
+    return dashboard.period_returns(daily_closes(read_dataset(spark, data_dir, "historical_data")))
+
+
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs, trades and turnover by quote currency, exchange and month, with subtotals."""
     return dashboard.activity_summary(read_dataset(spark, data_dir, "historical_data"))

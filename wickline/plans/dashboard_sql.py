@@ -1,6 +1,6 @@
 """The results of ``plans.dashboard`` in DuckDB SQL."""
 
-from wickline.plans.shared_sql import HAS_KEY, INDICATORS, IS_PRICED, RATIOS
+from wickline.plans.shared_sql import CLOSES, HAS_KEY, INDICATORS, IS_PRICED, RATIOS
 
 _SEGMENTS = "string_split(asset_pair, '_')"
 
@@ -48,6 +48,13 @@ FROM indicators WHERE place >= 30 AND abs(ma_7_day - ma_30_day) > 1e-9 * abs(ma_
 QUALIFY direction <> lag(direction) OVER (PARTITION BY asset_pair ORDER BY date)
 """
 
+BAND_BREAKOUTS = f"""
+WITH {INDICATORS}
+SELECT asset_pair, date, price_close, ma_30_day, volatility_30_day,
+    (price_close - ma_30_day) / nullif(volatility_30_day, 0) AS distance
+FROM indicators WHERE place >= 30 AND round(abs(distance), 9) > 2
+"""
+
 RSI_EPISODES = f"""
 WITH {INDICATORS}, zoned AS (
     SELECT *, place = max(place) OVER (PARTITION BY asset_pair) AS is_last,
@@ -65,6 +72,24 @@ FROM (
 GROUP BY asset_pair, zone, episode
 """
 
+_CHANGES = ", ".join(
+    f"""price_close / nullif((
+        SELECT price_close FROM closes
+        WHERE asset_pair = latest.asset_pair AND date <= latest.date - {days}
+        ORDER BY date DESC LIMIT 1
+    ), 0) - 1 AS change_{days}_day"""
+    for days in (1, 7, 30, 365)
+)
+
+PERIOD_RETURNS = f"""
+WITH {CLOSES}, latest AS (
+    SELECT DISTINCT ON (asset_pair) *, max(price_close) OVER (PARTITION BY asset_pair) AS peak
+    FROM closes ORDER BY date DESC
+)
+SELECT asset_pair, date, price_close, {_CHANGES}, 1 - price_close / nullif(peak, 0) AS drawdown
+FROM latest
+"""
+
 ACTIVITY_SUMMARY = f"""
 SELECT quote, exchange, month, count(DISTINCT asset_pair) AS pairs, count(*) AS bars,
     sum(coalesce(trades_count, 0))::BIGINT AS trades_count,

@@ -9,8 +9,13 @@ from wickline.forecasting.methods import Drift, Momentum, Trend, WeeklyLevel
 from wickline.forecasting.model import fit, forecast
 from wickline.functions.symbols import without_quotes
 from wickline.functions.utc import HOUR
-from wickline.jobs.forecasts import ForecastSettings, train_and_predict, train_and_score_direction
-from wickline.runtime import working_folder
+from wickline.jobs.forecasts import (
+    ForecastSettings,
+    publish_forecasts,
+    train_and_score_direction,
+    train_model,
+)
+from wickline.runtime import materialize, working_folder
 from wickline.schemas import PAIR, START, VOLUME
 from wickline.sources.datasets import read_dataset
 from wickline.sources.table import Table
@@ -25,7 +30,8 @@ def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored drift and trend parameters of each pair's open."""
     model = fit(read_dataset(spark, data_dir, "historical_data"), Drift(), Trend())
     stored = Table(spark, working_folder(spark, "model")).replace(model).read()
-    return stored.withColumnRenamed("last_value", "last_open").drop("trend_mean_x", "trend_sxx")
+    shown = stored.drop("magnitude", "trend_mean_x", "trend_sxx")
+    return shown.withColumnRenamed("last_value", "last_open")
 
 
 def forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +56,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest_drift(read_dataset(spark, data_dir, "historical_data"))
 
 
+def forecast_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift forecast's errors, direction and interval score in each pair's last four weeks."""
+    return evaluation.cross_validate(read_dataset(spark, data_dir, "historical_data"), Drift())
+
+
 def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's next seven opens by drift or trend, whichever did better on its last seven."""
     bars = read_dataset(spark, data_dir, "historical_data")
@@ -78,7 +89,7 @@ def forecast_vs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """One timeline per pair: opens, the drift forecast and the moving average known by then."""
     bars = read_dataset(spark, data_dir, "historical_data")
-    return reports.chart_timeline(bars, forecast(bars, Drift()))
+    return reports.chart_timeline(bars, materialize(forecast(bars, Drift()), "forecasts"))
 
 
 def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +103,8 @@ def forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's next seven hourly opens by the momentum method, with 95% intervals."""
     bars = read_dataset(spark, data_dir, "real_time_data")
     settings = ForecastSettings(method=Momentum(period=HOUR))
-    tables = train_and_predict(bars, working_folder(spark, "hourly-forecast"), settings)
-    return tables.forecasts.read()
+    tables = train_model(bars, working_folder(spark, "hourly-forecast"), settings)
+    return publish_forecasts(tables, settings).read()
 
 
 def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:

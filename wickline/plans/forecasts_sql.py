@@ -54,18 +54,19 @@ FROM (
 )
 """
 
+_ERROR_MEASURES = """avg(abs(y - forecast)) AS mae, sqrt(avg((y - forecast) ** 2)) AS rmse,
+    avg(abs(y - forecast) / nullif(abs(y), 0)) AS mape,
+    avg(2 * abs(y - forecast) / nullif(abs(y) + abs(forecast), 0)) AS smape"""
+
 FORECAST_METRICS = f"""
 WITH {opens_of(min_rows=10)}, {drift_of(_WITHOUT_LAST_SEVEN)}
-SELECT asset_pair, avg(abs(y - forecast)) AS mae, sqrt(avg((y - forecast) ** 2)) AS rmse,
-    avg(abs(y - forecast) / nullif(abs(y), 0)) AS mape,
-    avg(2 * abs(y - forecast) / nullif(abs(y) + abs(forecast), 0)) AS smape,
+SELECT asset_pair, {_ERROR_MEASURES},
     count(*) FILTER (y BETWEEN lower_bound AND upper_bound) / 7 AS coverage
 FROM opens JOIN drift_forecasts USING (asset_pair) WHERE step = 7 - rows_after
 GROUP BY asset_pair
 """
 
-FORECAST_BACKTEST = f"""
-WITH {opens_of(min_rows=31)}, origins AS (
+_REFITTED_FORECASTS = f"""origins AS (
     SELECT asset_pair, place AS n, y AS last_open, (y - first(y) OVER w) / (place - 1) AS b,
         stddev_samp(change) OVER w AS s
     FROM opens WINDOW w AS (PARTITION BY asset_pair ORDER BY ts) QUALIFY place >= 30
@@ -73,13 +74,26 @@ WITH {opens_of(min_rows=31)}, origins AS (
     SELECT *, n + step AS place, last_open + step * b AS forecast,
         1.959964 * s * sqrt(step * (1 + step / (n - 1))) AS margin
     FROM origins, {STEPS}
-)
+)"""
+
+FORECAST_BACKTEST = f"""
+WITH {opens_of(min_rows=31)}, {_REFITTED_FORECASTS}
 SELECT asset_pair, step, count(*) AS origins, avg(abs(y - forecast)) AS mae,
     avg(abs(y - last_open)) AS naive_mae,
     count(*) FILTER (y BETWEEN forecast - margin AND forecast + margin) / count(*) AS coverage
 FROM forecasts JOIN opens USING (asset_pair, place) GROUP BY asset_pair, step
 """
 
+FORECAST_CROSS_VALIDATION = f"""
+WITH {opens_of()}, {_REFITTED_FORECASTS}
+SELECT asset_pair, count(DISTINCT n)::INT AS folds, {_ERROR_MEASURES},
+    avg((y BETWEEN forecast - margin AND forecast + margin)::INT) AS coverage,
+    avg((sign(forecast - last_open) = sign(y - last_open))::INT) AS direction_accuracy,
+    avg(2 * margin + 40 * greatest(abs(y - forecast) - margin, 0)) AS interval_score
+FROM forecasts JOIN opens USING (asset_pair, place) WHERE rows_after + step IN (7, 14, 21, 28)
+GROUP BY asset_pair
+"""
+
 FORECAST_MODEL_SELECTION = f"""
 WITH {opens_of(min_rows=10)}, {drift_of()}, choices AS (
     WITH {drift_of(_WITHOUT_LAST_SEVEN)}

@@ -57,6 +57,14 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.ignored_corrections(stored, read_dataset(spark, data_dir, "daily_batches"))
 
 
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table after each corrected bar has been replaced by its latest delivery."""
+    stored = read_dataset(spark, data_dir, "historical_data")
+    table = daily_table(spark, working_folder(spark, "daily-bars")).create_if_absent(stored)
+    runs = read_dataset(spark, data_dir, "daily_batches")
+    return maintenance.apply_corrections(table, runs).read()
+
+
 def dedupe_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table repaired to one usable bar per pair and date; the rest is quarantined."""
     output = working_folder(spark, "repair")

@@ -2,6 +2,7 @@
 
 from wickline.plans.jobs_sql import JOB_LATEST_REFRESH
 from wickline.plans.shared_sql import (
+    BAR,
     GREATEST_VALUES_FIRST,
     HAS_KEY,
     IS_PRICED,
@@ -54,6 +55,17 @@ WHERE stored_close IS DISTINCT FROM delivered_close
     OR stored_volume IS DISTINCT FROM delivered_volume
 """
 
+APPLY_CORRECTIONS = f"""
+WITH corrections AS ({IGNORED_CORRECTIONS})
+FROM historical_data ANTI JOIN corrections USING (asset_pair, time_period_start)
+UNION ALL (
+    SELECT DISTINCT ON (asset_pair, time_period_start) {BAR}
+    FROM daily_batches SEMI JOIN corrections USING (asset_pair, time_period_start)
+    ORDER BY run_at DESC, price_close DESC NULLS LAST, volume_traded DESC NULLS LAST,
+        {GREATEST_VALUES_FIRST}
+)
+"""
+
 DEDUPE_HISTORY = f"""
 FROM historical_data WHERE {HAS_KEY} AND {IS_PRICED}
 QUALIFY row_number() OVER (

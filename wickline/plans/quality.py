@@ -15,15 +15,9 @@ from wickline.sources.datasets import read_dataset
 from wickline.sources.table import Table
 
 
-def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    bars = read_dataset(spark, data_dir, "historical_data")
-    return indicator_models(bars, rolling_indicators(bars))
-
-
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of the five not-null checks, by pair."""
-    failures = checks.find_failures(_models(spark, data_dir), checks.NOT_NULL_CHECKS)
-    return failures.drop("check_name")
+    return checks.null_values(daily_prices(read_dataset(spark, data_dir, "historical_data")))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +27,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each of the nine checks on the four indicator tables."""
-    report = run_checks(spark, _models(spark, data_dir), working_folder(spark, "quality"))
-    return report.results.read()
+    bars = read_dataset(spark, data_dir, "historical_data")
+    models = indicator_models(bars, rolling_indicators(bars))
+    return run_checks(spark, models, working_folder(spark, "quality")).results.read()
 
 
 def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:

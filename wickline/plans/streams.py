@@ -7,7 +7,7 @@ from wickline.schemas import RUN
 from wickline.sources.datasets import read_dataset
 from wickline.streaming.bar_tables import InsertOnlyBars, LiveForecasts, LiveIndicators, UpsertBars
 from wickline.streaming.feeds import replay
-from wickline.streaming.responses import DailyRefresh, FeedHealth
+from wickline.streaming.responses import DailyRefresh, FeedHealth, HourlyRefresh
 from wickline.streaming.trades import ForecastAlerts, LiveHourlyBars, LiveTicker
 
 
@@ -62,6 +62,13 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, read_dataset(spark, data_dir, "latest_responses"), "fetched_at")
 
 
+def stream_latest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table after the hourly refresh has run for every batch of polls."""
+    stored = read_dataset(spark, data_dir, "real_time_data")
+    job = HourlyRefresh(spark, working_folder(spark, "hourly-refresh"), stored)
+    return replay(job, read_dataset(spark, data_dir, "latest_responses"), "fetched_at")
+
+
 def stream_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's state after the daily chain has run for every batch of history responses."""
     stored = read_dataset(spark, data_dir, "historical_data")

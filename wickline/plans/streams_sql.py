@@ -1,5 +1,6 @@
 """The final tables of ``plans.streams`` in DuckDB SQL, computed without any batching."""
 
+from wickline.plans.jobs_sql import JOB_LATEST_REFRESH
 from wickline.plans.shared_sql import (
     BAR,
     GREATEST_VALUES_FIRST,
@@ -73,3 +74,5 @@ SELECT split_part(asset_pair, '_', 1) AS exchange, date_trunc('hour', fetched_at
     count(*) FILTER (outcome = 'ok' AND response_id NOT IN (FROM fresh)) AS stale
 FROM responses GROUP BY exchange, hour_start
 """
+
+STREAM_LATEST_REFRESH = JOB_LATEST_REFRESH

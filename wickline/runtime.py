@@ -55,10 +55,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` between the actions of a block. Lost partitions are recomputed."""
+def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
+    """Share ``rows`` between the actions of a block. Lost partitions are recomputed.
+
+    With ``eager`` they are computed at once. Concurrent actions then cannot each compute them, and
+    Spark knows their size when it decides whether a join may broadcast them.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

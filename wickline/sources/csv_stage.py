@@ -28,6 +28,8 @@ class CsvStage(Table):
     as null. Timestamp columns named in ``date_only`` are written as bare dates.
     """
 
+    FORMAT = "csv"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,11 +43,11 @@ class CsvStage(Table):
         self._date_only = date_only
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("csv").options(**_DIALECT, multiLine=True, mode="FAILFAST")
+        return self.spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = rows.withColumns({name: utc_date(name) for name in self._date_only})
-        return dated.write.format("csv").options(
+        return dated.write.options(
             **_DIALECT,
             timestampFormat=_TIME_FORMAT,
             emptyValue="",

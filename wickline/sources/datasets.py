@@ -16,10 +16,16 @@ def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if table.exists():
         return table.read().select(schema.names)
     rows = spark.read.schema(schema).parquet(path)
-    # An input of one row group is read by one task, which should not have to parse all its text.
-    if schema in (RESPONSE, STAGED_FILE) and Files(spark, path).size(path) < _ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, schema.names[0])
-    return rows
+    return _spread_for_parsing(rows, path) if schema in (RESPONSE, STAGED_FILE) else rows
+
+
+def _spread_for_parsing(texts: DataFrame, path: str) -> DataFrame:
+    """Shuffle an input that has too few files and row groups to give every core some text."""
+    spark = texts.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(texts.inputFiles()) < cores and Files(spark, path).size(path) < cores * _ROW_GROUP_BYTES:
+        return texts.repartition(cores, texts.columns[0])
+    return texts
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -22,9 +22,14 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def size(self, path: str) -> int:
-        """The bytes stored in or under ``path``."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
+    def size(self, pattern: str) -> int:
+        """The bytes stored in or under the paths that match a glob pattern."""
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return sum(self._system.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def read_text(self, path: str) -> str:
         """The whole of a small text file."""

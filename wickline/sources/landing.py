@@ -1,17 +1,20 @@
 """Reading raw files as a fetcher leaves them: one response or one CSV file per file.
 
 A file's id is a hash of its path and modification time, so a name that is used again counts as a
-new delivery. Files may be compressed.
+new delivery. Files may be compressed. Pass ``spark.read``, or ``spark.readStream`` for a stream.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wickline.schemas import PAIR
 
+Reader = DataFrameReader | DataStreamReader
 
-def _whole_files(spark: SparkSession, folder: str, partition: str) -> DataFrame:
-    files = spark.read.schema(f"value string, {partition} string").text(folder, wholetext=True)
+
+def _whole_files(reader: Reader, folder: str, partition: str) -> DataFrame:
+    files = reader.schema(f"value string, {partition} string").text(folder, wholetext=True)
     landed_at = F.col("_metadata.file_modification_time")
     return files.select(
         F.xxhash64("_metadata.file_path", landed_at).alias("id"),
@@ -22,9 +25,9 @@ def _whole_files(spark: SparkSession, folder: str, partition: str) -> DataFrame:
     )
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_response_files(reader: Reader, folder: str) -> DataFrame:
     """The bodies saved as ``<folder>/asset_pair=<pair>/<name>``, as responses with status 200."""
-    return _whole_files(spark, folder, PAIR).select(
+    return _whole_files(reader, folder, PAIR).select(
         F.col("id").alias("response_id"),
         PAIR,
         F.col("landed_at").alias("fetched_at"),
@@ -33,9 +36,9 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_staged_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_staged_csv_files(reader: Reader, folder: str) -> DataFrame:
     """The CSV files saved as ``<folder>/feed=<daily or hourly>/<name>``, as staged files."""
-    return _whole_files(spark, folder, "feed").select(
+    return _whole_files(reader, folder, "feed").select(
         F.col("id").alias("file_id"),
         "file_name",
         "feed",

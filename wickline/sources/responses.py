@@ -57,6 +57,7 @@ def _is_intact(envelope: Column) -> Column:
     """Whether the payload was exactly one array of objects that fit the element schema."""
     return (
         envelope["unreadable"].isNull()
+        & (F.array_size(envelope["enveloped"]) == 2)
         & (F.get(F.get(envelope["enveloped"], 1), 0)["time_open"] == _END_MARK)
         & F.forall(_elements(envelope), lambda element: element.isNotNull())
     )

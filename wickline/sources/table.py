@@ -9,6 +9,7 @@ A table has one writer at a time. Nothing is deleted; see ``Table.unused_folders
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -24,6 +25,8 @@ from wickline.runtime import run_together
 from wickline.schemas import START
 from wickline.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 UNDATED = "undated"
 _PARTITION = "partition_start"
 _LONG_SPAN_DAYS = 90
@@ -64,6 +67,7 @@ def by_year(column: str = START) -> Partitioning:
 
 @dataclass
 class _Version:
+    format: str
     number: int = 0
     schema: dict | None = None
     partitioning: dict | None = None
@@ -88,6 +92,8 @@ class Table:
     column with the ids of the deliveries it applies, and ``marks``, named positions in a sequence.
     """
 
+    FORMAT = "parquet"
+
     def __init__(
         self, spark: SparkSession, path: str, partitioning: Partitioning | None = None
     ) -> None:
@@ -95,6 +101,7 @@ class Table:
         self.path = path.rstrip("/")
         self._initial_partitioning = asdict(partitioning) if partitioning else None
         self._files = Files(spark, path)
+        self._last_seen: int | None = None
 
     def version(self) -> int:
         """The number of changes published so far."""
@@ -104,6 +111,10 @@ class Table:
         """Whether anything has been published."""
         return self.version() > 0
 
+    def stored_format(self) -> str:
+        """The format of the files, which is not Parquet for a CSV stage."""
+        return self._current().format
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions. Later writes do not affect them."""
         version = self._current()
@@ -113,7 +124,7 @@ class Table:
         folders = self._folders(version, partitions)
         if not folders:
             return no_rows(self.spark, schema)
-        return self._reader().schema(schema).load(folders)
+        return self._reader().schema(schema).load(folders, self.FORMAT)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for other tools to read."""
@@ -148,11 +159,13 @@ class Table:
 
     def create_if_absent(self, initial: StructType | DataFrame) -> Self:
         """Create the table, empty from a schema or with first rows. An existing one is kept."""
-        if not self.exists():
-            if isinstance(initial, StructType):
-                self._publish(_Version(0, initial.jsonValue(), self._initial_partitioning))
-            else:
-                self.replace(initial)
+        version = self._current()
+        if version.number:
+            return self
+        if isinstance(initial, DataFrame):
+            return self.replace(initial)
+        version.schema = initial.jsonValue()
+        self._publish(version)
         return self
 
     def replace(self, rows: DataFrame, *, marks: Mapping[str, int] | None = None) -> Self:
@@ -215,16 +228,26 @@ class Table:
         return self._paths(sorted(unused))
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
+        return self.spark.read
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        return rows.write
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:08d}.json"
 
     def _current(self) -> _Version:
-        name = self._files.last_name(f"{self.path}/versions/*.json")
-        if name is None:
-            return _Version(partitioning=self._initial_partitioning)
-        return _Version(**json.loads(self._files.read_text(f"{self.path}/versions/{name}")))
+        # A stream publishes a version per batch, so the folder is listed once and then followed.
+        number = self._last_seen
+        if number is None:
+            newest = self._files.last_name(f"{self.path}/versions/*.json") or "0"
+            number = int(newest.removesuffix(".json"))
+        while self._files.exists(self._version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        if not number:
+            return _Version(format=self.FORMAT, partitioning=self._initial_partitioning)
+        return _Version(**json.loads(self._files.read_text(self._version_file(number))))
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/{folder}" for folder in folders]
@@ -263,11 +286,11 @@ class Table:
             rows = _conform(rows, StructType.fromJson(version.schema))
         folder = version.new_folder("rows")
         if not version.partitioning:
-            self._writer(rows).save(f"{self.path}/{folder}")
+            self._writer(rows).save(f"{self.path}/{folder}", self.FORMAT)
             version.partitions.setdefault(UNDATED, []).append(folder)
             return
         arranged = Partitioning(**version.partitioning).arrange(rows)
-        self._writer(arranged).partitionBy(_PARTITION).save(f"{self.path}/{folder}")
+        self._writer(arranged).partitionBy(_PARTITION).save(f"{self.path}/{folder}", self.FORMAT)
         for written in self._files.names(f"{self.path}/{folder}/{_PARTITION}=*"):
             partition = written.removeprefix(f"{_PARTITION}=")
             version.partitions.setdefault(partition, []).append(f"{folder}/{written}")
@@ -280,8 +303,8 @@ class Table:
 
     def _publish(self, version: _Version) -> None:
         version.number += 1
-        path = f"{self.path}/versions/{version.number:08d}.json"
-        self._files.create_text(path, json.dumps(asdict(version)))
+        self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
+        log.info("published version %d of %s", version.number, self.path)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

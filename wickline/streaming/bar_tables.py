@@ -13,9 +13,8 @@ from wickline.jobs.maintenance import keep_best, upsert
 from wickline.operators.incremental import recompute_affected
 from wickline.operators.indicators import INTRADAY_COLUMNS, REACH, with_intraday_indicators
 from wickline.operators.keyed import greatest_per_key, matching, present
-from wickline.operators.merge import improvements
 from wickline.operators.series import PairSeries
-from wickline.runtime import cached, run_together
+from wickline.runtime import run_together
 from wickline.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -110,13 +109,9 @@ class LiveIndicators(StreamingJob):
             self.indicators.replace(rows.select(*self._COLUMNS))
 
     def apply(self, batch: MicroBatch) -> None:
-        delivered = _delivered_prices(batch.rows, CLOSE)
-        overlapped = self.indicators.read(self.indicators.partitions_of(delivered))
-        changes = improvements(overlapped, delivered, BAR_KEY, _latest_run(CLOSE))
-        with cached(changes.drop("displaces")) as changed:
-            stored = self.indicators.read().select(changed.columns)
-            affected = recompute_affected(stored, changed, START, with_intraday_indicators)
-            upsert(self.indicators, affected.select(*self._COLUMNS), BAR_KEY)
+        stored, delivered = self.indicators.read(), _delivered_prices(batch.rows, CLOSE)
+        rows = recompute_affected(stored, delivered, START, [RUN, CLOSE], with_intraday_indicators)
+        upsert(self.indicators, rows.select(*self._COLUMNS), BAR_KEY)
 
     def result(self) -> DataFrame:
         return self.indicators.read().drop(RUN)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wickline.runtime import cached
+from wickline.schemas import PAIR
 from wickline.sources.table import Table
 
 
@@ -54,7 +55,7 @@ class MicroBatch:
         Unlike a watermark, this is exact for any order of arrival, and nothing stays in memory.
         Copies share their time of first receipt, so only those days of the ledger are read.
         """
-        entry = ["trade_id", "received_at"]
+        entry = ["trade_id", "received_at", PAIR]
         ledger.create_if_absent(trades.select(entry).schema)
         seen = ledger.read(ledger.partitions_of(self.rows))
         with cached(trades.dropDuplicates(entry).join(seen, entry, "left_anti")) as unseen:

@@ -4,9 +4,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wickline.runtime import working_folder
+from wickline.sources.landing import read_response_files
 from wickline.streaming.base import StreamingJob
 
 # Session setting: into how many slices a replay cuts its feed.
@@ -15,12 +17,23 @@ REPLAY_SLICES = "spark.wickline.replaySlices"
 _DEFAULT_REPLAY_SLICES = 3
 
 
+def _file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.options(**limit)
+
+
 def landing_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``, at most ``max_files`` per batch."""
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+    return _file_reader(spark, max_files).schema(schema).parquet(folder)
+
+
+def raw_response_stream(
+    spark: SparkSession, folder: str, max_files: int | None = None
+) -> DataFrame:
+    """The response bodies that a fetcher saves as ``<folder>/asset_pair=<pair>/<name>``."""
+    return read_response_files(_file_reader(spark, max_files), folder)
 
 
 def replay(job: StreamingJob, feed: DataFrame, arrival: str) -> DataFrame:

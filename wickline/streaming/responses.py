@@ -1,11 +1,15 @@
-"""Streams of landed responses: the health of the hourly feed, and the daily chain."""
+"""Streams of landed responses: the hourly feed's health, its refresh, and the daily chain."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.utc import EPOCH, latest_time
 from wickline.jobs.daily import chain_summary, run_daily_chain
+from wickline.jobs.loads import refresh_latest
 from wickline.jobs.maintenance import upsert
 from wickline.operators.audits import feed_health
+from wickline.operators.merge import PROVISIONAL
 from wickline.schemas import END, RESPONSE
 from wickline.sources.responses import parse_responses
 from wickline.sources.table import by_day, by_year, no_rows
@@ -38,6 +42,32 @@ class FeedHealth(StreamingJob):
         return self.health.read()
 
 
+class HourlyRefresh(StreamingJob):
+    """Runs the hourly refresh for each batch of polls, starting from stored bars.
+
+    The table keeps a receipt for every poll, so a replayed batch changes nothing.
+    """
+
+    input_schema = RESPONSE
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        stored_bars: DataFrame,
+        purge: timedelta | None = PROVISIONAL,
+    ) -> None:
+        super().__init__(spark, output)
+        self.purge = purge
+        self.bars = self.table("hourly_bars", by_day()).create_if_absent(stored_bars)
+
+    def apply(self, batch: MicroBatch) -> None:
+        refresh_latest(batch.rows, self.bars, self.purge)
+
+    def result(self) -> DataFrame:
+        return self.bars.read()
+
+
 class DailyRefresh(StreamingJob):
     """Runs the daily chain for each batch of history responses, starting from stored bars.
 

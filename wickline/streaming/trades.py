@@ -17,9 +17,9 @@ from wickline.operators.bars import (
     one_trade_bars,
     priced_trades,
 )
-from wickline.operators.keyed import greatest_per_key
-from wickline.runtime import run_together
-from wickline.schemas import PAIR, START, TRADE, VOLUME
+from wickline.operators.keyed import greatest_per_key, lookup, union_all
+from wickline.runtime import cached, run_together
+from wickline.schemas import BAR_KEY, PAIR, START, TRADE, VOLUME
 from wickline.sources.table import by_day, no_rows
 from wickline.streaming.base import StreamingJob
 from wickline.streaming.batches import MicroBatch
@@ -77,8 +77,13 @@ class LiveTicker(StreamingJob):
         self.ledger = self.table("seen_trades", by_day("received_at"))
 
     def apply(self, batch: MicroBatch) -> None:
-        with batch.first_sightings(priced_trades(batch.rows), self.ledger) as trades:
-            batch.accumulate(self.board, one_trade_bars(in_periods(trades, DAY)), self._latest_days)
+        trades = in_periods(priced_trades(batch.rows), DAY)
+        days = union_all(self.board.read().select(*BAR_KEY), trades.select(*BAR_KEY))
+        # Trades of earlier days cannot change the board, so they need not be remembered either.
+        with cached(greatest_per_key(days, [PAIR], [START]), eager=True) as latest_days:
+            current = lookup(trades, latest_days, BAR_KEY, "left_semi")
+            with batch.first_sightings(current, self.ledger) as unseen:
+                batch.accumulate(self.board, one_trade_bars(unseen), self._latest_days)
 
     @staticmethod
     def _latest_days(partials: DataFrame) -> DataFrame:
