@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import bar, daily_series, day, frame, records, values
-from wickline.operators.indicators import indicator_model, rolling_indicators
+from wickline.operators.indicators import daily_indicators, indicator_model
 from wickline.operators.prices import daily_closes, daily_prices, fill_calendar
 from wickline.operators.smoothing import exponential_moving_averages, wilder_rsi
 
@@ -39,7 +39,7 @@ def indicators(spark):
         *daily_series("one loss", [10.0, *map(float, range(8, 23))]),
         *daily_series("null close", [10.0, None, 14.0, 13.0]),
     ]
-    return records(rolling_indicators(frame(spark, bars[::-1])))
+    return records(daily_indicators(frame(spark, bars[::-1])))
 
 
 @pytest.mark.parametrize("pair", ["plain", "gap", None])

@@ -109,6 +109,15 @@ def test_rows_without_a_key_are_quarantined_once(spark, tmp_path, stop_at_every_
     assert (job.bars.version(), job.quarantine.version()) == versions
 
 
+def test_a_long_running_job_compacts_its_tables(spark, tmp_path):
+    job = InsertOnlyBars(spark, str(tmp_path))
+    job.compact_every = 3
+    for number, folders in enumerate([1, 2, 1]):
+        deliver(job, [hourly_bar("A", number, 1.0, run_at=day(1))])
+        assert len(job.bars.folders()) == folders
+    assert job.result().count() == 3
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path):
     first = LiveTicker(spark, f"{tmp_path}/first")
     deliver(first, [trade(1, "A", hour(1), 5.0)])

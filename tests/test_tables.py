@@ -65,7 +65,7 @@ def test_a_failed_write_changes_neither_rows_nor_progress(spark, table):
         table.rewrite({UNDATED}, failing, receipts=spark.range(1), marks={"step": 1})
     assert closes(table.read()) == [1, 2, 3, 4]
     assert table.mark("step") is None
-    assert table.unapplied(spark.range(1), "id").count() == 1
+    assert table.receipts(spark.range(1).schema) is None
 
 
 def test_appended_rows_must_have_the_columns_of_the_table(table):
@@ -82,7 +82,7 @@ def test_compacting_keeps_rows_and_progress(spark, table):
     scattered = set(table.folders())
     table.compact()
     assert closes(table.read()) == [1, 2, 3, 4, 5, 5]
-    assert (table.mark("n"), values(table.unapplied(spark.range(3), "id"), "id")) == (1, [2])
+    assert (table.mark("n"), values(table.receipts(receipt.schema), "id")) == (1, [0, 1])
     assert len(table.folders()) == 4
     unused = table.unused_folders()
     assert {folder for folder in unused if "/rows/" in folder} == scattered - set(table.folders())

@@ -18,8 +18,8 @@ from wickline.operators.incremental import recompute_affected
 from wickline.operators.indicators import (
     MODEL_KEY,
     MODELS,
+    daily_indicators,
     indicator_models,
-    rolling_indicators,
     with_indicators,
     with_moving_averages,
 )
@@ -79,6 +79,11 @@ class IndicatorTables:
         """All four tables by name."""
         return {model: self.table(model).read() for model in MODELS}
 
+    def replace(self, models: Mapping[str, DataFrame]) -> None:
+        """Replace the named tables, side by side."""
+        writes = [partial(self.table(model).replace, rows) for model, rows in models.items()]
+        run_together(self.spark, *writes)
+
 
 def side_by_side(*models: DataFrame) -> DataFrame:
     """Join tables that each have one row per pair and date; shared columns are taken once."""
@@ -98,39 +103,35 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame], output: str
     return report
 
 
-def replace_indicator_tables(bars: DataFrame, output: str) -> IndicatorTables:
-    """Replace the four indicator tables from one shuffle and sort of the daily bars."""
-    tables = IndicatorTables(bars.sparkSession, output)
-    with cached(rolling_indicators(bars), eager=True) as rolling:
-        writes = [
-            partial(tables.table(model).replace, rows)
-            for model, rows in indicator_models(bars, rolling).items()
-        ]
-        run_together(tables.spark, *writes)
-    return tables
-
-
 def build_indicators(bars: DataFrame, output: str, run_at: datetime) -> IndicatorTables:
     """The analytics build: replace the indicator tables, check them, and snapshot what passed.
 
     A pair that fails a check stays in the tables, where it can be inspected, but its snapshots are
     left untouched. ``run_at`` dates the closing of versions whose date has vanished.
     """
-    tables = replace_indicator_tables(bars, output)
-    models = tables.read()
-    failures = run_checks(tables.spark, models, output).failures.read()
-    snapshots = [
-        partial(tables.snapshot(model).record, rows, run_at, frozen=failures)
-        for model, rows in models.items()
-    ]
-    run_together(tables.spark, *snapshots)
+    spark = bars.sparkSession
+    tables = IndicatorTables(spark, output)
+    # The tables' rows stay grouped by pair in the cache, so the checks need not shuffle them.
+    with cached(daily_indicators(bars), eager=True) as indicators:
+        models = indicator_models(indicators)
+        _, report = run_together(
+            spark, lambda: tables.replace(models), lambda: run_checks(spark, models, output)
+        )
+        snapshots = [
+            partial(tables.snapshot(model).record, rows, run_at, frozen=report.failures.read())
+            for model, rows in models.items()
+        ]
+        run_together(spark, *snapshots)
     return tables
 
 
 def indicators_from_trades(trades: DataFrame, output: str) -> IndicatorTables:
     """Store the daily bars of raw trades at ``<output>/daily_bars``, and their indicators."""
-    bars = daily_table(trades.sparkSession, f"{output}/daily_bars")
-    return replace_indicator_tables(bars.replace(bars_from_trades(trades, DAY)).read(), output)
+    tables = IndicatorTables(trades.sparkSession, output)
+    bars = daily_table(tables.spark, f"{output}/daily_bars").replace(bars_from_trades(trades, DAY))
+    with cached(daily_indicators(bars.read()), eager=True) as indicators:
+        tables.replace(indicator_models(indicators))
+    return tables
 
 
 def create_incremental_table(bars: DataFrame, table: Table) -> Table:

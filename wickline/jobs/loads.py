@@ -6,7 +6,7 @@ stop at any step leaves nothing half applied.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -57,19 +57,19 @@ def _parsed_once(parsed: DataFrame, verdict: str) -> Iterator[DataFrame]:
         yield parsed
 
 
-def _set_aside(quarantine: Table, rows: DataFrame, id_column: str) -> None:
-    quarantine.append(rows, receipts=rows.select(id_column))
+def _set_aside(quarantine: Table, rows: DataFrame, arrival: Sequence[str]) -> None:
+    quarantine.append(rows, receipts=rows.select(*arrival))
 
 
 def _load_responses(responses: DataFrame, table: Table, apply: Callable[[DataFrame], None]) -> None:
     """Parse the new responses once, ``apply`` those with bars, and quarantine the others."""
     quarantine = response_quarantine(table.create_if_absent(BAR))
-    pending = unapplied(responses, "response_id", table, quarantine)
+    pending = unapplied(responses, ARRIVAL, table, quarantine)
     with _parsed_once(parse_responses(pending), "outcome") as parsed:
         run_together(
             table.spark,
             lambda: apply(usable_responses(parsed)),
-            lambda: _set_aside(quarantine, unusable_responses(parsed), "response_id"),
+            lambda: _set_aside(quarantine, unusable_responses(parsed), ARRIVAL),
         )
 
 
@@ -85,7 +85,7 @@ def load_history(responses: DataFrame, table: Table, lookback_days: int = LOOKBA
         bars = requested_history(usable, lookback_days)
         stored = table.read(table.partitions_of(bars))
         unseen = merge.unseen_deliveries(stored, bars, ARRIVAL).select(*BAR_COLUMNS)
-        table.append(through_stage(stage, unseen), receipts=usable.select("response_id"))
+        table.append(through_stage(stage, unseen), receipts=usable.select(*ARRIVAL))
 
     _load_responses(responses, table, merge_bars)
     return table
@@ -115,7 +115,7 @@ def refresh_latest(
             touched |= table.partitions_since(first_poll - purge)
             stored = merge.purge_polled_pairs(table.read(touched), polls, purge)
         rows = merge.replace_overlap(stored, batch)
-        table.rewrite(touched, rows, receipts=polls.select("response_id"))
+        table.rewrite(touched, rows, receipts=polls.select(*ARRIVAL))
 
     _load_responses(responses, table, apply_polls)
     return table
@@ -128,7 +128,7 @@ def load_staged_files(files: DataFrame, daily: Table, hourly: Table, quarantine:
     """
     daily.create_if_absent(BAR)
     hourly.create_if_absent(BAR)
-    pending = unapplied(files, "file_id", daily, hourly, quarantine)
+    pending = unapplied(files, staged_files.ARRIVAL, daily, hourly, quarantine)
     feed = F.col("feed")
     reason = F.when(feed.isin("daily", "hourly"), staged_files.rejection_reason())
 
@@ -140,5 +140,5 @@ def load_staged_files(files: DataFrame, daily: Table, hourly: Table, quarantine:
             daily.spark,
             lambda: insert_deliveries(daily, daily_bars, staged_files.ARRIVAL),
             lambda: upsert_deliveries(hourly, hourly_bars, staged_files.ARRIVAL),
-            lambda: _set_aside(quarantine, refused, "file_id"),
+            lambda: _set_aside(quarantine, refused, staged_files.ARRIVAL),
         )

@@ -10,31 +10,38 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.utc import instant
+from wickline.functions.utc import earliest_time, instant
 from wickline.operators import merge
-from wickline.operators.keyed import not_matching, present
+from wickline.operators.keyed import not_matching, present, union_all
 from wickline.operators.repair import with_removal_reason
 from wickline.runtime import cached
 from wickline.schemas import BAR_KEY
 from wickline.sources.table import Table
 
 
-def unapplied(deliveries: DataFrame, id_column: str, *tables: Table) -> DataFrame:
-    """The deliveries that none of ``tables`` has taken in yet."""
-    for table in tables:
-        deliveries = table.unapplied(deliveries, id_column)
-    return deliveries
+def unapplied(deliveries: DataFrame, arrival: Sequence[str], *tables: Table) -> DataFrame:
+    """The deliveries for which none of ``tables`` holds a receipt.
+
+    The ``arrival`` columns identify a delivery, starting with its time. Receipts older than all
+    of the deliveries are not compared, so the cost does not grow with the age of a table.
+    """
+    schema, time = deliveries.select(*arrival).schema, arrival[0]
+    receipts = [found for table in tables if (found := table.receipts(schema)) is not None]
+    if not receipts:
+        return deliveries
+    applied = union_all(*receipts).where(F.col(time) >= instant(earliest_time(deliveries, time)))
+    return deliveries.join(applied, list(arrival), "left_anti").select(deliveries.columns)
 
 
 def insert_deliveries(table: Table, deliveries: DataFrame, arrival: Sequence[str]) -> Table:
     """Insert the bars whose key the table lacks, delivery by delivery; never update any.
 
-    The last ``arrival`` column identifies a delivery. It must be complete, as it is applied once.
+    Rows with the same ``arrival`` form a delivery. It must be complete, as it is applied once.
     """
-    pending = table.unapplied(deliveries, arrival[-1])
+    pending = unapplied(deliveries, arrival, table)
     stored = table.read(table.partitions_of(pending))
     unseen = merge.unseen_deliveries(stored, pending, arrival).select(stored.columns)
-    return table.append(unseen, receipts=pending.select(arrival[-1]))
+    return table.append(unseen, receipts=pending.select(*arrival))
 
 
 def upsert_deliveries(
@@ -42,13 +49,13 @@ def upsert_deliveries(
 ) -> Table:
     """Delete the bars that a delivery overlaps and append all of it, delivery by delivery.
 
-    The last ``arrival`` column identifies a delivery. It must be complete, as it is applied once.
+    Rows with the same ``arrival`` form a delivery. It must be complete, as it is applied once.
     """
-    pending = table.unapplied(deliveries, arrival[-1])
+    pending = unapplied(deliveries, arrival, table)
     touched = table.partitions_of(pending)
     kept = not_matching(table.read(touched), pending, key)
     rows = kept.unionByName(merge.last_deliveries(pending, arrival, key).select(kept.columns))
-    return table.rewrite(touched, rows, receipts=pending.select(arrival[-1]))
+    return table.rewrite(touched, rows, receipts=pending.select(*arrival))
 
 
 def upsert(

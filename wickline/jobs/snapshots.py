@@ -16,7 +16,7 @@ from wickline.operators.indicators import (
     with_indicators,
     with_price_volume_ratio,
 )
-from wickline.operators.keyed import greatest_per_key, not_matching, present
+from wickline.operators.keyed import greatest_per_key, present
 from wickline.operators.prices import daily_closes
 from wickline.operators.runs import run_calendar
 from wickline.operators.versions import (
@@ -83,7 +83,7 @@ class Snapshot:
         """
 
         def unfrozen(rows: DataFrame) -> DataFrame:
-            return rows if frozen is None else not_matching(rows, frozen, [PAIR])
+            return rows if frozen is None else rows.join(frozen.select(PAIR), PAIR, "left_anti")
 
         run = source.withColumns({RUN: instant(run_at), "next_run": instant(None)})
         deliveries = self._as_deliveries(run)

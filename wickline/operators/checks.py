@@ -63,11 +63,14 @@ def find_failures(
     scope: Sequence[str] = (PAIR,),
 ) -> DataFrame:
     """The number of ``failures`` of each check in each scope that has any."""
-    violations = [
-        check.violations(models[check.model], scope).select(*check.labels(), *scope)
-        for check in checks
-    ]
-    return union_all(*violations).groupBy(*LABELS, *scope).agg(F.count("*").alias("failures"))
+
+    def failures_of(check: Check) -> DataFrame:
+        violations = check.violations(models[check.model], scope)
+        counts = violations.groupBy(*scope).agg(F.count("*").alias("failures"))
+        # Spark runs equal shuffles once, so ending in a small one lets models share equal checks.
+        return counts.hint("rebalance", *scope).select(*check.labels(), *counts.columns)
+
+    return union_all(*map(failures_of, checks))
 
 
 def summarize_failures(failures: DataFrame, checks: Sequence[Check] = CHECKS) -> DataFrame:

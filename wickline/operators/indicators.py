@@ -106,12 +106,12 @@ def with_intraday_indicators(rows: DataFrame, window: WindowSpec) -> DataFrame:
     return with_indicators(rows, window, suffix="")
 
 
-def _along_stored_bars(bars: DataFrame, step: WindowStep) -> DataFrame:
+def _along_stored_bars(bars: DataFrame, step: WindowStep, *carried: str) -> DataFrame:
     """Apply ``step`` to every daily bar as it is stored, repeats and nulls included.
 
     Rows without a pair form one more series. The close orders the repeats of a date.
     """
-    prices = daily_prices(bars).select(*MODEL_KEY, CLOSE)
+    prices = daily_prices(bars).select(*MODEL_KEY, CLOSE, *carried)
     order = [F.asc_nulls_last("date"), F.asc_nulls_last(CLOSE)]
     return PairSeries.of(prices, order, before=REACH).apply(step).rows()
 
@@ -121,24 +121,22 @@ def price_changes(bars: DataFrame) -> DataFrame:
     return _along_stored_bars(bars, with_price_change)
 
 
-def rolling_indicators(bars: DataFrame) -> DataFrame:
-    """Every daily bar's moving averages, volatility and RSI."""
-    rows = _along_stored_bars(bars, with_indicators)
+def daily_indicators(bars: DataFrame) -> DataFrame:
+    """Every daily bar's moving averages, volatility, RSI and price/volume ratio."""
+    rows = with_price_volume_ratio(_along_stored_bars(bars, with_indicators, VOLUME))
     return rows.drop("prev_close", "change", "change_ratio", "gain", "loss")
 
 
-def indicator_model(bars: DataFrame, model: str, rolling: DataFrame | None = None) -> DataFrame:
-    """One of the tables in ``MODELS``. Pass the bars' ``rolling_indicators`` to share them."""
-    if model == "volume_trend":
-        source = with_price_volume_ratio(daily_prices(bars))
-    else:
-        source = rolling_indicators(bars) if rolling is None else rolling
-    return source.select(*MODEL_KEY, *MODELS[model])
+def indicator_models(indicators: DataFrame) -> dict[str, DataFrame]:
+    """``daily_indicators`` as the four tables in ``MODELS``, by name."""
+    return {model: indicators.select(*MODEL_KEY, *columns) for model, columns in MODELS.items()}
 
 
-def indicator_models(bars: DataFrame, rolling: DataFrame) -> dict[str, DataFrame]:
-    """All four tables by name, given the bars and their ``rolling_indicators``."""
-    return {model: indicator_model(bars, model, rolling) for model in MODELS}
+def indicator_model(bars: DataFrame, model: str) -> DataFrame:
+    """One of the tables in ``MODELS`` by itself. The price/volume ratio then needs no shuffle."""
+    if model == "volume_trend":
+        return with_price_volume_ratio(daily_prices(bars)).select(*MODEL_KEY, *MODELS[model])
+    return indicator_models(daily_indicators(bars))[model]
 
 
 def hourly_indicators(bars: DataFrame) -> DataFrame:

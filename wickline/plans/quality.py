@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.utc import latest_time
 from wickline.jobs.analytics import publish_checked_averages, run_checks
 from wickline.operators import audits, checks
-from wickline.operators.indicators import indicator_models, rolling_indicators
+from wickline.operators.indicators import daily_indicators, indicator_models
 from wickline.operators.keyed import union_all
 from wickline.operators.prices import daily_closes, daily_prices
 from wickline.runtime import working_folder
@@ -27,8 +27,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each of the nine checks on the four indicator tables."""
-    bars = read_dataset(spark, data_dir, "historical_data")
-    models = indicator_models(bars, rolling_indicators(bars))
+    models = indicator_models(daily_indicators(read_dataset(spark, data_dir, "historical_data")))
     return run_checks(spark, models, working_folder(spark, "quality")).results.read()
 
 

@@ -88,8 +88,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table:
     """A published table at ``path``. ``partitioning`` takes effect when the table is created.
 
-    Every write can carry progress that is published together with its rows: ``receipts``, one
-    column with the ids of the deliveries it applies, and ``marks``, named positions in a sequence.
+    Every write can carry progress that is published together with its rows: ``receipts``, rows
+    that identify the deliveries it applies, and ``marks``, named positions in a sequence.
     """
 
     FORMAT = "parquet"
@@ -148,14 +148,10 @@ class Table:
         """The position last published under ``name``."""
         return self._current().marks.get(name)
 
-    def unapplied(self, deliveries: DataFrame, id_column: str) -> DataFrame:
-        """The rows of ``deliveries`` for whose id the table holds no receipt."""
-        folders = self._current().receipts.get(id_column)
-        if not folders:
-            return deliveries
-        reader = self.spark.read.schema(deliveries.select(id_column).schema)
-        applied = reader.parquet(*self._paths(folders))
-        return deliveries.join(applied, id_column, "left_anti").select(deliveries.columns)
+    def receipts(self, schema: StructType) -> DataFrame | None:
+        """The receipts with these columns, or None if the table has none."""
+        folders = self._current().receipts.get(",".join(schema.names))
+        return self.spark.read.schema(schema).parquet(*self._paths(folders)) if folders else None
 
     def create_if_absent(self, initial: StructType | DataFrame) -> Self:
         """Create the table, empty from a schema or with first rows. An existing one is kept."""
@@ -201,9 +197,9 @@ class Table:
     def compact(self) -> Self:
         """Gather the receipts, and each partition that appends have scattered, into one folder."""
         version = self._current()
-        for id_column, folders in list(version.receipts.items()):
+        scattered_receipts, version.receipts = version.receipts, {}
+        for folders in scattered_receipts.values():
             receipts = self.spark.read.parquet(*self._paths(folders)).hint("rebalance")
-            del version.receipts[id_column]
             self._add_receipts(version, receipts)
         scattered = {name for name, folders in version.partitions.items() if len(folders) > 1}
         rows = self.read(scattered).hint("rebalance")
@@ -296,10 +292,9 @@ class Table:
             version.partitions.setdefault(partition, []).append(f"{folder}/{written}")
 
     def _add_receipts(self, version: _Version, receipts: DataFrame) -> None:
-        (id_column,) = receipts.columns
         folder = version.new_folder("receipts")
         receipts.write.parquet(f"{self.path}/{folder}")
-        version.receipts.setdefault(id_column, []).append(folder)
+        version.receipts.setdefault(",".join(receipts.columns), []).append(folder)
 
     def _publish(self, version: _Version) -> None:
         version.number += 1

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wickline.runtime import cached
 from wickline.sources.table import Partitioning, Table
 from wickline.streaming.batches import MicroBatch
 
@@ -16,14 +15,19 @@ class StreamingJob(ABC):
 
     input_schema: StructType
     output_mode = "append"
+    # Every append adds a folder, so the job's tables are compacted after this many batches.
+    compact_every = 100
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
+        self._tables: list[Table] = []
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         """One of the job's tables."""
-        return Table(self.spark, f"{self.output}/{name}", partitioning)
+        table = Table(self.spark, f"{self.output}/{name}", partitioning)
+        self._tables.append(table)
+        return table
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is declared on the stream itself, such as stateful steps."""
@@ -46,8 +50,10 @@ class StreamingJob(ABC):
 
         def handle(rows: DataFrame, number: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(rows):
-                self.apply(MicroBatch(rows, f"stream {stream_id}", number))
+            self.apply(MicroBatch(rows, f"stream {stream_id}", number))
+            if (number + 1) % self.compact_every == 0:
+                for table in filter(Table.exists, self._tables):
+                    table.compact()
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (

@@ -23,6 +23,7 @@ from wickline.schemas import BAR_KEY, PAIR, START, TRADE, VOLUME
 from wickline.sources.table import by_day, no_rows
 from wickline.streaming.base import StreamingJob
 from wickline.streaming.batches import MicroBatch
+from wickline.streaming.repeats import first_sightings, without_repeats
 
 
 class LiveHourlyBars(StreamingJob):
@@ -34,6 +35,7 @@ class LiveHourlyBars(StreamingJob):
     """
 
     input_schema = TRADE
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, wait: timedelta = TRADE_WAIT) -> None:
         super().__init__(spark, output)
@@ -44,22 +46,20 @@ class LiveHourlyBars(StreamingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A watermark on the exchange's clock would let one trade dated in the future expire others.
-        timed = priced_trades(stream).withWatermark(
-            "received_at", f"{micros(self.wait)} microseconds"
-        )
-        return timed.dropDuplicates(["trade_id", "received_at"])
+        return without_repeats(priced_trades(stream), "received_at", self.wait)
 
     def apply(self, batch: MicroBatch) -> None:
-        # Counting reads every partition, which Spark requires of a batch with stateful steps.
-        if not batch.rows.count():
-            return
         is_late = micros_between("traded_at", "received_at") > micros(self.wait)
-        partials = one_trade_bars(in_periods(batch.rows.where(~is_late), HOUR))
-        run_together(
-            self.spark,
-            lambda: batch.accumulate(self.bars, partials, merge_partial_bars),
-            lambda: batch.append(self.too_late, batch.rows.where(is_late)),
-        )
+        with cached(batch.rows) as trades:
+            # Counting reads every partition, which Spark requires of a batch with stateful steps.
+            if not trades.count():
+                return
+            partials = one_trade_bars(in_periods(trades.where(~is_late), HOUR))
+            run_together(
+                self.spark,
+                lambda: batch.accumulate(self.bars, partials, merge_partial_bars),
+                lambda: batch.append(self.too_late, trades.where(is_late)),
+            )
 
     def result(self) -> DataFrame:
         return finish_bars(self.bars.read(), HOUR)
@@ -82,7 +82,7 @@ class LiveTicker(StreamingJob):
         # Trades of earlier days cannot change the board, so they need not be remembered either.
         with cached(greatest_per_key(days, [PAIR], [START]), eager=True) as latest_days:
             current = lookup(trades, latest_days, BAR_KEY, "left_semi")
-            with batch.first_sightings(current, self.ledger) as unseen:
+            with first_sightings(batch, current, self.ledger) as unseen:
                 batch.accumulate(self.board, one_trade_bars(unseen), self._latest_days)
 
     @staticmethod
@@ -123,7 +123,7 @@ class ForecastAlerts(StreamingJob):
 
     def apply(self, batch: MicroBatch) -> None:
         breaches = breaching_trades(priced_trades(batch.rows), self.model.read())
-        with batch.first_sightings(breaches, self.ledger) as unseen:
+        with first_sightings(batch, breaches, self.ledger) as unseen:
             batch.accumulate(self.alerts, self._as_alerts(unseen), self._merge_alerts)
 
     @staticmethod
