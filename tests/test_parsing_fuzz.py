@@ -17,6 +17,7 @@ from wickline.sources.responses import parse_responses
 from wickline.sources.staged_files import parse_files
 
 CASES = 20_000
+FIELDS = BAR_COLUMNS[:-1]
 NOISE = [*'0369.,:-+eETZ"\'\\/[]{} \t\r\x00٣', "", "null", "true", '""', "{}", "[]", "NaN", "1e9"]
 INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?Z"
 
@@ -61,9 +62,10 @@ def read_payload(payload):
     except ValueError:
         return "malformed", None
     try:
-        return "ok", [{n: typed(n, item.get(n)) for n in BAR_COLUMNS[:-1]} for item in objects]
+        bars = [{name: typed(name, item.get(name)) for name in FIELDS} for item in objects]
     except ValueError:
         return "bad_value", None
+    return "ok" if bars else "empty", bars
 
 
 def split_fields(line):
