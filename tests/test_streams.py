@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, day, frame, hour, hourly_bar, run_sq
 from wickline.functions.utc import HOUR
 from wickline.plans import jobs, streams, streams_sql
 from wickline.sources.datasets import read_dataset
+from wickline.streaming import feeds
 from wickline.streaming.bar_tables import InsertOnlyBars, LiveForecasts, LiveIndicators, UpsertBars
 from wickline.streaming.feeds import landing_stream
 from wickline.streaming.responses import FeedHealth, HourlyRefresh
@@ -109,6 +110,17 @@ def test_rows_without_a_key_are_quarantined_once(spark, tmp_path, stop_at_every_
     assert (job.bars.version(), job.quarantine.version()) == versions
 
 
+def test_a_replay_takes_more_batches_for_a_larger_feed_and_keeps_their_order(
+    spark, tmp_path, monkeypatch
+):
+    job, batches = LiveTicker(spark, str(tmp_path)), []
+    monkeypatch.setattr(job, "apply", lambda batch: batches.append(values(batch.rows, "trade_id")))
+    monkeypatch.setattr(feeds, "_BATCH_ROWS_PER_TASK", 2)
+    trades = [trade(at, "A", hour(at), 1.0) for at in reversed(range(80))]
+    feeds.replay(job, frame(spark, trades, job.input_schema), "received_at")
+    assert batches == [list(range(first, first + 16)) for first in range(0, 80, 16)]
+
+
 def test_a_long_running_job_compacts_its_tables(spark, tmp_path):
     job = InsertOnlyBars(spark, str(tmp_path))
     job.compact_every = 3

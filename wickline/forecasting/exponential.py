@@ -90,11 +90,13 @@ def tune_smoothing(bars: DataFrame, target: str = TARGET) -> DataFrame:
         F.max_by("value", "ts").alias("value"),
         F.bool_or(repeats_time()).alias("repeats"),
     )
-    summaries = blocks.withColumns(
-        {"sums": _summarize_blocks("changes"), "changes": F.size("changes")}
-    )
+    # A block with a repeated time disqualifies its pair, so it is neither summarised nor gathered.
+    is_usable = ~F.col("repeats")
+    sums = _summarize_blocks(F.when(is_usable, F.col("changes")).otherwise(F.array()))
+    summaries = blocks.withColumns({"sums": sums, "changes": F.size("changes")})
+    summary = F.when(is_usable, F.struct("ts", "changes", "sums"))
     pairs = summaries.groupBy(PAIR).agg(
-        F.sort_array(F.collect_list(F.struct("ts", "changes", "sums"))).alias("blocks"),
+        F.sort_array(F.collect_list(summary)).alias("blocks"),
         F.sum("changes").alias("n"),
         F.max_by("value", "ts").alias("last_value"),
         F.bool_or("repeats").alias("repeats"),

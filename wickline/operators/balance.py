@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.operators.keyed import greatest_per_key
+from wickline.runtime import shuffle_tasks
 
 # Session setting: a group with no more rows than this is never treated as skewed.
 MIN_SKEW_ROWS = "spark.wickline.minSkewRows"
@@ -24,8 +25,7 @@ class Spread(NamedTuple):
 
 def measure_spread(rows: DataFrame, key: Sequence[str]) -> Spread:
     """Count the rows that each task of a shuffle by ``key`` would get, without shuffling them."""
-    settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    settings, tasks = rows.sparkSession.conf, shuffle_tasks(rows.sparkSession)
     counts = rows.groupBy(F.pmod(F.hash(*key), F.lit(tasks))).count()
     loads = [task["count"] for task in counts.collect()]
     average = sum(loads) // tasks

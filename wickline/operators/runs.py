@@ -49,6 +49,7 @@ def run_calendar(deliveries: DataFrame) -> RunCalendar:
             "next_first": pa.array(next_firsts, pa.int64()),
         }
     )
+    # There is one link per calendar day, which bounds the broadcast.
     in_day = Window.partitionBy("day").orderBy(RUN)
     linked = runs.join(F.broadcast(deliveries.sparkSession.createDataFrame(links)), "day").select(
         RUN,

@@ -41,11 +41,15 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a small text file appear whole or not at all. Fails if it exists already."""
-        draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(path)
+        self.rename(draft, path)
+
+    def rename(self, path: str, target: str) -> None:
+        """Give a finished file or folder its final name. Fails if that name is taken."""
+        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+            raise FileExistsError(target)

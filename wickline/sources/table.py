@@ -27,7 +27,8 @@ from wickline.sources.files import Files
 
 log = logging.getLogger(__name__)
 
-UNDATED = "undated"
+# What Spark calls the partition of rows whose partitioning value is null.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION = "partition_start"
 _LONG_SPAN_DAYS = 90
 
@@ -42,16 +43,15 @@ class Partitioning:
     column: str
     days: int
 
-    def name_of(self, rows: DataFrame) -> Column:
-        """The name of the partition to which each of ``rows`` belongs."""
+    def first_date(self, rows: DataFrame) -> Column:
+        """The first date of the span to which each of ``rows`` belongs."""
         is_date = isinstance(rows.schema[self.column].dataType, DateType)
         date = F.col(self.column) if is_date else utc_date(self.column)
-        first_date = F.date_sub(date, F.pmod(F.unix_date(date), F.lit(self.days)))
-        return F.coalesce(first_date.cast("string"), F.lit(UNDATED))
+        return F.date_sub(date, F.pmod(F.unix_date(date), F.lit(self.days)))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Label ``rows`` for writing. Many short spans are gathered first, to avoid tiny files."""
-        named = rows.withColumn(_PARTITION, self.name_of(rows))
+        named = rows.withColumn(_PARTITION, self.first_date(rows))
         return named.hint("rebalance", _PARTITION) if self.days < _LONG_SPAN_DAYS else named
 
 
@@ -133,8 +133,9 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which ``rows`` fall; at most one per calendar day."""
         partitioning = self._current().partitioning
-        name = Partitioning(**partitioning).name_of(rows) if partitioning else F.lit(UNDATED)
-        return {row[0] for row in rows.select(name).distinct().collect()}
+        first_date = Partitioning(**partitioning).first_date(rows) if partitioning else F.lit(None)
+        dates = rows.select(first_date.alias("date")).distinct()
+        return {name or UNDATED for (name,) in dates.select(F.col("date").cast("string")).collect()}
 
     def partitions_since(self, moment: datetime) -> set[str]:
         """The stored partitions that may hold times at or after ``moment``."""

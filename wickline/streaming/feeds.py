@@ -1,20 +1,20 @@
 """Streaming sources: a landing folder, and the replay of a stored feed through one."""
 
-from itertools import pairwise
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from wickline.runtime import working_folder
+from wickline.runtime import shuffle_tasks, working_folder
+from wickline.sources.files import Files
 from wickline.sources.landing import read_response_files
 from wickline.streaming.base import StreamingJob
 
-# Session setting: into how many slices a replay cuts its feed.
-REPLAY_SLICES = "spark.wickline.replaySlices"
-
-_DEFAULT_REPLAY_SLICES = 3
+_MIN_SLICES = 3
+# A batch is cached and may be held in the state store, so its size must follow the cluster's.
+_BATCH_ROWS_PER_TASK = 1_000_000
 
 
 def _file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
@@ -36,21 +36,37 @@ def raw_response_stream(
     return read_response_files(_file_reader(spark, max_files), folder)
 
 
+def _slice_bounds(feed: DataFrame, arrival: str) -> list[int]:
+    """The last arrival time, in microseconds, of each of as many equal slices as the feed needs."""
+    rows = feed.count()
+    needed = math.ceil(rows / (shuffle_tasks(feed.sparkSession) * _BATCH_ROWS_PER_TASK))
+    slices = max(needed, _MIN_SLICES)
+    shares = [number / slices for number in range(1, slices + 1)]
+    (bounds,) = feed.agg(F.percentile_approx(F.unix_micros(arrival), shares)).first()
+    return sorted(set(bounds or []))
+
+
+def _write_slices(feed: DataFrame, arrival: str, folder: str) -> list[str]:
+    """Store the feed in one pass, and return the folders of its slices in order of arrival."""
+    bounds = _slice_bounds(feed, arrival)
+    if not bounds:
+        feed.write.parquet(folder)
+        return [folder]
+    time = F.unix_micros(arrival)
+    own_bound = F.coalesce(*[F.when(time <= bound, bound) for bound in bounds])
+    feed.withColumn("until", own_bound).write.partitionBy("until").parquet(folder)
+    return [f"{folder}/until={bound}" for bound in bounds]
+
+
 def replay(job: StreamingJob, feed: DataFrame, arrival: str) -> DataFrame:
     """Backfill ``job`` from a stored feed, and return the job's result.
 
     The feed lands in slices of about equal size, in the order of its non-null ``arrival`` time.
     For each slice the job resumes from its checkpoint, and stops again once it has caught up.
     """
-    spark, time = feed.sparkSession, F.col(arrival)
-    slices = int(spark.conf.get(REPLAY_SLICES, str(_DEFAULT_REPLAY_SLICES)))
-    shares = [index / slices for index in range(1, slices + 1)]
-    quantiles = feed.agg(F.percentile_approx(F.unix_micros(time), shares)).first()[0] or []
-    cuts = [F.timestamp_micros(F.lit(offset)) for offset in sorted(set(quantiles))[:-1]]
-    landing = working_folder(spark, "landing")
-    for after, until in pairwise([None, *cuts, None]):
-        part = feed if after is None else feed.where(time > after)
-        part = part if until is None else part.where(time <= until)
-        part.write.mode("append").parquet(landing)
-        job.start(landing_stream(spark, landing, feed.schema)).awaitTermination()
+    spark = feed.sparkSession
+    folder = working_folder(spark, "replay")
+    for number, waiting in enumerate(_write_slices(feed, arrival, f"{folder}/waiting")):
+        Files(spark, folder).rename(waiting, f"{folder}/landed-{number}")
+        job.start(landing_stream(spark, f"{folder}/landed-*", feed.schema)).awaitTermination()
     return job.result()
