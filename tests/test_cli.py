@@ -22,7 +22,7 @@ from tests.support import (
     values,
     write_datasets,
 )
-from wickline import cli
+from wickline.cli.main import main
 from wickline.plans import bars_sql
 from wickline.sources.csv_stage import CsvStage
 from wickline.sources.table import Table
@@ -31,7 +31,7 @@ from wickline.sources.table import Table
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which ``~`` stands for the test's folder."""
-    return lambda line, *more: cli.main([*line.replace("~", str(tmp_path)).split(), *more], spark)
+    return lambda line, *more: main([*line.replace("~", str(tmp_path)).split(), *more], spark)
 
 
 @pytest.fixture
@@ -82,6 +82,8 @@ def test_hourly_polls_are_loaded_extracted_purged_and_compacted(spark, run, stor
     run("purge --table ~/bars --run-at 2026-03-01T04:00 --purge-hours 1")
     run("compact --table ~/bars")
     assert stored("bars", "price_close") == [1, 2]
+    run("audit-responses --responses ~/latest_responses.parquet --hourly --output ~/out")
+    assert stored("out/response_audit", "feed", "outcome") == [("latest", "ok")] * 3
     run("extract-latest --responses ~/latest_responses.parquet --output ~/out")
     assert values(CsvStage(spark, f"{tmp_path}/out/extract").read(), "price_close") == [3]
 
@@ -112,6 +114,26 @@ def test_runs_are_merged_upserted_versioned_and_corrected(run, stored, tmp_path)
     assert stored("first", "price_close") == [2]
 
 
+def test_runs_refresh_and_publish_moving_averages(run, stored, tmp_path):
+    delivered = daily_series("A", [3.0, 5.0], run_at=day(2))
+    write_datasets(tmp_path, historical_data=[bar("A", day(0), 1.0)], daily_batches=delivered)
+    runs = "--runs ~/daily_batches.parquet"
+    run(f"refresh-indicators {runs} --bars ~/historical_data.parquet --table ~/rolling")
+    run(f"publish-checked {runs} --output ~/out")
+    assert stored("rolling", "ma_7_day") == [1, 3]
+    assert stored("out/checked_moving_avg", "ma_7_day") == [3, 4]
+
+
+def test_a_dashboard_of_one_coin_and_date_still_sees_earlier_history(run, stored, tmp_path):
+    bars = daily_series("X_SPOT_A_USD", [1.0, 3.0, 8.0]) + daily_series("X_SPOT_B_USD", [1.0] * 3)
+    write_datasets(tmp_path, historical_data=bars)
+    chosen = "--coins A --first-date 2026-03-03 --last-date 2026-03-03"
+    run(f"dashboard --bars ~/historical_data.parquet --output ~/out {chosen}")
+    assert stored("out/price_chart", "coin", "ma_7_day") == [("A", 2)]
+    assert stored("out/price_changes", "change") == [2]
+    assert stored("out/market_overview", "daily_close", "live_close") == [(8, None)]
+
+
 def test_trades_feed_a_batch_job_and_a_stream(run, stored, tmp_path):
     write_datasets(tmp_path, trades=[trade(1, "A", hour(1), 2.0), trade(2, "A", hour(30), 4.0)])
     run("trades-to-indicators --trades ~/trades.parquet --output ~/out")
@@ -138,7 +160,7 @@ def test_the_program_runs_a_query_in_a_session_of_its_own(spark, awkward_dir, tm
     command = ["query", "--name", "bars_daily", "--data", awkward_dir, "--save-as", str(tmp_path)]
     finished = subprocess.run(
         [sys.executable, "-m", "wickline", *command],
-        cwd=Path(cli.__file__).parent.parent,
+        cwd=Path(__file__).parent.parent,
         capture_output=True,
         text=True,
         timeout=300,

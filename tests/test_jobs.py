@@ -23,11 +23,13 @@ from tests.support import (
 )
 from wickline.functions.utc import instant
 from wickline.jobs import analytics, daily, extracts, loads
+from wickline.jobs.dashboard import publish_dashboard
 from wickline.jobs.forecasts import ForecastTables
 from wickline.operators.indicators import MODEL_KEY, MODELS
 from wickline.operators.selection import requested_history
 from wickline.plans import indicators_sql, jobs, jobs_sql, quality_sql
-from wickline.schemas import DELIVERED_BAR, RESPONSE, RUN, STAGED_FILE
+from wickline.plans.catalog import all_queries, sql_of
+from wickline.schemas import DELIVERED_BAR, GRAINS, RESPONSE, RUN, STAGED_FILE
 from wickline.sources.csv_stage import CsvStage
 from wickline.sources.datasets import read_dataset
 from wickline.sources.responses import parse_responses
@@ -174,6 +176,15 @@ def test_checked_publishing_continues_from_run_to_run(
     assert len(set(values(log, "column_name", "check_name"))) == 3
 
 
+def test_the_dashboard_tables_equal_their_queries(spark, awkward_dir, tmp_path):
+    bars = [read_dataset(spark, awkward_dir, grain.dataset) for grain in GRAINS]
+    tables = publish_dashboard(*bars, str(tmp_path))
+    queries = {name: query for name, query in all_queries().items() if name in tables}
+    assert len(queries) == 8
+    for name, query in queries.items():
+        assert_same_rows(tables[name].read(), run_sql(sql_of(query), awkward_dir))
+
+
 def daily_chain(spark, data_dir, root):
     responses = read_dataset(spark, data_dir, "history_responses")
     daily.run_daily_chain(responses, loads.daily_table(spark, f"{root}/daily"), root, day(20))

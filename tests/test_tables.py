@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bar, daily_series, day, frame, hour, records, values
+from tests.support import bar, daily_series, day, final_plan, frame, hour, records, values
 from wickline.runtime import run_together, shared_folder, working_folder
 from wickline.schemas import BAR, BAR_COLUMNS
 from wickline.sources.csv_stage import CsvStage
@@ -34,6 +34,11 @@ def test_a_missing_table_cannot_be_read_but_can_be_created_empty(spark, tmp_path
     assert (rows.schema, rows.count()) == (BAR, 0)
 
 
+def test_the_optimizer_knows_that_a_new_table_is_empty(spark, table, tmp_path):
+    empty = Table(spark, str(tmp_path / "new")).create_if_absent(BAR).read()
+    assert "Union" not in final_plan(table.read().unionByName(empty))
+
+
 def test_creating_leaves_an_existing_table_alone(table):
     assert closes(table.create_if_absent(BAR).read()) == [1, 2, 3, 4]
 

@@ -2,7 +2,7 @@
 
 import sys
 
-from wickline.cli import main
+from wickline.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -1,93 +1,40 @@
-"""Run a batch job, a streaming job or a ready-made query.
+"""The commands. Each reads its inputs, calls one job, and returns an exit status or nothing."""
 
-An input path names a published table or plain Parquet, unless --raw is given.
-"""
-
-import argparse
-import inspect
-import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.cli.options import STREAMS, STREAMS_OVER_STORED_BARS
 from wickline.forecasting.methods import METHODS
 from wickline.functions.utc import DAY, HOUR
 from wickline.jobs import analytics, daily, extracts, forecasts, loads, maintenance, snapshots
-from wickline.operators.merge import PROVISIONAL
-from wickline.operators.selection import LOOKBACK_DAYS
+from wickline.jobs.dashboard import publish_dashboard
+from wickline.operators.dashboard import MarketFilter
 from wickline.plans.catalog import all_queries
-from wickline.runtime import session_builder
-from wickline.schemas import BAR, DELIVERED_BAR, PRICES, RESPONSE, RUN, STAGED_FILE, TRADE, VOLUME
+from wickline.schemas import BAR, DELIVERED_BAR, RESPONSE, RUN, STAGED_FILE, TRADE
 from wickline.sources.csv_stage import CsvStage
 from wickline.sources.datasets import read_input
 from wickline.sources.landing import read_response_files, read_staged_csv_files
-from wickline.sources.table import Table, no_rows
+from wickline.sources.table import Table, by_year, no_rows
 from wickline.sources.views import register_views
-from wickline.streaming.bar_tables import InsertOnlyBars, LiveForecasts, LiveIndicators, UpsertBars
 from wickline.streaming.base import StreamingJob
 from wickline.streaming.feeds import landing_stream, raw_response_stream
-from wickline.streaming.responses import DailyRefresh, FeedHealth, HourlyRefresh
-from wickline.streaming.trades import ForecastAlerts, LiveHourlyBars, LiveTicker
-
-STREAMS = {
-    "upsert": UpsertBars,
-    "insert-only": InsertOnlyBars,
-    "hourly-bars": LiveHourlyBars,
-    "ticker": LiveTicker,
-    "feed-health": FeedHealth,
-}
-STREAMS_OVER_STORED_BARS = {
-    "indicators": LiveIndicators,
-    "forecasts": LiveForecasts,
-    "alerts": ForecastAlerts,
-    "hourly": HourlyRefresh,
-    "daily": DailyRefresh,
-}
-
-_FORECAST = forecasts.DAILY_OPENS
-OPTIONS = {
-    "responses": {"required": True, "help": "landed responses"},
-    "files": {"required": True, "help": "staged CSV files"},
-    "raw": {"action": "store_true", "help": "the input is a folder of raw files"},
-    "bars": {"required": True, "help": "bars to read"},
-    "runs": {"required": True, "help": "delivered bars, each with the time of its run"},
-    "trades": {"required": True, "help": "trades to read"},
-    "table": {"required": True, "help": "the table to change"},
-    "daily-table": {"required": True, "help": "the table of daily bars"},
-    "hourly-table": {"required": True, "help": "the table of hourly bars"},
-    "quarantine": {"required": True, "help": "the table for what is refused or removed"},
-    "output": {"required": True, "help": "the folder for the results"},
-    "lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days of history to accept"},
-    "purge-hours": {"type": float, "default": PROVISIONAL / HOUR, "help": "provisional hours"},
-    "no-purge": {"action": "store_true", "help": "only replace bars that are delivered again"},
-    "hard-deletes": {"action": "store_true", "help": "a bar that a run lacks has been deleted"},
-    "run-at": {"type": datetime.fromisoformat, "help": "the run's UTC time, if not now"},
-    "method": {"choices": METHODS, "default": _FORECAST.method.name, "help": "how to forecast"},
-    "target": {"choices": (*PRICES, VOLUME), "default": _FORECAST.target, "help": "its column"},
-    "hourly": {"action": "store_true", "help": "the bars are hourly, not daily"},
-    "horizon": {"type": int, "default": _FORECAST.horizon, "help": "steps to forecast"},
-    "level": {"type": float, "default": _FORECAST.level, "help": "coverage of the intervals"},
-    "on-error": {"choices": ("skip", "abort"), "default": "skip", "help": "for unfittable series"},
-    "stored-model": {"action": "store_true", "help": "predict without training again"},
-    "job": {"required": True, "choices": [*STREAMS, *STREAMS_OVER_STORED_BARS]},
-    "landing": {"required": True, "help": "the folder in which files arrive"},
-    "stored-bars": {"help": f"bars to start from, for {', '.join(STREAMS_OVER_STORED_BARS)}"},
-    "interval": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
-    "max-files": {"type": int, "help": "the most files in one batch"},
-    "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "%(choices)s"},
-    "data": {"required": True, "help": "the folder of input datasets"},
-    "database": {
-        "required": True,
-        "action": "append",
-        "nargs": 2,
-        "metavar": ("NAME", "FOLDER"),
-        "help": "a database to fill with views of the tables under a folder; may be repeated",
-    },
-    "statement": {"help": "SQL to run on those views"},
-    "save-as": {"help": "publish the result as this table instead of showing its first rows"},
-}
+
+Command = Callable[[SparkSession, Namespace], int | None]
+
+COMMANDS: dict[Command, Sequence[str]] = {}
+
+
+def command(*options: str) -> Callable[[Command], Command]:
+    """Offer a function as a command with some of the ``OPTIONS``. Its docstring is the help."""
+
+    def register(run: Command) -> Command:
+        COMMANDS[run] = options
+        return run
+
+    return register
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -96,6 +43,10 @@ def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_input(spark, args.responses, RESPONSE)
 
 
+def _bars_if_any(spark: SparkSession, path: str | None) -> DataFrame:
+    return read_input(spark, path, BAR) if path else no_rows(spark, BAR)
+
+
 def _run_time(args: Namespace) -> datetime:
     return args.run_at or datetime.now(UTC)
 
@@ -107,18 +58,21 @@ def _show_or_save(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+@command("responses", "raw", "lookback-days", "table")
 def load_history(spark: SparkSession, args: Namespace) -> None:
     """Merge the unseen bars of history responses into the daily table."""
     table = loads.daily_table(spark, args.table)
     loads.load_history(_responses(spark, args), table, args.lookback_days)
 
 
+@command("responses", "raw", "table", "purge-hours", "no-purge")
 def refresh_latest(spark: SparkSession, args: Namespace) -> None:
     """Apply hourly polls to the hourly table."""
     purge = None if args.no_purge else args.purge_hours * HOUR
     loads.refresh_latest(_responses(spark, args), loads.hourly_table(spark, args.table), purge)
 
 
+@command("files", "raw", "daily-table", "hourly-table", "quarantine")
 def load_files(spark: SparkSession, args: Namespace) -> None:
     """Validate staged CSV files and load them into the daily and hourly tables."""
     if args.raw:
@@ -133,6 +87,7 @@ def load_files(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command("runs", "table", "hourly")
 def load_runs(spark: SparkSession, args: Namespace) -> None:
     """Load typed runs of bars: insert unseen daily ones, or upsert hourly ones."""
     runs = read_input(spark, args.runs, DELIVERED_BAR)
@@ -144,33 +99,46 @@ def load_runs(spark: SparkSession, args: Namespace) -> None:
         maintenance.insert_deliveries(table, runs, [RUN])
 
 
+@command("bars", "table", "hourly")
 def import_bars(spark: SparkSession, args: Namespace) -> None:
     """Create a bar table from existing bars, unless it exists already."""
     bar_table = loads.hourly_table if args.hourly else loads.daily_table
     bar_table(spark, args.table).create_if_absent(read_input(spark, args.bars, BAR))
 
 
+@command("bars", "output")
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export bars as compressed CSV files, and print the folder that holds them."""
     stage = CsvStage(spark, args.output, compressed=True).replace(read_input(spark, args.bars, BAR))
     print(*stage.folders())
 
 
+@command("responses", "raw", "lookback-days", "output")
 def extract_history(spark: SparkSession, args: Namespace) -> None:
     """Export each pair's newest usable history response as CSV."""
     extracts.extract_history(_responses(spark, args), args.output, args.lookback_days)
 
 
+@command("responses", "raw", "output")
 def extract_latest(spark: SparkSession, args: Namespace) -> None:
     """Export each pair's newest polled bar as CSV."""
     extracts.extract_latest(_responses(spark, args), args.output)
 
 
+@command("responses", "raw", "hourly", "output")
+def audit_responses(spark: SparkSession, args: Namespace) -> None:
+    """Publish the outcome of every response, and which failed fetches still need a retry."""
+    feeds = {"latest" if args.hourly else "history": _responses(spark, args)}
+    Table(spark, f"{args.output}/response_audit").replace(extracts.audit_feeds(feeds, args.output))
+
+
+@command("bars", "output", "run-at")
 def build_indicators(spark: SparkSession, args: Namespace) -> None:
     """Replace the four indicator tables, check them, and snapshot the pairs that pass."""
     analytics.build_indicators(read_input(spark, args.bars, BAR), args.output, _run_time(args))
 
 
+@command("output")
 def check_indicators(spark: SparkSession, args: Namespace) -> int:
     """Check the stored indicator tables; the exit status is 1 if any check fails."""
     models = analytics.IndicatorTables(spark, args.output).read()
@@ -179,17 +147,40 @@ def check_indicators(spark: SparkSession, args: Namespace) -> int:
     return 0 if report.passed() else 1
 
 
+@command("bars", "runs", "table")
+def refresh_indicators(spark: SparkSession, args: Namespace) -> None:
+    """Update only the averages and volatilities that new dates change; built from --bars first."""
+    table = Table(spark, args.table, by_year("date"))
+    analytics.create_incremental_table(read_input(spark, args.bars, BAR), table)
+    analytics.refresh_incrementally(read_input(spark, args.runs, DELIVERED_BAR), table)
+
+
+@command("runs", "output")
+def publish_checked(spark: SparkSession, args: Namespace) -> None:
+    """Publish each pair's moving averages from its last run that passes the checks."""
+    analytics.publish_checked_averages(
+        read_input(spark, args.runs, DELIVERED_BAR),
+        Table(spark, f"{args.output}/checked_moving_avg"),
+        Table(spark, f"{args.output}/failure_log"),
+    )
+
+
+@command("runs", "table", "hard-deletes")
 def snapshot_bars(spark: SparkSession, args: Namespace) -> None:
     """Continue the type-2 history of the bars that runs deliver."""
     runs = read_input(spark, args.runs, DELIVERED_BAR)
     snapshots.snapshot_bars(runs, args.table, hard_deletes=args.hard_deletes)
 
 
+@command("trades", "output")
 def trades_to_indicators(spark: SparkSession, args: Namespace) -> None:
     """Build daily bars from raw trades, and the indicator tables from those."""
     analytics.indicators_from_trades(read_input(spark, args.trades, TRADE), args.output)
 
 
+@command(
+    "bars", "output", "hourly", "method", "target", "on-error", "stored-model", "horizon", "level"
+)
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Train a model per pair, and publish its metrics and forecasts."""
     method = METHODS[args.method](period=HOUR if args.hourly else DAY)
@@ -200,6 +191,7 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
     forecasts.build_forecasts(bars, args.output, settings, retrain=not args.stored_model)
 
 
+@command("responses", "raw", "lookback-days", "table", "output", "run-at", "horizon", "level")
 def daily_chain(spark: SparkSession, args: Namespace) -> None:
     """Load history responses, then refresh indicators, checks, snapshots and forecasts."""
     daily.run_daily_chain(
@@ -212,23 +204,35 @@ def daily_chain(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command("bars", "hourly-bars", "output", "exchanges", "coins", "first-date", "last-date")
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Replace the tables behind the dashboard's charts, for the whole market or a part of it."""
+    chosen = MarketFilter(args.exchanges, args.coins, args.first_date, args.last_date)
+    bars = read_input(spark, args.bars, BAR)
+    publish_dashboard(bars, _bars_if_any(spark, args.hourly_bars), args.output, chosen)
+
+
+@command("runs", "table")
 def apply_corrections(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored daily bars that later runs have corrected."""
     runs = read_input(spark, args.runs, DELIVERED_BAR)
     maintenance.apply_corrections(Table(spark, args.table), runs)
 
 
+@command("table", "quarantine")
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Move repeats and unusable rows from the daily table to a quarantine."""
     table = Table(spark, args.table)
     maintenance.repair_history(table.read(), table, Table(spark, args.quarantine))
 
 
+@command("table", "run-at", "purge-hours")
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Delete the provisional bars from the hourly table."""
     maintenance.purge_recent(Table(spark, args.table), _run_time(args), args.purge_hours * HOUR)
 
 
+@command("table")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Gather a table's scattered files, and print the folders that it no longer uses."""
     for folder in Table(spark, args.table).compact().unused_folders():
@@ -238,10 +242,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def _streaming_job(spark: SparkSession, args: Namespace) -> StreamingJob:
     if args.job in STREAMS:
         return STREAMS[args.job](spark, args.output)
-    stored = read_input(spark, args.stored_bars, BAR) if args.stored_bars else no_rows(spark, BAR)
+    stored = _bars_if_any(spark, args.stored_bars)
     return STREAMS_OVER_STORED_BARS[args.job](spark, args.output, stored)
 
 
+@command("job", "landing", "raw", "output", "stored-bars", "interval", "max-files")
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on a landing folder."""
     if args.job == "alerts" and not args.stored_bars:
@@ -256,68 +261,16 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.start(landed, args.interval).awaitTermination()
 
 
+@command("name", "data", "save-as")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input datasets."""
     _show_or_save(all_queries()[args.name](spark, args.data), args)
 
 
+@command("database", "statement", "save-as")
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Register published tables as views in the catalog, and optionally run SQL on them."""
     for database, folder in args.database:
         register_views(spark, folder, database)
     if args.statement:
         _show_or_save(spark.sql(args.statement), args)
-
-
-_HISTORY_OPTIONS = ("responses", "raw", "lookback-days")
-_MODEL_OPTIONS = ("method", "target", "on-error", "stored-model")
-COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], Sequence[str]] = {
-    load_history: (*_HISTORY_OPTIONS, "table"),
-    refresh_latest: ("responses", "raw", "table", "purge-hours", "no-purge"),
-    load_files: ("files", "raw", "daily-table", "hourly-table", "quarantine"),
-    load_runs: ("runs", "table", "hourly"),
-    import_bars: ("bars", "table", "hourly"),
-    export_csv: ("bars", "output"),
-    extract_history: (*_HISTORY_OPTIONS, "output"),
-    extract_latest: ("responses", "raw", "output"),
-    build_indicators: ("bars", "output", "run-at"),
-    check_indicators: ("output",),
-    snapshot_bars: ("runs", "table", "hard-deletes"),
-    trades_to_indicators: ("trades", "output"),
-    forecast: ("bars", "output", "hourly", *_MODEL_OPTIONS, "horizon", "level"),
-    daily_chain: (*_HISTORY_OPTIONS, "table", "output", "run-at", "horizon", "level"),
-    apply_corrections: ("runs", "table"),
-    repair: ("table", "quarantine"),
-    purge: ("table", "run-at", "purge-hours"),
-    compact: ("table",),
-    stream: ("job", "landing", "raw", "output", "stored-bars", "interval", "max-files"),
-    query: ("name", "data", "save-as"),
-    sql: ("database", "statement", "save-as"),
-}
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wickline", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for run, options in COMMANDS.items():
-        command = commands.add_parser(
-            run.__name__.replace("_", "-"),
-            help=inspect.getdoc(run),
-            description=inspect.getdoc(run),
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-        )
-        command.set_defaults(run=run)
-        for option in options:
-            command.add_argument(f"--{option}", **OPTIONS[option])
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command, in ``spark`` or in a session of its own, and return the exit status."""
-    args = _parser().parse_args(argv)
-    if spark is not None:
-        return args.run(spark, args) or 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("wickline").setLevel(logging.INFO)
-    with session_builder().getOrCreate() as own_session:
-        return args.run(own_session, args) or 0

@@ -1,5 +1,6 @@
 """Building, checking, snapshotting and refreshing the indicator tables."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -30,6 +31,8 @@ from wickline.runtime import cached, materialize, run_together
 from wickline.schemas import CLOSE, PAIR, RUN
 from wickline.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 _REFRESHED = (CLOSE, "ma_7_day", "ma_30_day", "volatility_7_day", "volatility_30_day")
 
 
@@ -99,7 +102,9 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame], output: str
     """Run every declared check on ``models``, whether or not others fail, and store the results."""
     report = QualityReport(spark, output)
     failures = report.failures.replace(find_failures(models)).read()
-    report.results.replace(summarize_failures(failures))
+    results = report.results.replace(summarize_failures(failures)).read()
+    for failed in results.where(~F.col("passed")).drop("passed").collect():
+        log.warning("the check of %s.%s for %s has %d failures", *failed)
     return report
 
 
@@ -136,8 +141,10 @@ def indicators_from_trades(trades: DataFrame, output: str) -> IndicatorTables:
 
 def create_incremental_table(bars: DataFrame, table: Table) -> Table:
     """Build the table that ``refresh_incrementally`` maintains, unless it exists."""
+    if table.exists():
+        return table
     indicators = with_indicators(daily_closes(bars), pair_window("date"))
-    return table.create_if_absent(indicators.select(*MODEL_KEY, *_REFRESHED))
+    return table.replace(indicators.select(*MODEL_KEY, *_REFRESHED))
 
 
 def refresh_incrementally(runs: DataFrame, table: Table) -> DataFrame:

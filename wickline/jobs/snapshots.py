@@ -86,9 +86,10 @@ class Snapshot:
             return rows if frozen is None else rows.join(frozen.select(PAIR), PAIR, "left_anti")
 
         run = source.withColumns({RUN: instant(run_at), "next_run": instant(None)})
-        deliveries = self._as_deliveries(run)
+        # Frozen pairs may repeat a key endlessly, so they must not reach the outer join.
+        deliveries = unfrozen(self._as_deliveries(run))
         if not self.table.exists():
-            self.table.append(as_open_versions(unfrozen(deliveries)))
+            self.table.append(as_open_versions(deliveries))
             return self
 
         current = self.open_versions()
@@ -112,7 +113,8 @@ class Snapshot:
         because one that contributes no source row still deletes.
         """
         calendar = run_calendar(later_runs(feed, self.table))
-        deliveries = self._as_deliveries(calendar.attach(later_runs(sources, self.table)))
+        linked = calendar.attach(later_runs(sources, self.table)).drop("run_number")
+        deliveries = self._as_deliveries(linked)
         self.table.create_if_absent(as_open_versions(deliveries).schema)
         if calendar.count:
             versions = self._advance(self.open_versions(), deliveries, calendar.first)

@@ -1,6 +1,7 @@
 """The datasets behind a market dashboard."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,29 +18,37 @@ from wickline.operators.series import pair_window, so_far
 from wickline.schemas import BAR_KEY, CLOSE, END, PAIR, START, VOLUME
 
 
-def market_filter(
-    bars: DataFrame,
-    *,
-    first_date: date | None = None,
-    last_date: date | None = None,
-    exchanges: Sequence[str] = (),
-    coins: Sequence[str] = (),
-) -> DataFrame:
-    """Closes and moving averages of the pairs on any of ``exchanges`` or in any of ``coins``.
+@dataclass(frozen=True)
+class MarketFilter:
+    """The pairs on any of ``exchanges`` or in any of ``coins``, between two dates inclusive.
 
-    Naming neither selects all pairs. Pairs are chosen before the shuffle, but ``first_date`` only
-    applies after the averages are taken, so narrowing a filter never changes a value.
+    What is not named is not restricted. Choose the ``pairs`` before computing a chart, which spares
+    their shuffle, but the ``dates`` after it, so that its frames still see the earlier history.
     """
-    parts = symbol_parts()
-    if exchanges or coins:
-        bars = bars.where(parts["exchange"].isin(*exchanges) | parts["coin"].isin(*coins))
-    closes = daily_closes(bars)
-    if last_date:
-        closes = closes.where(F.col("date") <= last_date)
-    chart = with_moving_averages(closes, pair_window("date"))
-    if first_date:
-        chart = chart.where(F.col("date") >= first_date)
-    return chart.withColumns(parts).select(PAIR, *SEGMENTS, "date", *MODELS["moving_avg"])
+
+    exchanges: Sequence[str] = ()
+    coins: Sequence[str] = ()
+    first_date: date | None = None
+    last_date: date | None = None
+
+    def pairs(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen pairs."""
+        if not (self.exchanges or self.coins):
+            return rows
+        parts = symbol_parts()
+        return rows.where(parts["exchange"].isin(*self.exchanges) | parts["coin"].isin(*self.coins))
+
+    def dates(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``date`` is in the chosen range."""
+        if self.first_date:
+            rows = rows.where(F.col("date") >= self.first_date)
+        return rows.where(F.col("date") <= self.last_date) if self.last_date else rows
+
+
+def price_chart(closes: DataFrame) -> DataFrame:
+    """Daily closes with their moving averages, and the parts of each pair's symbol."""
+    chart = with_moving_averages(closes, pair_window("date")).withColumns(symbol_parts())
+    return chart.select(PAIR, *SEGMENTS, "date", *MODELS["moving_avg"])
 
 
 def period_returns(closes: DataFrame, spans: Sequence[int] = (1, 7, 30, 365)) -> DataFrame:

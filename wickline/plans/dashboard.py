@@ -28,7 +28,8 @@ def market_filter(
     bars = read_dataset(spark, data_dir, "historical_data")
     newest = latest_time(priced_bars(bars), END)
     first_date = (newest - (days - 1) * DAY).date() if newest else None
-    return dashboard.market_filter(bars, first_date=first_date, exchanges=exchanges, coins=coins)
+    chosen = dashboard.MarketFilter(exchanges, coins, first_date)
+    return chosen.dates(dashboard.price_chart(daily_closes(chosen.pairs(bars))))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ class _Version:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(1).select(*columns).where(F.lit(False))
 
 
 class Table:
