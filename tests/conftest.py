@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .getOrCreate()
@@ -63,36 +64,36 @@ def empty_dir(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def stop_at_every_step(monkeypatch):
-    """Run an action again and again, stopping it once before and once after each table changes.
+@pytest.fixture(scope="session")
+def stop_at_every_step():
+    """Run an action again and again, stopping it before and after each table in a folder changes.
 
     Returns the number of stops that it took for the action to get through.
     """
-    publish = Files.create_text
-
-    def run(action):
-        stopped = set()
+    publish, stops_by_folder = Files.create_text, {}
 
-        def stop_once(*place):
-            if place not in stopped:
-                stopped.add(place)
+    def stop_once(table, moment):
+        for folder, stops in list(stops_by_folder.items()):
+            if table.is_relative_to(folder) and (table, moment) not in stops:
+                stops.add((table, moment))
                 raise RuntimeError("stopped by the test")
 
-        def publish_with_stops(files, path, text):
-            table = path.rpartition("/versions/")[0]
-            stop_once(table, "before")
-            publish(files, path, text)
-            stop_once(table, "after")
-
-        with monkeypatch.context() as patch:
-            patch.setattr(Files, "create_text", publish_with_stops)
-            while True:
-                try:
-                    action()
-                    return len(stopped)
-                except Exception as error:
-                    if "stopped by the test" not in str(error):
-                        raise
-
-    return run
+    def publish_with_stops(files, path, text):
+        table = Path(path).parent.parent
+        stop_once(table, "before")
+        publish(files, path, text)
+        stop_once(table, "after")
+
+    def run(folder, action):
+        stops_by_folder[folder] = set()
+        while True:
+            try:
+                action()
+                return len(stops_by_folder.pop(folder))
+            except Exception as error:
+                if "stopped by the test" not in str(error):
+                    raise
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Files, "create_text", publish_with_stops)
+        yield run

@@ -1,9 +1,8 @@
 """Building small inputs, and comparing results as bags of rows."""
 
-import io
 import json
 import math
-from contextlib import contextmanager, redirect_stdout
+import re
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -167,34 +166,31 @@ def assert_same_rows(actual, expected, row_tolerance=0.0):
 
 
 def assert_matches_sql(spark, name, data_dir):
-    """A ready-made query has the columns and rows of its SQL, and is not empty."""
+    """A ready-made query has the columns and rows of its SQL, is not empty, and joins by keys."""
     query = all_queries()[name]
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir)
+    result = query(spark, data_dir)
+    actual, expected = result.toArrow(), run_sql(sql_of(query), data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows > 0
     assert_same_rows(actual, expected, 1e-7 if name in FITTED_LINES else 0.0)
+    assert not re.search("CartesianProduct|NestedLoopJoin", _plan(result))
+
+
+def _plan(rows):
+    # Unlike explain, this does not go through the standard output, which all threads share.
+    return rows._jdf.queryExecution().simpleString()
 
 
 def final_plan(rows):
     """The physical plan of ``rows`` as it was executed."""
     rows.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
+    return _plan(rows).partition("\n+- == Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changes}
+def with_settings(spark, changes):
+    """A session like ``spark`` with other settings, which no other test sees."""
+    session = spark.newSession()
     for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        session.conf.set(name, value)
+    return session

@@ -28,16 +28,16 @@ from wickline.sources.csv_stage import CsvStage
 from wickline.sources.table import Table
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    """Run a command line in which ``~`` stands for the test's folder."""
-    return lambda line, *more: main([*line.replace("~", str(tmp_path)).split(), *more], spark)
+def shell(spark, folder):
+    """Functions to run a command line, where ``~`` is ``folder``, and to read a table in there."""
 
+    def run(line, *more):
+        return main([*line.replace("~", str(folder)).split(), *more], spark)
 
-@pytest.fixture
-def stored(spark, tmp_path):
-    """The sorted values of some columns of a table in the test's folder."""
-    return lambda name, *columns: values(Table(spark, f"{tmp_path}/{name}").read(), *columns)
+    def stored(name, *columns):
+        return values(Table(spark, f"{folder}/{name}").read(), *columns)
+
+    return run, stored
 
 
 def save(path, text, landed_at):
@@ -46,7 +46,8 @@ def save(path, text, landed_at):
     os.utime(path, (landed_at.timestamp(),) * 2)
 
 
-def test_the_daily_chain_runs_from_saved_responses_to_sql(run, stored, tmp_path):
+def test_the_daily_chain_runs_from_saved_responses_to_sql(spark, tmp_path):
+    run, stored = shell(spark, tmp_path)
     history = payload_of(daily_series("", [1.0, 2.0, 6.0]))
     save(tmp_path / "landing/asset_pair=A/history.json", history, day(3))
     assert run("daily-chain --raw --responses ~/landing --table ~/raw/bars --output ~/out") == 0
@@ -63,7 +64,8 @@ def test_the_daily_chain_runs_from_saved_responses_to_sql(run, stored, tmp_path)
     assert stored("answer", "average", "bars", "forecasts") == [(3, 3, 2)]
 
 
-def test_failed_checks_set_the_exit_status_until_the_table_is_repaired(run, stored, tmp_path):
+def test_failed_checks_set_the_exit_status_until_the_table_is_repaired(spark, tmp_path):
+    run, stored = shell(spark, tmp_path)
     write_datasets(tmp_path, historical_data=[bar("A", day(0), 1.0)] * 2)
     run("import-bars --bars ~/historical_data.parquet --table ~/bars")
     run("build-indicators --bars ~/bars --output ~/out --run-at 2026-03-05")
@@ -74,7 +76,8 @@ def test_failed_checks_set_the_exit_status_until_the_table_is_repaired(run, stor
     assert stored("out/snapshot_rsi", "opened_run") == [day(5)]
 
 
-def test_hourly_polls_are_loaded_extracted_purged_and_compacted(spark, run, stored, tmp_path):
+def test_hourly_polls_are_loaded_extracted_purged_and_compacted(spark, tmp_path):
+    run, stored = shell(spark, tmp_path)
     polls = [response(at, "A", hour(at + 1), [hourly_bar("", at, float(at))]) for at in (1, 2, 3)]
     write_datasets(tmp_path, latest_responses=polls)
     run("refresh-latest --responses ~/latest_responses.parquet --table ~/bars --no-purge")
@@ -88,7 +91,8 @@ def test_hourly_polls_are_loaded_extracted_purged_and_compacted(spark, run, stor
     assert values(CsvStage(spark, f"{tmp_path}/out/extract").read(), "price_close") == [3]
 
 
-def test_an_export_loads_back_as_staged_files(run, stored, tmp_path, capsys):
+def test_an_export_loads_back_as_staged_files(spark, tmp_path, capsys):
+    run, stored = shell(spark, tmp_path)
     bars = daily_series('A,"B"', [1.5, 1e-8])
     write_datasets(tmp_path, historical_data=bars)
     run("export-csv --bars ~/historical_data.parquet --output ~/export")
@@ -102,7 +106,8 @@ def test_an_export_loads_back_as_staged_files(run, stored, tmp_path, capsys):
     assert stored("h", "price_close") == [7]
 
 
-def test_runs_are_merged_upserted_versioned_and_corrected(run, stored, tmp_path):
+def test_runs_are_merged_upserted_versioned_and_corrected(spark, tmp_path):
+    run, stored = shell(spark, tmp_path)
     runs = [bar("A", day(0), float(at), run_at=day(at), time_close=hour(at)) for at in (1, 2)]
     write_datasets(tmp_path, daily_batches=runs)
     run("load-runs --runs ~/daily_batches.parquet --table ~/first")
@@ -114,7 +119,8 @@ def test_runs_are_merged_upserted_versioned_and_corrected(run, stored, tmp_path)
     assert stored("first", "price_close") == [2]
 
 
-def test_runs_refresh_and_publish_moving_averages(run, stored, tmp_path):
+def test_runs_refresh_and_publish_moving_averages(spark, tmp_path):
+    run, stored = shell(spark, tmp_path)
     delivered = daily_series("A", [3.0, 5.0], run_at=day(2))
     write_datasets(tmp_path, historical_data=[bar("A", day(0), 1.0)], daily_batches=delivered)
     runs = "--runs ~/daily_batches.parquet"
@@ -124,7 +130,8 @@ def test_runs_refresh_and_publish_moving_averages(run, stored, tmp_path):
     assert stored("out/checked_moving_avg", "ma_7_day") == [3, 4]
 
 
-def test_a_dashboard_of_one_coin_and_date_still_sees_earlier_history(run, stored, tmp_path):
+def test_a_dashboard_of_one_coin_and_date_still_sees_earlier_history(spark, tmp_path):
+    run, stored = shell(spark, tmp_path)
     bars = daily_series("X_SPOT_A_USD", [1.0, 3.0, 8.0]) + daily_series("X_SPOT_B_USD", [1.0] * 3)
     write_datasets(tmp_path, historical_data=bars)
     chosen = "--coins A --first-date 2026-03-03 --last-date 2026-03-03"
@@ -134,7 +141,8 @@ def test_a_dashboard_of_one_coin_and_date_still_sees_earlier_history(run, stored
     assert stored("out/market_overview", "daily_close", "live_close") == [(8, None)]
 
 
-def test_trades_feed_a_batch_job_and_a_stream(run, stored, tmp_path):
+def test_trades_feed_a_batch_job_and_a_stream(spark, tmp_path):
+    run, stored = shell(spark, tmp_path)
     write_datasets(tmp_path, trades=[trade(1, "A", hour(1), 2.0), trade(2, "A", hour(30), 4.0)])
     run("trades-to-indicators --trades ~/trades.parquet --output ~/out")
     assert stored("out/moving_avg", "ma_7_day") == [2, 3]
@@ -142,7 +150,8 @@ def test_trades_feed_a_batch_job_and_a_stream(run, stored, tmp_path):
     assert stored("live/board", "price_high") == [4]
 
 
-def test_a_stream_of_saved_responses_resumes_where_it_stopped(run, stored, tmp_path):
+def test_a_stream_of_saved_responses_resumes_where_it_stopped(spark, tmp_path):
+    run, stored = shell(spark, tmp_path)
     for at in (1, 5):
         poll = payload_of([hourly_bar("", at, float(at))])
         save(tmp_path / f"landing/asset_pair=A/{at}.json", poll, hour(at + 1))
@@ -151,7 +160,8 @@ def test_a_stream_of_saved_responses_resumes_where_it_stopped(run, stored, tmp_p
 
 
 @pytest.mark.parametrize("options", ["--job ticker --raw", "--job alerts"])
-def test_a_stream_refuses_options_that_cannot_work(run, options):
+def test_a_stream_refuses_options_that_cannot_work(spark, tmp_path, options):
+    run, _ = shell(spark, tmp_path)
     with pytest.raises(SystemExit, match="--raw|--stored-bars"):
         run(f"stream {options} --landing ~/landing --output ~/live")
 

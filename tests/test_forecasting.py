@@ -215,15 +215,16 @@ def test_tuned_smoothing_equals_a_search_row_by_row(spark, awkward_dir, monkeypa
 
 
 def test_the_job_lists_skipped_pairs_and_stores_held_out_metrics(spark, awkward_dir, tmp_path):
-    unusable = frame(spark, daily_series("no opens", [None] * 5))
-    bars = read_dataset(spark, awkward_dir, "historical_data").unionByName(unusable)
+    session = spark.newSession()
+    unusable = frame(session, daily_series("no opens", [None] * 5))
+    bars = read_dataset(session, awkward_dir, "historical_data").unionByName(unusable)
     tables = train_model(bars, str(tmp_path))
     skipped, screened = tables.skipped.read(), screen_series(bars)
     assert set(values(skipped, "status")) == {"too_short", "repeated_time"}
     assert_same_rows(skipped, screened.where("status != 'ok'").select(skipped.columns))
     assert values(tables.model.read(), "asset_pair") == sorted(fittable_series(bars))
     assert_same_rows(tables.metrics.read(), accuracy(holdout_predictions(bars, Momentum())))
-    assert spark.sql("SELECT price_open FROM training_view").count() == bars.count()
+    assert session.sql("SELECT price_open FROM training_view").count() == bars.count()
 
 
 def test_aborting_names_the_series_and_keeps_the_previous_model(spark, tmp_path):

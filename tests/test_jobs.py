@@ -169,7 +169,7 @@ def test_checked_publishing_continues_from_run_to_run(
 
     runs = read_dataset(spark, awkward_dir, "daily_batches")
     publish(runs.where(F.col(RUN) <= instant(hour(240))), "continued")
-    stop_at_every_step(lambda: publish(runs, "continued"))
+    stop_at_every_step(tmp_path, lambda: publish(runs, "continued"))
     published, log = publish(runs, "continued")
     assert_same_rows(published, run_sql(quality_sql.CHECKED_PUBLISH, awkward_dir))
     assert_same_rows(log, publish(runs, "at once")[1])
@@ -217,7 +217,7 @@ def test_a_job_stopped_at_every_step_ends_in_the_same_tables(
         loads.daily_table(spark, f"{root}/daily").replace(daily_bars)
         loads.hourly_table(spark, f"{root}/hourly").replace(hourly_bars)
     job(spark, awkward_dir, smooth)
-    assert stop_at_every_step(lambda: job(spark, awkward_dir, bumpy)) >= 6
+    assert stop_at_every_step(tmp_path, lambda: job(spark, awkward_dir, bumpy)) >= 6
     actual, expected = published_tables(spark, bumpy), published_tables(spark, smooth)
     assert actual.keys() == expected.keys()
     for name, rows in expected.items():
@@ -245,9 +245,11 @@ def test_one_failing_branch_does_not_stop_the_other(
     assert ForecastTables(spark, str(tmp_path)).model.exists() == (branch != "build_forecasts")
 
 
-@pytest.mark.parametrize("market", ["sample_dir", "awkward_dir"])
-def test_the_daily_summary_follows_from_the_merged_table(spark, tmp_path, request, market):
-    data_dir = request.getfixturevalue(market)
+@pytest.mark.parametrize("market", ["sample", "awkward"])
+def test_the_daily_summary_follows_from_the_merged_table(
+    spark, sample_dir, awkward_dir, tmp_path, market
+):
+    data_dir = sample_dir if market == "sample" else awkward_dir
     merged = records(run_sql(jobs_sql.JOB_HISTORY_LOAD, data_dir))
     expected = f"""
         SELECT asset_pair, count(*) AS bars,

@@ -118,6 +118,7 @@ def test_a_repair_in_place_loses_no_row_wherever_it_stops(
     original = read_dataset(spark, awkward_dir, "historical_data")
     table = daily_table(spark, f"{tmp_path}/bars").create_if_absent(original)
     quarantine = Table(spark, f"{tmp_path}/removed")
-    assert stop_at_every_step(lambda: repair_history(table.read(), table, quarantine)) == 4
+    stops = stop_at_every_step(tmp_path, lambda: repair_history(table.read(), table, quarantine))
+    assert stops == 4
     assert_same_rows(table.read(), merges.dedupe_history(spark, awkward_dir))
     assert_same_rows(table.read().unionByName(quarantine.read().drop("reason")), original)

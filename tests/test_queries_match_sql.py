@@ -1,6 +1,7 @@
 """Every query that has SQL returns the same rows as DuckDB does."""
 
-from concurrent.futures import ThreadPoolExecutor
+import re
+from pathlib import Path
 
 import pytest
 
@@ -9,35 +10,24 @@ from wickline.plans.catalog import all_queries, sql_of
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
-CASES = [
-    *[(market, name) for market in ("sample", "awkward") for name in WITH_SQL],
-    *[("empty", name) for name in QUERIES],
-]
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
-    """The selected cases, started side by side because each one alone leaves most cores idle."""
-
-    def compare(market, name):
-        if market == "empty":
-            assert QUERIES[name](spark, empty_dir).count() == (9 if name == "quality_report" else 0)
-        else:
-            assert_matches_sql(spark, name, sample_dir if market == "sample" else awkward_dir)
-
-    selected = [
-        (item.callspec.params["market"], item.callspec.params["name"])
-        for item in request.session.items
-        if request.fixturename in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("market, name", CASES)
-def test_query(comparisons, market, name):
-    comparisons[market, name].result()
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_sample_data(spark, sample_dir, name):
+    assert_matches_sql(spark, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_data(spark, awkward_dir, name):
+    assert_matches_sql(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_data_with_the_documented_columns(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    assert result.count() == (9 if name == "quality_report" else 0)
+    listing = (Path(__file__).parent.parent / "docs/queries.md").read_text()
+    assert re.search(rf"^\| `{name}` \|.*\| {', '.join(result.columns)} \|$", listing, re.MULTILINE)
 
 
 @pytest.mark.parametrize("other", [[1e-8], [1e-8, 1e-8], [1.000001e-8, None], [1e-8, 0.0]])

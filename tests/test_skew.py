@@ -8,8 +8,8 @@ from tests.support import (
     assert_same_rows,
     final_plan,
     records,
-    settings,
     values,
+    with_settings,
 )
 from wickline.operators import runs
 from wickline.operators.balance import MIN_SKEW_ROWS, measure_spread
@@ -34,15 +34,13 @@ EAGER_SPLITTING = {MIN_SKEW_ROWS: "1", "spark.sql.shuffle.partitions": "24"}
     """.split(),
 )
 def test_splitting_changes_no_result(spark, awkward_dir, name):
-    with settings(spark, EAGER_SPLITTING):
-        assert_matches_sql(spark, name, awkward_dir)
+    assert_matches_sql(with_settings(spark, EAGER_SPLITTING), name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", ["forecast_holdout", "forecast_volume", "forecast_smoothing_fit"])
 def test_splitting_changes_no_fitted_model(spark, awkward_dir, name):
     whole = records(QUERIES[name](spark, awkward_dir))
-    with settings(spark, EAGER_SPLITTING):
-        assert_same_rows(QUERIES[name](spark, awkward_dir), whole)
+    assert_same_rows(QUERIES[name](with_settings(spark, EAGER_SPLITTING), awkward_dir), whole)
 
 
 @pytest.mark.parametrize(
@@ -51,8 +49,8 @@ def test_splitting_changes_no_fitted_model(spark, awkward_dir, name):
 def test_the_awkward_market_is_split_only_when_asked(spark, awkward_dir, name):
     rows = read_dataset(spark, awkward_dir, name)
     assert measure_spread(rows, ["asset_pair"]).is_even
-    with settings(spark, EAGER_SPLITTING):
-        assert not measure_spread(rows, ["asset_pair"]).is_even
+    rows = read_dataset(with_settings(spark, EAGER_SPLITTING), awkward_dir, name)
+    assert not measure_spread(rows, ["asset_pair"]).is_even
 
 
 def lopsided_rows(spark, count):
@@ -76,32 +74,31 @@ def test_no_task_gets_much_more_than_its_share(spark):
 
 
 def test_split_frames_and_running_sums_equal_a_plain_window(spark):
-    rows, window = lopsided_rows(spark, 3000), pair_window("time")
+    rows = lopsided_rows(with_settings(spark, {MIN_SKEW_ROWS: "1"}), 3000)
+    window = pair_window("time")
     plain = with_neighbours(rows, window).withColumn("total", F.sum("time").over(so_far(window)))
-    with settings(spark, {MIN_SKEW_ROWS: "1"}):
-        series = PairSeries.of(rows, ["time"], before=4, after=2).apply(with_neighbours)
-        assert_same_rows(series.rows_with_running_sums({"total": F.col("time")}), plain)
+    series = PairSeries.of(rows, ["time"], before=4, after=2).apply(with_neighbours)
+    assert_same_rows(series.rows_with_running_sums({"total": F.col("time")}), plain)
 
 
 def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(spark):
-    rows = lopsided_rows(spark, 90_000).where("asset_pair IS NOT NULL")
-    firsts = rows.groupBy("asset_pair").agg(F.min("time").alias("first"))
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
     }
-    with settings(spark, small_limits):
-        assert "skew=true" not in final_plan(rows.join(firsts, "asset_pair", "left"))
-        assert "skew=true" in final_plan(lookup(rows, firsts, ["asset_pair"]))
+    rows = lopsided_rows(with_settings(spark, small_limits), 90_000).where("asset_pair IS NOT NULL")
+    firsts = rows.groupBy("asset_pair").agg(F.min("time").alias("first"))
+    assert "skew=true" not in final_plan(rows.join(firsts, "asset_pair", "left"))
+    assert "skew=true" in final_plan(lookup(rows, firsts, ["asset_pair"]))
 
 
 def test_too_many_runs_to_broadcast_change_no_result(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(runs, "_MAX_BROADCAST_RUNS", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(spark, "price_as_of_each_run", awkward_dir)
-        assert_matches_sql(spark, "scd2_hard_deletes", awkward_dir)
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(session, "price_as_of_each_run", awkward_dir)
+    assert_matches_sql(session, "scd2_hard_deletes", awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -127,8 +124,7 @@ def test_short_lists_are_trimmed_before_the_shuffle(spark, sample_dir, name):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        lookback = final_plan(QUERIES["lookback_filter"](spark, sample_dir))
-        drift = final_plan(QUERIES["forecast_drift"](spark, sample_dir))
+    lookback = final_plan(QUERIES["lookback_filter"](spark, sample_dir))
+    drift = final_plan(QUERIES["forecast_drift"](spark, sample_dir))
     assert "GreaterThanOrEqual(time_period_start" in lookback
     assert "struct<time_period_start:timestamp,price_open:double,asset_pair:string>" in drift

@@ -52,7 +52,7 @@ def test_shuffled_batches_with_stops_and_replays_give_the_same_table(
     first, second = read_dataset(spark, awkward_dir, feed).randomSplit([1.0, 1.0], seed=3)
     deliver(job, first)
     land(job, second)
-    assert stop_at_every_step(lambda: catch_up(job)) >= 2
+    assert stop_at_every_step(tmp_path, lambda: catch_up(job)) >= 2
     assert_same_rows(job.result(), run_sql(expected, awkward_dir))
 
 
@@ -62,7 +62,7 @@ def test_live_bars_and_their_late_trades_survive_stops_and_replays(
     job, trades = LiveHourlyBars(spark, str(tmp_path)), read_dataset(spark, awkward_dir, "trades")
     deliver(job, trades.where(F.col("received_at") <= day(11)))
     land(job, trades.where(F.col("received_at") > day(10)))
-    assert stop_at_every_step(lambda: catch_up(job)) == 4
+    assert stop_at_every_step(tmp_path, lambda: catch_up(job)) == 4
     assert_same_rows(job.result(), run_sql(streams_sql.STREAM_BARS_HOURLY, awkward_dir))
     too_late = """
         SELECT DISTINCT * FROM trades
@@ -78,7 +78,7 @@ def test_the_continuous_hourly_refresh_survives_stops_and_replays(
     polls = read_dataset(spark, awkward_dir, "latest_responses")
     deliver(job, polls.where(F.col("fetched_at") <= hour(10)))
     land(job, polls)
-    assert stop_at_every_step(lambda: catch_up(job)) == 6
+    assert stop_at_every_step(tmp_path, lambda: catch_up(job)) == 6
     assert_same_rows(job.result(), run_sql(streams_sql.STREAM_LATEST_REFRESH, awkward_dir))
 
 
@@ -101,7 +101,7 @@ def test_rows_without_a_key_are_quarantined_once(spark, tmp_path, stop_at_every_
     job = kind(spark, str(tmp_path))
     deliver(job, [hourly_bar("A", 9, 11.0, run_at=day(1)), hourly_bar(None, 9, 1.0, run_at=day(1))])
     land(job, [hourly_bar("A", 9, 99.0, run_at=day(2)), hourly_bar("A", None, 2.0, run_at=day(2))])
-    stop_at_every_step(lambda: catch_up(job))
+    stop_at_every_step(tmp_path, lambda: catch_up(job))
     assert values(job.result(), "price_close") == [close]
     assert values(job.quarantine.read(), "price_close") == [1, 2]
 
