@@ -9,20 +9,33 @@ from wickline.sources.datasets import read_dataset
 
 
 def bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars aggregated from raw trades."""
+    """Daily bars aggregated from raw trades.
+
+    Days are UTC. Open and close go by trade time and then id, so late trades count in full; a
+    repeated trade counts once. A day without trades has no bar.
+    """
     return bars_from_trades(read_dataset(spark, data_dir, "trades"), DAY)
 
 
 def bars_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly bars aggregated from raw trades."""
+    """Hourly bars aggregated from raw trades.
+
+    The rules are those of ``bars_daily``.
+    """
     return bars_from_trades(read_dataset(spark, data_dir, "trades"), HOUR)
 
 
 def bars_weekly_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly and monthly bars rolled up from the daily ones."""
+    """Weekly and monthly bars rolled up from the daily ones.
+
+    Weeks start on Monday. Incomplete periods are included; ``days`` tells how many bars they have.
+    """
     return calendar_bars(read_dataset(spark, data_dir, "historical_data"))
 
 
 def daily_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's closes on a full daily calendar, with a true seven-day average."""
+    """Each pair's closes on a full daily calendar, with a true seven-day average.
+
+    A missing date repeats the last close before it, and ``days_stale`` tells how old that is.
+    """
     return fill_calendar(daily_closes(read_dataset(spark, data_dir, "historical_data")))

@@ -12,7 +12,10 @@ from wickline.sources.datasets import read_dataset
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a pair traded more than twice its recent average volume."""
+    """The days on which a pair traded more than twice its recent average volume.
+
+    The average is that of the seven rows before, so the spike itself does not raise it.
+    """
     return signals.volume_spikes(read_dataset(spark, data_dir, "historical_data"))
 
 
@@ -24,7 +27,11 @@ def market_filter(
     coins: Sequence[str] = ("ZYRAQ",),
     days: int = 90,
 ) -> DataFrame:
-    """The last days of closes and moving averages for the chosen exchanges and coins."""
+    """The last days of closes and moving averages for the chosen exchanges and coins.
+
+    A pair needs to match only one of the two lists. Its averages still draw on earlier dates, so
+    narrowing the filter removes rows but never changes a value.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     newest = latest_time(priced_bars(bars), END)
     first_date = (newest - (days - 1) * DAY).date() if newest else None
@@ -33,12 +40,18 @@ def market_filter(
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten biggest gainers and losers of every date."""
+    """The ten biggest gainers and losers of every date.
+
+    A pair competes only if it has a positive close on that date and on the calendar day before.
+    """
     return signals.top_movers(daily_closes(read_dataset(spark, data_dir, "historical_data")))
 
 
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates on which a pair's 7-row average crossed its 30-row average."""
+    """The dates on which a pair's 7-row average crossed its 30-row average.
+
+    They count from a pair's 30th row on. Averages that merely touch do not cross.
+    """
     return signals.ma_crossovers(daily_closes(read_dataset(spark, data_dir, "historical_data")))
 
 
@@ -48,7 +61,11 @@ def band_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a pair stayed overbought or oversold."""
+    """The stretches in which a pair stayed overbought or oversold.
+
+    The zones are an RSI of at least 70 and of at most 30. An episode is ``ongoing`` if it includes
+    the pair's newest row.
+    """
     return signals.rsi_episodes(daily_closes(read_dataset(spark, data_dir, "historical_data")))
 
 
@@ -58,22 +75,34 @@ def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs, trades and turnover by quote currency, exchange and month, with subtotals."""
+    """Pairs, trades and turnover by quote currency, exchange and month, with subtotals.
+
+    A subtotal has null in the column that it sums over. Quote currencies are never added together.
+    """
     return dashboard.activity_summary(read_dataset(spark, data_dir, "historical_data"))
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's last daily close, yearly range and live price, and whether its feed is stale."""
+    """Each pair's last daily close, yearly range and live price, and whether its feed is stale.
+
+    A feed is stale if it lags more than two hours behind the newest of all pairs.
+    """
     daily = read_dataset(spark, data_dir, "historical_data")
     return dashboard.market_overview(daily, read_dataset(spark, data_dir, "real_time_data"))
 
 
 def coin_price_across_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One volume-weighted daily price per coin, with its cheapest and dearest exchange."""
+    """One volume-weighted daily price per coin, with its cheapest and dearest exchange.
+
+    Only spot markets count, and each quote currency has a price of its own.
+    """
     return dashboard.coin_prices(read_dataset(spark, data_dir, "historical_data"))
 
 
 def live_price_vs_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hourly close against the daily moving averages known when its hour began."""
+    """Each hourly close against the daily moving averages known when its hour began.
+
+    No later daily bar affects a row, so the chart shows what a trader could have seen.
+    """
     daily = read_dataset(spark, data_dir, "historical_data")
     return dashboard.live_price_vs_averages(read_dataset(spark, data_dir, "real_time_data"), daily)

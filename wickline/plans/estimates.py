@@ -8,20 +8,32 @@ from wickline.sources.datasets import read_dataset
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's daily price band: the 5th, 50th and 95th percentiles of its trades."""
+    """Each pair's daily price band: the 5th, 50th and 95th percentiles of its trades.
+
+    Each is a real price of that day, within a thousandth of its true rank. The count is exact.
+    """
     return sketches.price_bands(read_dataset(spark, data_dir, "trades"))
 
 
 def approx_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pairs rose and fell on each date, with deciles of their price ratios."""
+    """How many pairs rose and fell on each date, with deciles of their price ratios.
+
+    The counts are exact, and each decile is within a thousandth of its true rank.
+    """
     return sketches.market_breadth(daily_closes(read_dataset(spark, data_dir, "historical_data")))
 
 
 def approx_active_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of pairs traded on each exchange over the last 1, 7 and 30 days."""
+    """The number of pairs traded on each exchange over the last 1, 7 and 30 days.
+
+    Large counts are estimates, with a standard error below 1%.
+    """
     return sketches.active_pairs(read_dataset(spark, data_dir, "trades"))
 
 
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each exchange's trades take to arrive, to choose how long live bars should wait."""
+    """How long each exchange's trades take to arrive, to choose how long live bars should wait.
+
+    Percentiles are in microseconds. ``late_trades`` counts exactly those later than two hours.
+    """
     return sketches.feed_delay(read_dataset(spark, data_dir, "trades"))

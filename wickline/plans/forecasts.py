@@ -22,12 +22,18 @@ from wickline.sources.table import Table
 
 
 def forecast_skip_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pairs can be forecast, and why each of the others is skipped."""
+    """Which pairs can be forecast, and why each of the others is skipped.
+
+    A pair needs three opens and no repeated time. Gaps and constant prices are no obstacle.
+    """
     return training.screen_series(read_dataset(spark, data_dir, "historical_data"))
 
 
 def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored drift and trend parameters of each pair's open."""
+    """The stored drift and trend parameters of each pair's open.
+
+    The stored table holds all that is needed to predict with intervals, without the training rows.
+    """
     model = fit(read_dataset(spark, data_dir, "historical_data"), Drift(), Trend())
     stored = Table(spark, working_folder(spark, "model")).replace(model).read()
     shown = stored.drop("magnitude", "trend_mean_x", "trend_sxx")
@@ -35,24 +41,37 @@ def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's next seven opens by a random walk with drift, with 95% intervals."""
+    """Each pair's next seven opens by a random walk with drift, with 95% intervals.
+
+    The average step so far continues from the last open. Values are not clipped at zero.
+    """
     forecasts = forecast(read_dataset(spark, data_dir, "historical_data"), Drift())
     return forecasts.select(PAIR, without_quotes().alias("series"), *forecasts.drop(PAIR).columns)
 
 
 def forecast_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's next seven opens from a straight line over time, with 95% intervals."""
+    """Each pair's next seven opens from a straight line over time, with 95% intervals.
+
+    The line is fitted over calendar time, so it suits series with gaps better than drift does.
+    """
     return forecast(read_dataset(spark, data_dir, "historical_data"), Trend())
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors and coverage of the drift forecast on each pair's last seven opens."""
+    """The errors and coverage of the drift forecast on each pair's last seven opens.
+
+    Those opens are hidden from the fit. ``mape`` and ``smape`` are fractions, not percentages.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     return evaluation.accuracy(evaluation.holdout_predictions(bars, Drift()))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drift forecast's record at each horizon, had it been retrained every day."""
+    """The drift forecast's record at each horizon, had it been retrained every day.
+
+    Every row from a pair's 30th on is an origin. ``naive_mae`` is the bar to clear: the error of
+    repeating the last open.
+    """
     return evaluation.backtest_drift(read_dataset(spark, data_dir, "historical_data"))
 
 
@@ -62,7 +81,10 @@ def forecast_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's next seven opens by drift or trend, whichever did better on its last seven."""
+    """Each pair's next seven opens by drift or trend, whichever did better on its last seven.
+
+    The winner is refitted on all rows. Drift wins ties.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     return evaluation.forecast_with_better_method(bars, incumbent=Drift(), challenger=Trend())
 
@@ -80,27 +102,39 @@ def actuals_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_vs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drift forecast against the opens that later daily runs delivered."""
+    """The drift forecast against the opens that later daily runs delivered.
+
+    ``outcome`` is below, within or above the interval, or pending until an open is delivered.
+    """
     forecasts = forecast(read_dataset(spark, data_dir, "historical_data"), Drift())
     runs = read_dataset(spark, data_dir, "daily_batches")
     return reports.compare_with_deliveries(forecasts, runs)
 
 
 def forecast_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One timeline per pair: opens, the drift forecast and the moving average known by then."""
+    """One timeline per pair: opens, the drift forecast and the moving average known by then.
+
+    Averages are dated by the end of their bar, so each open meets that of the bar before it.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     return reports.chart_timeline(bars, materialize(forecast(bars, Drift()), "forecasts"))
 
 
 def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The momentum forecast of each pair's last seven opens, which it has not seen."""
+    """The momentum forecast of each pair's last seven opens, which it has not seen.
+
+    This tests the daily job's default method, on the pairs that have 30 more opens to learn from.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     trial = evaluation.holdout_predictions(bars, Momentum(), min_rows=evaluation.SETTLED_ROWS)
     return trial.withColumnRenamed("ts", START)
 
 
 def forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's next seven hourly opens by the momentum method, with 95% intervals."""
+    """Each pair's next seven hourly opens by the momentum method, with 95% intervals.
+
+    The model, its held-out metrics and the skipped pairs are stored as in the daily job.
+    """
     bars = read_dataset(spark, data_dir, "real_time_data")
     settings = ForecastSettings(method=Momentum(period=HOUR))
     tables = train_model(bars, working_folder(spark, "hourly-forecast"), settings)
@@ -108,7 +142,11 @@ def forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast of each pair's last seven daily volumes, which it has not seen."""
+    """The forecast of each pair's last seven daily volumes, which it has not seen.
+
+    Volume dips at weekends and has spikes, so it is forecast by a smoothed level with a weekend
+    factor.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     trial = evaluation.holdout_predictions(
         bars, WeeklyLevel(), target=VOLUME, min_rows=evaluation.SETTLED_ROWS
@@ -117,11 +155,18 @@ def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the last 90 days, the chance of a higher next close by a model trained before them."""
+    """For the last 90 days, the chance of a higher next close by a model trained before them.
+
+    One logistic model of recent moves and indicators serves all pairs. It is stored, and scored
+    from there.
+    """
     model = Table(spark, working_folder(spark, "direction-model"))
     return train_and_score_direction(read_dataset(spark, data_dir, "historical_data"), model)
 
 
 def forecast_smoothing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exponential smoothing weight that best predicts each pair's next open."""
+    """The exponential smoothing weight that best predicts each pair's next open.
+
+    All weights from 0.01 to 1 are tried. A best weight near 1 says that the pair is a random walk.
+    """
     return tune_smoothing(read_dataset(spark, data_dir, "historical_data"))

@@ -13,14 +13,22 @@ _VALIDITY = ("valid_from", "valid_to")
 
 
 def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each hourly bar, as later deliveries revised it."""
+    """Every version of each hourly bar, as later deliveries revised it.
+
+    A delivery opens a version only if its last trade is later than that of the open version. Each
+    bar has exactly one version without a ``valid_to``.
+    """
     runs = read_dataset(spark, data_dir, "hourly_batches")
     snapshot = snapshot_bars(runs, working_folder(spark, "hourly-versions"), hard_deletes=False)
     return snapshot.versions().select(*BAR_KEY, CLOSE, VOLUME, *_VALIDITY, "scd_id")
 
 
 def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each daily bar over full refetches, in which bars vanish and return."""
+    """Every version of each daily bar over full refetches, in which bars vanish and return.
+
+    ``closed_by`` tells a revision (update) from a run that lacked the bar (delete). A bar that
+    returns opens a new version.
+    """
     runs = read_dataset(spark, data_dir, "daily_batches")
     snapshot = snapshot_bars(runs, working_folder(spark, "daily-versions"), hard_deletes=True)
     return snapshot.versions().select(*BAR_KEY, CLOSE, "opened_run", *_VALIDITY, "closed_by")
@@ -33,7 +41,11 @@ def _model_history(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
 
 
 def snapshot_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moving averages first published for each date, over one rebuild per daily run."""
+    """The moving averages first published for each date, over one rebuild per daily run.
+
+    Revised values never change an open version. It closes when a run lacks its date, and a new one
+    opens if the date returns. The other indicator snapshots follow the same rules.
+    """
     return _model_history(spark, data_dir, "moving_avg")
 
 
@@ -53,5 +65,9 @@ def snapshot_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_as_of_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest hourly bar that was known for each pair after each run."""
+    """The newest hourly bar that was known for each pair after each run.
+
+    This is what a dashboard showed at the time: later runs never change it, and a run that missed a
+    pair repeats what was known before.
+    """
     return newest_bar_after_each_run(read_dataset(spark, data_dir, "hourly_batches"))

@@ -10,7 +10,10 @@ from wickline.sources.table import Table, by_year
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily bar, labelled with the date on which its period ends."""
+    """Every daily bar, labelled with the date on which its period ends.
+
+    All indicators start from this. The bar of 1 March is dated 2 March; nothing is filtered.
+    """
     return prices.daily_prices(read_dataset(spark, data_dir, "historical_data"))
 
 
@@ -20,54 +23,88 @@ def _published_model(spark: SparkSession, data_dir: str, model: str) -> DataFram
 
 
 def moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each pair's 7- and 30-row mean close."""
+    """The table of each pair's 7- and 30-row mean close.
+
+    It has a row for every stored bar, repeats and nulls included, so that the checks can find them.
+    Frames count rows, not days, and early rows use the rows there are.
+    """
     return _published_model(spark, data_dir, "moving_avg")
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each pair's 7- and 30-row standard deviation of the close."""
+    """The table of each pair's 7- and 30-row standard deviation of the close.
+
+    It measures price levels, not returns, and is null until a frame holds two closes.
+    """
     return _published_model(spark, data_dir, "volatility")
 
 
 def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each pair's 14-row relative strength index."""
+    """The table of each pair's 14-row relative strength index.
+
+    Gains and losses are plain means. Without a loss the index is 100, as on a pair's first row.
+    """
     return _published_model(spark, data_dir, "rsi")
 
 
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each daily bar's ratio of close to volume."""
+    """The table of each daily bar's ratio of close to volume.
+
+    The ratio is null where the volume is zero or missing.
+    """
     return _published_model(spark, data_dir, "volume_trend")
 
 
 def price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily bar's change from the previous close."""
+    """Each daily bar's change from the previous close.
+
+    The previous close is that of the row before, however many days back. ``gain`` and ``loss`` are
+    the inputs of the RSI.
+    """
     return indicators.price_changes(read_dataset(spark, data_dir, "historical_data"))
 
 
 def hourly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four indicators over the stored hourly bars."""
+    """All four indicators over the stored hourly bars.
+
+    A repeated hour counts once, with its greatest close. Missing hours are not filled.
+    """
     return indicators.hourly_indicators(read_dataset(spark, data_dir, "real_time_data"))
 
 
 def trade_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moving averages and volatility at every trade."""
+    """Moving averages and volatility at every trade.
+
+    Frames run over a pair's whole history in order of time and trade id, and a repeated trade
+    counts once. A pair with too many trades for one task is split without changing any value.
+    """
     return indicators.trade_indicators(read_dataset(spark, data_dir, "trades"))
 
 
 def indicators_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator rows that the daily runs add or change, upserted into the stored ones."""
+    """The indicator rows that the daily runs add or change, upserted into the stored ones.
+
+    A new date affects its own row (``is_new``) and the 29 after it. Only those are computed, and
+    the stored table ends up equal to a full rebuild.
+    """
     table = Table(spark, working_folder(spark, "rolling-indicators"), by_year("date"))
     create_incremental_table(read_dataset(spark, data_dir, "historical_data"), table)
     return refresh_incrementally(read_dataset(spark, data_dir, "daily_batches"), table)
 
 
 def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recursively smoothed 14-period RSI that charting tools show."""
+    """The recursively smoothed 14-period RSI that charting tools show.
+
+    Unlike ``rsi_14`` it remembers all history, and is null for a pair's first 14 rows.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     return smoothing.wilder_rsi(prices.daily_closes(bars))
 
 
 def exponential_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponentially weighted 7- and 30-period averages over each pair's whole history."""
+    """Exponentially weighted 7- and 30-period averages over each pair's whole history.
+
+    They start at the first close, and take one step per row whatever the gap in days.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     return smoothing.exponential_moving_averages(prices.daily_closes(bars))

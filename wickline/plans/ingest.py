@@ -15,25 +15,40 @@ from wickline.sources.staged_files import parse_files
 
 
 def json_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar of the good history responses, with its response and position."""
+    """Every bar of the good history responses, with its response and position.
+
+    Nothing is filtered, so any stored bar can be traced to what the service sent. A response with a
+    status other than 200, broken JSON or one mistyped value is quarantined whole.
+    """
     responses = read_dataset(spark, data_dir, "history_responses")
     return extracts.flatten_responses(responses, working_folder(spark, "payload-rows"))
 
 
 def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's three-year history from its newest usable response, through a CSV extract."""
+    """Each pair's three-year history from its newest usable response, through a CSV extract.
+
+    Starts are cut to UTC midnight. Only the 1,095 days before the day of the fetch are kept, and at
+    most the earliest 2,000 bars, because that is what was requested.
+    """
     responses = read_dataset(spark, data_dir, "history_responses")
     return extracts.extract_history(responses, working_folder(spark, "history-extract"))
 
 
 def latest_bar_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's newest hourly bar among all polls, also exported as CSV."""
+    """Each pair's newest hourly bar among all polls, also exported as CSV.
+
+    The bar's own start decides, so a later poll that brings an older hour does not win.
+    """
     responses = read_dataset(spark, data_dir, "latest_responses")
     return extracts.extract_latest(responses, working_folder(spark, "latest-extract"))
 
 
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every response of both feeds, and which failures still need a retry."""
+    """The outcome of every response of both feeds, and which failures still need a retry.
+
+    A failed or empty response needs no refetch once a later one for its pair and feed has bars.
+    Unusable responses are quarantined with their payload.
+    """
     feeds = {
         "history": read_dataset(spark, data_dir, "history_responses"),
         "latest": read_dataset(spark, data_dir, "latest_responses"),
@@ -42,36 +57,57 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed bars of all staged files that have no bad line."""
+    """The typed bars of all staged files that have no bad line.
+
+    Fields bind by position, whatever the header says, and empty ones are null. A refused file is
+    quarantined with its first fault and does not affect the others.
+    """
     files = read_dataset(spark, data_dir, "staged_files")
     return extracts.flatten_files(files, working_folder(spark, "typed-load"))
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which staged files would load, and where each of the others first goes wrong."""
+    """Which staged files would load, and where each of the others first goes wrong.
+
+    A dry run of the load. A bad line has either the wrong ``field_count``, which includes broken
+    quoting, or a ``bad_value`` in one column.
+    """
     files = read_dataset(spark, data_dir, "staged_files")
     return parse_files(files).drop("feed", "staged_at", "bars")
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily bars after export to compressed CSV files and loading back."""
+    """The daily bars after export to compressed CSV files and loading back.
+
+    The round trip keeps every microsecond, every bit of a price and any character of a pair's name.
+    Only an empty name changes: it comes back null.
+    """
     stage = CsvStage(spark, working_folder(spark, "export"), compressed=True)
     return stage.replace(read_dataset(spark, data_dir, "historical_data")).read()
 
 
 def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily bars of the three years before the end of the newest one."""
+    """The daily bars of the three years before the end of the newest one.
+
+    The time comes from the data rather than the clock, so the window is the same on every rerun.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     return selection.lookback(bars, latest_time(bars, END))
 
 
 def history_row_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one history request can return: each pair's earliest 2,000 daily bars."""
+    """What one history request can return: each pair's earliest 2,000 daily bars.
+
+    ``truncated`` marks the pairs whose history no longer fits in one request.
+    """
     return selection.earliest_bars(read_dataset(spark, data_dir, "historical_data"))
 
 
 def latest_n_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's newest stored bar at daily and at hourly grain."""
+    """Each pair's newest stored bar at daily and at hourly grain.
+
+    ``period_id`` tells the grain. Among repeats of the newest period the greatest values win.
+    """
     newest = [
         selection.latest_bars(read_dataset(spark, data_dir, grain.dataset), count=1).select(
             F.lit(grain.period_id).alias("period_id"), "*"

@@ -26,19 +26,31 @@ def _copy_of_hourly_table(spark: SparkSession, data_dir: str) -> Table:
 
 
 def job_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table after the daily load of the landed history responses."""
+    """The daily table after the daily load of the landed history responses.
+
+    Responses are validated, their unseen bars are staged as compressed CSV and appended, and the
+    unusable ones are quarantined. The earliest response that has a day decides it.
+    """
     responses = read_dataset(spark, data_dir, "history_responses")
     return loads.load_history(responses, _copy_of_daily_table(spark, data_dir)).read()
 
 
 def job_latest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table after the hourly refresh, with its purge, for every landed poll."""
+    """The hourly table after the hourly refresh, with its purge, for every landed poll.
+
+    In order of fetching, each poll with bars purges its pair's last two hours and replaces the
+    hours that it brings. Failed and empty polls change nothing.
+    """
     responses = read_dataset(spark, data_dir, "latest_responses")
     return loads.refresh_latest(responses, _copy_of_hourly_table(spark, data_dir)).read()
 
 
 def job_staged_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both bar tables after loading the staged files; ``target`` names each row's table."""
+    """Both bar tables after loading the staged files; ``target`` names each row's table.
+
+    In order of staging, daily files add unseen bars and hourly files replace the bars that they
+    overlap. A file with a bad line or an unknown feed is quarantined whole.
+    """
     daily_bars, hourly_bars = run_together(
         spark,
         lambda: _copy_of_daily_table(spark, data_dir),
@@ -54,7 +66,11 @@ def job_staged_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open versions of the four snapshots, side by side, after the analytics build."""
+    """The open versions of the four snapshots, side by side, after the analytics build.
+
+    The build replaces the four indicator tables, checks them and snapshots the pairs that pass, so
+    a pair with a missing or repeated date, or a missing close, has no rows here.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     run_at = latest_time(bars, END) or EPOCH
     tables = analytics.build_indicators(bars, working_folder(spark, "analytics"), run_at)
@@ -65,13 +81,21 @@ def job_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All actual opens and seven days of forecasts per pair, after the forecast job."""
+    """All actual opens and seven days of forecasts per pair, after the forecast job.
+
+    The job stores a momentum model, its held-out metrics and the skipped pairs, and predicts from
+    the stored model. A row has either an ``actual`` or a forecast with its 95% interval.
+    """
     bars = read_dataset(spark, data_dir, "historical_data")
     return forecasts.build_forecasts(bars, working_folder(spark, "forecast")).with_actuals.read()
 
 
 def job_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's bars, checks, latest indicators and next forecast after the daily chain."""
+    """Each pair's bars, checks, latest indicators and next forecast after the daily chain.
+
+    The chain is the history load, and then the analytics build and the forecast job on the merged
+    table. A failed check withholds a pair's indicators but not its forecast.
+    """
     responses = read_dataset(spark, data_dir, "history_responses")
     table, output = _copy_of_daily_table(spark, data_dir), working_folder(spark, "analytics")
     daily.run_daily_chain(responses, table, output, latest_time(responses, "fetched_at") or EPOCH)
@@ -79,7 +103,10 @@ def job_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_trades_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four indicator tables, side by side, built from the daily bars of raw trades."""
+    """The four indicator tables, side by side, built from the daily bars of raw trades.
+
+    As everywhere, a bar is dated by its end: the trades of 1 March give the row of 2 March.
+    """
     trades = read_dataset(spark, data_dir, "trades")
     tables = analytics.indicators_from_trades(trades, working_folder(spark, "analytics"))
     joined = analytics.side_by_side(*tables.read().values())

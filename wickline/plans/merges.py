@@ -14,7 +14,11 @@ from wickline.sources.table import Table
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table after every run has inserted its unseen keys; ``run_at`` tells which did."""
+    """The daily table after every run has inserted its unseen keys; ``run_at`` tells which did.
+
+    Stored bars never change and have no ``run_at``. A new key that is repeated within its run lands
+    each time, and a row without a pair or start lands from every run.
+    """
     stored = read_dataset(spark, data_dir, "historical_data").withColumn(RUN, instant(None))
     table = daily_table(spark, working_folder(spark, "daily-bars")).create_if_absent(stored)
     runs = read_dataset(spark, data_dir, "daily_batches")
@@ -22,7 +26,11 @@ def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table after every run has replaced the bars that it overlaps."""
+    """The hourly table after every run has replaced the bars that it overlaps.
+
+    A delivered pair and hour ends with exactly the rows of its last run, even if those are stale.
+    ``run_at`` is null for bars that no run has touched.
+    """
     stored = read_dataset(spark, data_dir, "real_time_data").withColumn(RUN, instant(None))
     table = hourly_table(spark, working_folder(spark, "hourly-bars")).create_if_absent(stored)
     runs = read_dataset(spark, data_dir, "hourly_batches")
@@ -30,13 +38,20 @@ def upsert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly bars that a delete by start alone would remove, and which a run replaces."""
+    """The hourly bars that a delete by start alone would remove, and which a run replaces.
+
+    A row that is not ``replaced`` would be lost to another pair's delivery, which is why the
+    upsert's key includes the pair.
+    """
     stored = read_dataset(spark, data_dir, "real_time_data")
     return merge.overlap_by_start(stored, read_dataset(spark, data_dir, "hourly_batches"))
 
 
 def purge_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table without the two provisional hours before the end of its newest bar."""
+    """The hourly table without the two provisional hours before the end of its newest bar.
+
+    Those bars may have been stored unfinished. Rows without a start stay.
+    """
     stored = read_dataset(spark, data_dir, "real_time_data")
     table = hourly_table(spark, working_folder(spark, "hourly-bars")).create_if_absent(stored)
     if as_of := latest_time(stored, END):
@@ -52,7 +67,11 @@ def purge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily bars that the source has corrected since, which insert-only merges miss."""
+    """The stored daily bars that the source has corrected since, which insert-only merges miss.
+
+    Close and volume are compared with the bar's last delivery, so an undone correction is not
+    listed.
+    """
     stored = read_dataset(spark, data_dir, "historical_data")
     return merge.ignored_corrections(stored, read_dataset(spark, data_dir, "daily_batches"))
 
@@ -66,7 +85,11 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table repaired to one usable bar per pair and date; the rest is quarantined."""
+    """The daily table repaired to one usable bar per pair and date; the rest is quarantined.
+
+    This is the cure for failed checks. Of the repeats, the one whose last trade is latest is kept,
+    as it is the most complete.
+    """
     output = working_folder(spark, "repair")
     repaired = maintenance.repair_history(
         read_dataset(spark, data_dir, "historical_data"),

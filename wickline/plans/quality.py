@@ -16,23 +16,37 @@ from wickline.sources.table import Table
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of the five not-null checks, by pair."""
+    """The failures of the five not-null checks, by pair.
+
+    They cover ``date`` in all four indicator tables and the close in ``moving_avg``. Rows without a
+    pair count as one more pair.
+    """
     return checks.null_values(daily_prices(read_dataset(spark, data_dir, "historical_data")))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates that occur more than once for a pair."""
+    """The dates that occur more than once for a pair.
+
+    ``distinct_closes`` is 1 where the repeats agree, and more where someone has to choose.
+    """
     return checks.repeated_dates(daily_prices(read_dataset(spark, data_dir, "historical_data")))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of each of the nine checks on the four indicator tables."""
+    """The result of each of the nine checks on the four indicator tables.
+
+    Every check has its row, also if it passes or the tables are empty.
+    """
     models = indicator_models(daily_indicators(read_dataset(spark, data_dir, "historical_data")))
     return run_checks(spark, models, working_folder(spark, "quality")).results.read()
 
 
 def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's moving averages from its last daily run that passed the checks."""
+    """Each pair's moving averages from its last daily run that passed the checks.
+
+    A run with a missing date or close, or a repeated date, is logged and leaves the pair's
+    published rows as they were. A pair that never passes has none.
+    """
     output = working_folder(spark, "checked-publish")
     published = publish_checked_averages(
         read_dataset(spark, data_dir, "daily_batches"),
@@ -43,7 +57,11 @@ def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule that a stored daily or hourly bar breaks."""
+    """Every rule that a stored daily or hourly bar breaks.
+
+    The rules say what a bar means: no value is missing, prices are positive and between low and
+    high, amounts are not negative, trades fall inside the period, and the period has its length.
+    """
     broken = [
         audits.broken_rules(read_dataset(spark, data_dir, grain.dataset), grain.period).select(
             F.lit(grain.period_id).alias("period_id"), "*"
@@ -54,7 +72,10 @@ def bar_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_day_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each pair's daily history, and how much of each the next fetch can fill."""
+    """The holes in each pair's daily history, and how much of each the next fetch can fill.
+
+    A fetch reaches back 1,095 days, so older holes stay for good.
+    """
     return audits.missing_day_ranges(read_dataset(spark, data_dir, "historical_data"))
 
 
@@ -70,6 +91,9 @@ def suspect_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_daily_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each day's hourly bars add up to its daily bar."""
+    """Whether each day's hourly bars add up to its daily bar.
+
+    ``status`` is match, no_daily_bar, incomplete (they differ, but hours are missing) or mismatch.
+    """
     hourly = read_dataset(spark, data_dir, "real_time_data")
     return audits.reconcile_feeds(hourly, read_dataset(spark, data_dir, "historical_data"))

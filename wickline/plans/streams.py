@@ -12,52 +12,76 @@ from wickline.streaming.trades import ForecastAlerts, LiveHourlyBars, LiveTicker
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last delivery of each hourly bar."""
+    """The last delivery of each hourly bar.
+
+    The time of the run decides, not the order of arrival. Rows without a key are quarantined.
+    """
     job = UpsertBars(spark, working_folder(spark, "upsert"))
     return replay(job, read_dataset(spark, data_dir, "hourly_batches"), RUN)
 
 
 def stream_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of each daily bar."""
+    """The first delivery of each daily bar.
+
+    An unseen bar is accepted however old it is. Rows without a key are quarantined.
+    """
     job = InsertOnlyBars(spark, working_folder(spark, "insert-only"))
     return replay(job, read_dataset(spark, data_dir, "daily_batches"), RUN)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly indicators after new, revised and late bars have streamed in over the stored ones."""
+    """Hourly indicators after new, revised and late bars have streamed in over the stored ones.
+
+    A changed close also corrects the 29 rows after it, so the table always equals a full rebuild.
+    """
     stored = read_dataset(spark, data_dir, "real_time_data")
     job = LiveIndicators(spark, working_folder(spark, "live-indicators"), stored)
     return replay(job, read_dataset(spark, data_dir, "hourly_batches"), RUN)
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's seven-day forecast after being refitted as daily bars streamed in."""
+    """Each pair's seven-day forecast after being refitted as daily bars streamed in.
+
+    The method is drift. The first open delivered for a day stands, and stored opens come first.
+    """
     stored = read_dataset(spark, data_dir, "historical_data")
     job = LiveForecasts(spark, working_folder(spark, "live-forecasts"), stored)
     return replay(job, read_dataset(spark, data_dir, "daily_batches"), RUN)
 
 
 def stream_bars_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly bars of the trades that arrived within two hours."""
+    """Hourly bars of the trades that arrived within two hours.
+
+    Unfinished bars are published and then revised. Later trades are kept in a table of their own.
+    """
     job = LiveHourlyBars(spark, working_folder(spark, "live-bars"))
     return replay(job, read_dataset(spark, data_dir, "trades"), "received_at")
 
 
 def stream_live_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's last price, and its range and volume so far that day."""
+    """Each pair's last price, and its range and volume so far that day.
+
+    A late trade counts towards its day, but never displaces a newer last price.
+    """
     job = LiveTicker(spark, working_folder(spark, "ticker"))
     return replay(job, read_dataset(spark, data_dir, "trades"), "received_at")
 
 
 def stream_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which trades left the band forecast for the pair's next open."""
+    """The days on which trades left the band forecast for the pair's next open.
+
+    The band is the drift model's 95% interval, up to seven days after the pair's last stored bar.
+    """
     stored = read_dataset(spark, data_dir, "historical_data")
     job = ForecastAlerts(spark, working_folder(spark, "alerts"), stored)
     return replay(job, read_dataset(spark, data_dir, "trades"), "received_at")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed, empty and stale hourly polls per exchange and hour."""
+    """Failed, empty and stale hourly polls per exchange and hour.
+
+    A poll is stale if all of its bars started more than two hours before it was fetched.
+    """
     job = FeedHealth(spark, working_folder(spark, "feed-health"))
     return replay(job, read_dataset(spark, data_dir, "latest_responses"), "fetched_at")
 
@@ -70,7 +94,11 @@ def stream_latest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's state after the daily chain has run for every batch of history responses."""
+    """Each pair's state after the daily chain has run for every batch of history responses.
+
+    The columns are those of ``job_daily``. A pair that starts to fail in a later batch keeps the
+    snapshot rows of the earlier ones.
+    """
     stored = read_dataset(spark, data_dir, "historical_data")
     job = DailyRefresh(spark, working_folder(spark, "daily-refresh"), stored)
     return replay(job, read_dataset(spark, data_dir, "history_responses"), "fetched_at")
