@@ -30,7 +30,7 @@ EAGER_SPLITTING = {MIN_SKEW_ROWS: "1", "spark.sql.shuffle.partitions": "24"}
     indicators_incremental exponential_moving_avg bars_daily bars_weekly_monthly activity_summary
     missing_day_ranges snapshot_rsi forecast_fit forecast_metrics forecast_backtest purge_losses
     job_latest_refresh job_indicators stream_indicators forecast_model_selection
-    forecast_cross_validation
+    forecast_cross_validation dedupe_history
     """.split(),
 )
 def test_splitting_changes_no_result(spark, awkward_dir, name):

@@ -14,9 +14,8 @@ from wickline.forecasting.model import (
     with_prediction,
     z_score,
 )
-from wickline.forecasting.training import MIN_ROWS, TARGET, observations, repeats_time
+from wickline.forecasting.training import MIN_ROWS, TARGET, observed_series, repeats_time
 from wickline.operators.keyed import named
-from wickline.operators.series import PairSeries
 from wickline.runtime import materialize
 from wickline.schemas import PAIR
 
@@ -136,7 +135,7 @@ def _drift_model_at_every_row(bars: DataFrame, horizon: int) -> DataFrame:
         return rows.withColumns({"ts_1": F.lag("ts").over(window), "change": change, **ahead})
 
     change = F.col("change")
-    series = PairSeries.of(observations(bars), ["ts"], before=1, after=horizon)
+    series = observed_series(bars, TARGET, F.asc("ts"), before=1, after=horizon)
     rows = series.apply(with_neighbours).rows_with_running_sums(
         {
             "n": F.lit(1),

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from wickline.forecasting.training import MIN_ROWS, TARGET, observations, repeats_time
-from wickline.operators.series import CHUNK, PairSeries
+from wickline.forecasting.training import MIN_ROWS, TARGET, observed_series, repeats_time
+from wickline.operators.series import CHUNK
 from wickline.schemas import PAIR
 
 # The weights tried are 1/100, 2/100, ..., 1.
@@ -82,7 +82,7 @@ def tune_smoothing(bars: DataFrame, target: str = TARGET) -> DataFrame:
             }
         )
 
-    series = PairSeries.of(observations(bars, target), ["ts"], before=1)
+    series = observed_series(bars, target, F.asc("ts"), before=1)
     rows = series.apply(with_change).chunks()
     blocks = rows.groupBy(PAIR, CHUNK, "block").agg(
         F.sort_array(F.collect_list(F.struct("ts", "change")))["change"].alias("changes"),

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.forecasting.methods import Method, Prediction
-from wickline.forecasting.training import MIN_ROWS, TARGET, observations, repeats_time
+from wickline.forecasting.training import MIN_ROWS, TARGET, observed_series, repeats_time
 from wickline.functions.utc import shift_time
 from wickline.operators.keyed import named
-from wickline.operators.series import PairSeries
 from wickline.schemas import PAIR
 
 HORIZON = 7
@@ -52,9 +51,10 @@ def fit_trials(
         lags = {alias: F.lead(*source).over(newest_first) for alias, source in _LAGS.items()}
         return rows.withColumns({"age": F.row_number().over(newest_first), **lags})
 
-    series = PairSeries.of(
-        observations(bars, target),
-        [F.desc("ts")],
+    series = observed_series(
+        bars,
+        target,
+        F.desc("ts"),
         before=max(holdouts) + max(method.memory for method in methods),
         after=max(lag for _, lag in _LAGS.values()),
     )

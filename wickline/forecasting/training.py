@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.keyed import present
+from wickline.operators.series import PairSeries
 from wickline.schemas import BAR_KEY, PAIR, START
 
 TARGET = "price_open"
@@ -27,10 +28,20 @@ def training_view(bars: DataFrame, target: str = TARGET) -> DataFrame:
     return bars.select(START, target, PAIR)
 
 
-def observations(bars: DataFrame, target: str = TARGET) -> DataFrame:
-    """The pair, time ``ts`` and target ``value`` of the bars that have all three."""
+def observed_series(
+    bars: DataFrame, target: str, order: Column, *, before: int, after: int = 0
+) -> PairSeries:
+    """Each pair's times ``ts`` and target ``value``, where both are known, laid out for windows."""
     usable = bars.where(present(*BAR_KEY, target))
-    return usable.select(PAIR, F.col(START).alias("ts"), F.col(target).alias("value"))
+    points = usable.select(PAIR, F.col(START).alias("ts"), F.col(target).alias("value"))
+    return PairSeries.of(points, [order], before=before, after=after, reduce_long=_twice_at_most)
+
+
+def _twice_at_most(points: DataFrame) -> DataFrame:
+    """Shrink a mass of repeats before it is sorted. Two rows are enough to disqualify the pair."""
+    times = points.groupBy(PAIR, "ts").agg(F.max("value").alias("value"), F.count("*").alias("n"))
+    copies = F.array_repeat("value", F.when(F.col("n") > 1, 2).otherwise(1))
+    return times.select(PAIR, "ts", F.explode(copies).alias("value"))
 
 
 def repeats_time() -> Column:

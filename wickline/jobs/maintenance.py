@@ -105,8 +105,8 @@ def repair_history(bars: DataFrame, repaired: Table, quarantine: Table) -> Table
     ``bars`` may be the table's own rows. They are safe in the quarantine before they leave the
     table, and a repair that is stopped in between does not quarantine them again.
     """
-    sorted_out = with_removal_reason(bars)
     step, version = f"repair of {repaired.path}", repaired.version()
-    if quarantine.mark(step) != version:
-        quarantine.append(sorted_out.where(present("reason")), marks={step: version})
-    return repaired.replace(sorted_out.where(F.col("reason").isNull()).drop("reason"))
+    with cached(with_removal_reason(bars)) as sorted_out:
+        if quarantine.mark(step) != version:
+            quarantine.append(sorted_out.where(present("reason")), marks={step: version})
+        return repaired.replace(sorted_out.where(F.col("reason").isNull()).drop("reason"))

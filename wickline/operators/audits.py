@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wickline.functions.symbols import exchange_of
 from wickline.functions.utc import (
+    DAY,
     HOUR,
+    earliest_time,
     floor_time,
     instant,
     micros,
@@ -127,7 +129,9 @@ def reconcile_feeds(hourly_bars: DataFrame, daily_bars: DataFrame) -> DataFrame:
             F.sum(VOLUME).alias("hourly_volume"),
         )
     )
-    days = daily_bars.where(usable).withColumn("day", utc_date(START))
+    # Hourly bars cover weeks and daily ones years, most of which need not be read.
+    first_day = floor_time(instant(earliest_time(hourly_bars, START)), DAY)
+    days = daily_bars.where(usable & (F.col(START) >= first_day)).withColumn("day", utc_date(START))
     daily = greatest_per_key(days, [PAIR, "day"], [CLOSE, VOLUME]).withColumnsRenamed(
         {CLOSE: "daily_close", VOLUME: "daily_volume"}
     )

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.utc import shift_time
+from wickline.functions.utc import earliest_time, instant, shift_time
 from wickline.operators.keyed import greatest_per_key, lookup, matching, not_matching, present
 from wickline.operators.series import PairSeries
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, CLOSE, PAIR, RUN, START, VOLUME
@@ -137,7 +137,8 @@ def overlap_by_start(stored: DataFrame, batch: DataFrame) -> DataFrame:
     Those that are not ``replaced`` would be lost: the batch has their hour for other pairs only.
     """
     delivered = batch.select(*BAR_KEY).distinct().withColumn("replaced", F.lit(True))
-    overlapped = lookup(matching(stored, batch, [START]), delivered, BAR_KEY)
+    recent = stored.where(F.col(START) >= instant(earliest_time(batch, START)))
+    overlapped = lookup(matching(recent, batch, [START]), delivered, BAR_KEY)
     return overlapped.fillna({"replaced": False})
 
 

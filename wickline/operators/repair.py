@@ -1,42 +1,35 @@
 """Deciding which rows of the daily table must go for it to pass its checks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.utc import utc_date
-from wickline.operators.keyed import lookup, present, union_all
-from wickline.runtime import materialize
+from wickline.operators.balance import greatest_first
+from wickline.operators.keyed import present
+from wickline.operators.series import PairSeries
 from wickline.schemas import BAR_COLUMNS, CLOSE, END, PAIR, START
 
 _REQUIRED = (PAIR, START, END, CLOSE)
-_KEY = (PAIR, "date")
+_RANKING = ("time_close", *[name for name in BAR_COLUMNS if name not in ("time_close", PAIR)])
 
 
 def with_removal_reason(bars: DataFrame) -> DataFrame:
     """Every bar with the ``reason`` to remove it, null for the one kept per pair and date.
 
-    A reason is ``missing_<column>``, ``exact_repeat``, or ``superseded`` by a bar of that date with
-    a later last trade or greater values. Only the few repeated dates have their rows compared.
+    A reason is ``missing_<column>``, ``exact_repeat`` of another row, or ``superseded`` by a bar of
+    that date with a later last trade or greater values.
     """
-    missing = F.coalesce(*[F.when(F.col(name).isNull(), f"missing_{name}") for name in _REQUIRED])
+
+    def with_reason(rows: DataFrame, best_first: WindowSpec) -> DataFrame:
+        bar = F.struct("date", *_RANKING)
+        before = F.lag(bar).over(best_first)
+        reason = F.when(bar == F.col("_before"), "exact_repeat").when(
+            F.col("date") == F.col("_before.date"), "superseded"
+        )
+        return rows.withColumn("_before", before).withColumn("reason", reason)
+
     usable = bars.where(present(*_REQUIRED)).withColumn("date", utc_date(END))
-    repeated = usable.groupBy(*_KEY).count().where(F.col("count") > 1).select(*_KEY)
-    repeated = materialize(repeated, "repeated-dates")
-    parts = [
-        bars.where(~present(*_REQUIRED)).withColumn("reason", missing),
-        lookup(usable, repeated, _KEY, "left_anti").withColumn("reason", F.lit(None)),
-        _choose_among_repeats(lookup(usable, repeated, _KEY, "left_semi")),
-    ]
-    return union_all(*[part.select(*BAR_COLUMNS, "reason") for part in parts])
-
-
-def _choose_among_repeats(repeats: DataFrame) -> DataFrame:
-    # Identical rows can only be told apart by an id, and an id is stable only once it is stored.
-    numbered = materialize(repeats.withColumn("_id", F.monotonically_increasing_id()), "repeats")
-    rank = F.struct("time_close", *[name for name in BAR_COLUMNS if name != "time_close"])
-    best = F.max(F.struct(rank.alias("rank"), "_id"))
-    reason = F.when(F.col("_kept.rank") != rank, "superseded").when(
-        F.col("_kept._id") != F.col("_id"), "exact_repeat"
-    )
-    kept = numbered.groupBy(*_KEY).agg(best.alias("_kept"))
-    return lookup(numbered, kept, _KEY).withColumn("reason", reason)
+    ranked = PairSeries.of(usable, greatest_first(["date"], _RANKING), before=1).apply(with_reason)
+    missing = F.coalesce(*[F.when(F.col(name).isNull(), f"missing_{name}") for name in _REQUIRED])
+    unusable = bars.where(~present(*_REQUIRED)).select(*BAR_COLUMNS, missing.alias("reason"))
+    return ranked.rows().select(unusable.columns).unionByName(unusable)

@@ -22,6 +22,10 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def absolute(self, path: str) -> str:
+        """``path`` as a full URI, which means the same to every process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))

@@ -27,9 +27,9 @@ def register_views(spark: SparkSession, folder: str, database: str) -> list[str]
     Register again once the jobs have run. Returns the names of the views.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    registered = []
-    for name in Files(spark, folder).names(f"{folder}/*"):
-        table = Table(spark, f"{folder}/{name}")
+    files, registered = Files(spark, folder), []
+    for name in files.names(f"{folder}/*"):
+        table = Table(spark, files.absolute(f"{folder}/{name}"))
         if table.exists() and table.stored_format() == Table.FORMAT:
             view = f"{_quoted(database)}.{_quoted(name)}"
             spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_current_rows(table)}")
