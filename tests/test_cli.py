@@ -1,6 +1,7 @@
 """The command line, from raw files to SQL on the published tables."""
 
 import os
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -96,9 +97,7 @@ def test_an_export_loads_back_as_staged_files(spark, tmp_path, capsys):
     bars = daily_series('A,"B"', [1.5, 1e-8])
     write_datasets(tmp_path, historical_data=bars)
     run("export-csv --bars ~/historical_data.parquet --output ~/export")
-    (exported,) = Path(capsys.readouterr().out.strip()).glob("*.csv.gz")
-    (tmp_path / "files/feed=daily").mkdir(parents=True)
-    (tmp_path / "files/feed=daily/bars.csv.gz").write_bytes(exported.read_bytes())
+    shutil.copytree(capsys.readouterr().out.strip(), tmp_path / "files/feed=daily")
     polled = staged_file(0, "hourly", day(1), [hourly_bar("C", 1, 7.0)])
     save(tmp_path / "files/feed=hourly/bars.csv", polled["content"], day(1))
     run("load-files --raw --files ~/files --daily-table ~/d --hourly-table ~/h --quarantine ~/q")

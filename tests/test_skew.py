@@ -8,14 +8,17 @@ from tests.support import (
     assert_same_rows,
     final_plan,
     records,
+    run_sql,
     values,
     with_settings,
 )
 from wickline.operators import runs
 from wickline.operators.balance import MIN_SKEW_ROWS, measure_spread
 from wickline.operators.keyed import lookup
+from wickline.operators.selection import earliest_bars
 from wickline.operators.series import PairSeries, pair_window, so_far
 from wickline.plans.catalog import all_queries
+from wickline.plans.ingest_sql import HISTORY_ROW_CAP
 from wickline.sources.datasets import read_dataset
 
 QUERIES = all_queries()
@@ -53,6 +56,13 @@ def test_the_awkward_market_is_split_only_when_asked(spark, awkward_dir, name):
     assert not measure_spread(rows, ["asset_pair"]).is_even
 
 
+@pytest.mark.parametrize("limit", [1, 40, 500])
+def test_a_split_pair_is_capped_and_flagged_like_any_other(spark, awkward_dir, limit):
+    bars = read_dataset(with_settings(spark, EAGER_SPLITTING), awkward_dir, "historical_data")
+    expected = run_sql(HISTORY_ROW_CAP.replace("2000", str(limit)), awkward_dir)
+    assert_same_rows(earliest_bars(bars, limit), expected)
+
+
 def lopsided_rows(spark, count):
     """A third are one long pair, a third are copies of one row without a pair."""
     kind = F.col("id") % 3

@@ -109,8 +109,8 @@ def import_bars(spark: SparkSession, args: Namespace) -> None:
 @command("bars", "output")
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export bars as compressed CSV files, and print the folder that holds them."""
-    stage = CsvStage(spark, args.output, compressed=True).replace(read_input(spark, args.bars, BAR))
-    print(*stage.folders())
+    bars = read_input(spark, args.bars, BAR, spread=True)
+    print(*CsvStage(spark, args.output, compressed=True).replace(bars).folders())
 
 
 @command("responses", "raw", "lookback-days", "output")

@@ -12,6 +12,7 @@ from wickline.functions.utc import shift_time
 from wickline.operators.keyed import named
 from wickline.schemas import PAIR
 
+# What is published by default: seven periods ahead, with a 95% prediction interval.
 HORIZON = 7
 LEVEL = 0.95
 

@@ -15,6 +15,7 @@ from wickline.operators.prices import daily_prices, priced_bars
 from wickline.operators.series import PairSeries, WindowStep, trailing
 from wickline.schemas import CLOSE, END, PAIR, VOLUME
 
+# Frame lengths in rows: a week and a month for averages and volatility, two weeks for the RSI.
 SHORT_FRAME = 7
 LONG_FRAME = 30
 RSI_FRAME = 14

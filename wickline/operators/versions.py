@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wickline.functions.utc import instant
+from wickline.operators.keyed import union_all
 from wickline.operators.series import earlier
 
 UPDATE = "update"
@@ -14,7 +16,7 @@ DELETE = "delete"
 def as_open_versions(deliveries: DataFrame) -> DataFrame:
     """The versions that a single run opens in an empty history."""
     return deliveries.drop("next_run").withColumns(
-        {"valid_to": F.lit(None).cast("timestamp"), "closed_by": F.lit(None).cast("string")}
+        {"valid_to": instant(None), "closed_by": F.lit(None).cast("string")}
     )
 
 
@@ -47,33 +49,36 @@ def advance_versions(
     the key has none open or its update time is strictly later. With ``hard_deletes``, a run that
     lacks a key closes its version. All runs take one shuffle, with one row per run in each group.
     """
+    # An open version acts as a delivery before all runs, and expects its key in the first of them.
     stored = open_versions.drop("valid_to", "closed_by").withColumn("next_run", first_run)
-    events = deliveries.withColumn("_run", F.col("opened_run")).unionByName(
-        stored, allowMissingColumns=True
-    )
+    events = union_all(deliveries.withColumn("_run", F.col("opened_run")), stored, pad=True)
     window = Window.partitionBy(*key).orderBy(F.asc_nulls_first("_run"))
+    versions = _opened_versions(_with_deletions(events, window, hard_deletes), window)
+    return versions.select(*deliveries.drop("next_run").columns, "_closing.*")
+
+
+def _with_deletions(events: DataFrame, window: WindowSpec, hard_deletes: bool) -> DataFrame:
+    """Add ``_deleted_at``, the next run if it lacks the key, and ``_life``, deletions so far."""
+    if not hard_deletes:
+        return events.withColumns({"_deleted_at": instant(None), "_life": F.lit(0)})
+    missed = ~F.lead("_run").over(window).eqNullSafe(F.col("next_run"))
+    marked = events.withColumn("_deleted_at", F.when(missed, F.col("next_run")))
+    return marked.withColumn("_life", F.count("_deleted_at").over(earlier(window)))
 
-    if hard_deletes:
-        missed = ~F.lead("_run").over(window).eqNullSafe(F.col("next_run"))
-        events = events.withColumn("_deleted_at", F.when(missed, F.col("next_run")))
-        events = events.withColumn("_life", F.count("_deleted_at").over(earlier(window)))
-    else:
-        events = events.withColumns(
-            {"_deleted_at": F.lit(None).cast("timestamp"), "_life": F.lit(0)}
-        )
 
+def _opened_versions(events: DataFrame, window: WindowSpec) -> DataFrame:
+    """The events that open a version, each with its ``_closing``, or null if it is still open."""
     # A key starts a new life whenever it returns, and update times only compare within a life.
     progress = F.struct("_life", "valid_from")
     opens = F.coalesce(progress > F.max(progress).over(earlier(window)), F.lit(True))
-    turns = events.withColumn("_opens", opens).where("_opens OR _deleted_at IS NOT NULL")
-
-    deleted = _closing(F.col("_deleted_at"), DELETE)
-    closes_previous = F.when(F.col("_opens"), _closing(F.col("valid_from"), UPDATE))
-    closing = F.when(F.col("_deleted_at").isNotNull(), deleted).otherwise(
-        F.lead(closes_previous.otherwise(deleted)).over(window)
-    )
-    versions = turns.withColumn("_closing", closing).where("_opens")
-    return versions.select(*deliveries.drop("next_run").columns, "_closing.*")
+    is_deleted = F.col("_deleted_at").isNotNull()
+    turns = events.withColumn("_opens", opens).where(F.col("_opens") | is_deleted)
+
+    # Unless it is deleted at once, a version lasts until the next turn: an update or a deletion.
+    deletion, update = _closing(F.col("_deleted_at"), DELETE), _closing(F.col("valid_from"), UPDATE)
+    next_turn = F.lead(F.when(F.col("_opens"), update).otherwise(deletion)).over(window)
+    closing = F.when(is_deleted, deletion).otherwise(next_turn)
+    return turns.withColumn("_closing", closing).where("_opens")
 
 
 def _closing(time: Column, reason: str) -> Column:

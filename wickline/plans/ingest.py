@@ -83,7 +83,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     Only an empty name changes: it comes back null.
     """
     stage = CsvStage(spark, working_folder(spark, "export"), compressed=True)
-    return stage.replace(read_dataset(spark, data_dir, "historical_data")).read()
+    return stage.replace(read_dataset(spark, data_dir, "historical_data", spread=True)).read()
 
 
 def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:

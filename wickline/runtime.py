@@ -29,8 +29,9 @@ def session_builder(app_name: str = "wickline") -> SparkSession.Builder:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks over which a shuffle spreads its rows, before any are coalesced."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -10,24 +10,28 @@ from wickline.sources.table import Table
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
-def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows at ``path``, which holds a published table or plain Parquet."""
+def read_input(
+    spark: SparkSession, path: str, schema: StructType, *, spread: bool = False
+) -> DataFrame:
+    """The rows at ``path``, which holds a published table or plain Parquet.
+
+    Plain Parquet of a few row groups is read by as few tasks. With ``spread``, such a small input
+    is shuffled over all cores, which pays if each row takes much work. Texts to parse always do.
+    """
     table = Table(spark, path)
     if table.exists():
         return table.read().select(schema.names)
     rows = spark.read.schema(schema).parquet(path)
-    return _spread_for_parsing(rows, path) if schema in (RESPONSE, STAGED_FILE) else rows
+    if spread or schema in (RESPONSE, STAGED_FILE):
+        cores = spark.sparkContext.defaultParallelism
+        is_small = Files(spark, path).size(path) < cores * _ROW_GROUP_BYTES
+        if is_small and len(rows.inputFiles()) < cores:
+            return rows.repartition(cores)
+    return rows
 
 
-def _spread_for_parsing(texts: DataFrame, path: str) -> DataFrame:
-    """Shuffle an input that has too few files and row groups to give every core some text."""
-    spark = texts.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(texts.inputFiles()) < cores and Files(spark, path).size(path) < cores * _ROW_GROUP_BYTES:
-        return texts.repartition(cores, texts.columns[0])
-    return texts
-
-
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_dataset(
+    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
+) -> DataFrame:
     """The dataset ``<data_dir>/<name>.parquet``; ``schemas.DATASETS`` lists the names."""
-    return read_input(spark, f"{data_dir}/{name}.parquet", DATASETS[name])
+    return read_input(spark, f"{data_dir}/{name}.parquet", DATASETS[name], spread=spread)

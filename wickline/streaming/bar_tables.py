@@ -14,7 +14,7 @@ from wickline.operators.incremental import recompute_affected
 from wickline.operators.indicators import INTRADAY_COLUMNS, REACH, with_intraday_indicators
 from wickline.operators.keyed import greatest_per_key, matching, present
 from wickline.operators.series import PairSeries
-from wickline.runtime import run_together
+from wickline.runtime import cached, run_together
 from wickline.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -137,7 +137,8 @@ class LiveForecasts(StreamingJob):
     def apply(self, batch: MicroBatch) -> None:
         delivered = _delivered_prices(batch.rows, TARGET)
         opens = keep_best(self.opens, delivered, BAR_KEY, _earliest_run(TARGET)).read()
-        upsert(self.forecasts, forecast(matching(opens, delivered, [PAIR]), Drift()), [PAIR])
+        with cached(matching(opens, delivered, [PAIR])) as histories:
+            upsert(self.forecasts, forecast(histories, Drift()), [PAIR])
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
