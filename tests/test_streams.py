@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, frame, hour, hourly_bar, run_sql, trade, values
-from wickline.functions.utc import HOUR
+from wickline.functions.utc import HOUR, shift_time
+from wickline.operators.indicators import hourly_indicators
 from wickline.plans import jobs, streams, streams_sql
+from wickline.schemas import END, START
 from wickline.sources.datasets import read_dataset
 from wickline.streaming import feeds
 from wickline.streaming.bar_tables import InsertOnlyBars, LiveForecasts, LiveIndicators, UpsertBars
@@ -110,6 +112,21 @@ def test_rows_without_a_key_are_quarantined_once(spark, tmp_path, stop_at_every_
     assert (job.bars.version(), job.quarantine.version()) == versions
 
 
+def test_live_indicators_stay_exact_while_their_cut_stays_and_moves_both_ways(spark, tmp_path):
+    closes = {at: float(at * at % 23) for at in range(0, 1000, 10)}
+
+    def bars():
+        return frame(spark, [hourly_bar("A", at, close) for at, close in closes.items()])
+
+    job = LiveIndicators(spark, str(tmp_path), bars())
+    for at, cuts_so_far in [(1000, 1), (950, 1), (850, 2), (1001, 3), (5000, 4)]:
+        closes[at] = 99.0
+        deliver(job, [hourly_bar("A", at, 99.0, run_at=day(300))])
+        assert job.before_cut.version() == cuts_so_far
+    rebuilt = hourly_indicators(bars()).withColumn(START, shift_time(END, -HOUR))
+    assert_same_rows(job.result(), rebuilt.select(job.result().columns))
+
+
 def test_a_replay_takes_more_batches_for_a_larger_feed_and_keeps_their_order(
     spark, tmp_path, monkeypatch
 ):

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from wickline.functions.utc import as_utc, utc_date
+from wickline.functions.utc import as_utc, instant, utc_date
 from wickline.runtime import run_together
 from wickline.schemas import START
 from wickline.sources.files import Files
@@ -126,6 +126,11 @@ class Table:
             return no_rows(self.spark, schema)
         return self._reader().schema(schema).load(folders, self.FORMAT)
 
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows whose partitioning time is at or after ``moment``."""
+        time = F.col(self._current().partitioning["column"])
+        return self.read(self.partitions_since(moment)).where(time >= instant(moment))
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for other tools to read."""
         return self._folders(self._current())

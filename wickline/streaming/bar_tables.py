@@ -1,6 +1,7 @@
 """Streams of delivered bars: the two bar tables, and indicators and forecasts kept current."""
 
 from abc import abstractmethod
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from wickline.forecasting.methods import Drift
 from wickline.forecasting.model import forecast
 from wickline.forecasting.training import TARGET
-from wickline.functions.utc import instant
+from wickline.functions.utc import earliest_time, from_micros, instant, to_micros
 from wickline.jobs.maintenance import keep_best, upsert
 from wickline.operators.incremental import recompute_affected
 from wickline.operators.indicators import INTRADAY_COLUMNS, REACH, with_intraday_indicators
-from wickline.operators.keyed import greatest_per_key, matching, present
+from wickline.operators.keyed import greatest_per_key, matching, present, top_per_key
 from wickline.operators.series import PairSeries
 from wickline.runtime import cached, run_together
 from wickline.schemas import (
@@ -92,16 +93,20 @@ class InsertOnlyBars(_OneDeliveryPerBar):
 class LiveIndicators(StreamingJob):
     """Hourly indicators that start from stored bars and follow new, revised and late ones.
 
-    The table holds each close with its indicators, so both change in a single step.
+    The table holds each close with its indicators, so both change in a single step. A batch reads
+    only the days since a cut, and each pair's last rows before the cut, which are kept aside.
     """
 
     input_schema = DELIVERED_BAR
 
     _COLUMNS = (*BAR_KEY, CLOSE, RUN, *INTRADAY_COLUMNS)
+    # The cut is made this long before a batch's oldest bar, so that it rarely has to move back.
+    _CUT_MARGIN = timedelta(days=4)
 
     def __init__(self, spark: SparkSession, output: str, stored_bars: DataFrame) -> None:
         super().__init__(spark, output)
         self.indicators = self.table("indicators", by_day())
+        self.before_cut = self.table("closes_before_cut")
         if not self.indicators.exists():
             closes = stored_bars.where(present(*BAR_KEY, CLOSE))
             series = PairSeries.of_greatest(closes, [START], [CLOSE], before=REACH)
@@ -109,10 +114,24 @@ class LiveIndicators(StreamingJob):
             self.indicators.replace(rows.select(*self._COLUMNS))
 
     def apply(self, batch: MicroBatch) -> None:
-        stored, delivered = self.indicators.read(), _delivered_prices(batch.rows, CLOSE)
+        delivered = _delivered_prices(batch.rows, CLOSE)
+        oldest = earliest_time(delivered, START)
+        if oldest is None:
+            return
+        stored = self._closes_in_reach_of(oldest)
         rows = recompute_affected(stored, delivered, START, [RUN, CLOSE], with_intraday_indicators)
         upsert(self.indicators, rows.select(*self._COLUMNS), BAR_KEY)
 
+    def _closes_in_reach_of(self, oldest: datetime) -> DataFrame:
+        cut = from_micros(self.before_cut.mark("cut"))
+        if cut is None or not cut <= oldest <= cut + 2 * self._CUT_MARGIN:
+            cut = oldest - self._CUT_MARGIN
+            older = self.indicators.read().where(F.col(START) < instant(cut))
+            last = top_per_key(_delivered_prices(older, CLOSE), [PAIR], [F.desc(START)], REACH)
+            self.before_cut.replace(last.drop("place"), marks={"cut": to_micros(cut)})
+        recent = _delivered_prices(self.indicators.read_since(cut), CLOSE)
+        return recent.unionByName(self.before_cut.read())
+
     def result(self) -> DataFrame:
         return self.indicators.read().drop(RUN)
 

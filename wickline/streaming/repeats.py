@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.utc import EPOCH, earliest_time, instant, micros
+from wickline.functions.utc import EPOCH, earliest_time, micros
 from wickline.runtime import cached
 from wickline.schemas import PAIR
 from wickline.sources.table import Table
@@ -37,8 +37,7 @@ def first_sightings(batch: MicroBatch, trades: DataFrame, ledger: Table) -> Iter
     Copies share their time of first receipt, so older entries of the ledger are not read.
     """
     ledger.create_if_absent(trades.select(_LEDGER_ENTRY).schema)
-    since = earliest_time(batch.rows, "received_at") or EPOCH
-    seen = ledger.read(ledger.partitions_since(since)).where(F.col("received_at") >= instant(since))
+    seen = ledger.read_since(earliest_time(batch.rows, "received_at") or EPOCH)
     distinct = trades.dropDuplicates(_LEDGER_ENTRY)
     with cached(distinct.join(seen, _LEDGER_ENTRY, "left_anti")) as unseen:
         yield unseen
