@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Three years of bars are a payload of up to 700 KB, so the default batch could be gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Lets adaptive execution merge small partitions and split skewed ones in cached results too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

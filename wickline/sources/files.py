@@ -55,5 +55,6 @@ class Files:
 
     def rename(self, path: str, target: str) -> None:
         """Give a finished file or folder its final name. Fails if that name is taken."""
+        self._system.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
             raise FileExistsError(target)

@@ -16,7 +16,7 @@ def _select_current_rows(table: Table) -> str:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in columns)
         return f"SELECT {nulls} WHERE false"
     choices = ",".join(folder.removeprefix(f"{table.path}/") for folder in folders)
-    files = _quoted(f"{table.path}/{{{choices}}}")
+    files = _quoted(folders[0] if len(folders) == 1 else f"{table.path}/{{{choices}}}")
     return f"SELECT {', '.join(_quoted(name) for name, _ in columns)} FROM parquet.{files}"
 
 

@@ -25,8 +25,8 @@ def _file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader
 def landing_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``, at most ``max_files`` per batch."""
-    return _file_reader(spark, max_files).schema(schema).parquet(folder)
+    """The rows of the Parquet files that land under ``folder``, at most ``max_files`` per batch."""
+    return _file_reader(spark, max_files).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def raw_response_stream(
@@ -67,6 +67,6 @@ def replay(job: StreamingJob, feed: DataFrame, arrival: str) -> DataFrame:
     spark = feed.sparkSession
     folder = working_folder(spark, "replay")
     for number, waiting in enumerate(_write_slices(feed, arrival, f"{folder}/waiting")):
-        Files(spark, folder).rename(waiting, f"{folder}/landed-{number}")
-        job.start(landing_stream(spark, f"{folder}/landed-*", feed.schema)).awaitTermination()
+        Files(spark, folder).rename(waiting, f"{folder}/landing/{number}")
+        job.start(landing_stream(spark, f"{folder}/landing", feed.schema)).awaitTermination()
     return job.result()
