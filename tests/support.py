@@ -64,7 +64,7 @@ def trade(trade_id, pair, traded_at, price, quantity=1.0, delay=timedelta(second
 
 
 def wire_value(value):
-    return value.strftime("%Y-%m-%dT%H:%M:%S.%f0Z") if isinstance(value, datetime) else value
+    return f"{value.date()}T{value:%H:%M:%S.%f}0Z" if isinstance(value, datetime) else value
 
 
 def payload_of(bars):

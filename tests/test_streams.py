@@ -112,6 +112,15 @@ def test_rows_without_a_key_are_quarantined_once(spark, tmp_path, stop_at_every_
     assert (job.bars.version(), job.quarantine.version()) == versions
 
 
+def test_live_bars_forget_trade_ids_once_the_wait_is_over(spark, tmp_path):
+    job = LiveHourlyBars(spark, str(tmp_path))
+    land(job, [trade(at, "A", hour(at), 1.0) for at in range(48)] * 2)
+    query = job.start(landing_stream(spark, f"{tmp_path}/landing", job.input_schema))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert values(job.result(), "trades_count") == [1] * 48
+
+
 def test_live_indicators_stay_exact_while_their_cut_stays_and_moves_both_ways(spark, tmp_path):
     closes = {at: float(at * at % 23) for at in range(0, 1000, 10)}
 

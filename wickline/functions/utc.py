@@ -25,6 +25,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def earlier_by(moment: datetime, span: timedelta) -> datetime:
+    """``span`` before ``moment``, but not before year 1, which feeds use for an unknown time."""
+    return max(as_utc(moment), datetime.min.replace(tzinfo=UTC) + span) - span
+
+
 def to_micros(moment: datetime) -> int:
     """The microseconds from the epoch to ``moment``."""
     return micros(as_utc(moment) - EPOCH)

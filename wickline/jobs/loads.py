@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.utc import earliest_time
+from wickline.functions.utc import earlier_by, earliest_time
 from wickline.jobs.extracts import refused_files, through_stage
 from wickline.jobs.maintenance import insert_deliveries, unapplied, upsert_deliveries
 from wickline.operators import merge
@@ -112,7 +112,7 @@ def refresh_latest(
         if purge is None:
             stored = table.read(touched)
         else:
-            touched |= table.partitions_since(first_poll - purge)
+            touched |= table.partitions_since(earlier_by(first_poll, purge))
             stored = merge.purge_polled_pairs(table.read(touched), polls, purge)
         rows = merge.replace_overlap(stored, batch)
         table.rewrite(touched, rows, receipts=polls.select(*ARRIVAL))

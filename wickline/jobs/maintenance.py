@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.utc import earliest_time, instant
+from wickline.functions.utc import earlier_by, earliest_time, instant
 from wickline.operators import merge
 from wickline.operators.keyed import not_matching, present, union_all
 from wickline.operators.repair import with_removal_reason
@@ -89,7 +89,7 @@ def keep_best(table: Table, batch: DataFrame, key: Sequence[str], rank: Column)
 
 def purge_recent(table: Table, as_of: datetime, span: timedelta = merge.PROVISIONAL) -> Table:
     """Delete the provisional bars: those that start ``span`` before ``as_of`` or later."""
-    recent = table.partitions_since(as_of - span)
+    recent = table.partitions_since(earlier_by(as_of, span))
     return table.rewrite(recent, merge.purge_provisional(table.read(recent), instant(as_of), span))
 
 

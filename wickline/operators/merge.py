@@ -40,7 +40,8 @@ def unseen_deliveries(
     """What insert-only merges add: each new key's earliest delivery, and all rows without a key."""
     firsts = deliveries.groupBy(*key).agg(F.min(_delivery(arrival)).alias("_winner"))
     winners = firsts.join(stored.select(*key).distinct(), list(key), "left_anti")
-    return _rows_of_winners(deliveries, winners, arrival, key)
+    # Few rows are new, so without gathering them every task would append a tiny file.
+    return _rows_of_winners(deliveries, winners, arrival, key).hint("rebalance")
 
 
 def last_deliveries(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions.utc import DAY, latest_time
+from wickline.functions.utc import DAY, earlier_by, latest_time
 from wickline.operators import dashboard, signals
 from wickline.operators.prices import daily_closes, priced_bars
 from wickline.schemas import END
@@ -34,7 +34,7 @@ def market_filter(
     """
     bars = read_dataset(spark, data_dir, "historical_data")
     newest = latest_time(priced_bars(bars), END)
-    first_date = (newest - (days - 1) * DAY).date() if newest else None
+    first_date = earlier_by(newest, (days - 1) * DAY).date() if newest else None
     chosen = dashboard.MarketFilter(exchanges, coins, first_date)
     return chosen.dates(dashboard.price_chart(daily_closes(chosen.pairs(bars))))
 

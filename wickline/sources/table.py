@@ -13,7 +13,7 @@ import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -147,7 +147,8 @@ class Table:
         version = self._current()
         if not version.partitioning:
             return set(version.partitions)
-        too_early = str(as_utc(moment).date() - timedelta(days=version.partitioning["days"]))
+        ordinal = as_utc(moment).toordinal() - version.partitioning["days"]
+        too_early = str(datetime.fromordinal(ordinal).date()) if ordinal > 0 else ""
         return {name for name in version.partitions if name != UNDATED and name > too_early}
 
     def mark(self, name: str) -> int | None:

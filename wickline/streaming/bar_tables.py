@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickline.forecasting.methods import Drift
 from wickline.forecasting.model import forecast
 from wickline.forecasting.training import TARGET
-from wickline.functions.utc import earliest_time, from_micros, instant, to_micros
+from wickline.functions.utc import earlier_by, earliest_time, from_micros, instant, to_micros
 from wickline.jobs.maintenance import keep_best, upsert
 from wickline.operators.incremental import recompute_affected
 from wickline.operators.indicators import INTRADAY_COLUMNS, REACH, with_intraday_indicators
@@ -124,8 +124,8 @@ class LiveIndicators(StreamingJob):
 
     def _closes_in_reach_of(self, oldest: datetime) -> DataFrame:
         cut = from_micros(self.before_cut.mark("cut"))
-        if cut is None or not cut <= oldest <= cut + 2 * self._CUT_MARGIN:
-            cut = oldest - self._CUT_MARGIN
+        if cut is None or oldest < cut or oldest - cut > 2 * self._CUT_MARGIN:
+            cut = earlier_by(oldest, self._CUT_MARGIN)
             older = self.indicators.read().where(F.col(START) < instant(cut))
             last = top_per_key(_delivered_prices(older, CLOSE), [PAIR], [F.desc(START)], REACH)
             self.before_cut.replace(last.drop("place"), marks={"cut": to_micros(cut)})

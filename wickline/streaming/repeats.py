@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.utc import EPOCH, earliest_time, micros
+from wickline.functions.utc import DAY, EPOCH, earliest_time, instant, micros
 from wickline.runtime import cached
 from wickline.schemas import PAIR
 from wickline.sources.table import Table
@@ -23,10 +23,15 @@ def without_repeats(stream: DataFrame, time: str, wait: timedelta) -> DataFrame:
     before the shuffle. In update mode, which this needs, it emits a row again in every batch that
     repeats it; only in the first are the earliest and the latest batch time the same.
     """
-    timed = stream.withWatermark(time, f"{micros(wait)} microseconds")
-    copies = timed.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    # A watermark starts at the epoch, and would drop any row up to then as late.
+    clock = F.greatest(time, instant(EPOCH + DAY))
+    copies = (
+        stream.withColumns({"_clock": clock, "_batch_time": F.current_timestamp()})
+        .withWatermark("_clock", f"{micros(wait)} microseconds")
+        .groupBy("_clock", *stream.columns)
+    )
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return copies.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    return copies.agg(is_new.alias("_is_new")).where("_is_new").select(stream.columns)
 
 
 @contextmanager
