@@ -11,8 +11,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.sources.files import Files, literal_path
+
 log = logging.getLogger(__name__)
 
+# Stores rows under a name for their purpose, and returns them as read back.
+Store = Callable[[DataFrame, str], DataFrame]
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -56,12 +61,25 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = working_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, working_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize``, for tables that nothing reads after the block.
+
+    They go to a new folder with a random name, and only that folder is removed at the end.
+    """
+    parent = shared_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        yield lambda rows, purpose: _stored(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager

@@ -1,10 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Files:
     """The file system that holds ``root``: local, HDFS or an object store."""
 
@@ -53,6 +61,16 @@ class Files:
             stream.close()
         self.rename(draft, path)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a random name under ``parent``, and remove it after the block."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def rename(self, path: str, target: str) -> None:
         """Give a finished file or folder its final name. Fails if that name is taken."""
         self._system.mkdirs(self._path(target).getParent())
