@@ -116,8 +116,9 @@ def _source_table(
     weights: Mapping[Source, float],
     targets: dict[Source, float],
 ) -> DataFrame:
-    """One row per source: its number, size, weight, target and the words of those before it."""
-    before = accumulate(sizes.values(), initial=0)
+    """One row per source: its number, size, weight, target and the words queued before it."""
+    queued = (size if weights.get(name, 0) > 0 else 0 for name, size in sizes.items())
+    before = accumulate(queued, initial=0)
     sources = [
         {
             "name": name,
