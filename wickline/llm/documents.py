@@ -11,6 +11,17 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def shuffle_join(
+    left: DataFrame, right: DataFrame, on: Column | str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the corpus, in the same way at every size.
+
+    Neither side is ever broadcast. Adaptive execution splits a hot key over many tasks, provided
+    that neither side has just been aggregated by that key; store such a side first.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many leading underscores as it takes to differ from every column."""
     taken = {column.lower() for column in rows.columns}
@@ -45,4 +56,4 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not in the column ``document`` of ``unwanted``."""
     key = unused_name(docs, "_document")
     keys = unwanted.select(F.col("document").alias(key))
-    return docs.join(keys, document_key() == F.col(key), "left_anti")
+    return shuffle_join(docs.withColumn(key, document_key()), keys, key, "left_anti").drop(key)
