@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import word_count
-from wickline.llm.documents import unused_name, with_fields
+from wickline.llm.documents import shuffle_join, unused_name, with_fields
 from wickline.runtime import materialize
 
 # Weights are settings, one for each source, and are broadcast. Group finer origins first.
@@ -92,7 +92,7 @@ class Mix:
     def report(self) -> DataFrame:
         """Per input row: doc_id, size, source_size, target, taken (words), copies and source."""
         counts = self.schedule.groupBy("row").agg(F.count("*").alias("copies"))
-        rows = self.sized.join(counts, "row", "left").fillna({"copies": 0})
+        rows = shuffle_join(self.sized, counts, "row", "left").fillna({"copies": 0})
         taken = (F.col("size") * F.col("copies")).alias("taken")
         return rows.select("key.doc_id", "size", "source_size", "target", taken, "copies", "source")
 
@@ -106,7 +106,7 @@ class Mix:
             F.col("key").alias(key), F.struct("epoch", "mix_offset").alias(place)
         )
         distinct = self.docs.withColumn(key, _row_key(self.docs)).dropDuplicates([key])
-        mixed = distinct.join(places, key)
+        mixed = shuffle_join(distinct, places, key)
         return (with_fields(mixed, F.col(place)) if positions else mixed).drop(key, place)
 
 

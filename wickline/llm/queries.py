@@ -1,18 +1,29 @@
 """Each text operator applied to a whole table, as a function of ``(spark, data_dir)``."""
 
+from datetime import UTC, datetime
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.decontamination import mark_contamination
+from wickline.llm.language_id import fit_languages, identify_languages
 from wickline.llm.line_dedup import remove_repeated_runs
+from wickline.llm.minhash import Similarity
 from wickline.llm.mixing import Mix, plan_mix, source_names
+from wickline.llm.near_dedup import near_duplicate_groups
 from wickline.llm.quality import clean_lines
+from wickline.llm.samples import is_held_out
 from wickline.llm.sharding import stored_size, write_shards
 from wickline.llm.tables import read_table
+from wickline.llm.token_files import read_tokens, tokenizer_file, write_tokens
+from wickline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from wickline.llm.warc_reader import assemble_captures, captured_pages, read_records
+from wickline.llm.warc_writer import write_archives
 from wickline.runtime import working_folder
 
+END_OF_DOCUMENT = 2
+NEAR_DUPLICATE = Similarity(percent=85)
 SHARDS = 16
 # The weights of the sources in name order, repeating.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -24,6 +35,40 @@ def training_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, weights, budget_share=1.5, max_epochs=2)
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model fitted to the table ``labels``, without the ids that are held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.filter(~is_held_out()))
+
+
+def stored_tokens(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as token files in a new working folder, and read them back."""
+    folder = working_folder(docs.sparkSession, "tokens")
+    write_tokens(docs, folder, tokenizer_file(), END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_tokens(docs.sparkSession, folder).select("doc_id", "start", "n_tokens", checksum)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, and how likely it is to be toxic."""
+    model = toxicity_model(read_table(spark, data_dir, "documents"), data_dir)
+    scored = score_toxicity(read_table(spark, data_dir, "documents", spread=True), model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where its ids start in the token files, their number and their checksum."""
+    return stored_tokens(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, as read back from new WARC archives: its payload's size, digest and record."""
+    folder = working_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
+    captures = assemble_captures(read_records(spark, folder, payloads=False))
+    return captured_pages(captures).drop("url", "payload")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its counts, whether it survives line-first cleaning, and what that removes."""
     return clean_lines(read_table(spark, data_dir, "documents", spread=True)).select(
@@ -64,6 +109,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of texts linked by 85 percent of their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), NEAR_DUPLICATE)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies after writing sixteen shards of equal bytes.
 
@@ -82,6 +132,15 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it was held out, its main language and share, and its switches."""
+    model = fit_languages(read_table(spark, data_dir, "documents").filter(~is_held_out()))
+    labelled = identify_languages(read_table(spark, data_dir, "documents", spread=True), model)
+    switches = F.greatest(F.size("spans") - 1, F.lit(0)).alias("n_switches")
+    held_out = is_held_out().alias("held_out")
+    return labelled.select("doc_id", held_out, "lang_pred", "score", switches)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its source's target in ``training_mix``, and the words taken from it."""
     return training_mix(read_table(spark, data_dir, "documents")).report()
