@@ -38,6 +38,7 @@ PAYLOAD_OUTCOMES = {
     "[{}],[{}]": "malformed",
     '[{}]],"other":[[{}]': "malformed",
     '[{}],[{"time_open": "end of payload"}]': "malformed",
+    '[{"price_open":1}],[{"time_open":"end of payload"}]]} junk': "malformed",
     "[{},]": "malformed",
     "[{'price_open': 1}]": "malformed",
     '[{"price_open": NaN}]': "malformed",
@@ -51,6 +52,8 @@ PAYLOAD_OUTCOMES = {
     '[{"price_open": [1]}]': "bad_value",
     '[{"price_open": 1e999}]': "bad_value",
     '[{"trades_count": 1.5}]': "bad_value",
+    '[{"trades_count": 12.0}]': "bad_value",
+    '[{"trades_count": 1e3}]': "bad_value",
     '[{"trades_count": 99999999999999999999}]': "bad_value",
     '[{}, {"time_open": 1772323200}]': "bad_value",
     '[{"time_open": "2026-02-29T00:00:00Z"}]': "bad_value",

@@ -1,5 +1,7 @@
 """Validating and flattening the landed JSON responses of the market-data service."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,7 +28,8 @@ _RAW_BAR = StructType(
     ]
 )
 _ANY_OBJECT = StructType([StructField("time_open", StringType())])
-_END_MARK = "end of payload"
+# Random, so that no payload can imitate it.
+_END_MARK = secrets.token_hex(16)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -85,6 +88,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``outcome`` is the first that applies of ``no_answer``, ``http_error``, ``malformed`` (not one
     complete array of objects), ``bad_value`` (a field of the wrong type), ``empty`` and ``ok``.
     The last two have their typed ``bars`` and a ``bar_count``. All but ``ok`` keep their payload.
+    A count must be written as an integer; ``12.0`` and ``1e3`` are bad values, as in staged files.
     """
     status, payload, envelope = F.col("status_code"), F.col("payload"), F.col("_envelope")
     mistyped = F.array_contains(F.zip_with(_elements(envelope), "_bars", _lost_a_value), True)
