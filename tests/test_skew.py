@@ -12,9 +12,13 @@ from tests.support import (
     values,
     with_settings,
 )
+from wickline.functions.utc import DAY
 from wickline.operators import runs
 from wickline.operators.balance import MIN_SKEW_ROWS, measure_spread
+from wickline.operators.bars import bars_from_trades
+from wickline.operators.indicators import trade_indicators
 from wickline.operators.keyed import lookup
+from wickline.operators.ranges import series_in_time_ranges
 from wickline.operators.selection import earliest_bars
 from wickline.operators.series import PairSeries, pair_window, so_far
 from wickline.plans.catalog import all_queries
@@ -91,6 +95,35 @@ def test_split_frames_and_running_sums_equal_a_plain_window(spark):
     assert_same_rows(series.rows_with_running_sums({"total": F.col("time")}), plain)
 
 
+def test_time_ranges_balance_a_long_pair_and_a_mass_of_copies(spark):
+    def with_total(rows, window):
+        return rows.withColumn("total", F.sum("time").over(window.rowsBetween(-29, 0)))
+
+    rows = lopsided_rows(spark, 600_000).fillna({"asset_pair": "copied"})
+    split = series_in_time_ranges(rows, ["time"], [], before=29).apply(with_total).rows()
+    loads = split.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("total")).collect()
+    plain = with_total(rows.distinct(), pair_window("time")).agg(F.count("*"), F.sum("total"))
+    assert tuple(sum(load[column] for load in loads) for column in (1, 2)) == tuple(plain.first())
+    assert max(count for _, count, _ in loads) < 400_000 / 4
+
+
+@pytest.mark.parametrize(
+    "job, scans", [(trade_indicators, 2), (lambda trades: bars_from_trades(trades, DAY), 1)]
+)
+def test_the_trades_are_scanned_as_rarely_as_possible(spark, sample_dir, job, scans):
+    trades = read_dataset(with_settings(spark, EAGER_SPLITTING), sample_dir, "trades")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    plan = final_plan(job(trades.mapInArrow(counted, trades.schema)))
+    assert ("_chunk" in plan) == (job is trade_indicators)
+    assert rows_read.value == scans * trades.count()
+
+
 def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(spark):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -114,7 +147,7 @@ def test_too_many_runs_to_broadcast_change_no_result(spark, awkward_dir, monkeyp
 @pytest.mark.parametrize(
     "name",
     """
-    price_change hourly_indicators trade_indicators rsi_wilder exponential_moving_avg bars_daily
+    price_change hourly_indicators trade_indicators rsi_wilder exponential_moving_avg
     bars_weekly_monthly daily_gap_fill ma_crossovers rsi_episodes coin_price_across_exchanges
     volume_spikes approx_price_quantiles forecast_drift forecast_metrics forecast_backtest
     history_row_cap band_breakouts period_returns forecast_cross_validation check_not_null

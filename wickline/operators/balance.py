@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.operators.keyed import greatest_per_key
@@ -23,13 +23,18 @@ class Spread(NamedTuple):
     tasks: int
 
 
+def min_skew_rows(spark: SparkSession) -> int:
+    """The session's value of ``MIN_SKEW_ROWS``."""
+    return int(spark.conf.get(MIN_SKEW_ROWS, str(_DEFAULT_MIN_SKEW_ROWS)))
+
+
 def measure_spread(rows: DataFrame, key: Sequence[str]) -> Spread:
     """Count the rows that each task of a shuffle by ``key`` would get, without shuffling them."""
-    settings, tasks = rows.sparkSession.conf, shuffle_tasks(rows.sparkSession)
+    tasks = shuffle_tasks(rows.sparkSession)
     counts = rows.groupBy(F.pmod(F.hash(*key), F.lit(tasks))).count()
     loads = [task["count"] for task in counts.collect()]
     average = sum(loads) // tasks
-    allowance = max(average // 2, int(settings.get(MIN_SKEW_ROWS, str(_DEFAULT_MIN_SKEW_ROWS))))
+    allowance = max(average // 2, min_skew_rows(rows.sparkSession))
     return Spread(max(loads, default=0) <= average + allowance, allowance, tasks)
 
 

@@ -76,8 +76,13 @@ def finish_bars(partials: DataFrame, period: timedelta) -> DataFrame:
 
 
 def bars_from_trades(trades: DataFrame, period: timedelta) -> DataFrame:
-    """One bar per pair and period with trades. Late trades count in full, repeated ones once."""
-    counted = distinct_trades(trades, period, ["traded_at", "price", "quantity"])
+    """One bar per pair and period with trades. Late trades count in full, repeated ones once.
+
+    The trades are read once. Removing repeats spreads them evenly whatever their pairs, and only
+    partial bars are shuffled after that.
+    """
+    columns = "trade_id", PAIR, "traded_at", "price", "quantity"
+    counted = in_periods(priced_trades(trades).select(*columns).distinct(), period)
     return finish_bars(merge_partial_bars(one_trade_bars(counted)), period)
 
 

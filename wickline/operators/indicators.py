@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.bars import priced_trades
 from wickline.operators.prices import daily_prices, priced_bars
+from wickline.operators.ranges import series_in_time_ranges
 from wickline.operators.series import PairSeries, WindowStep, trailing
 from wickline.schemas import CLOSE, END, PAIR, VOLUME
 
@@ -150,7 +151,7 @@ def hourly_indicators(bars: DataFrame) -> DataFrame:
 def trade_indicators(trades: DataFrame) -> DataFrame:
     """The previous price, moving averages and volatility at every trade, each counted once."""
     order = ["traded_at", "trade_id"]
-    series = PairSeries.of_greatest(priced_trades(trades), order, ["price"], before=REACH).apply(
+    series = series_in_time_ranges(priced_trades(trades), order, ["price"], before=REACH).apply(
         lambda rows, window: rows.withColumn("prev_price", F.lag("price").over(window)),
         partial(with_moving_averages, price="price", suffix=""),
         partial(with_volatility, price="price", suffix=""),

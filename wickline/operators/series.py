@@ -23,8 +23,8 @@ from wickline.schemas import PAIR
 CHUNK = "_chunk"
 
 # Chunks are hashed to tasks, so they must be well below a task's allowance to spread evenly.
-_CHUNKS_PER_ALLOWANCE = 8
-_BORROWED = "_borrowed"
+CHUNKS_PER_ALLOWANCE = 8
+BORROWED = "_borrowed"
 _POSITION = "_position"
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -58,6 +58,12 @@ class PairSeries:
     _window: WindowSpec
     _is_split: bool
 
+    @classmethod
+    def unsplit(cls, rows: DataFrame, order: Sequence[Column | str]) -> Self:
+        """``rows`` for a plain window over each pair."""
+        whole = rows.withColumns({CHUNK: F.lit(None).cast("long"), BORROWED: F.lit(False)})
+        return cls(whole, pair_window(*order), False)
+
     @classmethod
     def of(
         cls,
@@ -78,16 +84,16 @@ class PairSeries:
         measured = rows if sized_by is None else sized_by
         spread = measure_spread(measured, [PAIR])
         long_pairs = _long_pairs(measured, spread)
-        whole = rows.withColumns({CHUNK: F.lit(None).cast("long"), _BORROWED: F.lit(False)})
+        whole = cls.unsplit(rows, order)
         if not long_pairs:
-            return cls(whole, pair_window(*order), False)
+            return whole
 
         is_long = _is_one_of(long_pairs)
         numbered = _with_positions(reduce_long(rows.where(is_long)), order, spread.tasks)
-        chunk_rows = max(spread.allowance // _CHUNKS_PER_ALLOWANCE, before, after, 1)
+        chunk_rows = max(spread.allowance // CHUNKS_PER_ALLOWANCE, before, after, 1)
         laid_out = (
             _cut_into_chunks(numbered, chunk_rows, before, after)
-            .unionByName(whole.where(~is_long), allowMissingColumns=True)
+            .unionByName(whole._rows.where(~is_long), allowMissingColumns=True)
             # Repeats compress so well that adaptive execution would merge their chunks again.
             .repartition(spread.tasks, PAIR, CHUNK)
         )
@@ -122,7 +128,7 @@ class PairSeries:
 
     def chunks(self) -> DataFrame:
         """Every input row once. ``CHUNK`` rises along a split pair and is null for the others."""
-        return self._rows.where(~F.col(_BORROWED)).drop(_BORROWED, _POSITION)
+        return self._rows.where(~F.col(BORROWED)).drop(BORROWED, _POSITION)
 
     def rows(self) -> DataFrame:
         """Every input row once, with the added columns."""
@@ -130,7 +136,7 @@ class PairSeries:
 
     def rows_with_running_sums(self, amounts: Mapping[str, Column]) -> DataFrame:
         """Like ``rows``, with sums of non-null amounts from each pair's first row onwards."""
-        own = self._rows.where(~F.col(_BORROWED))
+        own = self._rows.where(~F.col(BORROWED))
         sums = own.withColumns(
             {name: F.sum(amount).over(so_far(self._window)) for name, amount in amounts.items()}
         )
@@ -141,7 +147,7 @@ class PairSeries:
                 .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
             )
             sums = _add_earlier_chunks(sums, totals, list(amounts))
-        return sums.drop(CHUNK, _BORROWED, _POSITION)
+        return sums.drop(CHUNK, BORROWED, _POSITION)
 
 
 def _long_pairs(rows: DataFrame, spread: Spread) -> list[str | None]:
@@ -185,7 +191,7 @@ def _cut_into_chunks(numbered: DataFrame, chunk_rows: int, before: int, after: i
         return F.floor((F.col(_POSITION) + offset) / chunk_rows)
 
     copies = numbered.withColumn(CHUNK, F.explode(F.sequence(chunk_at(-after), chunk_at(before))))
-    return copies.withColumn(_BORROWED, F.col(CHUNK) != chunk_at(0))
+    return copies.withColumn(BORROWED, F.col(CHUNK) != chunk_at(0))
 
 
 def _add_earlier_chunks(sums: DataFrame, totals: DataFrame, names: Sequence[str]) -> DataFrame:
