@@ -13,6 +13,12 @@ from wickline.sources.files import Files
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+def pytest_collection_modifyitems(items):
+    if "TEST_DATA_DIR" not in os.environ:
+        for test in (test for test in items if "data_root" in test.fixturenames):
+            test.add_marker(pytest.mark.skipif(True, reason="set TEST_DATA_DIR to the sample data"))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone has daylight saving, so that any reliance on it shows."""

@@ -8,6 +8,7 @@ afterwards, one at a time. ``--spark-threads 0`` switches this off, for debuggin
 
 import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import filterfalse
 
 import pytest
 
@@ -36,6 +37,10 @@ def _is_independent(test):
     return "spark" in _fixtures(test) and _fixtures(test) <= {*SHARED_FIXTURES, "tmp_path"}
 
 
+def _is_skipped(test):
+    return any(mark.args[0] for mark in test.iter_markers("skipif"))
+
+
 def pytest_addoption(parser):
     parser.addoption("--spark-threads", type=int, default=6, help="Spark tests to run at once")
 
@@ -53,7 +58,8 @@ def start_independent_tests(request, tmp_path_factory):
 
     threads = request.config.getoption("--spark-threads")
     pool = ThreadPoolExecutor(max_workers=max(threads, 1))
-    for test in filter(_is_independent, request.session.items if threads else []):
+    independent = filter(_is_independent, request.session.items if threads else [])
+    for test in filterfalse(_is_skipped, independent):
         fixtures = {name: fixture(name) for name in _fixtures(test)}
         test.stash[_OUTCOME] = pool.submit(test.function, **fixtures, **_parameters(test))
     # Added last, this runs before the fixtures that the threads use are torn down.
