@@ -4,6 +4,7 @@ import json
 import math
 import re
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wickline.functions.utc import DAY, HOUR
 from wickline.plans.catalog import all_queries, sql_of
 from wickline.schemas import BAR, BAR_COLUMNS, DATASETS
+from wickline.sources.table import Table
 
 ORIGIN = datetime(2026, 3, 1, tzinfo=UTC)
 # A line is fitted from sums of squares, so its errors are relative to the price level.
@@ -188,6 +190,30 @@ def final_plan(rows):
     return _plan(rows).partition("\n+- == Initial Plan ==")[0]
 
 
+def files_read(rows):
+    """The number of files that a plain scan opens."""
+    rows = rows.select("*")
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
+def rows_in(folders):
+    """The number of rows in the Parquet files of these folders."""
+    files = [file for folder in folders for file in Path(folder).glob("*.parquet")]
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def published_tables(spark, root):
+    """The rows of every Parquet table under ``root``."""
+    folders = [versions.parent for versions in Path(root).rglob("versions")]
+    return {
+        str(folder.relative_to(root)): records(Table(spark, str(folder)).read())
+        for folder in folders
+        if folder.name != "stage"
+    }
+
+
 def with_settings(spark, changes):
     """A session like ``spark`` with other settings, which no other test sees."""
     session = spark.newSession()

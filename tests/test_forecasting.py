@@ -8,7 +8,17 @@ from statistics import fmean, stdev
 
 import pytest
 
-from tests.support import assert_same_rows, bar, daily_series, day, frame, records, values
+from tests.support import (
+    assert_same_rows,
+    bar,
+    daily_series,
+    day,
+    frame,
+    hour,
+    hourly_bar,
+    records,
+    values,
+)
 from wickline.forecasting import exponential
 from wickline.forecasting.evaluation import (
     SETTLED_ROWS,
@@ -24,6 +34,7 @@ from wickline.functions.utc import DAY, HOUR
 from wickline.jobs.forecasts import ForecastSettings, build_forecasts, train_model
 from wickline.plans import forecasts, jobs
 from wickline.sources.datasets import read_dataset
+from wickline.sources.views import register_views
 
 OPENS = [10.0, 12.0, 11.0, 11.0, 15.0, 14.0, 18.0, 16.0]
 INTERVAL = ("lower_bound", "forecast", "upper_bound")
@@ -247,6 +258,18 @@ def test_a_stored_model_predicts_another_horizon_without_its_training_rows(spark
     assert values(tables.with_actuals.read(), "asset_pair", "actual") == [("A", None)] * 2
 
 
+def test_a_stored_model_knows_how_it_was_fitted_and_its_training_view_lasts(spark, tmp_path):
+    bars = frame(spark, [hourly_bar("A", at, 1.0, volume_traded=2.0 * at) for at in range(3)])
+    build_forecasts(bars, str(tmp_path), ForecastSettings(Trend(HOUR), target="volume_traded"))
+    assert "hourly_model.training_view" in register_views(spark, str(tmp_path), "hourly_model")
+    more = bars.unionByName(frame(spark, [hourly_bar("B", 0, 1.0, volume_traded=9.0)]))
+    build_forecasts(more, str(tmp_path), ForecastSettings(horizon=2), retrain=False)
+    session = spark.newSession()
+    predicted = session.sql("SELECT ts, round(forecast, 6) AS forecast FROM hourly_model.forecasts")
+    assert values(predicted, "ts", "forecast") == [(hour(3), 6), (hour(4), 8)]
+    assert values(session.table("hourly_model.training_view"), "volume_traded") == [0, 2, 4, 9]
+
+
 @pytest.mark.parametrize("options", [{"horizon": 0}, {"level": 1.0}, {"level": 95}])
 def test_impossible_settings_are_refused_before_any_work(options):
     with pytest.raises(ValueError):

@@ -1,7 +1,6 @@
 """The batch jobs: what they set aside, how they continue, and that they survive a stop."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from tests.support import (
     frame,
     hour,
     hourly_bar,
+    published_tables,
     records,
     response,
     run_sql,
@@ -32,24 +32,15 @@ from wickline.plans.catalog import all_queries, sql_of
 from wickline.schemas import DELIVERED_BAR, GRAINS, RESPONSE, RUN, STAGED_FILE
 from wickline.sources.csv_stage import CsvStage
 from wickline.sources.datasets import read_dataset
+from wickline.sources.partitioning import by_month
 from wickline.sources.responses import parse_responses
-from wickline.sources.table import Table, by_year
+from wickline.sources.table import Table
 
 
 def fail(*args, **kwargs):
     raise RuntimeError("failed for the test")
 
 
-def published_tables(spark, root):
-    """The rows of every Parquet table under ``root``."""
-    folders = [versions.parent for versions in Path(root).rglob("versions")]
-    return {
-        str(folder.relative_to(root)): records(Table(spark, str(folder)).read())
-        for folder in folders
-        if folder.name != "stage"
-    }
-
-
 def test_the_history_load_keeps_what_was_asked_for_and_sets_the_rest_aside(spark, tmp_path):
     asked = [bar("", day(1), 1.0), bar("", hour(50), 2.0), bar("", day(3), 3.0), bar("", None, 4.0)]
     landed = [
@@ -150,7 +141,7 @@ def test_a_failing_pair_is_published_and_named_but_its_snapshots_stand_still(spa
 def test_an_incremental_refresh_equals_a_full_rebuild(spark, tmp_path):
     bars = daily_series("A", [float(at * at % 17) for at in range(900)]) + daily_series("B", [1.0])
     late = [bars.pop(at) for at in (899, 400, 0)]
-    table, rebuilt = (Table(spark, f"{tmp_path}/{name}", by_year("date")) for name in "ab")
+    table, rebuilt = (Table(spark, f"{tmp_path}/{name}", by_month("date")) for name in "ab")
     analytics.create_incremental_table(frame(spark, bars), table)
     analytics.create_incremental_table(frame(spark, bars + late), rebuilt)
     runs = frame(spark, [{RUN: day(901), **row} for row in late], DELIVERED_BAR)

@@ -8,6 +8,7 @@ from wickline.functions.utc import instant
 from wickline.jobs.snapshots import Snapshot, snapshot_bars
 from wickline.schemas import BAR_KEY, DELIVERED_BAR, RUN
 from wickline.sources.datasets import read_dataset
+from wickline.sources.partitioning import by_pair
 
 VALUES = ("time_close", "price_close", "volume_traded")
 
@@ -66,7 +67,8 @@ def test_a_run_without_usable_rows_still_deletes(spark, tmp_path):
 
 @pytest.mark.parametrize("hard_deletes", [False, True])
 def test_single_runs_insert_ignore_update_delete_and_reopen(spark, tmp_path, hard_deletes):
-    snapshot = Snapshot(spark, str(tmp_path), ["asset_pair"], F.col("time_close"), hard_deletes)
+    key, updated_at = ["asset_pair"], F.col("time_close")
+    snapshot = Snapshot(spark, str(tmp_path), key, updated_at, hard_deletes, by_pair(2))
     sources = [
         [("a", 1.0, 1), ("b", 2.0, 1)],
         [("a", 9.0, 1), ("b", 2.0, 1)],

@@ -5,8 +5,25 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, frame, hour, hourly_bar, run_sql, trade, values
-from wickline.functions.utc import HOUR, shift_time
+from tests.support import (
+    assert_same_rows,
+    bar,
+    daily_series,
+    day,
+    frame,
+    hour,
+    hourly_bar,
+    published_tables,
+    response,
+    rows_in,
+    run_sql,
+    trade,
+    values,
+)
+from wickline.functions.utc import EPOCH, HOUR, from_micros, shift_time
+from wickline.jobs.analytics import build_indicators
+from wickline.jobs.daily import run_daily_chain
+from wickline.jobs.loads import daily_table
 from wickline.operators.indicators import hourly_indicators
 from wickline.plans import jobs, streams, streams_sql
 from wickline.schemas import END, START
@@ -14,7 +31,7 @@ from wickline.sources.datasets import read_dataset
 from wickline.streaming import feeds
 from wickline.streaming.bar_tables import InsertOnlyBars, LiveForecasts, LiveIndicators, UpsertBars
 from wickline.streaming.feeds import landing_stream
-from wickline.streaming.responses import FeedHealth, HourlyRefresh
+from wickline.streaming.responses import DailyRefresh, FeedHealth, HourlyRefresh
 from wickline.streaming.trades import ForecastAlerts, LiveHourlyBars, LiveTicker
 
 # Each job with its feed, the stored bars that it starts from, and its final table.
@@ -23,9 +40,11 @@ ORDERLESS_JOBS = {
     InsertOnlyBars: ("daily_batches", [], streams_sql.STREAM_INSERT_ONLY),
     LiveIndicators: ("hourly_batches", ["real_time_data"], streams_sql.STREAM_INDICATORS),
     LiveForecasts: ("daily_batches", ["historical_data"], streams_sql.STREAM_FORECAST_REFRESH),
+    LiveHourlyBars: ("trades", [], streams_sql.STREAM_BARS_HOURLY),
     LiveTicker: ("trades", [], streams_sql.STREAM_LIVE_TICKER),
     ForecastAlerts: ("trades", ["historical_data"], streams_sql.STREAM_FORECAST_ALERTS),
     FeedHealth: ("latest_responses", [], streams_sql.STREAM_FEED_HEALTH),
+    HourlyRefresh: ("latest_responses", ["real_time_data"], streams_sql.STREAM_LATEST_REFRESH),
 }
 
 
@@ -64,7 +83,7 @@ def test_live_bars_and_their_late_trades_survive_stops_and_replays(
     job, trades = LiveHourlyBars(spark, str(tmp_path)), read_dataset(spark, awkward_dir, "trades")
     deliver(job, trades.where(F.col("received_at") <= day(11)))
     land(job, trades.where(F.col("received_at") > day(10)))
-    assert stop_at_every_step(tmp_path, lambda: catch_up(job)) == 4
+    assert stop_at_every_step(tmp_path, lambda: catch_up(job)) == 6
     assert_same_rows(job.result(), run_sql(streams_sql.STREAM_BARS_HOURLY, awkward_dir))
     too_late = """
         SELECT DISTINCT * FROM trades
@@ -112,30 +131,64 @@ def test_rows_without_a_key_are_quarantined_once(spark, tmp_path, stop_at_every_
     assert (job.bars.version(), job.quarantine.version()) == versions
 
 
-def test_live_bars_forget_trade_ids_once_the_wait_is_over(spark, tmp_path):
+def test_a_trade_that_lands_long_after_newer_ones_is_counted_or_set_aside(spark, tmp_path):
     job = LiveHourlyBars(spark, str(tmp_path))
-    land(job, [trade(at, "A", hour(at), 1.0) for at in range(48)] * 2)
-    query = job.start(landing_stream(spark, f"{tmp_path}/landing", job.input_schema))
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-    assert values(job.result(), "trades_count") == [1] * 48
+    deliver(job, [trade(1, "B", hour(6), 1.0), trade(2, "B", day(9), 1.0)])
+    deliver(job, [trade(3, "A", hour(1.5), 2.0), trade(4, "A", hour(-6), 3.0, delay=7 * HOUR)] * 2)
+    assert values(job.result(), "asset_pair", "trades_count") == [("A", 1), ("B", 1), ("B", 1)]
+    assert values(job.too_late.read(), "trade_id") == [4]
+
+
+def watch_reads(table):
+    """A set that collects the partitions which are read from ``table``."""
+    seen, read = set(), table.read
 
+    def watched(partitions=None):
+        seen.update(table.partitions() if partitions is None else partitions)
+        return read(partitions)
 
-def test_live_indicators_stay_exact_while_their_cut_stays_and_moves_both_ways(spark, tmp_path):
-    closes = {at: float(at * at % 23) for at in range(0, 1000, 10)}
+    table.read = watched
+    return seen
+
+
+def test_live_indicators_stay_exact_and_read_only_the_days_near_a_change(spark, tmp_path):
+    closes = {("A", at): float(at * at % 23) for at in range(0, 720, 2)}
+    closes |= {("sparse", at): float(at) for at in (0, 300)}
 
     def bars():
-        return frame(spark, [hourly_bar("A", at, close) for at, close in closes.items()])
-
-    job = LiveIndicators(spark, str(tmp_path), bars())
-    for at, cuts_so_far in [(1000, 1), (950, 1), (850, 2), (1001, 3), (5000, 4)]:
-        closes[at] = 99.0
-        deliver(job, [hourly_bar("A", at, 99.0, run_at=day(300))])
-        assert job.before_cut.version() == cuts_so_far
-    rebuilt = hourly_indicators(bars()).withColumn(START, shift_time(END, -HOUR))
+        return [hourly_bar(pair, at, close) for (pair, at), close in closes.items()]
+
+    job = LiveIndicators(spark, str(tmp_path), frame(spark, bars()))
+    read = watch_reads(job.indicators)
+    steps = [
+        ([("A", 720)], 624, 31),
+        ([("A", 721), ("A", 722), ("sparse", 722), ("A", 615)], 624, 8),
+        ([("A", 630)], 624, 5),
+        ([("A", 900), ("sparse", 900)], 804, 6),
+    ]
+    for changes, cut, most_days in steps:
+        read.clear()
+        closes |= dict.fromkeys(changes, 99.0)
+        deliver(job, [hourly_bar(pair, at, 99.0, run_at=day(300)) for pair, at in changes])
+        assert from_micros(job.before_cut.mark("cut")) == hour(cut)
+        assert len(read) <= most_days
+    rebuilt = hourly_indicators(frame(spark, bars())).withColumn(START, shift_time(END, -HOUR))
     assert_same_rows(job.result(), rebuilt.select(job.result().columns))
 
 
+def test_live_forecasts_touch_only_the_bucket_of_a_pair_that_changes(spark, tmp_path):
+    stored = [row for pair in range(40) for row in daily_series(str(pair), [1.0, 2.0, 3.0])]
+    job = LiveForecasts(spark, str(tmp_path), frame(spark, stored))
+    deliver(job, [{**row, "run_at": day(9), "price_open": 9.0} for row in stored])
+    assert (job.opens.version(), job.forecasts.version()) == (1, 1)
+
+    read, before = watch_reads(job.opens), set(job.forecasts.folders())
+    deliver(job, [bar("7", day(3), 7.0, run_at=day(9))])
+    assert len(read) == 1
+    assert rows_in(set(job.forecasts.folders()) - before) <= rows_in(before) / 4
+    assert values(job.result().where("step = 1"), "forecast") == [4] * 39 + [9]
+
+
 def test_a_replay_takes_more_batches_for_a_larger_feed_and_keeps_their_order(
     spark, tmp_path, monkeypatch
 ):
@@ -181,7 +234,63 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
 
 def test_the_continuous_chain_ends_where_the_daily_job_does(spark, awkward_dir):
     streamed = streams.stream_daily_refresh(spark, awkward_dir)
+    # A single run never snapshots a failing pair, whereas the stream did before it began to fail.
+    as_one_run = F.when(F.col("checks_passed"), F.col("snapshot_rows")).otherwise(0)
     batch = jobs.job_daily(spark, awkward_dir)
-    assert_same_rows(streamed.where("checks_passed"), batch.where("checks_passed"))
-    # A pair that starts to fail in a later batch keeps the versions of the earlier ones.
-    assert_same_rows(streamed.drop("snapshot_rows"), batch.drop("snapshot_rows"))
+    assert_same_rows(streamed.withColumn("snapshot_rows", as_one_run), batch)
+
+
+STORED_DAYS = [
+    *daily_series("fails late", [1.0, 2.0]),
+    *daily_series("has a gap", [4.0, 5.0], first_day=1),
+    *daily_series("quiet", [7.0, 8.0, 9.0]),
+]
+HISTORIES = [
+    response(1, "fails late", day(3), daily_series("", [1.0, 2.0, 3.0])),
+    response(2, "has a gap", day(4), daily_series("", [6.0], first_day=3)),
+    response(3, "fails late", day(5), daily_series("", [None, 5.0], first_day=3)),
+    response(4, "has a gap", day(5), daily_series("", [30.0, 4.0, 5.0, 6.0, 7.0])),
+]
+
+
+def test_the_continuous_chain_stores_the_same_however_it_is_batched_or_stopped(
+    spark, tmp_path, stop_at_every_step
+):
+    stored = frame(spark, STORED_DAYS)
+    whole, parts = (DailyRefresh(spark, f"{tmp_path}/{name}", stored) for name in ("one", "two"))
+    deliver(whole, HISTORIES)
+    deliver(parts, HISTORIES[:1])
+    land(parts, HISTORIES[1:])
+    assert stop_at_every_step(tmp_path, lambda: catch_up(parts)) >= 10
+    expected = published_tables(spark, whole.output)
+    for name, rows in published_tables(spark, parts.output).items():
+        for row in rows + expected[name]:
+            row.pop("batch", None)
+        assert_same_rows(rows, expected[name])
+    assert values(expected["snapshot_moving_avg"], "asset_pair", "opened_run", "ma_7_day") == [
+        *[("fails late", EPOCH, 1), ("fails late", EPOCH, 1.5), ("fails late", day(3), 2)],
+        *[("has a gap", EPOCH, 4), ("has a gap", EPOCH, 4.5), ("has a gap", day(4), 5)],
+        *[("has a gap", day(5), 10.4), ("has a gap", day(5), 30)],
+        *[("quiet", EPOCH, 7), ("quiet", EPOCH, 7.5), ("quiet", EPOCH, 8)],
+    ]
+
+
+def test_the_continuous_chain_equals_a_run_per_response_and_rests_without_new_bars(spark, tmp_path):
+    stored, by_hand = frame(spark, STORED_DAYS), f"{tmp_path}/by hand"
+    table = daily_table(spark, f"{tmp_path}/bars").create_if_absent(stored)
+    build_indicators(stored, by_hand, EPOCH)
+    for landed in HISTORIES[1::2]:
+        responses = frame(spark, [landed], DailyRefresh.input_schema)
+        run_daily_chain(responses, table, by_hand, landed["fetched_at"])
+    job = DailyRefresh(spark, f"{tmp_path}/stream", stored)
+    deliver(job, HISTORIES[1::2])
+    streamed = published_tables(spark, job.output)
+    for name, rows in published_tables(spark, by_hand).items():
+        assert_same_rows(streamed[name], rows)
+
+    def versions():
+        return set(tmp_path.glob("stream/*/versions/*")) - set(tmp_path.glob("*/daily_bars/*/*"))
+
+    before = versions()
+    deliver(job, [HISTORIES[1], response(9, "quiet", day(6), daily_series("", [7.0, 8.0]))])
+    assert versions() == before

@@ -7,12 +7,23 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bar, daily_series, day, final_plan, frame, hour, records, values
-from wickline.runtime import run_together, shared_folder, working_folder
+from tests.support import (
+    bar,
+    daily_series,
+    day,
+    files_read,
+    final_plan,
+    frame,
+    hour,
+    records,
+    values,
+)
+from wickline.runtime import run_together, scratch_tables, shared_folder, working_folder
 from wickline.schemas import BAR, BAR_COLUMNS
 from wickline.sources.csv_stage import CsvStage
 from wickline.sources.files import Files
-from wickline.sources.table import UNDATED, Table, by_day, by_year
+from wickline.sources.partitioning import by_day, by_month
+from wickline.sources.table import UNDATED, Table
 from wickline.sources.views import register_views
 
 
@@ -58,7 +69,7 @@ def test_rewriting_touches_only_the_named_partitions(spark, table):
 
 
 def test_the_partitioning_is_remembered(spark, table):
-    reopened = Table(spark, table.path, by_year())
+    reopened = Table(spark, table.path, by_month())
     rows = frame(spark, [bar("B", hour(47), 1.0), bar("B", None, 1.0)])
     assert reopened.partitions_of(rows) == {"2026-03-02", UNDATED}
     assert reopened.partitions_since(hour(47)) == {"2026-03-02", "2026-03-03"}
@@ -105,15 +116,27 @@ def test_a_table_object_sees_what_others_publish(spark, table):
     assert (table.version(), table.read().count()) == (3, 16)
 
 
-def test_views_show_tables_as_they_were_registered(spark, table, tmp_path):
+def test_a_path_is_never_taken_for_a_pattern(spark, tmp_path):
+    folder = f"{tmp_path}/run[1] {{a,b}}*?"
+    table = Table(spark, f"{folder}/bars", by_day())
+    table.append(frame(spark, daily_series("A", [1.0, 2.0])), receipts=spark.range(1)).compact()
+    assert closes(Table(spark, table.path).read()) == [1, 2]
+    assert table.receipts(spark.range(1).schema).count() == 1
+    assert register_views(spark, folder, "brackets") == ["brackets.bars"]
+    assert closes(spark.table("brackets.bars")) == [1, 2]
+
+
+def test_views_follow_their_tables_and_let_spark_skip_partitions(spark, table, tmp_path):
     Table(spark, str(tmp_path / "empty")).create_if_absent(BAR)
     CsvStage(spark, str(tmp_path / "export")).replace(table.read())
     assert register_views(spark, str(tmp_path), "market") == ["market.bars", "market.empty"]
-    assert spark.table("market.empty").dtypes == spark.table("market.bars").dtypes
-    table.rewrite({UNDATED}, frame(spark, [bar("B", day(0), 9.0)]))
+    assert spark.table("market.empty").dtypes == spark.table("market.bars").dtypes[:-1]
     assert closes(spark.table("market.bars")) == [1, 2, 3, 4]
-    register_views(spark, str(tmp_path), "market")
+    Table(spark, table.path).rewrite({UNDATED}, frame(spark, [bar("B", day(0), 9.0)]))
     assert closes(spark.table("market.bars")) == [1, 2, 3, 9]
+    recent = spark.sql("SELECT * FROM market.bars WHERE partition_start >= '2026-03-03'")
+    assert closes(recent) == [3]
+    assert (files_read(recent), files_read(spark.table("market.bars"))) == (1, 4)
 
 
 def test_csv_files_load_back_bit_for_bit(spark, tmp_path):
@@ -157,6 +180,15 @@ def test_working_folders_are_new_and_inside_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_scratch_tables_are_removed_and_nothing_else_is(spark):
+    other = Path(working_folder(spark, "other"))
+    other.mkdir(parents=True)
+    with scratch_tables(spark) as store:
+        (file,) = store(spark.range(3).coalesce(1), "test").inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert other.exists() and not Path(file.removeprefix("file:")).parents[1].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -17,7 +17,8 @@ from wickline.schemas import BAR, DELIVERED_BAR, RESPONSE, RUN, STAGED_FILE, TRA
 from wickline.sources.csv_stage import CsvStage
 from wickline.sources.datasets import read_input
 from wickline.sources.landing import read_response_files, read_staged_csv_files
-from wickline.sources.table import Table, by_year, no_rows
+from wickline.sources.partitioning import by_month
+from wickline.sources.table import Table, no_rows
 from wickline.sources.views import register_views
 from wickline.streaming.base import StreamingJob
 from wickline.streaming.feeds import landing_stream, raw_response_stream
@@ -150,7 +151,7 @@ def check_indicators(spark: SparkSession, args: Namespace) -> int:
 @command("bars", "runs", "table")
 def refresh_indicators(spark: SparkSession, args: Namespace) -> None:
     """Update only the averages and volatilities that new dates change; built from --bars first."""
-    table = Table(spark, args.table, by_year("date"))
+    table = Table(spark, args.table, by_month("date"))
     analytics.create_incremental_table(read_input(spark, args.bars, BAR), table)
     analytics.refresh_incrementally(read_input(spark, args.runs, DELIVERED_BAR), table)
 
@@ -269,7 +270,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 @command("database", "statement", "save-as")
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Register published tables as views in the catalog, and optionally run SQL on them."""
+    """Keep published tables in the catalog from now on, and optionally run SQL on them."""
     for database, folder in args.database:
         register_views(spark, folder, database)
     if args.statement:

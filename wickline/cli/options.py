@@ -52,7 +52,7 @@ OPTIONS = {
     "horizon": {"type": int, "default": DAILY_OPENS.horizon, "help": "steps to forecast"},
     "level": {"type": float, "default": DAILY_OPENS.level, "help": "coverage of the intervals"},
     "on-error": {"choices": ("skip", "abort"), "default": "skip", "help": "for unfittable series"},
-    "stored-model": {"action": "store_true", "help": "predict without training again"},
+    "stored-model": {"action": "store_true", "help": "predict with the model as it was fitted"},
     "exchanges": {"nargs": "+", "default": (), "help": "only pairs on these, or in --coins"},
     "coins": {"nargs": "+", "default": (), "help": "only pairs in these, or on --exchanges"},
     "first-date": {"type": date.fromisoformat, "help": "the first date to chart"},

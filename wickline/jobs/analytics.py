@@ -6,16 +6,18 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.utc import DAY, latest_time, to_micros
 from wickline.jobs.loads import daily_table
 from wickline.jobs.maintenance import upsert
-from wickline.jobs.snapshots import LAST_RUN, Snapshot, later_runs, model_snapshot
+from wickline.jobs.receipts import LAST_RUN, later_runs, row_receipts, set_aside_late_runs
+from wickline.jobs.scope import WHOLE_TABLES, Scope
+from wickline.jobs.snapshots import Snapshot, model_snapshot
 from wickline.operators.bars import bars_from_trades
 from wickline.operators.checks import CHECKS, find_failures, summarize_failures
-from wickline.operators.incremental import recompute_affected
+from wickline.operators.incremental import as_first_published, recompute_affected
 from wickline.operators.indicators import (
     MODEL_KEY,
     MODELS,
@@ -25,10 +27,12 @@ from wickline.operators.indicators import (
     with_moving_averages,
 )
 from wickline.operators.keyed import lookup, present
+from wickline.operators.merge import replace_overlap
 from wickline.operators.prices import daily_closes, daily_prices, priced_bars
 from wickline.operators.series import pair_window
 from wickline.runtime import cached, materialize, run_together
 from wickline.schemas import CLOSE, PAIR, RUN
+from wickline.sources.partitioning import Partitioning
 from wickline.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -74,17 +78,17 @@ class IndicatorTables:
         """One of the tables named in ``MODELS``."""
         return Table(self.spark, f"{self.output}/{model}")
 
-    def snapshot(self, model: str) -> Snapshot:
-        """The history of one of the tables."""
-        return model_snapshot(self.spark, f"{self.output}/snapshot_{model}")
+    def snapshot(self, model: str, partitioning: Partitioning | None = None) -> Snapshot:
+        """The history of one of the tables. ``partitioning`` matters only for its first run."""
+        return model_snapshot(self.spark, f"{self.output}/snapshot_{model}", partitioning)
 
-    def read(self) -> dict[str, DataFrame]:
+    def read(self, scope: Scope = WHOLE_TABLES) -> dict[str, DataFrame]:
         """All four tables by name."""
-        return {model: self.table(model).read() for model in MODELS}
+        return {model: scope.read(self.table(model)) for model in MODELS}
 
-    def replace(self, models: Mapping[str, DataFrame]) -> None:
+    def replace(self, models: Mapping[str, DataFrame], scope: Scope = WHOLE_TABLES) -> None:
         """Replace the named tables, side by side."""
-        writes = [partial(self.table(model).replace, rows) for model, rows in models.items()]
+        writes = [partial(scope.replace, self.table(model), rows) for model, rows in models.items()]
         run_together(self.spark, *writes)
 
 
@@ -98,11 +102,13 @@ def side_by_side(*models: DataFrame) -> DataFrame:
     return reduce(add, models)
 
 
-def run_checks(spark: SparkSession, models: Mapping[str, DataFrame], output: str) -> QualityReport:
+def run_checks(
+    spark: SparkSession, models: Mapping[str, DataFrame], output: str, scope: Scope = WHOLE_TABLES
+) -> QualityReport:
     """Run every declared check on ``models``, whether or not others fail, and store the results."""
     report = QualityReport(spark, output)
-    failures = report.failures.replace(find_failures(models)).read()
-    results = report.results.replace(summarize_failures(failures)).read()
+    scope.replace(report.failures, find_failures(models))
+    results = report.results.replace(summarize_failures(report.failures.read())).read()
     for failed in results.where(~F.col("passed")).drop("passed").collect():
         log.warning("the check of %s.%s for %s has %d failures", *failed)
     return report
@@ -116,12 +122,10 @@ def build_indicators(bars: DataFrame, output: str, run_at: datetime) -> Indicato
     """
     spark = bars.sparkSession
     tables = IndicatorTables(spark, output)
-    # The tables' rows stay grouped by pair in the cache, so the checks need not shuffle them.
     with cached(daily_indicators(bars), eager=True) as indicators:
         models = indicator_models(indicators)
-        _, report = run_together(
-            spark, lambda: tables.replace(models), lambda: run_checks(spark, models, output)
-        )
+        tables.replace(models)
+        report = run_checks(spark, tables.read(), output)
         snapshots = [
             partial(tables.snapshot(model).record, rows, run_at, frozen=report.failures.read())
             for model, rows in models.items()
@@ -130,6 +134,30 @@ def build_indicators(bars: DataFrame, output: str, run_at: datetime) -> Indicato
     return tables
 
 
+def extend_indicators(bars: DataFrame, turn: Column, output: str, scope: Scope) -> IndicatorTables:
+    """The analytics build for the pairs in ``scope``, as if it had run after each of many loads.
+
+    ``bars`` are all the bars of those pairs, each with the ``run_at`` of the load that added it,
+    and ``turn`` orders the loads. Bars are only ever added, so no version closes.
+    """
+    spark = bars.sparkSession
+    tables = IndicatorTables(spark, output)
+    with cached(daily_indicators(bars), eager=True) as indicators:
+        tables.replace(indicator_models(indicators), scope)
+    _, published = run_together(
+        spark,
+        lambda: run_checks(spark, tables.read(scope), output, scope),
+        lambda: materialize(as_first_published(bars, turn), "first-published"),
+    )
+
+    def snapshot(model: str) -> None:
+        sources = published.select(*MODEL_KEY, *MODELS[model], RUN)
+        tables.snapshot(model, scope.partitioning).open_unseen(sources, scope)
+
+    run_together(spark, *[partial(snapshot, model) for model in MODELS])
+    return tables
+
+
 def indicators_from_trades(trades: DataFrame, output: str) -> IndicatorTables:
     """Store the daily bars of raw trades at ``<output>/daily_bars``, and their indicators."""
     tables = IndicatorTables(trades.sparkSession, output)
@@ -151,6 +179,7 @@ def refresh_incrementally(runs: DataFrame, table: Table) -> DataFrame:
     """Upsert and return the averages and volatilities that the new dates in ``runs`` change.
 
     A new date takes its close from its earliest run. The table ends up equal to a full rebuild.
+    New dates are appended, and only the partitions in which a stored row changes are rewritten.
     """
     stored = table.read().select(*MODEL_KEY, CLOSE)
     first_close = F.min_by(CLOSE, F.struct(RUN, -F.col(CLOSE))).alias(CLOSE)
@@ -158,7 +187,9 @@ def refresh_incrementally(runs: DataFrame, table: Table) -> DataFrame:
     with cached(delivered.join(stored, list(MODEL_KEY), "left_anti"), eager=True) as new:
         affected = recompute_affected(stored, new, "date", [CLOSE], with_indicators)
         affected = materialize(affected.select(*MODEL_KEY, "is_new", *_REFRESHED), "affected")
-    upsert(table, affected.drop("is_new"), MODEL_KEY)
+    outdated = table.partitions_of(affected.where(~F.col("is_new")))
+    rows = replace_overlap(table.read(outdated), affected.drop("is_new"), MODEL_KEY)
+    table.rewrite(outdated, rows)
     return affected
 
 
@@ -166,8 +197,10 @@ def publish_checked_averages(runs: DataFrame, published: Table, failure_log: Tab
     """Publish each pair's moving averages from its last run that passes the checks.
 
     A failing or absent pair keeps what it had. Failures are logged by run, pair and check.
-    Averages are computed only for the rebuilds that end up published.
+    Averages are computed only for the rebuilds that end up published. Rows that land after their
+    run was judged go to ``late_run_quarantine``.
     """
+    set_aside_late_runs(runs, published)
     pending = later_runs(runs, published)
     last_run = latest_time(pending, RUN)
     if last_run is None and published.exists():
@@ -185,4 +218,4 @@ def publish_checked_averages(runs: DataFrame, published: Table, failure_log: Tab
     averages = with_moving_averages(chosen, pair_window("date")).select(
         *MODEL_KEY, *MODELS["moving_avg"], F.col(RUN).alias("published_run")
     )
-    return upsert(published, averages, [PAIR], marks)
+    return upsert(published, averages, [PAIR], marks=marks, receipts=row_receipts(pending, RUN))

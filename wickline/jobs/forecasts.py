@@ -1,13 +1,14 @@
 """Training forecasting models, storing them, and publishing what they predict."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.forecasting.direction import direction_examples, fit_direction, score_direction
 from wickline.forecasting.evaluation import accuracy
-from wickline.forecasting.methods import Method, Momentum
+from wickline.forecasting.methods import METHODS, Method, Momentum
 from wickline.forecasting.model import (
     HORIZON,
     LEVEL,
@@ -25,11 +26,12 @@ from wickline.forecasting.training import (
     skipped_series,
     training_view,
 )
-from wickline.functions.utc import instant, latest_time, utc_date
+from wickline.functions.utc import instant, latest_time, micros, utc_date
+from wickline.jobs.scope import WHOLE_TABLES, Scope
 from wickline.operators.prices import daily_closes, priced_bars
 from wickline.runtime import materialize, run_together
-from wickline.schemas import END
-from wickline.sources.table import Table
+from wickline.schemas import END, PAIR, START
+from wickline.sources.table import DERIVED_VIEWS, Table
 
 TRAINING_VIEW = "training_view"
 
@@ -62,9 +64,18 @@ class ForecastTables:
         self.forecasts = Table(spark, f"{output}/forecasts")
         self.with_actuals = Table(spark, f"{output}/actuals_with_forecast")
 
+    def as_fitted(self, settings: ForecastSettings) -> ForecastSettings:
+        """``settings`` with the method, period and target that the stored model was fitted with."""
+        fit = self.model.properties()
+        method = METHODS[fit["method"]](timedelta(microseconds=fit["period_micros"]))
+        return replace(settings, method=method, target=fit["target"])
+
 
 def train_model(
-    bars: DataFrame, output: str, settings: ForecastSettings = DAILY_OPENS
+    bars: DataFrame,
+    output: str,
+    settings: ForecastSettings = DAILY_OPENS,
+    scope: Scope = WHOLE_TABLES,
 ) -> ForecastTables:
     """Replace the model, its held-out metrics and the list of skipped pairs, from one fit.
 
@@ -81,33 +92,46 @@ def train_model(
     skipped = skipped_series(training, model, target)
     skip_or_abort(skipped, settings.on_error)
     metrics = accuracy(with_prediction(held_out_steps(trials), method, settings.level))
+    fit = {"method": method.name, "period_micros": micros(method.period), "target": target}
     run_together(
         bars.sparkSession,
-        lambda: tables.model.replace(model),
-        lambda: tables.metrics.replace(metrics),
-        lambda: tables.skipped.replace(skipped),
+        lambda: scope.replace(tables.model, model, fit),
+        lambda: scope.replace(tables.metrics, metrics),
+        lambda: scope.replace(tables.skipped, skipped),
     )
     return tables
 
 
-def publish_forecasts(tables: ForecastTables, settings: ForecastSettings = DAILY_OPENS) -> Table:
-    """Replace the forecasts by those of the stored model, whose method ``settings`` must name."""
-    forecasts = predict(tables.model.read(), settings.method, settings.horizon, settings.level)
-    return tables.forecasts.replace(forecasts)
+def publish_forecasts(
+    tables: ForecastTables, settings: ForecastSettings = DAILY_OPENS, scope: Scope = WHOLE_TABLES
+) -> Table:
+    """Replace the forecasts by the stored model's, at the horizon and level of ``settings``."""
+    model, method = scope.read(tables.model), tables.as_fitted(settings).method
+    scope.replace(tables.forecasts, predict(model, method, settings.horizon, settings.level))
+    return tables.forecasts
 
 
 def build_forecasts(
-    bars: DataFrame, output: str, settings: ForecastSettings = DAILY_OPENS, *, retrain: bool = True
+    bars: DataFrame,
+    output: str,
+    settings: ForecastSettings = DAILY_OPENS,
+    *,
+    retrain: bool = True,
+    scope: Scope = WHOLE_TABLES,
 ) -> ForecastTables:
     """The forecast job: train and predict, then stack the forecasts on all actuals for charts.
 
-    Without ``retrain`` the stored model is used, for instance for another horizon or level.
+    Without ``retrain`` the stored model is used as it was fitted, for instance for another horizon
+    or level. Wherever the stacked table is shown in the catalog, so is ``training_view``.
     """
     if retrain:
-        train_model(bars, output, settings)
+        train_model(bars, output, settings, scope)
     tables = ForecastTables(bars.sparkSession, output)
-    forecasts = publish_forecasts(tables, settings).read()
-    tables.with_actuals.replace(actuals_with_forecast(bars, forecasts, settings.target))
+    target = tables.as_fitted(settings).target
+    forecasts = scope.read(publish_forecasts(tables, settings, scope))
+    training = f"SELECT {START}, actual AS {target}, {PAIR} FROM rows WHERE forecast IS NULL"
+    views = {DERIVED_VIEWS: {TRAINING_VIEW: training}}
+    scope.replace(tables.with_actuals, actuals_with_forecast(bars, forecasts, target), views)
     return tables
 
 

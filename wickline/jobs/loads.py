@@ -13,29 +13,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.utc import earlier_by, earliest_time
+from wickline.functions.utc import earlier_by, earliest_time, instant
 from wickline.jobs.extracts import refused_files, through_stage
-from wickline.jobs.maintenance import insert_deliveries, unapplied, upsert_deliveries
+from wickline.jobs.maintenance import insert_deliveries, upsert_deliveries
+from wickline.jobs.receipts import unapplied
 from wickline.operators import merge
 from wickline.operators.selection import LOOKBACK_DAYS, requested_history
 from wickline.runtime import cached, run_together
-from wickline.schemas import BAR, BAR_COLUMNS, START
+from wickline.schemas import BAR, PAIR, START
 from wickline.sources import staged_files
 from wickline.sources.csv_stage import CsvStage
+from wickline.sources.partitioning import by_day, by_month
 from wickline.sources.responses import (
     ARRIVAL,
     parse_responses,
     unusable_responses,
     usable_responses,
 )
-from wickline.sources.table import Table, by_day, by_year
+from wickline.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
 def daily_table(spark: SparkSession, path: str) -> Table:
     """A table of daily bars."""
-    return Table(spark, path, by_year())
+    return Table(spark, path, by_month())
 
 
 def hourly_table(spark: SparkSession, path: str) -> Table:
@@ -73,19 +75,24 @@ def _load_responses(responses: DataFrame, table: Table, apply: Callable[[DataFra
         )
 
 
-def load_history(responses: DataFrame, table: Table, lookback_days: int = LOOKBACK_DAYS) -> Table:
+def load_history(
+    responses: DataFrame, table: Table, lookback_days: int = LOOKBACK_DAYS, **labels: str
+) -> Table:
     """The daily load: add the bars of history responses whose pair and day the table lacks.
 
     Stored bars never change, so corrections are ignored. Each response repeats years of known
     bars; these are dropped first, and only the rest pass through the compressed CSV stage.
+    If the table has such columns, a bar also gets its response's time and id, and ``labels``.
     """
     stage = CsvStage(table.spark, f"{table.path}/stage", compressed=True, date_only=[START])
 
     def merge_bars(usable: DataFrame) -> None:
         bars = requested_history(usable, lookback_days)
         stored = table.read(table.partitions_of(bars))
-        unseen = merge.unseen_deliveries(stored, bars, ARRIVAL).select(*BAR_COLUMNS)
-        table.append(through_stage(stage, unseen), receipts=usable.select(*ARRIVAL))
+        unseen = merge.unseen_deliveries(stored, bars, ARRIVAL)
+        labelled = unseen.withColumns({name: F.lit(label) for name, label in labels.items()})
+        staged = through_stage(stage, labelled.select(stored.columns))
+        table.append(staged, receipts=usable.select(*ARRIVAL))
 
     _load_responses(responses, table, merge_bars)
     return table
@@ -98,7 +105,8 @@ def refresh_latest(
 
     A poll first purges its pair's bars of the last ``purge``, which may be unfinished. A purged
     bar that is not delivered again stays lost; ``purge=None`` switches that off. Rejected and empty
-    polls change nothing.
+    polls change nothing. Polls may land in any order: a poll's receipt holds its bars, so that
+    those which overtook a late one can be applied again after it.
     """
     stage = CsvStage(table.spark, f"{table.path}/stage")
 
@@ -107,6 +115,11 @@ def refresh_latest(
         if first_poll is None:
             log.warning("no new poll has any bars; %s stays as it is", table.path)
             return
+        polls = receipts = polls.select(*ARRIVAL, PAIR, "bars")
+        if (applied := table.receipts(receipts.schema)) is not None:
+            recent = applied.where(F.col("fetched_at") >= instant(first_poll))
+            if not recent.isEmpty():
+                polls = polls.unionByName(merge.overtaking_polls(recent, polls))
         batch = through_stage(stage, merge.surviving_polled_bars(polls, purge))
         touched = table.partitions_of(batch)
         if purge is None:
@@ -115,7 +128,7 @@ def refresh_latest(
             touched |= table.partitions_since(earlier_by(first_poll, purge))
             stored = merge.purge_polled_pairs(table.read(touched), polls, purge)
         rows = merge.replace_overlap(stored, batch)
-        table.rewrite(touched, rows, receipts=polls.select(*ARRIVAL))
+        table.rewrite(touched, rows, receipts=receipts)
 
     _load_responses(responses, table, apply_polls)
     return table

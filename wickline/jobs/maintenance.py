@@ -4,44 +4,35 @@ Each change is published as a whole, and reads and rewrites only the partitions
 For that, a table's partitioning column must be part of the key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.utc import earlier_by, earliest_time, instant
+from wickline.functions.utc import DAY, earlier_by, earliest_time, instant
+from wickline.jobs.receipts import row_receipts, unapplied_rows
 from wickline.operators import merge
-from wickline.operators.keyed import not_matching, present, union_all
+from wickline.operators.audits import with_harm
+from wickline.operators.keyed import not_matching, present
 from wickline.operators.repair import with_removal_reason
-from wickline.runtime import cached
+from wickline.runtime import cached, materialize
 from wickline.schemas import BAR_KEY
 from wickline.sources.table import Table
 
 
-def unapplied(deliveries: DataFrame, arrival: Sequence[str], *tables: Table) -> DataFrame:
-    """The deliveries for which none of ``tables`` holds a receipt.
-
-    The ``arrival`` columns identify a delivery, starting with its time. Receipts older than all
-    of the deliveries are not compared, so the cost does not grow with the age of a table.
-    """
-    schema, time = deliveries.select(*arrival).schema, arrival[0]
-    receipts = [found for table in tables if (found := table.receipts(schema)) is not None]
-    if not receipts:
-        return deliveries
-    applied = union_all(*receipts).where(F.col(time) >= instant(earliest_time(deliveries, time)))
-    return deliveries.join(applied, list(arrival), "left_anti").select(deliveries.columns)
-
-
 def insert_deliveries(table: Table, deliveries: DataFrame, arrival: Sequence[str]) -> Table:
     """Insert the bars whose key the table lacks, delivery by delivery; never update any.
 
-    Rows with the same ``arrival`` form a delivery. It must be complete, as it is applied once.
+    Rows with the same ``arrival`` form a delivery. One that lands late, or the rest of one that
+    lands in parts, still adds the keys that are missing by then.
     """
-    pending = unapplied(deliveries, arrival, table)
+    pending = unapplied_rows(deliveries, arrival, table)
     stored = table.read(table.partitions_of(pending))
     unseen = merge.unseen_deliveries(stored, pending, arrival).select(stored.columns)
-    return table.append(unseen, receipts=pending.select(*arrival))
+    return table.append(unseen, receipts=row_receipts(pending, *arrival))
 
 
 def upsert_deliveries(
@@ -49,42 +40,57 @@ def upsert_deliveries(
 ) -> Table:
     """Delete the bars that a delivery overlaps and append all of it, delivery by delivery.
 
-    Rows with the same ``arrival`` form a delivery. It must be complete, as it is applied once.
+    Rows with the same ``arrival`` form a delivery. Deliveries may land in any order and in parts:
+    each key ends with the rows of the last delivery that has it.
     """
-    pending = unapplied(deliveries, arrival, table)
+    pending = unapplied_rows(deliveries, arrival, table)
+    receipts = row_receipts(pending, *arrival, *key)
+    replacing, added = pending, merge.last_deliveries(pending, arrival, key)
+    if (applied := table.receipts(receipts.schema)) is not None:
+        rivals = applied.where(F.col(arrival[0]) >= instant(earliest_time(pending, arrival[0])))
+        replacing, added = merge.against_applied(added, rivals, arrival, key)
     touched = table.partitions_of(pending)
-    kept = not_matching(table.read(touched), pending, key)
-    rows = kept.unionByName(merge.last_deliveries(pending, arrival, key).select(kept.columns))
-    return table.rewrite(touched, rows, receipts=pending.select(*arrival))
+    kept = not_matching(table.read(touched), replacing, key)
+    return table.rewrite(touched, kept.unionByName(added.select(kept.columns)), receipts=receipts)
 
 
-def upsert(
-    table: Table, batch: DataFrame, key: Sequence[str], marks: Mapping[str, int] | None = None
-) -> Table:
+def upsert(table: Table, batch: DataFrame, key: Sequence[str], **progress: Any) -> Table:
     """Replace the stored rows that have a key of ``batch`` by the batch."""
     if not table.exists():
-        return table.replace(batch, marks=marks)
+        return table.replace(batch, **progress)
     with cached(batch):
         touched = table.partitions_of(batch)
-        if touched or marks:
+        if touched or progress:
             rows = merge.replace_overlap(table.read(touched), batch, key)
-            table.rewrite(touched, rows, marks=marks)
+            table.rewrite(touched, rows, **progress)
     return table
 
 
+@contextmanager
+def improving(
+    table: Table, batch: DataFrame, key: Sequence[str], rank: Column
+) -> Iterator[DataFrame]:
+    """The rows that ``keep_best`` would take from ``batch``, stored once the block succeeds."""
+    stored = table.read(table.partitions_of(batch))
+    with cached(merge.improvements(stored, batch, key, rank)) as marked:
+        better = marked.drop("displaces")
+        total, displacing = marked.agg(F.count("*"), F.count_if("displaces")).first()
+        yield better
+        if displacing:
+            outdated = table.partitions_of(marked.where("displaces"))
+            table.rewrite(outdated, merge.replace_overlap(table.read(outdated), better, key))
+        elif total:
+            table.append(better)
+
+
 def keep_best(table: Table, batch: DataFrame, key: Sequence[str], rank: Column) -> Table:
     """Keep each key's highest ranking row, whether it is stored or in ``batch``.
 
     The order of batches is irrelevant and repeating one changes nothing. New keys are appended; a
     partition is rewritten only if one of its rows is displaced.
     """
-    touched = table.partitions_of(batch)
-    if not touched:
+    with improving(table, batch, key, rank):
         return table
-    with cached(merge.improvements(table.read(touched), batch, key, rank)) as better:
-        outdated = table.partitions_of(better.where("displaces"))
-        rows = merge.replace_overlap(table.read(outdated), better.drop("displaces"), key)
-        return table.rewrite(outdated, rows)
 
 
 def purge_recent(table: Table, as_of: datetime, span: timedelta = merge.PROVISIONAL) -> Table:
@@ -93,10 +99,21 @@ def purge_recent(table: Table, as_of: datetime, span: timedelta = merge.PROVISIO
     return table.rewrite(recent, merge.purge_provisional(table.read(recent), instant(as_of), span))
 
 
+def refused_corrections(table: Table) -> Table:
+    """The latest correction of each bar that ``apply_corrections`` refused, with the ``reason``."""
+    return Table(table.spark, f"{table.path}/refused_corrections")
+
+
 def apply_corrections(table: Table, runs: DataFrame) -> Table:
-    """Replace the stored daily bars that the source has corrected, which no daily load does."""
-    corrected = merge.corrected_bars(table.read(table.partitions_of(runs)), runs)
-    return upsert(table, corrected, BAR_KEY)
+    """Replace the stored daily bars that the source has corrected, which no daily load does.
+
+    A delivery that would make its bar worse is quarantined instead, so a pair that passes the
+    checks still does afterwards.
+    """
+    stored = table.read(table.partitions_of(runs))
+    vetted = materialize(with_harm(merge.corrected_bars(stored, runs), stored, DAY), "corrections")
+    upsert(refused_corrections(table), vetted.where(present("reason")), BAR_KEY)
+    return upsert(table, vetted.where(F.col("reason").isNull()).drop("reason"), BAR_KEY)
 
 
 def repair_history(bars: DataFrame, repaired: Table, quarantine: Table) -> Table:

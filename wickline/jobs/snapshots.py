@@ -1,14 +1,16 @@
 """Stored type-2 snapshots that successive runs continue."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.utc import instant, to_micros, utc_midnight
+from wickline.jobs.receipts import LAST_RUN, later_runs, row_receipts, set_aside_late_runs
+from wickline.jobs.scope import Scope
 from wickline.operators.balance import greatest_per_time
 from wickline.operators.indicators import (
     MODEL_KEY,
@@ -28,24 +30,17 @@ from wickline.operators.versions import (
 )
 from wickline.runtime import cached
 from wickline.schemas import BAR_KEY, CLOSE, PAIR, RUN, VOLUME
-from wickline.sources.table import UNDATED, Table, by_year
-
-LAST_RUN = "last_run"
-
-
-def later_runs(deliveries: DataFrame, table: Table) -> DataFrame:
-    """The rows of the runs after the last one that ``table`` has recorded."""
-    last_run = table.mark(LAST_RUN)
-    if last_run is None:
-        return deliveries
-    return deliveries.where(F.col(RUN) > F.timestamp_micros(F.lit(last_run)))
+from wickline.sources.partitioning import Partitioning, by_month
+from wickline.sources.table import UNDATED, Table
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """The history of rows identified by ``key`` and revised when ``updated_at`` advances.
 
-    Open versions have a partition to themselves, so a run never reads or rewrites closed ones.
+    Open versions follow ``partitioning``, which must be by a column of the key, and closed ones
+    are appended to a partition of their own. So a run never reads closed versions, and rewrites
+    only the partitions in which one closes.
     """
 
     spark: SparkSession
@@ -53,11 +48,12 @@ class Snapshot:
     key: Sequence[str]
     updated_at: Column
     hard_deletes: bool
+    partitioning: Partitioning
 
     @property
     def table(self) -> Table:
         """The stored versions."""
-        return Table(self.spark, self.path, by_year("valid_to"))
+        return Table(self.spark, self.path, replace(self.partitioning, unless="valid_to"))
 
     def versions(self) -> DataFrame:
         """Every version with its ``scd_id``, opening run, validity and reason for closing."""
@@ -65,7 +61,7 @@ class Snapshot:
 
     def open_versions(self) -> DataFrame:
         """The current version of each key."""
-        return self.table.read([UNDATED])
+        return self.table.read(self.table.partitions() - {UNDATED})
 
     def as_of(self, moment: datetime) -> DataFrame:
         """The versions that were open after the last run up to ``moment``."""
@@ -99,28 +95,51 @@ class Snapshot:
             news = deliveries.join(changed, list(self.key), "left_semi")
             if closing:
                 outdated = current.join(changed, list(self.key), "left_semi")
-                kept = current.join(changed, list(self.key), "left_anti")
-                versions = kept.unionByName(self._advance(outdated, news, run_at))
-                self.table.rewrite([UNDATED], versions)
+                self._publish(self._advance(outdated, news, run_at), changed.where("closes"))
             elif total:
                 self.table.append(as_open_versions(news))
         return self
 
+    def open_unseen(self, sources: DataFrame, scope: Scope) -> Self:
+        """Open a version, as of its ``run_at``, for each row whose key has none in ``scope``."""
+        versions = as_open_versions(self._as_deliveries(sources))
+        if self.table.exists():
+            known = scope.read(self.table).where(F.col("valid_to").isNull())
+            versions = versions.join(known, list(self.key), "left_anti")
+        self.table.append(versions)
+        return self
+
     def record_runs(self, sources: DataFrame, feed: DataFrame) -> Self:
         """Record every run of ``feed`` after the last one recorded, all in one pass.
 
         ``sources`` has one row per key and ``run_at``. The runs are taken from the raw ``feed``,
-        because one that contributes no source row still deletes.
+        because one that contributes no source row still deletes. Unseen rows of runs up to the last
+        one recorded go to ``late_run_quarantine``.
         """
-        calendar = run_calendar(later_runs(feed, self.table))
+        set_aside_late_runs(feed, self.table)
+        pending = later_runs(feed, self.table)
+        calendar = run_calendar(pending)
         linked = calendar.attach(later_runs(sources, self.table)).drop("run_number")
         deliveries = self._as_deliveries(linked)
         self.table.create_if_absent(as_open_versions(deliveries).schema)
-        if calendar.count:
-            versions = self._advance(self.open_versions(), deliveries, calendar.first)
-            self.table.rewrite([UNDATED], versions, marks={LAST_RUN: to_micros(calendar.last)})
+        if not calendar.count:
+            return self
+        versions = self._advance(self.open_versions(), deliveries, calendar.first)
+        marks, receipts = {LAST_RUN: to_micros(calendar.last)}, row_receipts(pending, RUN)
+        if not self.table.partitions():
+            self.table.append(versions, marks=marks, receipts=receipts)
+            return self
+        was_stored = F.col("opened_run") < instant(calendar.first)
+        with cached(versions.where(~was_stored | present("valid_to"))) as changed:
+            self._publish(changed, changed.where(was_stored), marks=marks, receipts=receipts)
         return self
 
+    def _publish(self, versions: DataFrame, closing: DataFrame, **progress: Any) -> None:
+        """Add ``versions`` in place of the open versions of the keys in ``closing``."""
+        touched = self.table.partitions_of(closing.select(*self.key))
+        kept = self.table.read(touched).join(closing, list(self.key), "left_anti")
+        self.table.rewrite(touched, kept.unionByName(versions), **progress)
+
     def _as_deliveries(self, rows: DataFrame) -> DataFrame:
         keyed = rows.where(present(*self.key))
         return keyed.withColumnRenamed(RUN, "opened_run").withColumn("valid_from", self.updated_at)
@@ -142,17 +161,21 @@ def snapshot_bars(runs: DataFrame, path: str, *, hard_deletes: bool) -> Snapshot
     """
     usable = runs.where(present(*BAR_KEY, "time_close"))
     sources = greatest_per_time(usable, BAR_KEY, [RUN], ["time_close", CLOSE, VOLUME])
-    snapshot = Snapshot(runs.sparkSession, path, BAR_KEY, F.col("time_close"), hard_deletes)
+    spark = runs.sparkSession
+    snapshot = Snapshot(spark, path, BAR_KEY, F.col("time_close"), hard_deletes, by_month())
     return snapshot.record_runs(sources, runs)
 
 
-def model_snapshot(spark: SparkSession, path: str) -> Snapshot:
+def model_snapshot(
+    spark: SparkSession, path: str, partitioning: Partitioning | None = None
+) -> Snapshot:
     """The snapshot of an indicator table.
 
     A row's date is also its update time, so new, vanished and returning dates are recorded while
     revised values are not: a version shows what was first published for its date.
     """
-    return Snapshot(spark, path, MODEL_KEY, utc_midnight("date"), hard_deletes=True)
+    layout, updated_at = partitioning or by_month("date"), utc_midnight("date")
+    return Snapshot(spark, path, MODEL_KEY, updated_at, hard_deletes=True, partitioning=layout)
 
 
 def snapshot_rebuilds(runs: DataFrame, model: str, path: str) -> Snapshot:

@@ -29,26 +29,52 @@ from wickline.sources.responses import ARRIVAL, EMPTY, OK
 _VOLUME_TOLERANCE = 1e-9
 
 
-def broken_rules(bars: DataFrame, period: timedelta) -> DataFrame:
-    """One row per bar and rule that it breaks. A comparison with null breaks nothing."""
+def _value_rules(period: timedelta) -> dict[str, Column]:
+    """For each rule about the values that a bar has, whether the bar breaks it."""
 
     def outside_period(time: str) -> Column:
         return (F.col(time) < F.col(START)) | (F.col(time) >= F.col(END))
 
     highest, lowest = F.greatest(*PRICES), F.least(*PRICES)
     closes_first = F.col("time_open") > F.col("time_close")
-    rules = {
-        "missing_value": ~present(*BAR_COLUMNS),
+    return {
         "price_order": (F.col("price_high") < highest) | (F.col("price_low") > lowest),
         "price_not_positive": lowest <= 0,
         "negative_amount": (F.col(VOLUME) < 0) | (F.col("trades_count") < 0),
         "trade_time": outside_period("time_open") | outside_period("time_close") | closes_first,
         "period_length": micros_between(START, END) != micros(period),
     }
-    names = F.array(*[F.when(broken, name) for name, broken in rules.items()])
+
+
+def _names_where_true(rules: dict[str, Column]) -> Column:
+    return F.array(*[F.when(broken, name) for name, broken in rules.items()])
+
+
+def broken_rules(bars: DataFrame, period: timedelta) -> DataFrame:
+    """One row per bar and rule that it breaks. A comparison with null breaks nothing."""
+    names = _names_where_true({"missing_value": ~present(*BAR_COLUMNS), **_value_rules(period)})
     return bars.select(*BAR_KEY, F.explode(names).alias("rule_name")).where(present("rule_name"))
 
 
+def with_harm(corrections: DataFrame, stored: DataFrame, period: timedelta) -> DataFrame:
+    """Add the ``reason`` why each of ``corrections``, one per key, is worse than its stored bar.
+
+    It lists the values that it lacks and the rules that it breaks although a stored copy does not,
+    and ``other_date`` if it ends on another day, where it could repeat a date. Else it is null.
+    """
+    missing = {f"missing_{name}": F.col(name).isNull() for name in BAR_COLUMNS}
+    faults = F.array_compact(_names_where_true(missing | _value_rules(period)))
+    state = F.struct(faults.alias("faults"), utc_date(END).alias("date"))
+    old, new = F.col("old"), F.col("new")
+    states = corrections.select(*BAR_KEY, state.alias("new"))
+    compared = lookup(stored.select(*BAR_KEY, state.alias("old")), states, BAR_KEY, "inner")
+    moved = F.when(old["date"] != new["date"], "other_date")
+    harms = F.explode(F.array_append(F.array_except(new["faults"], old["faults"]), moved))
+    reason = F.concat_ws(", ", F.sort_array(F.collect_set("harm"))).alias("reason")
+    harmful = compared.select(*BAR_KEY, harms.alias("harm")).where(present("harm"))
+    return lookup(corrections, harmful.groupBy(*BAR_KEY).agg(reason), BAR_KEY)
+
+
 def missing_day_ranges(bars: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each run of missing days inside a pair's history, and how many a new fetch could fill.
 

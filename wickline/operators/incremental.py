@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.operators.indicators import REACH
-from wickline.operators.keyed import lookup, top_per_key, union_all
+from wickline.operators.indicators import REACH, with_indicators, with_price_volume_ratio
+from wickline.operators.keyed import lookup, present, top_per_key, union_all
+from wickline.operators.prices import daily_prices
 from wickline.operators.series import PairSeries, WindowStep, trailing
-from wickline.schemas import PAIR
+from wickline.schemas import CLOSE, PAIR, RUN, VOLUME
 
 
 def recompute_affected(
@@ -51,3 +52,29 @@ def recompute_affected(
     )
     rows = series.apply(compute, with_affected).rows()
     return rows.where("_affected").drop("_affected", "_is_stored")
+
+
+def as_first_published(bars: DataFrame, turn: Column) -> DataFrame:
+    """Each date's indicators and ``run_at`` as of the load that added it, if its pair then passed.
+
+    ``turn`` orders the loads that added ``bars``. A pair fails the checks from the first load on
+    that brings it a missing date or close, or a repeated date. All loads take two shuffles.
+    """
+    prices = daily_prices(bars.where(present(PAIR))).withColumn("_turn", turn)
+    days = prices.groupBy(PAIR, "date", "_turn").agg(
+        *[F.max(name).alias(name) for name in (CLOSE, VOLUME, RUN)], F.count("*").alias("_copies")
+    )
+    pair = Window.partitionBy(PAIR)
+    is_repeat = F.row_number().over(Window.partitionBy(PAIR, "date").orderBy("_turn")) > 1
+    fails = is_repeat | (F.col("_copies") > 1) | ~present("date", CLOSE)
+    later_turns = F.filter("_turns", lambda later: later >= F.col("_turn"))
+    rebuilds = (
+        days.repartition(PAIR)
+        .withColumn("_fails", fails)
+        .withColumn("_failing", F.bool_or("_fails").over(pair.orderBy("_turn")))
+        .where(~F.col("_failing"))
+        .withColumn("_turns", F.collect_set("_turn").over(pair))
+        .withColumn("_rebuild", F.explode(later_turns))
+    )
+    rebuilt = with_indicators(rebuilds, Window.partitionBy(PAIR, "_rebuild").orderBy("date"))
+    return with_price_volume_ratio(rebuilt.where(F.col("_rebuild") == F.col("_turn")))

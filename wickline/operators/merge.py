@@ -52,6 +52,20 @@ def last_deliveries(
     return _rows_of_winners(deliveries, winners, arrival, key)
 
 
+def against_applied(
+    latest: DataFrame, applied: DataFrame, arrival: Sequence[str], key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Which of ``last_deliveries`` replace the stored rows of their key, and which are added.
+
+    ``applied`` has the keys that earlier calls delivered. A row from before a key's last applied
+    delivery is superseded, and one from that same delivery joins the stored rows.
+    """
+    winners = applied.groupBy(*key).agg(F.max(_delivery(arrival)).alias("_winner"))
+    rows, winner = lookup(latest, winners, key), F.col("_winner")
+    added = rows.where(winner.isNull() | (_delivery(arrival) >= winner))
+    return added.where(~winner.eqNullSafe(_delivery(arrival))), added
+
+
 def replace_overlap(stored: DataFrame, batch: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
     """``stored`` without the rows whose key occurs in ``batch``, plus the whole batch."""
     return not_matching(stored, batch, key).unionByName(batch)
@@ -103,6 +117,18 @@ def surviving_polled_bars(polls: DataFrame, purge: timedelta | None) -> DataFram
     return last_deliveries(bars, ARRIVAL).select(*BAR_COLUMNS)
 
 
+def overtaking_polls(applied: DataFrame, polls: DataFrame) -> DataFrame:
+    """The ``applied`` polls that belong after one of the new ``polls`` of their pair.
+
+    Applying them once more, after those, gives the table of the right order. Their bars without a
+    start are left out, because nothing has removed these.
+    """
+    firsts = polls.groupBy(PAIR).agg(F.min(_delivery(ARRIVAL)).alias("_first"))
+    later = lookup(applied, firsts, [PAIR], "inner").where(_delivery(ARRIVAL) > F.col("_first"))
+    dated = F.filter("bars", lambda bar: bar[START].isNotNull())
+    return later.withColumn("bars", dated).drop("_first")
+
+
 def purge_polled_pairs(stored: DataFrame, polls: DataFrame, purge: timedelta) -> DataFrame:
     """``stored`` without the bars that were provisional at their pair's first poll."""
     first_polls = polls.groupBy(PAIR).agg(F.min("fetched_at").alias("_first_poll"))

@@ -6,7 +6,8 @@ from wickline.jobs.analytics import create_incremental_table, refresh_incrementa
 from wickline.operators import indicators, prices, smoothing
 from wickline.runtime import working_folder
 from wickline.sources.datasets import read_dataset
-from wickline.sources.table import Table, by_year
+from wickline.sources.partitioning import by_month
+from wickline.sources.table import Table
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def indicators_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     A new date affects its own row (``is_new``) and the 29 after it. Only those are computed, and
     the stored table ends up equal to a full rebuild.
     """
-    table = Table(spark, working_folder(spark, "rolling-indicators"), by_year("date"))
+    table = Table(spark, working_folder(spark, "rolling-indicators"), by_month("date"))
     create_incremental_table(read_dataset(spark, data_dir, "historical_data"), table)
     return refresh_incrementally(read_dataset(spark, data_dir, "daily_batches"), table)
 

@@ -77,7 +77,11 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table after each corrected bar has been replaced by its latest delivery."""
+    """The daily table after each corrected bar has been replaced by its latest delivery.
+
+    A delivery is refused if it lacks a value or breaks a rule of ``bar_consistency`` where the
+    stored bar does not, or if it ends on another date.
+    """
     stored = read_dataset(spark, data_dir, "historical_data")
     table = daily_table(spark, working_folder(spark, "daily-bars")).create_if_absent(stored)
     runs = read_dataset(spark, data_dir, "daily_batches")

@@ -3,6 +3,7 @@
 from wickline.plans.jobs_sql import JOB_LATEST_REFRESH
 from wickline.plans.shared_sql import (
     BAR,
+    BROKEN_VALUE_RULES,
     GREATEST_VALUES_FIRST,
     HAS_KEY,
     IS_PRICED,
@@ -55,15 +56,26 @@ WHERE stored_close IS DISTINCT FROM delivered_close
     OR stored_volume IS DISTINCT FROM delivered_volume
 """
 
+_MISSING_VALUES = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in BAR.split(","))
+_FAULTS = f"[{_MISSING_VALUES}, {BROKEN_VALUE_RULES}]"
+
 APPLY_CORRECTIONS = f"""
-WITH corrections AS ({IGNORED_CORRECTIONS})
-FROM historical_data ANTI JOIN corrections USING (asset_pair, time_period_start)
-UNION ALL (
-    SELECT DISTINCT ON (asset_pair, time_period_start) {BAR}
-    FROM daily_batches SEMI JOIN corrections USING (asset_pair, time_period_start)
+WITH delivered AS (
+    SELECT DISTINCT ON (asset_pair, time_period_start) *, 24 AS hours, {_FAULTS} AS faults
+    FROM daily_batches SEMI JOIN ({IGNORED_CORRECTIONS}) USING (asset_pair, time_period_start)
     ORDER BY run_at DESC, price_close DESC NULLS LAST, volume_traded DESC NULLS LAST,
         {GREATEST_VALUES_FIRST}
+), harmless AS (
+    SELECT {BAR} FROM delivered WHERE NOT EXISTS (
+        FROM (SELECT *, 24 AS hours, {_FAULTS} AS faults FROM historical_data) kept
+        WHERE kept.asset_pair = delivered.asset_pair
+            AND kept.time_period_start = delivered.time_period_start
+            AND (NOT list_has_all(kept.faults, delivered.faults)
+                OR kept.time_period_end::DATE <> delivered.time_period_end::DATE)
+    )
 )
+FROM historical_data ANTI JOIN harmless USING (asset_pair, time_period_start)
+UNION ALL FROM harmless
 """
 
 DEDUPE_HISTORY = f"""

@@ -1,6 +1,13 @@
 """The results of ``plans.quality`` in DuckDB SQL."""
 
-from wickline.plans.shared_sql import BAR, CLOSES, HAS_KEY, PRICES, indicators_of
+from wickline.plans.shared_sql import (
+    BAR,
+    BROKEN_VALUE_RULES,
+    CLOSES,
+    HAS_KEY,
+    PRICES,
+    indicators_of,
+)
 
 _EVERY_MODEL = "unnest(['moving_avg', 'volatility', 'rsi', 'volume_trend'])"
 
@@ -52,15 +59,7 @@ BAR_CONSISTENCY = f"""
 FROM (
     SELECT period_id, asset_pair, time_period_start, unnest([
         if({_ANY_COLUMN_IS_NULL}, 'missing_value', NULL),
-        if(price_high < price_open OR price_high < price_low OR price_high < price_close
-            OR price_low > price_open OR price_low > price_close, 'price_order', NULL),
-        if(price_open <= 0 OR price_high <= 0 OR price_low <= 0 OR price_close <= 0,
-            'price_not_positive', NULL),
-        if(volume_traded < 0 OR trades_count < 0, 'negative_amount', NULL),
-        if(time_open < time_period_start OR time_open >= time_period_end
-            OR time_close < time_period_start OR time_close >= time_period_end
-            OR time_open > time_close, 'trade_time', NULL),
-        if(time_period_start + to_hours(hours) <> time_period_end, 'period_length', NULL)
+        {BROKEN_VALUE_RULES}
     ]) AS rule_name
     FROM (
         SELECT '1DAY' AS period_id, 24 AS hours, * FROM historical_data

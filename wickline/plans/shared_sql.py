@@ -11,6 +11,19 @@ GREATEST_VALUES_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in BAR_VALU
 HAS_KEY = "asset_pair IS NOT NULL AND time_period_start IS NOT NULL"
 IS_PRICED = "asset_pair IS NOT NULL AND time_period_end IS NOT NULL AND price_close IS NOT NULL"
 
+# For a bar that should be `hours` long, the name of each rule that it breaks, or else null.
+BROKEN_VALUE_RULES = """
+    if(price_high < price_open OR price_high < price_low OR price_high < price_close
+        OR price_low > price_open OR price_low > price_close, 'price_order', NULL),
+    if(price_open <= 0 OR price_high <= 0 OR price_low <= 0 OR price_close <= 0,
+        'price_not_positive', NULL),
+    if(volume_traded < 0 OR trades_count < 0, 'negative_amount', NULL),
+    if(time_open < time_period_start OR time_open >= time_period_end
+        OR time_close < time_period_start OR time_close >= time_period_end
+        OR time_open > time_close, 'trade_time', NULL),
+    if(time_period_start + to_hours(hours) <> time_period_end, 'period_length', NULL)
+"""
+
 PRICES = "prices AS (SELECT time_period_end::DATE AS date, * FROM historical_data)"
 
 CLOSES = f"""closes AS (

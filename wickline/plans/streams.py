@@ -1,4 +1,4 @@
-"""The streaming jobs backfilled from stored feeds, with a stop and restart between batches."""
+"""The streaming jobs backfilled from stored feeds, each in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,10 +94,10 @@ def stream_latest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's state after the daily chain has run for every batch of history responses.
+    """Each pair's state after the daily chain has followed every history response.
 
-    The columns are those of ``job_daily``. A pair that starts to fail in a later batch keeps the
-    snapshot rows of the earlier ones.
+    The columns are those of ``job_daily``. Each response is a run of its own, so a pair that one of
+    them makes fail keeps the snapshot rows from before it, however the responses were batched.
     """
     stored = read_dataset(spark, data_dir, "historical_data")
     job = DailyRefresh(spark, working_folder(spark, "daily-refresh"), stored)

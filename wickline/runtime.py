@@ -27,6 +27,12 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Lets adaptive execution merge small partitions and split skewed ones in cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Ten years of monthly folders are listed sooner directly than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # One batch of a stream has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

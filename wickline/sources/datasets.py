@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wickline.schemas import DATASETS, RESPONSE, STAGED_FILE
-from wickline.sources.files import Files
+from wickline.sources.files import Files, literal_path
 from wickline.sources.table import Table
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -13,7 +13,7 @@ _ROW_GROUP_BYTES = 128 * 1024 * 1024
 def read_input(
     spark: SparkSession, path: str, schema: StructType, *, spread: bool = False
 ) -> DataFrame:
-    """The rows at ``path``, which holds a published table or plain Parquet.
+    """The rows at ``path``, which holds a published table or plain Parquet, or is a glob.
 
     Plain Parquet of a few row groups is read by as few tasks. With ``spread``, such a small input
     is shuffled over all cores, which pays if each row takes much work. Texts to parse always do.
@@ -21,10 +21,12 @@ def read_input(
     table = Table(spark, path)
     if table.exists():
         return table.read().select(schema.names)
-    rows = spark.read.schema(schema).parquet(path)
+    files = Files(spark, path)
+    pattern = literal_path(path) if files.exists(path) else path
+    rows = spark.read.schema(schema).parquet(pattern)
     if spread or schema in (RESPONSE, STAGED_FILE):
         cores = spark.sparkContext.defaultParallelism
-        is_small = Files(spark, path).size(path) < cores * _ROW_GROUP_BYTES
+        is_small = files.size(pattern) < cores * _ROW_GROUP_BYTES
         if is_small and len(rows.inputFiles()) < cores:
             return rows.repartition(cores)
     return rows

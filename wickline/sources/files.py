@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -20,16 +20,18 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the files and folders that match a glob pattern, in order."""
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return [match.getPath().getName() for match in matches]
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The names in ``folder`` that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._matches(folder, pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
-        matches = self._system.globStatus(self._path(pattern))
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last of ``names(folder, pattern)``, without fetching the others."""
+        matches = self._matches(folder, pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        return self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+
     def absolute(self, path: str) -> str:
         """``path`` as a full URI, which means the same to every process."""
         return self._system.makeQualified(self._path(path)).toString()

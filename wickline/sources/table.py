@@ -14,55 +14,25 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from typing import Self
+from typing import Any, Self
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from wickline.functions.utc import as_utc, instant, utc_date
+from wickline.functions.utc import as_utc, instant
 from wickline.runtime import run_together
-from wickline.schemas import START
-from wickline.sources.files import Files
+from wickline.sources import catalog
+from wickline.sources.files import Files, literal_path
+from wickline.sources.partitioning import ByTime, Partitioning
 
 log = logging.getLogger(__name__)
 
 # What Spark calls the partition of rows whose partitioning value is null.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
-_PARTITION = "partition_start"
-_LONG_SPAN_DAYS = 90
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """Splits a table into spans of ``days`` days by a date or timestamp column.
-
-    A partition is named after its first date. Rows without a time are in ``UNDATED``.
-    """
-
-    column: str
-    days: int
-
-    def first_date(self, rows: DataFrame) -> Column:
-        """The first date of the span to which each of ``rows`` belongs."""
-        is_date = isinstance(rows.schema[self.column].dataType, DateType)
-        date = F.col(self.column) if is_date else utc_date(self.column)
-        return F.date_sub(date, F.pmod(F.unix_date(date), F.lit(self.days)))
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Label ``rows`` for writing. Many short spans are gathered first, to avoid tiny files."""
-        named = rows.withColumn(_PARTITION, self.first_date(rows))
-        return named.hint("rebalance", _PARTITION) if self.days < _LONG_SPAN_DAYS else named
-
-
-def by_day(column: str = START) -> Partitioning:
-    """For tables whose recent rows are rewritten often, such as hourly bars."""
-    return Partitioning(column, 1)
-
-
-def by_year(column: str = START) -> Partitioning:
-    """For tables that cover many years and mostly grow, such as daily bars."""
-    return Partitioning(column, 365)
+# The property that maps the names of further views to SQL over the table, there called `rows`.
+DERIVED_VIEWS = "views"
 
 
 @dataclass
@@ -74,6 +44,10 @@ class _Version:
     partitions: dict[str, list[str]] = field(default_factory=dict)
     receipts: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    properties: dict[str, Any] = field(default_factory=dict)
+
+    def layout(self) -> Partitioning | None:
+        return Partitioning.from_fields(self.partitioning) if self.partitioning else None
 
     def new_folder(self, kind: str) -> str:
         return f"{kind}/{self.number + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -90,6 +64,7 @@ class Table:
 
     Every write can carry progress that is published together with its rows: ``receipts``, rows
     that identify the deliveries it applies, and ``marks``, named positions in a sequence.
+    ``properties`` describe the rows, for instance how a model was fitted.
     """
 
     FORMAT = "parquet"
@@ -115,39 +90,52 @@ class Table:
         """The format of the files, which is not Parquet for a CSV stage."""
         return self._current().format
 
+    def partitioning(self) -> Partitioning | None:
+        """How the table is split into folders."""
+        return self._current().layout()
+
+    def properties(self) -> dict[str, Any]:
+        """What the writers have recorded about the rows."""
+        return self._current().properties
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions. Later writes do not affect them."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
+        version = self._published()
         schema = StructType.fromJson(version.schema)
-        folders = self._folders(version, partitions)
+        folders = self._paths(_folders(version, partitions))
         if not folders:
             return no_rows(self.spark, schema)
-        return self._reader().schema(schema).load(folders, self.FORMAT)
+        return self._reader().schema(schema).load([*map(literal_path, folders)], self.FORMAT)
 
-    def read_since(self, moment: datetime) -> DataFrame:
-        """The rows whose partitioning time is at or after ``moment``."""
-        time = F.col(self._current().partitioning["column"])
-        return self.read(self.partitions_since(moment)).where(time >= instant(moment))
+    def read_since(self, moment: datetime, until: datetime | None = None) -> DataFrame:
+        """The rows whose partitioning time is at or after ``moment``, and before ``until``."""
+        time, partitions = F.col(self.partitioning().column), self.partitions_since(moment)
+        if until is None:
+            return self.read(partitions).where(time >= instant(moment))
+        rows = self.read({name for name in partitions if name <= str(as_utc(until).date())})
+        return rows.where((time >= instant(moment)) & (time < instant(until)))
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for other tools to read."""
-        return self._folders(self._current())
+        return self._paths(_folders(self._current()))
+
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(self._current().partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions into which ``rows`` fall; at most one per calendar day."""
-        partitioning = self._current().partitioning
-        first_date = Partitioning(**partitioning).first_date(rows) if partitioning else F.lit(None)
-        dates = rows.select(first_date.alias("date")).distinct()
-        return {name or UNDATED for (name,) in dates.select(F.col("date").cast("string")).collect()}
+        """The partitions into which ``rows`` fall; at most one per calendar day or bucket."""
+        partitioning = self.partitioning()
+        value = partitioning.value(rows) if partitioning else F.lit(None)
+        values = rows.select(value.alias("value")).distinct()
+        return {name or UNDATED for (name,) in values.selectExpr("string(value)").collect()}
 
     def partitions_since(self, moment: datetime) -> set[str]:
         """The stored partitions that may hold times at or after ``moment``."""
         version = self._current()
-        if not version.partitioning:
+        if not isinstance(version.layout(), ByTime):
             return set(version.partitions)
-        ordinal = as_utc(moment).toordinal() - version.partitioning["days"]
+        ordinal = as_utc(moment).toordinal() - version.layout().days
         too_early = str(datetime.fromordinal(ordinal).date()) if ordinal > 0 else ""
         return {name for name in version.partitions if name != UNDATED and name > too_early}
 
@@ -156,9 +144,25 @@ class Table:
         return self._current().marks.get(name)
 
     def receipts(self, schema: StructType) -> DataFrame | None:
-        """The receipts with these columns, or None if the table has none."""
-        folders = self._current().receipts.get(",".join(schema.names))
-        return self.spark.read.schema(schema).parquet(*self._paths(folders)) if folders else None
+        """These columns of the receipts that have them, or None if there are no such receipts."""
+        folders = [
+            literal_path(folder)
+            for columns, folders in self._current().receipts.items()
+            if set(schema.names) <= set(columns.split(","))
+            for folder in self._paths(folders)
+        ]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else None
+
+    def show_in(self, database: str) -> list[str]:
+        """From now on keep a view of the current rows in ``database``, named like the folder.
+
+        Returns its name and those of the views derived from it. The view of a partitioned table
+        also has the partition column, by which Spark skips folders.
+        """
+        entry = f"{self.path}/databases/{quote(database, safe='')}.name"
+        if not self._files.exists(entry):
+            self._files.create_text(entry, "")
+        return self._update_views(self._published(), database)
 
     def create_if_absent(self, initial: StructType | DataFrame) -> Self:
         """Create the table, empty from a schema or with first rows. An existing one is kept."""
@@ -171,43 +175,30 @@ class Table:
         self._publish(version)
         return self
 
-    def replace(self, rows: DataFrame, *, marks: Mapping[str, int] | None = None) -> Self:
+    def replace(self, rows: DataFrame, **progress: Any) -> Self:
         """Make ``rows`` the whole table. They may be derived from it, and may change its schema."""
         version = self._current()
         version.schema, version.partitions = None, {}
-        return self._write(version, rows, None, marks)
+        return self._write(version, rows, **progress)
 
-    def append(
-        self,
-        rows: DataFrame,
-        *,
-        receipts: DataFrame | None = None,
-        marks: Mapping[str, int] | None = None,
-    ) -> Self:
+    def append(self, rows: DataFrame, **progress: Any) -> Self:
         """Add ``rows`` without touching the stored ones."""
-        return self._write(self._current(), rows, receipts, marks)
+        return self._write(self._current(), rows, **progress)
 
-    def rewrite(
-        self,
-        partitions: Collection[str],
-        rows: DataFrame,
-        *,
-        receipts: DataFrame | None = None,
-        marks: Mapping[str, int] | None = None,
-    ) -> Self:
+    def rewrite(self, partitions: Collection[str], rows: DataFrame, **progress: Any) -> Self:
         """Empty ``partitions`` and add ``rows``, wherever they belong, as one change."""
         version = self._current()
         for name in partitions:
             version.partitions.pop(name, None)
-        return self._write(version, rows, receipts, marks)
+        return self._write(version, rows, **progress)
 
     def compact(self) -> Self:
         """Gather the receipts, and each partition that appends have scattered, into one folder."""
         version = self._current()
         scattered_receipts, version.receipts = version.receipts, {}
         for folders in scattered_receipts.values():
-            receipts = self.spark.read.parquet(*self._paths(folders)).hint("rebalance")
-            self._add_receipts(version, receipts)
+            receipts = self.spark.read.parquet(*map(literal_path, self._paths(folders)))
+            self._add_receipts(version, receipts.hint("rebalance"))
         scattered = {name for name, folders in version.partitions.items() if len(folders) > 1}
         rows = self.read(scattered).hint("rebalance")
         for name in scattered:
@@ -223,9 +214,9 @@ class Table:
         Ask while no job is writing: a write in progress looks like an unfinished one.
         """
         version = self._current()
-        written = [f"receipts/{name}" for name in self._files.names(f"{self.path}/receipts/*")]
-        for name in self._files.names(f"{self.path}/rows/*"):
-            parts = self._files.names(f"{self.path}/rows/{name}/{_PARTITION}=*")
+        written = [f"receipts/{name}" for name in self._files.names(f"{self.path}/receipts")]
+        for name in self._files.names(f"{self.path}/rows"):
+            parts = self._files.names(f"{self.path}/rows/{name}", "*=*")
             written += [f"rows/{name}/{part}" for part in parts] or [f"rows/{name}"]
         unused = set(written).difference(*version.partitions.values(), *version.receipts.values())
         return self._paths(sorted(unused))
@@ -243,7 +234,7 @@ class Table:
         # A stream publishes a version per batch, so the folder is listed once and then followed.
         number = self._last_seen
         if number is None:
-            newest = self._files.last_name(f"{self.path}/versions/*.json") or "0"
+            newest = self._files.last_name(f"{self.path}/versions", "*.json") or "0"
             number = int(newest.removesuffix(".json"))
         while self._files.exists(self._version_file(number + 1)):
             number += 1
@@ -255,20 +246,20 @@ class Table:
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/{folder}" for folder in folders]
 
-    def _folders(self, version: _Version, partitions: Collection[str] | None = None) -> list[str]:
-        return self._paths(
-            folder
-            for name, folders in sorted(version.partitions.items())
-            if partitions is None or name in partitions
-            for folder in folders
-        )
+    def _published(self) -> _Version:
+        version = self._current()
+        if version.schema is None:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        return version
 
     def _write(
         self,
         version: _Version,
         rows: DataFrame,
-        receipts: DataFrame | None,
-        marks: Mapping[str, int] | None,
+        *,
+        receipts: DataFrame | None = None,
+        marks: Mapping[str, int] | None = None,
+        properties: Mapping[str, Any] | None = None,
     ) -> Self:
         if receipts is None:
             self._add_rows(version, rows)
@@ -279,6 +270,7 @@ class Table:
                 lambda: self._add_receipts(version, receipts.distinct()),
             )
         version.marks.update(marks or {})
+        version.properties.update(properties or {})
         self._publish(version)
         return self
 
@@ -288,14 +280,14 @@ class Table:
         else:
             rows = _conform(rows, StructType.fromJson(version.schema))
         folder = version.new_folder("rows")
-        if not version.partitioning:
-            self._writer(rows).save(f"{self.path}/{folder}", self.FORMAT)
+        layout, path = version.layout(), f"{self.path}/{folder}"
+        if not layout:
+            self._writer(rows).save(path, self.FORMAT)
             version.partitions.setdefault(UNDATED, []).append(folder)
             return
-        arranged = Partitioning(**version.partitioning).arrange(rows)
-        self._writer(arranged).partitionBy(_PARTITION).save(f"{self.path}/{folder}", self.FORMAT)
-        for written in self._files.names(f"{self.path}/{folder}/{_PARTITION}=*"):
-            partition = written.removeprefix(f"{_PARTITION}=")
+        self._writer(layout.arrange(rows)).partitionBy(layout.name).save(path, self.FORMAT)
+        for written in self._files.names(path, f"{layout.name}=*"):
+            partition = written.removeprefix(f"{layout.name}=")
             version.partitions.setdefault(partition, []).append(f"{folder}/{written}")
 
     def _add_receipts(self, version: _Version, receipts: DataFrame) -> None:
@@ -307,6 +299,28 @@ class Table:
         version.number += 1
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
         log.info("published version %d of %s", version.number, self.path)
+        for entry in self._files.names(f"{self.path}/databases", "*.name"):
+            self._update_views(version, unquote(entry.removesuffix(".name")))
+
+    def _update_views(self, version: _Version, database: str) -> list[str]:
+        root, layout = self._files.absolute(self.path), version.layout()
+        schema = StructType.fromJson(version.schema)
+        rows = catalog.select_folders(root, _folders(version), schema, layout and layout.name)
+        views = {root.rpartition("/")[2]: rows}
+        for name, query in version.properties.get(DERIVED_VIEWS, {}).items():
+            views[name] = f"WITH rows AS ({rows}) {query}"
+        for name, query in views.items():
+            catalog.replace_view(self.spark, database, name, query)
+        return list(views)
+
+
+def _folders(version: _Version, partitions: Collection[str] | None = None) -> list[str]:
+    return [
+        folder
+        for name, folders in sorted(version.partitions.items())
+        if partitions is None or name in partitions
+        for folder in folders
+    ]
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -6,32 +6,15 @@ from wickline.sources.files import Files
 from wickline.sources.table import Table
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _select_current_rows(table: Table) -> str:
-    columns, folders = table.read().dtypes, table.folders()
-    if not folders:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in columns)
-        return f"SELECT {nulls} WHERE false"
-    choices = ",".join(folder.removeprefix(f"{table.path}/") for folder in folders)
-    files = _quoted(folders[0] if len(folders) == 1 else f"{table.path}/{{{choices}}}")
-    return f"SELECT {', '.join(_quoted(name) for name, _ in columns)} FROM parquet.{files}"
-
-
 def register_views(spark: SparkSession, folder: str, database: str) -> list[str]:
-    """Create or replace a view in ``database`` for each Parquet table directly under ``folder``.
+    """Show each Parquet table directly under ``folder`` in ``database``, and return the names.
 
-    A view shows its table as it is now, so a dashboard never sees a half-finished chain of jobs.
-    Register again once the jobs have run. Returns the names of the views.
+    This is needed once. From then on, whichever job changes a table also updates its views.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    files, registered = Files(spark, folder), []
-    for name in files.names(f"{folder}/*"):
-        table = Table(spark, files.absolute(f"{folder}/{name}"))
-        if table.exists() and table.stored_format() == Table.FORMAT:
-            view = f"{_quoted(database)}.{_quoted(name)}"
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_current_rows(table)}")
-            registered.append(f"{database}.{name}")
-    return registered
+    tables = [Table(spark, f"{folder}/{name}") for name in Files(spark, folder).names(folder)]
+    return [
+        f"{database}.{name}"
+        for table in tables
+        if table.exists() and table.stored_format() == Table.FORMAT
+        for name in table.show_in(database)
+    ]

@@ -3,19 +3,21 @@
 from abc import abstractmethod
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.forecasting.methods import Drift
 from wickline.forecasting.model import forecast
 from wickline.forecasting.training import TARGET
 from wickline.functions.utc import earlier_by, earliest_time, from_micros, instant, to_micros
-from wickline.jobs.maintenance import keep_best, upsert
+from wickline.jobs.maintenance import improving, keep_best, upsert
+from wickline.jobs.scope import SomePairs
 from wickline.operators.incremental import recompute_affected
 from wickline.operators.indicators import INTRADAY_COLUMNS, REACH, with_intraday_indicators
-from wickline.operators.keyed import greatest_per_key, matching, present, top_per_key
-from wickline.operators.series import PairSeries
-from wickline.runtime import cached, run_together
+from wickline.operators.keyed import greatest_per_key, matching, present, top_per_key, union_all
+from wickline.operators.merge import replace_overlap
+from wickline.operators.series import PairSeries, trailing
+from wickline.runtime import cached, run_together, shuffle_tasks
 from wickline.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -26,7 +28,7 @@ from wickline.schemas import (
     RUN,
     START,
 )
-from wickline.sources.table import Partitioning, by_day, by_year
+from wickline.sources.partitioning import Partitioning, by_day, by_month, by_pair
 from wickline.streaming.base import StreamingJob
 from wickline.streaming.batches import MicroBatch
 
@@ -84,23 +86,30 @@ class UpsertBars(_OneDeliveryPerBar):
 class InsertOnlyBars(_OneDeliveryPerBar):
     """A daily table that keeps the first delivery of each bar, however old its period is."""
 
-    partitioning = by_year()
+    partitioning = by_month()
 
     def rank(self) -> Column:
         return _earliest_run(*BAR_VALUES)
 
 
+def _with_live_indicators(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the indicators, and as ``frame_start`` the time of the oldest row that they depend on."""
+    frame_start = F.min(START).over(trailing(window, REACH + 1))
+    return with_intraday_indicators(rows, window).withColumn("frame_start", frame_start)
+
+
 class LiveIndicators(StreamingJob):
     """Hourly indicators that start from stored bars and follow new, revised and late ones.
 
     The table holds each close with its indicators, so both change in a single step. A batch reads
-    only the days since a cut, and each pair's last rows before the cut, which are kept aside.
+    the days since a cut, and each pair's last rows before the cut, which are kept aside. The cut
+    only moves forward. For a bar from before it, the days back to that bar's frame are read too.
     """
 
     input_schema = DELIVERED_BAR
 
-    _COLUMNS = (*BAR_KEY, CLOSE, RUN, *INTRADAY_COLUMNS)
-    # The cut is made this long before a batch's oldest bar, so that it rarely has to move back.
+    _COLUMNS = (*BAR_KEY, CLOSE, RUN, "frame_start", *INTRADAY_COLUMNS)
+    # The cut is made this long before a batch's median bar, so that few bars fall before it.
     _CUT_MARGIN = timedelta(days=4)
 
     def __init__(self, spark: SparkSession, output: str, stored_bars: DataFrame) -> None:
@@ -110,54 +119,79 @@ class LiveIndicators(StreamingJob):
         if not self.indicators.exists():
             closes = stored_bars.where(present(*BAR_KEY, CLOSE))
             series = PairSeries.of_greatest(closes, [START], [CLOSE], before=REACH)
-            rows = series.apply(with_intraday_indicators).rows().withColumn(RUN, instant(None))
+            rows = series.apply(_with_live_indicators).rows().withColumn(RUN, instant(None))
             self.indicators.replace(rows.select(*self._COLUMNS))
 
     def apply(self, batch: MicroBatch) -> None:
-        delivered = _delivered_prices(batch.rows, CLOSE)
-        oldest = earliest_time(delivered, START)
+        delivered, time = _delivered_prices(batch.rows, CLOSE), F.unix_micros(START)
+        times = delivered.agg(F.min(time), F.percentile_approx(time, 0.5)).first()
+        oldest, median = map(from_micros, times)
         if oldest is None:
             return
-        stored = self._closes_in_reach_of(oldest)
-        rows = recompute_affected(stored, delivered, START, [RUN, CLOSE], with_intraday_indicators)
+        cut = self._advance_cut(earlier_by(median, self._CUT_MARGIN))
+        late, earlier = delivered.where(F.col(START) < instant(cut)), self.before_cut.read()
+        if oldest < cut:
+            earlier = self._latest_closes(earlier, self._frames_of(late, oldest, cut))
+        stored = earlier.unionByName(_delivered_prices(self.indicators.read_since(cut), CLOSE))
+        rows = recompute_affected(stored, delivered, START, [RUN, CLOSE], _with_live_indicators)
         upsert(self.indicators, rows.select(*self._COLUMNS), BAR_KEY)
+        if oldest < cut:
+            self._keep_aside(late, cut)
 
-    def _closes_in_reach_of(self, oldest: datetime) -> DataFrame:
+    def _advance_cut(self, wanted: datetime) -> datetime:
         cut = from_micros(self.before_cut.mark("cut"))
-        if cut is None or oldest < cut or oldest - cut > 2 * self._CUT_MARGIN:
-            cut = earlier_by(oldest, self._CUT_MARGIN)
-            older = self.indicators.read().where(F.col(START) < instant(cut))
-            last = top_per_key(_delivered_prices(older, CLOSE), [PAIR], [F.desc(START)], REACH)
-            self.before_cut.replace(last.drop("place"), marks={"cut": to_micros(cut)})
-        recent = _delivered_prices(self.indicators.read_since(cut), CLOSE)
-        return recent.unionByName(self.before_cut.read())
+        if cut is not None and wanted - cut <= self._CUT_MARGIN:
+            return cut
+        self._keep_aside(self.indicators.read_since(cut or datetime.min, until=wanted), wanted)
+        return wanted
+
+    def _keep_aside(self, rows: DataFrame, cut: datetime) -> None:
+        """Let ``rows`` compete for the places of each pair's last closes before ``cut``."""
+        kept = [self.before_cut.read()] if self.before_cut.exists() else []
+        last = top_per_key(self._latest_closes(rows, *kept), [PAIR], [F.desc(START)], REACH)
+        self.before_cut.replace(last.drop("place"), marks={"cut": to_micros(cut)})
+
+    def _frames_of(self, late: DataFrame, oldest: datetime, cut: datetime) -> DataFrame:
+        """The late pairs' rows before the cut, as far back as any row after ``oldest`` reaches."""
+        following = matching(self.indicators.read_since(oldest, until=cut), late, [PAIR])
+        first = earliest_time(following, "frame_start") or oldest
+        return matching(self.indicators.read_since(first, until=cut), late, [PAIR])
+
+    @staticmethod
+    def _latest_closes(*parts: DataFrame) -> DataFrame:
+        closes = union_all(*[_delivered_prices(part, CLOSE) for part in parts])
+        return greatest_per_key(closes, BAR_KEY, [RUN, CLOSE])
 
     def result(self) -> DataFrame:
-        return self.indicators.read().drop(RUN)
+        return self.indicators.read().drop(RUN, "frame_start")
 
 
 class LiveForecasts(StreamingJob):
     """Seven-day drift forecasts that start from stored bars and are refitted as more arrive.
 
-    The first open delivered for a day stands. Only the pairs of a batch are refitted.
+    The first open delivered for a day stands. Only the pairs whose opens change are refitted, and
+    both tables are split by pair, so a batch reads and rewrites just the buckets of its pairs.
     """
 
     input_schema = DELIVERED_BAR
 
     def __init__(self, spark: SparkSession, output: str, stored_bars: DataFrame) -> None:
         super().__init__(spark, output)
-        self.opens = self.table("opens", by_year())
+        self.opens = self.table("opens", by_pair(shuffle_tasks(spark)))
         opens = greatest_per_key(stored_bars.where(present(*BAR_KEY, TARGET)), BAR_KEY, [TARGET])
         self.opens.create_if_absent(opens.withColumn(RUN, instant(None)))
-        self.forecasts = self.table("forecasts")
+        self.forecasts = self.table("forecasts", self.opens.partitioning())
         if not self.forecasts.exists():
             self.forecasts.replace(forecast(self.opens.read(), Drift()))
 
     def apply(self, batch: MicroBatch) -> None:
         delivered = _delivered_prices(batch.rows, TARGET)
-        opens = keep_best(self.opens, delivered, BAR_KEY, _earliest_run(TARGET)).read()
-        with cached(matching(opens, delivered, [PAIR])) as histories:
-            upsert(self.forecasts, forecast(histories, Drift()), [PAIR])
+        # The opens are stored last, so a batch that is replayed still finds what it changes.
+        with improving(self.opens, delivered, BAR_KEY, _earliest_run(TARGET)) as better:
+            changed = SomePairs.of(better.select(PAIR).distinct(), self.opens)
+            if changed.partitions:
+                with cached(replace_overlap(changed.read(self.opens), better)) as histories:
+                    changed.replace(self.forecasts, forecast(histories, Drift()))
 
     def result(self) -> DataFrame:
         return self.forecasts.read()

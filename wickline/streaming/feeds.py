@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wickline.runtime import shuffle_tasks, working_folder
-from wickline.sources.files import Files
+from wickline.sources.files import Files, literal_path
 from wickline.sources.landing import read_response_files
 from wickline.streaming.base import StreamingJob
 
@@ -62,11 +62,21 @@ def replay(job: StreamingJob, feed: DataFrame, arrival: str) -> DataFrame:
     """Backfill ``job`` from a stored feed, and return the job's result.
 
     The feed lands in slices of about equal size, in the order of its non-null ``arrival`` time.
-    For each slice the job resumes from its checkpoint, and stops again once it has caught up.
+    The job runs once, and takes each slice as one batch.
     """
     spark = feed.sparkSession
     folder = working_folder(spark, "replay")
-    for number, waiting in enumerate(_write_slices(feed, arrival, f"{folder}/waiting")):
-        Files(spark, folder).rename(waiting, f"{folder}/landing/{number}")
-        job.start(landing_stream(spark, f"{folder}/landing", feed.schema)).awaitTermination()
+    files, landing = Files(spark, folder), f"{folder}/landing"
+    first, *later = _write_slices(feed, arrival, f"{folder}/waiting")
+    files.rename(first, f"{landing}/0")
+    query = job.start(landing_stream(spark, literal_path(landing), feed.schema), "0 seconds")
+    try:
+        query.processAllAvailable()
+        for number, waiting in enumerate(later, 1):
+            files.rename(waiting, f"{landing}/{number}")
+            # The first wait may be ended by a listing that began before the slice landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
     return job.result()

@@ -1,13 +1,10 @@
-"""Two ways to count a repeated trade once: in state under a watermark, or by a stored ledger."""
+"""Counting a repeated trade once, by a stored ledger."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wickline.functions.utc import DAY, EPOCH, earliest_time, instant, micros
 from wickline.runtime import cached
 from wickline.schemas import PAIR
 from wickline.sources.table import Table
@@ -16,33 +13,15 @@ from wickline.streaming.batches import MicroBatch
 _LEDGER_ENTRY = ["trade_id", "received_at", PAIR]
 
 
-def without_repeats(stream: DataFrame, time: str, wait: timedelta) -> DataFrame:
-    """Each distinct row once, if rows arrive in order of ``time``, give or take ``wait``.
-
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
-    before the shuffle. In update mode, which this needs, it emits a row again in every batch that
-    repeats it; only in the first are the earliest and the latest batch time the same.
-    """
-    # A watermark starts at the epoch, and would drop any row up to then as late.
-    clock = F.greatest(time, instant(EPOCH + DAY))
-    copies = (
-        stream.withColumns({"_clock": clock, "_batch_time": F.current_timestamp()})
-        .withWatermark("_clock", f"{micros(wait)} microseconds")
-        .groupBy("_clock", *stream.columns)
-    )
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return copies.agg(is_new.alias("_is_new")).where("_is_new").select(stream.columns)
-
-
 @contextmanager
 def first_sightings(batch: MicroBatch, trades: DataFrame, ledger: Table) -> Iterator[DataFrame]:
     """The trades that no batch before ``batch`` had, entered in ``ledger`` once the block succeeds.
 
     Unlike a watermark, this is exact for any order of arrival, and nothing stays in memory.
-    Copies share their time of first receipt, so older entries of the ledger are not read.
+    Copies share their time of first receipt, so only the batch's own days of the ledger are read.
     """
     ledger.create_if_absent(trades.select(_LEDGER_ENTRY).schema)
-    seen = ledger.read_since(earliest_time(batch.rows, "received_at") or EPOCH)
+    seen = ledger.read(ledger.partitions_of(batch.rows))
     distinct = trades.dropDuplicates(_LEDGER_ENTRY)
     with cached(distinct.join(seen, _LEDGER_ENTRY, "left_anti")) as unseen:
         yield unseen

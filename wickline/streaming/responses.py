@@ -3,16 +3,22 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickline.functions.utc import EPOCH, latest_time
-from wickline.jobs.daily import chain_summary, run_daily_chain
-from wickline.jobs.loads import refresh_latest
+from wickline.functions.utc import EPOCH, instant
+from wickline.jobs.analytics import extend_indicators
+from wickline.jobs.daily import chain_summary
+from wickline.jobs.forecasts import build_forecasts
+from wickline.jobs.loads import load_history, refresh_latest
 from wickline.jobs.maintenance import upsert
+from wickline.jobs.scope import AllPairs, SomePairs
 from wickline.operators.audits import feed_health
 from wickline.operators.merge import PROVISIONAL
-from wickline.schemas import END, RESPONSE
-from wickline.sources.responses import parse_responses
-from wickline.sources.table import by_day, by_year, no_rows
+from wickline.runtime import cached, materialize, run_together, shuffle_tasks
+from wickline.schemas import PAIR, RESPONSE, RUN
+from wickline.sources.partitioning import by_day, by_pair
+from wickline.sources.responses import ARRIVAL, parse_responses
+from wickline.sources.table import no_rows
 from wickline.streaming.base import StreamingJob
 from wickline.streaming.batches import MicroBatch
 
@@ -69,9 +75,12 @@ class HourlyRefresh(StreamingJob):
 
 
 class DailyRefresh(StreamingJob):
-    """Runs the daily chain for each batch of history responses, starting from stored bars.
+    """Keeps the tables of the daily chain current as history responses land.
 
-    Every step of the chain can be repeated safely, so a replayed batch just finishes its work.
+    The stored bars are a first run, at the epoch, and each response is one more run for its pair.
+    So the snapshots do not depend on how the responses are batched. All tables are split by pair,
+    and a batch rebuilds only the pairs that gained bars. Bars are labelled with their batch and
+    response, so a replayed batch finds those pairs again and finishes its work.
     """
 
     input_schema = RESPONSE
@@ -79,11 +88,29 @@ class DailyRefresh(StreamingJob):
     def __init__(self, spark: SparkSession, output: str, stored_bars: DataFrame) -> None:
         super().__init__(spark, output)
         self.stored_bars = stored_bars
-        self.bars = self.table("daily_bars", by_year()).create_if_absent(stored_bars)
+        origin = {name: F.lit(None).cast(RESPONSE[name].dataType) for name in ARRIVAL}
+        labelled = stored_bars.withColumns({**origin, "batch": F.lit("stored")})
+        self.bars = self.table("daily_bars", by_pair(shuffle_tasks(spark)))
+        self.bars.create_if_absent(labelled)
 
     def apply(self, batch: MicroBatch) -> None:
-        run_at = latest_time(batch.rows, "fetched_at") or latest_time(self.bars.read(), END)
-        run_daily_chain(batch.rows, self.bars, self.output, run_at or EPOCH)
+        label = f"{batch.stream_id} batch {batch.number}"
+        load_history(batch.rows, self.bars, batch=label)
+        is_new = F.col("batch") == label
+        scope = AllPairs(self.bars.partitioning())
+        if batch.number > 0:
+            gained = self.bars.read(self.bars.partitions_of(batch.rows)).where(is_new)
+            scope = SomePairs.of(materialize(gained.select(PAIR).distinct(), "pairs"), self.bars)
+            if not scope.partitions:
+                return
+        bars = scope.read(self.bars).withColumn(RUN, F.coalesce("fetched_at", instant(EPOCH)))
+        turn = F.struct(*[F.when(is_new, F.col(name)).alias(name) for name in ARRIVAL])
+        with cached(bars, eager=True):
+            run_together(
+                self.spark,
+                lambda: extend_indicators(bars, turn, self.output, scope),
+                lambda: build_forecasts(bars, self.output, scope=scope),
+            )
 
     def result(self) -> DataFrame:
         return chain_summary(self.bars, self.output, self.stored_bars)

@@ -20,22 +20,22 @@ from wickline.operators.bars import (
 from wickline.operators.keyed import greatest_per_key, lookup, union_all
 from wickline.runtime import cached, run_together
 from wickline.schemas import BAR_KEY, PAIR, START, TRADE, VOLUME
-from wickline.sources.table import by_day, no_rows
+from wickline.sources.partitioning import by_day
+from wickline.sources.table import no_rows
 from wickline.streaming.base import StreamingJob
 from wickline.streaming.batches import MicroBatch
-from wickline.streaming.repeats import first_sightings, without_repeats
+from wickline.streaming.repeats import first_sightings
 
 
 class LiveHourlyBars(StreamingJob):
     """Hourly bars that are published while unfinished and revised as trades arrive.
 
     A trade received more than ``wait`` after it happened goes to the table ``too_late`` instead.
-    That follows from the trade's own two times, so the result does not depend on batching.
-    Trades must arrive in order of receipt, give or take ``wait``: ids are remembered for that long.
+    That follows from the trade's own two times, so each trade ends in exactly one of the two
+    tables, whatever the batches and the order in which they land.
     """
 
     input_schema = TRADE
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, wait: timedelta = TRADE_WAIT) -> None:
         super().__init__(spark, output)
@@ -43,17 +43,11 @@ class LiveHourlyBars(StreamingJob):
         partial_bar = one_trade_bars(in_periods(no_rows(spark, TRADE), HOUR)).schema
         self.bars = self.table("bars", by_day()).create_if_absent(partial_bar)
         self.too_late = self.table("too_late").create_if_absent(TRADE)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # A watermark on the exchange's clock would let one trade dated in the future expire others.
-        return without_repeats(priced_trades(stream), "received_at", self.wait)
+        self.ledger = self.table("seen_trades", by_day("received_at"))
 
     def apply(self, batch: MicroBatch) -> None:
         is_late = micros_between("traded_at", "received_at") > micros(self.wait)
-        with cached(batch.rows) as trades:
-            # Counting reads every partition, which Spark requires of a batch with stateful steps.
-            if not trades.count():
-                return
+        with first_sightings(batch, priced_trades(batch.rows), self.ledger) as trades:
             partials = one_trade_bars(in_periods(trades.where(~is_late), HOUR))
             run_together(
                 self.spark,
