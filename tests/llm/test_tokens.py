@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import odd_documents, odd_rows, stored
+from tests.llm.corpus import documents, odd_documents, odd_rows, stored
 from tests.support import records, values
 from wickline.llm import pfor, queries
 from wickline.llm.batches import offsets_of
@@ -104,6 +104,14 @@ def test_the_sample_documents_round_trip_in_id_order(spark, sample_dir):
     ]
 
 
+@needs_tokenizers
+def test_documents_can_be_written_in_another_order(spark, tmp_path):
+    docs = documents(spark, [(1, "one", "c"), (2, "two", "b"), (1, "one", "a")])
+    write_tokens(docs, f"{tmp_path}/tokens", tokenizer_file(), 2, order_by="lang")
+    result = read_tokens(spark, f"{tmp_path}/tokens")
+    assert values(result, "start", "doc_id") == [(0, 1), (2, 2), (4, 1)]
+
+
 @needs_tokenizers
 def test_odd_rows_and_files_of_failed_attempts(spark, tmp_path):
     folder = tmp_path / "token files"

@@ -1,6 +1,6 @@
 """A corpus as one stream of token ids, in compact files that can be read from any position.
 
-Each task writes one file for a range of ``doc_id``. All numbers are little-endian::
+Each task writes one file for a range of the documents. All numbers are little-endian::
 
     blocks     the ids of the file's documents in a row; see ``wickline.llm.pfor``
     index      i64 offset of each block, and of the end of the last
@@ -119,14 +119,20 @@ class TokenReader:
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, *, percentile: float = 90
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    *,
+    order_by: str = "doc_id",
+    percentile: float = 90,
 ) -> None:
-    """Encode every whole text, append ``end_id``, and write all in ``doc_id`` order to ``folder``.
+    """Encode every whole text, append ``end_id``, and write all to ``folder`` in ascending order.
 
     The folder must be new. The tokenizer is read here and sent to the executors.
 
-    A null or empty text is just the end id. Null ids come last. Each repeated row is written, and a
-    hash of the text orders equal ids. Other columns are not stored. No rows make no files.
+    A null or empty text is just the end id. Nulls come last. Each repeated row is written, and a
+    hash of the text breaks ties. Other columns are not stored. No rows make no files.
     """
     spark = docs.sparkSession
     folder, definition = new_folder(spark, folder), Path(tokenizer_path).read_text("utf-8")
@@ -148,10 +154,11 @@ def write_tokens(
             summary = writer.finish()
         yield pa.RecordBatch.from_pylist([{"file": name, **summary}])
 
-    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    order = F.col("place").asc_nulls_last(), F.xxhash64("text"), F.col("doc_id")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    texts = docs.select(F.col(order_by).alias("place"), doc_id, "text")
     ranges = texts.repartitionByRange(shuffle_tasks(spark), *order).sortWithinPartitions(*order)
-    files = ranges.withColumn("text", valid_text()).mapInArrow(write_file, _MANIFEST)
+    files = ranges.select("doc_id", valid_text().alias("text")).mapInArrow(write_file, _MANIFEST)
     files.write.parquet(f"{folder}/manifest")
 
 

@@ -125,7 +125,7 @@ def write_archives(
 ) -> None:
     """Write ``pages`` (page_id, url, html) to the new ``folder``, one ``.warc.gz`` file per task.
 
-    The payload is the html in UTF-8. Of pages with equal payloads of at least ``min_revisit_bytes``,
+    The payload is the html in UTF-8. Of pages with equal payloads of ``min_revisit_bytes`` or more,
     the one with the smallest id gets the response and the others revisit it. Request and metadata
     name that record in ``WARC-Concurrent-To``, and the metadata holds the ``page-id``. Every record
     is a gzip member of its own, and record ids are the same in every run.
