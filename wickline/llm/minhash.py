@@ -160,3 +160,11 @@ def rarest_shingles(
     frequency[listed] = counts[at[listed]]
     least_shared = -(-len(shingles) * percent // 100)
     return shingles[np.argsort(frequency, stable=True)[: len(shingles) - least_shared + 1]]
+
+
+def largest_partner(sizes: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+    """The largest set that can be similar to one of these ``sizes`` without its ``ranks`` rarest.
+
+    This is the positional filter (Xiao et al., 2008).
+    """
+    return (sizes - ranks) * (100 + percent) // percent - sizes

@@ -81,7 +81,9 @@ def signature_links(members: DataFrame, nodes: DataFrame, how: Similarity) -> Da
 def rare_shingle_links(texts: DataFrame, how: Similarity, store: Store) -> DataFrame:
     """Link each of ``texts`` (node, text) to the least node that shares one of its rarest shingles.
 
-    The counts of a bounded number of the commonest shingles go to every task, to rank by.
+    A text with too many rarer shingles to be similar to any holder of one is not linked by it, so
+    filled-in copies of one template fall apart. The counts of a bounded number of the commonest
+    shingles go to every task, to rank by.
     """
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list]]:
@@ -104,13 +106,28 @@ def rare_shingle_links(texts: DataFrame, how: Similarity, store: Store) -> DataF
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, sets in sets_of(batches):
             rare = [minhash.rarest_shingles(each, how.percent, common, uses) for each in sets]
-            owners = np.repeat(nodes, [len(each) for each in rare])
-            yield pa.record_batch({"shingle": np.concatenate(rare), "one": owners})
-
-    holders = store(texts.mapInArrow(rarest, "shingle long, one long"), "rare-shingles")
-    least = holders.groupBy("shingle").agg(F.min("one").alias("other"), F.max("one").alias("last"))
-    least = store(least.filter("other < last"), "shingle-holders")
-    return shuffle_join(holders, least, "shingle").select("one", "other")
+            lengths = [len(each) for each in rare]
+            sizes = np.repeat([len(each) for each in sets], lengths)
+            ranks = np.concatenate([np.arange(length) for length in lengths])
+            yield pa.record_batch(
+                {
+                    "shingle": np.concatenate(rare),
+                    "one": np.repeat(nodes, lengths),
+                    "size": sizes,
+                    "reach": minhash.largest_partner(sizes, ranks, how.percent),
+                }
+            )
+
+    holders = texts.mapInArrow(rarest, "shingle long, one long, size long, reach long")
+    holders = store(holders, "rare-shingles")
+    shared = holders.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.min("one").alias("other"),
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("greatest_reach"),
+    )
+    met = shuffle_join(holders, store(shared.filter("holders > 1"), "shingle-holders"), "shingle")
+    return met.filter("reach >= least_size AND size <= greatest_reach").select("one", "other")
 
 
 def _blocks(texts: DataFrame, name: str) -> DataFrame:
