@@ -29,9 +29,9 @@ SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Ten years of monthly folders are listed sooner directly than by a job with a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # One batch of a stream has more generated classes than the default cache holds.
+    # A stream compiles the same code again for every batch unless the cache holds all of it.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
