@@ -48,7 +48,7 @@ def with_findings(
     """
     key, finding = unused_name(docs, "_document"), unused_name(docs, "_finding")
     packed = findings.select(F.col("document").alias(key), F.struct("*").alias(finding))
-    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    joined = shuffle_join(docs.withColumn(key, document_key()), packed, key, "left")
     return with_fields(joined, result(F.col(finding))).drop(key, finding)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm import arrays
 from wickline.llm.arrays import let
-from wickline.llm.documents import document_key, with_findings
+from wickline.llm.documents import document_key, shuffle_join, with_findings
 from wickline.runtime import materialize
 
 
@@ -111,12 +111,11 @@ def _later_copies(docs: DataFrame, shortest: ShortestRun) -> DataFrame:
     positions = materialize(
         docs.select(document_key().alias("document"), F.inline(winnowed)), "line-fingerprints"
     )
-    shared = positions.join(_repeated(positions, ["fingerprint"]), "fingerprint")
+    shared = shuffle_join(positions, _repeated(positions, ["fingerprint"]), "fingerprint")
     runs = materialize(_extensions(shared, shortest), "line-runs")
     match = ["fingerprint", "content"]
-    later = runs.join(_repeated(runs, match, F.min("place").alias("earliest")), match).filter(
-        F.col("place") > F.col("earliest")
-    )
+    earliest = _repeated(runs, match, F.min("place").alias("earliest"))
+    later = shuffle_join(runs, earliest, match).filter(F.col("place") > F.col("earliest"))
     return (
         later.groupBy(F.col("place.document").alias("document"))
         .agg(F.collect_set("place.span").alias("spans"))
