@@ -32,6 +32,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "128")
+        # Hadoop starts a process for each local file that it creates, checksums and markers too.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.maxMetadataStringLength", "1000")

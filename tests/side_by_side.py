@@ -46,6 +46,8 @@ def pytest_addoption(parser):
 
 
 def pytest_collection_modifyitems(items):
+    # Tests that restart a job again and again take longest, so they start first.
+    items.sort(key=lambda test: "stop_at_every_step" in _fixtures(test), reverse=True)
     items.sort(key=_is_independent, reverse=True)
 
 
