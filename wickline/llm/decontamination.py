@@ -155,8 +155,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, **search: int) ->
     excluded), ``item_ids`` (as strings, sorted) and ``contaminated``.
 
     A null or empty text, on either side, has no words and matches nothing. Rows with a null or
-    repeated ``doc_id`` are each judged by their own text. A repeated ``item_id`` is listed once;
-    an item with a null id contaminates but is not listed.
+    repeated ``doc_id`` are each judged by their own text. A repeated ``item_id`` is listed once; an
+    item with a null id contaminates but is not listed. Added columns replace any of their name, and
+    an empty table gives an empty result. An empty benchmark contaminates nothing.
     """
 
     def result(found: Column) -> Column:

@@ -198,7 +198,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     (zero-based, end excluded). Words without a letter follow their neighbours and do not vote.
 
     A null text, or one without a letter, is ``und`` with score 0 and no spans. Only the text is
-    read, so null ids and repeated rows are labelled like any row.
+    read, so null ids and repeated rows are labelled like any row. Added columns replace any of
+    their name, and an empty table gives an empty result.
     """
     # A chain holds several numbers per word and language, so many languages need small batches.
     batch_bytes = BATCH_BYTES // max(1, len(model.languages) // 4)

@@ -154,7 +154,8 @@ def remove_repeated_runs(docs: DataFrame, shortest: ShortestRun = ShortestRun())
     ``removed_runs`` (zero-based lines, end excluded) and ``n_removed_lines``.
 
     Null and empty texts stay as they are. A null id comes first, and a hash of the text breaks ties
-    between equal ids. Rows equal in id and text are one document, and all get its result.
+    between equal ids. Rows equal in id and text are one document, and all get its result. Added
+    columns replace any of their name, and an empty table gives an empty result.
     """
     copies = materialize(_later_copies(docs, shortest), "later-lines")
     return with_findings(

@@ -103,6 +103,7 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> Da
     ``component_id`` is the smallest id that a chain of links reaches, and ``kept`` tells whether
     that is the row's own. A null text or one without words has no shingles and no links. A null id
     is the component's only if no other is. Rows with a repeated id are grouped by their own texts.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     doc_id, component_id = F.col("document.doc_id"), F.col("leader.doc_id")
     kept = doc_id.eqNullSafe(component_id).alias("kept")

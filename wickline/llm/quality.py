@@ -202,6 +202,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 
     Blank lines stay. A null or empty text has counts of 0, is not kept, and is its own
     ``clean_text``. No other column is read, so null ids and repeated rows are judged like any row.
+    Added columns replace any of their name, and an empty table gives an empty result.
     """
     text = F.col("text")
     result = let(

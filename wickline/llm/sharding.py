@@ -120,8 +120,9 @@ def assign_shards(
     parted only where the tolerance cannot be met otherwise. A large shard is sorted by many tasks.
 
     Null keys come first. A null or empty text has size 1. Rows equal in key, id and text get
-    neighbouring slots of one shard, and count as one document for the balance. With fewer
-    documents than shards, some shards are empty.
+    neighbouring slots of one shard, and count as one document for the balance. With fewer documents
+    than shards, some shards are empty. Added columns replace any of their name, and an empty table
+    gives an empty result.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("there must be at least one shard, and no negative tolerance")

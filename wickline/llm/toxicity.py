@@ -229,7 +229,8 @@ def score_toxicity(
     """Add ``score``, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Only the text is read, so null ids and repeated rows are scored like any row. A text without
-    words has the zero vector, and the softmax's bias alone gives its score.
+    words has the zero vector, and the softmax's bias alone gives its score. Added columns replace
+    any of their name, and an empty table gives an empty result.
     """
     scored = docs.withColumn("score", toxicity_score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -131,7 +131,8 @@ def write_archives(
     is a gzip member of its own, and record ids are the same in every run.
 
     Null html is an empty payload, and a null or empty url is ``about:blank``. Null ids come last,
-    and the url breaks ties. Each repeated row is a capture. Other columns are not stored.
+    and the url breaks ties. Each repeated row is a capture. Other columns are not stored. No rows
+    make no archives.
     """
     folder = new_folder(pages.sparkSession, folder)
     date = as_utc(captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")
