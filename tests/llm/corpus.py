@@ -1,6 +1,7 @@
 """Small corpora for the text operators. All words, insults and addresses are made up."""
 
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -79,6 +80,14 @@ def assert_keeps_columns(result, docs, added):
     assert all(row[name] == "extra" for row in result for name in untouched[5:])
 
 
+def shuffles_of_text(rows):
+    """How many of the shuffles in the plan of ``rows`` carry the column ``text``."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return sum(bool(re.search(r"\b(text|first)#", columns)) for columns in inputs)
+
+
 def write_tables(folder, **rows):
     """Write all text tables to ``folder`` from tuples; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import assert_keeps_columns, documents, odd_documents, prose
+from tests.llm.corpus import assert_keeps_columns, documents, odd_documents, prose, shuffles_of_text
 from tests.support import records, values
 from wickline.llm import queries
 from wickline.llm.mixing import plan_mix, source_names, source_targets
@@ -54,6 +54,7 @@ def test_the_schedule_is_the_queues_merged_by_finish_time_and_cut_at_the_budget(
         assert row["taken"] == uses[row["doc_id"]] * sizes[row["doc_id"]]
         assert queued[row["source"]] == pytest.approx(row["target"], abs=20)
     assert Counter(values(mix.documents(), "doc_id")) == uses
+    assert shuffles_of_text(mix.documents()) == 1
 
 
 def test_partitioning_changes_nothing_but_the_seed_does(spark):

@@ -8,12 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents, odd_documents, prose, words
+from tests.llm.corpus import documents, odd_documents, prose, shuffles_of_text, words
 from tests.support import records, values
 from wickline.llm import minhash
 from wickline.llm.components import connected_components
 from wickline.llm.minhash import Similarity
 from wickline.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from wickline.llm.near_links import rare_shingle_links
+from wickline.runtime import materialize
 
 
 def shingles(text):
@@ -66,6 +68,15 @@ def test_groups_equal_brute_force_however_small_a_task(spark, limits):
     assert values(result, *result.columns) == brute_force(rows, 85)
 
 
+def test_a_crowd_of_filled_in_templates_falls_apart_without_losing_a_link(spark):
+    template = words(100, "template")
+    rows = [(at, " ".join(template + words(11, at))) for at in range(200)]
+    rows.append((200, rows[7][1] + " more"))
+    texts = documents(spark, rows).selectExpr("doc_id AS node", "text")
+    links = rare_shingle_links(texts, Similarity(percent=85), materialize).filter("one != other")
+    assert set(values(links, "one", "other")) == {(200, 7)}
+
+
 def test_odd_rows_are_each_grouped_by_their_own_text(spark):
     result = near_duplicate_groups(odd_documents(spark))
     assert values(result, "doc_id", "n_shingles", "component_id", "kept") == [
@@ -84,7 +95,7 @@ def test_odd_rows_are_each_grouped_by_their_own_text(spark):
 def test_dropping_leaves_one_whole_row_of_each_group(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and shuffles_of_text(kept) == 1
     assert values(kept, "doc_id") == [None, None, -8, 1, 2, 3, 4, 5, 7, 7]
 
 

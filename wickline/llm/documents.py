@@ -6,9 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def keyed_by_id(content_hash: Column) -> Column:
+    """A key of ``doc_id`` and a hash.
+
+    It has the very type that it would be read back with. Otherwise a join with stored keys would
+    cast it, and shuffle rows again that are already partitioned by it.
+    """
+    return F.struct("doc_id", content_hash).cast("struct<doc_id:long,content_hash:long>")
+
+
 def document_key() -> Column:
     """Identifies a document even if its id is null or reused. Repeated rows share a key."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return keyed_by_id(F.xxhash64("text"))
 
 
 def shuffle_join(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import word_count
-from wickline.llm.documents import shuffle_join, unused_name, with_fields
+from wickline.llm.documents import keyed_by_id, shuffle_join, unused_name, with_fields
 from wickline.runtime import materialize
 
 # Weights are settings, one for each source, and are broadcast. Group finer origins first.
@@ -74,7 +74,7 @@ def with_running_size(rows: DataFrame, order: list[str], name: str) -> DataFrame
 def _row_key(docs: DataFrame) -> Column:
     """Equal only for rows that are equal in every column."""
     others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns]
-    return F.struct("doc_id", F.xxhash64("text", F.to_json(F.struct(*others))).alias("content"))
+    return keyed_by_id(F.xxhash64("text", F.to_json(F.struct(*others))))
 
 
 @dataclass(frozen=True)
