@@ -11,34 +11,34 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.documents import shuffle_join
+from wickline.llm.documents import join_aggregate
 from wickline.runtime import Store, materialize
 
 
-def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    """Each node with a smaller neighbour: its ``least`` one, and whether it has any other."""
+def _branching(edges: DataFrame, end: str) -> DataFrame:
+    """Each node, as column ``end``, with several neighbours, of which the ``least`` is smaller."""
     ends = F.array(
         F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour")),
         F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour")),
     )
-    least, greatest = F.min("neighbour"), F.max("neighbour")
     return (
         edges.select(F.inline(ends))
         .groupBy("node")
-        .agg(least.alias("least"), (least != greatest).alias("branches"))
-        .filter(F.col("least") < F.col("node"))
+        .agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("greatest"))
+        .filter("least < node AND least < greatest")
+        .select(F.col("node").alias(end), "least")
     )
 
 
-def _large_star(edges: DataFrame, branching: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its least one."""
-    joined = shuffle_join(edges, branching, F.col("low") == F.col("node"), "left")
+    joined = join_aggregate(edges, _branching(edges, "low"), "low", "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, branching: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's other smaller neighbours over to its least one."""
-    joined = shuffle_join(edges, branching, F.col("high") == F.col("node"), "left")
+    joined = join_aggregate(edges, _branching(edges, "high"), "high", "left")
     high = F.when(F.col("low") > F.col("least"), F.col("low")).otherwise(F.col("high"))
     return joined.select(high.alias("high"), F.coalesce("least", "low").alias("low")).distinct()
 
@@ -53,10 +53,7 @@ def connected_components(links: DataFrame, store: Store = materialize) -> DataFr
     edges = links.select(*ends).filter("high > low").distinct()
     for star in cycle((_large_star, _small_star)):
         edges = store(edges, "edges")
-        nodes = store(_neighbourhoods(edges), "neighbourhoods")
-        branching = nodes.filter("branches")
-        if not branching.count():
+        if not _branching(edges, "node").count():
             break
-        edges = star(edges, branching)
-    centres = nodes.select("least", "least").distinct()
-    return nodes.select("node", F.col("least").alias("component")).union(centres)
+        edges = star(edges)
+    return edges.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.keyed import lookup
+
 
 def keyed_by_id(content_hash: Column) -> Column:
     """A key of ``doc_id`` and a hash.
@@ -26,11 +28,16 @@ def shuffle_join(
     """Join two tables that both grow with the corpus, in the same way at every size.
 
     Neither side is ever broadcast. Adaptive execution splits a hot key over many tasks, provided
-    that neither side has just been aggregated by that key; store such a side first.
+    that neither side has just been aggregated by that key; see ``join_aggregate``.
     """
     return left.join(right.hint("merge"), on, how)
 
 
+def join_aggregate(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``shuffle_join`` with ``facts`` that were just aggregated by the key, yet splittable."""
+    return lookup(rows, facts.hint("merge"), [key], how)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many leading underscores as it takes to differ from every column."""
     taken = {column.lower() for column in rows.columns}

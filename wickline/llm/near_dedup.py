@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wickline.llm import minhash, near_links
 from wickline.llm.batches import text_slices, valid_text
 from wickline.llm.components import connected_components
-from wickline.llm.documents import document_key, shuffle_join, unused_name
+from wickline.llm.documents import document_key, join_aggregate, shuffle_join, unused_name
 from wickline.llm.minhash import Similarity
 from wickline.runtime import Store, materialize, scratch_tables
 
@@ -64,7 +64,7 @@ def _texts_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
 
 def _links(nodes: DataFrame, docs: DataFrame, how: Similarity, store: Store) -> DataFrame:
     """Enough confirmed links to connect each group. Texts are fetched once, for the candidates."""
-    members = store(near_links.bucket_members(nodes, how, store), "bucket-members")
+    members = store(near_links.bucket_members(nodes, how), "bucket-members")
     crowd = members.filter("bucket IS NULL").select("node", F.lit(True).alias("crowded"))
     candidates = near_links.signature_links(members.filter("bucket IS NOT NULL"), nodes, how)
     candidates = store(candidates, "signature-links")
@@ -81,8 +81,8 @@ def _first_of_each_group(nodes: DataFrame, groups: DataFrame, store: Store) -> D
     """For the ``digest`` of each node, the key of the first document of its group."""
     grouped = store(shuffle_join(nodes.drop("signature"), groups, "node", "left"), "groups")
     linked, alone = grouped.filter("component IS NOT NULL"), grouped.filter("component IS NULL")
-    firsts = store(linked.groupBy("component").agg(F.min("first").alias("first")), "firsts")
-    led = shuffle_join(linked.drop("first"), firsts, "component").unionByName(alone)
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
+    led = join_aggregate(linked.drop("first"), firsts, "component").unionByName(alone)
     return led.select("digest", F.col("first.document").alias("leader"))
 
 

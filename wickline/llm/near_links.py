@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm import minhash
 from wickline.llm.batches import text_slices
-from wickline.llm.documents import shuffle_join
+from wickline.llm.documents import join_aggregate, shuffle_join
 from wickline.llm.minhash import Similarity
 from wickline.runtime import Store
 
@@ -42,7 +42,7 @@ def _link_lists(lists: DataFrame, group: Callable[[pa.StructArray], np.ndarray])
     return lists.select("members").mapInArrow(link, _LINKS)
 
 
-def bucket_members(nodes: DataFrame, how: Similarity, store: Store) -> DataFrame:
+def bucket_members(nodes: DataFrame, how: Similarity) -> DataFrame:
     """The nodes of each ``bucket`` that has several. Crowded buckets are together the null bucket.
 
     Near copies meet in many bands. A bucket is therefore named after its members, which leaves one
@@ -61,8 +61,7 @@ def bucket_members(nodes: DataFrame, how: Similarity, store: Store) -> DataFrame
         .filter("size > 1")
         .select("band", name)
     )
-    members = shuffle_join(banded, store(shared, "buckets"), "band")
-    return members.select("bucket", "node").distinct()
+    return join_aggregate(banded, shared, "band").select("bucket", "node").distinct()
 
 
 def signature_links(members: DataFrame, nodes: DataFrame, how: Similarity) -> DataFrame:
@@ -126,7 +125,7 @@ def rare_shingle_links(texts: DataFrame, how: Similarity, store: Store) -> DataF
         F.min("size").alias("least_size"),
         F.max("reach").alias("greatest_reach"),
     )
-    met = shuffle_join(holders, store(shared.filter("holders > 1"), "shingle-holders"), "shingle")
+    met = join_aggregate(holders, shared.filter("holders > 1"), "shingle")
     return met.filter("reach >= least_size AND size <= greatest_reach").select("one", "other")
 
 
@@ -164,7 +163,7 @@ def _links_across_blocks(texts: DataFrame, how: Similarity, store: Store) -> Dat
                 yield pa.record_batch({"one": nodes, "other": nodes[first], "outside": outside})
 
     blocks = _blocks(texts, "own")
-    firsts = store(texts.groupBy("component").agg(F.min("block").alias("block")), "samples")
+    firsts = texts.groupBy("component").agg(F.min("block").alias("block"))
     samples = _blocks(shuffle_join(texts, firsts, ["component", "block"]), "sample")
     met = shuffle_join(blocks, samples, "component").select("sample", "own")
     met = store(met.mapInArrow(meet_sample, f"{_LINKS}, outside boolean"), "core-links")
@@ -186,7 +185,7 @@ def confirmed_links(
     members = shuffle_join(families, texts, "node")
     load = F.greatest(F.count("*") / how.block_nodes, F.sum("n_shingles") / how.block_shingles)
     large = members.groupBy("component").agg(F.ceil(load).alias("blocks")).filter("blocks > 1")
-    sized = shuffle_join(families, store(large, "large-families"), "component", "left")
+    sized = join_aggregate(families, large, "component", "left")
     blocked = sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     placed = store(shuffle_join(blocked, texts, "node"), "blocks")
     whole, cut = placed.filter("block IS NULL"), placed.filter("block IS NOT NULL")
