@@ -47,6 +47,11 @@ def test_unseen_misspellings_share_the_vectors_of_their_words():
     assert model.scores(pa.array([prose(40, f"clean {at}") for at in range(200)])).max() < 0.3
 
 
+def test_a_short_text_is_toxic_for_an_insult_but_not_for_a_fragment_of_one():
+    fragment, insult = trained_model().scores(pa.array(["swore awaxe", f"you {INSULTS[0]}"]))
+    assert fragment < 0.3 < insult
+
+
 def test_the_end_of_a_long_text_counts():
     texts = pa.array([long_text(), long_text() + f" {INSULTS[0]}" * 3000])
     clean, abusive = trained_model().scores(texts)

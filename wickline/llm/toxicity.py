@@ -32,6 +32,8 @@ THRESHOLD = 0.3
 
 _BUCKET_BITS = 22
 _LEAST_EVIDENCE = 0.5
+# Zero vectors in every bag, some twenty words' worth, so that one n-gram cannot sway a short text.
+_PADDING_GRAMS = 300
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ def _bag_entries(words: Words, vector_of: np.ndarray) -> tuple[np.ndarray, ...]:
     per_word = np.bincount(word, minlength=len(n_grams))
     by_word = pa.LargeListArray.from_arrays(offsets_of(per_word), vector[word.argsort(stable=True)])
     text = np.repeat(words.owners(), per_word[words.codes])
-    sizes = run_sums(n_grams[words.codes], words.offsets)
+    sizes = run_sums(n_grams[words.codes], words.offsets) + _PADDING_GRAMS
     return text, by_word.take(words.codes).flatten().to_numpy(), 1 / sizes[text]
 
 
