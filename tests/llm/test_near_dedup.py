@@ -14,7 +14,7 @@ from wickline.llm import minhash
 from wickline.llm.components import connected_components
 from wickline.llm.minhash import Similarity
 from wickline.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from wickline.llm.near_links import rare_shingle_links
+from wickline.llm.near_links import partner_blocks, rare_shingle_links
 from wickline.runtime import materialize
 
 
@@ -68,6 +68,30 @@ def test_groups_equal_brute_force_however_small_a_task(spark, limits):
     assert values(result, *result.columns) == brute_force(rows, 85)
 
 
+def revisions(count):
+    """Texts that each drop the first words of the one before; after every tenth, too many."""
+    stream = words(8 * count + 100, "revisions")
+    starts = [6 * number + 3 * (number // 10) for number in range(count)]
+    return [(number, " ".join(stream[at : at + 100])) for number, at in enumerate(starts)]
+
+
+@pytest.mark.parametrize("bucket_nodes", [12, 512])
+def test_a_family_without_a_core_equals_brute_force(spark, bucket_nodes):
+    rows, how = revisions(120), Similarity(percent=85, bucket_nodes=bucket_nodes, block_nodes=4)
+    result = near_duplicate_groups(documents(spark, rows), how)
+    assert values(result, *result.columns) == brute_force(rows, 85)
+
+
+def test_a_revision_meets_the_blocks_of_its_neighbours_and_few_others(spark):
+    texts = documents(spark, revisions(600)).selectExpr(
+        "doc_id AS node", "text", "0 AS component", "doc_id % 300 AS block"
+    )
+    found = partner_blocks(texts, texts.select("node"), Similarity(percent=85), materialize)
+    routes = set(values(found, "node", "block"))
+    assert routes >= {(node, (node + 1) % 300) for node in range(600) if node % 10 != 9}
+    assert len(routes) < 600 * 32 and all(block is not None for _, block in routes)
+
+
 def test_a_crowd_of_filled_in_templates_falls_apart_without_losing_a_link(spark):
     template = words(100, "template")
     rows = [(at, " ".join(template + words(11, at))) for at in range(200)]

@@ -33,9 +33,11 @@ def shuffle_join(
     return left.join(right.hint("merge"), on, how)
 
 
-def join_aggregate(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_aggregate(
+    rows: DataFrame, facts: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """``shuffle_join`` with ``facts`` that were just aggregated by the key, yet splittable."""
-    return lookup(rows, facts.hint("merge"), [key], how)
+    return lookup(rows, facts.hint("merge"), [key] if isinstance(key, str) else key, how)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

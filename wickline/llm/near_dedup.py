@@ -73,7 +73,7 @@ def _links(nodes: DataFrame, docs: DataFrame, how: Similarity, store: Store) ->
     texts = store(_texts_of(wanted, nodes, docs), "candidate-texts")
     if crowd.count():
         crowded = near_links.rare_shingle_links(texts.filter("crowded"), how, store)
-        candidates = candidates.union(crowded)
+        candidates = candidates.union(crowded.drop("shingle"))
     return near_links.confirmed_links(connected_components(candidates, store), texts, how, store)
 
 

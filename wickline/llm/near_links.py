@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm import minhash
@@ -18,7 +18,10 @@ from wickline.llm.minhash import Similarity
 from wickline.runtime import Store
 
 _LINKS = "one long, other long"
+_BLOCK = ["component", "block"]
 _COMMON_SHINGLES = 1 << 19
+# Up to this many blocks of outsiders, reading a family once for each costs less than routing them.
+_UNROUTED_BLOCKS = 4
 
 
 def _links(nodes: np.ndarray, first_reachable: np.ndarray) -> np.ndarray:
@@ -82,7 +85,7 @@ def rare_shingle_links(texts: DataFrame, how: Similarity, store: Store) -> DataF
 
     A text with too many rarer shingles to be similar to any holder of one is not linked by it, so
     filled-in copies of one template fall apart. The counts of a bounded number of the commonest
-    shingles go to every task, to rank by.
+    shingles go to every task, to rank by. Each link comes with its ``shingle``.
     """
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list]]:
@@ -126,13 +129,20 @@ def rare_shingle_links(texts: DataFrame, how: Similarity, store: Store) -> DataF
         F.max("reach").alias("greatest_reach"),
     )
     met = join_aggregate(holders, shared.filter("holders > 1"), "shingle")
-    return met.filter("reach >= least_size AND size <= greatest_reach").select("one", "other")
+    possible = met.filter("reach >= least_size AND size <= greatest_reach")
+    return possible.select("one", "other", "shingle")
 
 
-def _blocks(texts: DataFrame, name: str) -> DataFrame:
+def _blocks_needed(how: Similarity) -> Column:
+    """An aggregate: into how many blocks a group of nodes must be cut for each to fit a task."""
+    by_nodes, by_shingles = F.count("*") / how.block_nodes, F.sum("n_shingles") / how.block_shingles
+    return F.ceil(F.greatest(by_nodes, by_shingles))
+
+
+def _blocks(texts: DataFrame, name: str, key: list[str] = _BLOCK) -> DataFrame:
     """One row per block of a family, with its nodes and texts as a list called ``name``."""
     listed = F.sort_array(F.collect_set(F.struct("node", "text")))
-    return texts.groupBy("component", "block").agg(listed.alias(name))
+    return texts.groupBy(key).agg(listed.alias(name))
 
 
 def _links_within(lists: DataFrame, how: Similarity) -> DataFrame:
@@ -143,13 +153,42 @@ def _links_within(lists: DataFrame, how: Similarity) -> DataFrame:
     return _link_lists(lists, group)
 
 
+def _links_of_guests(
+    guests: DataFrame, blocks: DataFrame, key: list[str], how: Similarity
+) -> DataFrame:
+    """Gather ``guests`` into full blocks, and compare those with the ``blocks`` of their key."""
+    counts = guests.groupBy(key).agg(_blocks_needed(how).alias("parts"))
+    part = F.pmod(F.xxhash64(*key, "node"), "parts")
+    parted = join_aggregate(guests, counts, key).withColumn("part", part)
+    pairs = shuffle_join(_blocks(parted, "guests", [*key, "part"]), blocks, key)
+    return _links_within(pairs.select(F.concat("guests", "own").alias("members")), how)
+
+
+def partner_blocks(texts: DataFrame, nodes: DataFrame, how: Similarity, store: Store) -> DataFrame:
+    """For each of ``nodes``, every ``block`` of ``texts`` that can hold a similar text.
+
+    Those are the blocks of its family that share one of its rarest shingles. A shingle that lies in
+    more blocks than a bucket has nodes gives the null block instead, which stands for all.
+    """
+    rare = rare_shingle_links(texts, how, store).selectExpr("one AS node", "shingle")
+    held = store(shuffle_join(rare, texts.select("node", *_BLOCK), "node"), "block-shingles")
+    key = ["component", "shingle"]
+    homes = held.select(*key, "block").distinct()
+    counted = join_aggregate(homes, homes.groupBy(key).agg(F.count("*").alias("homes")), key)
+    block = F.when(F.col("homes") <= how.bucket_nodes, F.col("block")).alias("block")
+    asked = shuffle_join(held.drop("block"), nodes, "node")
+    routes = join_aggregate(asked, counted.select(*key, block).distinct(), key)
+    return store(routes.select("node", "block").distinct(), "partner-blocks")
+
+
 def _links_across_blocks(texts: DataFrame, how: Similarity, store: Store) -> DataFrame:
     """Confirm the links of families with several blocks, two blocks at a time.
 
     Every block first meets the family's first one, which is a random sample of it. The largest
     group in that sample is the *core*, and in a family of near copies nearly every node joins it at
-    once. No link within the core can change a group, so only the nodes outside then meet every
-    block.
+    once. No link within the core can change a group, so only the nodes outside then meet other
+    blocks. A few meet all of them. Many, as in a long chain of revisions, are each sent only to
+    their ``partner_blocks``, which finds the same links.
     """
 
     def meet_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,14 +203,18 @@ def _links_across_blocks(texts: DataFrame, how: Similarity, store: Store) -> Dat
 
     blocks = _blocks(texts, "own")
     firsts = texts.groupBy("component").agg(F.min("block").alias("block"))
-    samples = _blocks(shuffle_join(texts, firsts, ["component", "block"]), "sample")
+    samples = _blocks(shuffle_join(texts, firsts, _BLOCK), "sample")
     met = shuffle_join(blocks, samples, "component").select("sample", "own")
     met = store(met.mapInArrow(meet_sample, f"{_LINKS}, outside boolean"), "core-links")
 
-    outsiders = shuffle_join(texts, met.filter("outside").selectExpr("one AS node"), "node")
-    pairs = shuffle_join(_blocks(outsiders, "outsiders"), blocks, "component")
-    rest = _links_within(pairs.select(F.concat("outsiders", "own").alias("members")), how)
-    return met.drop("outside").union(rest)
+    links, outside = met.drop("outside"), met.filter("outside").selectExpr("one AS node")
+    outsiders = shuffle_join(texts.drop("block"), outside, "node")
+    loads = outsiders.groupBy("component").agg(_blocks_needed(how).alias("load"))
+    if loads.filter(F.col("load") > _UNROUTED_BLOCKS).count():
+        routed = shuffle_join(outsiders, partner_blocks(texts, outside, how, store), "node")
+        visitors, outsiders = routed.filter("block IS NOT NULL"), routed.filter("block IS NULL")
+        links = links.union(_links_of_guests(visitors, blocks, _BLOCK, how))
+    return links.union(_links_of_guests(outsiders, blocks, ["component"], how))
 
 
 def confirmed_links(
@@ -183,9 +226,8 @@ def confirmed_links(
     is too large for one task is cut into blocks by a hash of the node.
     """
     members = shuffle_join(families, texts, "node")
-    load = F.greatest(F.count("*") / how.block_nodes, F.sum("n_shingles") / how.block_shingles)
-    large = members.groupBy("component").agg(F.ceil(load).alias("blocks")).filter("blocks > 1")
-    sized = join_aggregate(families, large, "component", "left")
+    loads = members.groupBy("component").agg(_blocks_needed(how).alias("blocks"))
+    sized = join_aggregate(families, loads.filter("blocks > 1"), "component", "left")
     blocked = sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     placed = store(shuffle_join(blocked, texts, "node"), "blocks")
     whole, cut = placed.filter("block IS NULL"), placed.filter("block IS NOT NULL")
