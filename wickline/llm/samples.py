@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.batches import valid_text
-from wickline.runtime import materialize
+from wickline.runtime import scratch_tables
 
 MAX_LABELS = 256
 
@@ -45,10 +45,14 @@ def collect_texts(drawn: DataFrame, max_texts: int, max_bytes: int) -> tuple[pa.
     """
     size = F.octet_length("text")
     texts = drawn.select(valid_text().alias("text"), "label", "draw").filter(size <= max_bytes / 8)
-    texts = materialize(texts.groupBy("text", "label").agg(F.min("draw").alias("draw")), "sample")
-    first = texts.select("draw", size.alias("size")).orderBy("draw").limit(max_texts + 1).collect()
-    fitting = sum(total <= max_bytes for total in accumulate(row.size for row in first[:max_texts]))
-    if fitting < len(first):
-        texts = texts.filter(F.col("draw") < first[fitting].draw)
-    sample = texts.toArrow().sort_by([(name, "ascending") for name in ("draw", "label", "text")])
+    with scratch_tables(drawn.sparkSession) as store:
+        texts = store(texts.groupBy("text", "label").agg(F.min("draw").alias("draw")), "sample")
+        sizes = texts.select("draw", size.alias("size"))
+        first = sizes.orderBy("draw").limit(max_texts + 1).collect()
+        totals = accumulate(row.size for row in first[:max_texts])
+        fitting = sum(total <= max_bytes for total in totals)
+        if fitting < len(first):
+            texts = texts.filter(F.col("draw") < first[fitting].draw)
+        sample = texts.toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in ("draw", "label", "text")])
     return sample["text"].combine_chunks(), sample["label"].combine_chunks()
