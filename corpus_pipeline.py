@@ -11,7 +11,7 @@ from wickline.llm.near_dedup import drop_near_duplicates
 from wickline.llm.queries import stored_tokens, toxicity_model, training_mix
 from wickline.llm.tables import read_table
 from wickline.llm.toxicity import drop_toxic
-from wickline.runtime import materialize
+from wickline.runtime import materialize, scratch_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    The results before the last are each about as large as the corpus, and are removed at the end.
+    """
+    *earlier, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    with scratch_tables(spark) as store:
+        for name, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir), name)
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
