@@ -200,3 +200,18 @@ def test_a_failing_step_does_not_stop_the_others(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
     assert counted == [3]
+
+
+def test_a_version_is_read_once_and_another_writers_change_still_shows(spark, table, monkeypatch):
+    read_text, paths = Files.read_text, []
+
+    def recording(files, path):
+        paths.append(path)
+        return read_text(files, path)
+
+    monkeypatch.setattr(Files, "read_text", recording)
+    reader = Table(spark, table.path)
+    assert closes(reader.read(reader.partitions())) == [1.0, 2.0, 3.0, 4.0]
+    table.append(frame(spark, [bar("B", day(0), 5.0)]))
+    assert closes(reader.read(reader.partitions())) == [1.0, 2.0, 3.0, 4.0, 5.0]
+    assert [Path(path).name for path in paths] == ["00000001.json", "00000002.json"]

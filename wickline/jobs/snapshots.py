@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,7 +51,7 @@ class Snapshot:
     hard_deletes: bool
     partitioning: Partitioning
 
-    @property
+    @cached_property
     def table(self) -> Table:
         """The stored versions."""
         return Table(self.spark, self.path, replace(self.partitioning, unless="valid_to"))

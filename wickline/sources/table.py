@@ -76,7 +76,7 @@ class Table:
         self.path = path.rstrip("/")
         self._initial_partitioning = asdict(partitioning) if partitioning else None
         self._files = Files(spark, path)
-        self._last_seen: int | None = None
+        self._last_seen: tuple[int, str] | None = None
 
     def version(self) -> int:
         """The number of changes published so far."""
@@ -232,16 +232,19 @@ class Table:
 
     def _current(self) -> _Version:
         # A stream publishes a version per batch, so the folder is listed once and then followed.
-        number = self._last_seen
-        if number is None:
-            newest = self._files.last_name(f"{self.path}/versions", "*.json") or "0"
-            number = int(newest.removesuffix(".json"))
+        # A version never changes, so its file is read at most once.
+        number, text = self._last_seen or (self._newest_listed(), None)
         while self._files.exists(self._version_file(number + 1)):
-            number += 1
-        self._last_seen = number
+            number, text = number + 1, None
         if not number:
             return _Version(format=self.FORMAT, partitioning=self._initial_partitioning)
-        return _Version(**json.loads(self._files.read_text(self._version_file(number))))
+        text = text or self._files.read_text(self._version_file(number))
+        self._last_seen = number, text
+        return _Version(**json.loads(text))
+
+    def _newest_listed(self) -> int:
+        newest = self._files.last_name(f"{self.path}/versions", "*.json") or "0"
+        return int(newest.removesuffix(".json"))
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/{folder}" for folder in folders]
@@ -297,7 +300,9 @@ class Table:
 
     def _publish(self, version: _Version) -> None:
         version.number += 1
-        self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
+        text = json.dumps(asdict(version))
+        self._files.create_text(self._version_file(version.number), text)
+        self._last_seen = version.number, text
         log.info("published version %d of %s", version.number, self.path)
         for entry in self._files.names(f"{self.path}/databases", "*.name"):
             self._update_views(version, unquote(entry.removesuffix(".name")))
