@@ -30,7 +30,7 @@ from wickline.operators.keyed import lookup, present
 from wickline.operators.merge import replace_overlap
 from wickline.operators.prices import daily_closes, daily_prices, priced_bars
 from wickline.operators.series import pair_window
-from wickline.runtime import cached, materialize, run_together
+from wickline.runtime import cached, materialize, run_together, scratch_tables
 from wickline.schemas import CLOSE, PAIR, RUN
 from wickline.sources.partitioning import Partitioning
 from wickline.sources.table import Table
@@ -142,19 +142,21 @@ def extend_indicators(bars: DataFrame, turn: Column, output: str, scope: Scope)
     """
     spark = bars.sparkSession
     tables = IndicatorTables(spark, output)
-    with cached(daily_indicators(bars), eager=True) as indicators:
-        tables.replace(indicator_models(indicators), scope)
-    _, published = run_together(
-        spark,
-        lambda: run_checks(spark, tables.read(scope), output, scope),
-        lambda: materialize(as_first_published(bars, turn), "first-published"),
-    )
 
-    def snapshot(model: str) -> None:
+    def rebuild() -> None:
+        with cached(daily_indicators(bars), eager=True) as indicators:
+            tables.replace(indicator_models(indicators), scope)
+        run_checks(spark, tables.read(scope), output, scope)
+
+    def snapshot(model: str, published: DataFrame) -> None:
         sources = published.select(*MODEL_KEY, *MODELS[model], RUN)
         tables.snapshot(model, scope.partitioning).open_unseen(sources, scope)
 
-    run_together(spark, *[partial(snapshot, model) for model in MODELS])
+    with scratch_tables(spark) as store:
+        _, published = run_together(
+            spark, rebuild, lambda: store(as_first_published(bars, turn), "first-published")
+        )
+        run_together(spark, *[partial(snapshot, model, published) for model in MODELS])
     return tables
 
 

@@ -18,7 +18,7 @@ from wickline.operators import merge
 from wickline.operators.audits import with_harm
 from wickline.operators.keyed import not_matching, present
 from wickline.operators.repair import with_removal_reason
-from wickline.runtime import cached, materialize
+from wickline.runtime import cached, scratch_tables
 from wickline.schemas import BAR_KEY
 from wickline.sources.table import Table
 
@@ -111,9 +111,10 @@ def apply_corrections(table: Table, runs: DataFrame) -> Table:
     checks still does afterwards.
     """
     stored = table.read(table.partitions_of(runs))
-    vetted = materialize(with_harm(merge.corrected_bars(stored, runs), stored, DAY), "corrections")
-    upsert(refused_corrections(table), vetted.where(present("reason")), BAR_KEY)
-    return upsert(table, vetted.where(F.col("reason").isNull()).drop("reason"), BAR_KEY)
+    with scratch_tables(table.spark) as store:
+        vetted = store(with_harm(merge.corrected_bars(stored, runs), stored, DAY), "corrections")
+        upsert(refused_corrections(table), vetted.where(present("reason")), BAR_KEY)
+        return upsert(table, vetted.where(F.col("reason").isNull()).drop("reason"), BAR_KEY)
 
 
 def repair_history(bars: DataFrame, repaired: Table, quarantine: Table) -> Table:

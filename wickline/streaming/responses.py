@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.utc import EPOCH, instant
@@ -11,10 +11,10 @@ from wickline.jobs.daily import chain_summary
 from wickline.jobs.forecasts import build_forecasts
 from wickline.jobs.loads import load_history, refresh_latest
 from wickline.jobs.maintenance import upsert
-from wickline.jobs.scope import AllPairs, SomePairs
+from wickline.jobs.scope import AllPairs, Scope, SomePairs
 from wickline.operators.audits import feed_health
 from wickline.operators.merge import PROVISIONAL
-from wickline.runtime import cached, materialize, run_together, shuffle_tasks
+from wickline.runtime import cached, run_together, scratch_tables, shuffle_tasks
 from wickline.schemas import PAIR, RESPONSE, RUN
 from wickline.sources.partitioning import by_day, by_pair
 from wickline.sources.responses import ARRIVAL, parse_responses
@@ -97,12 +97,16 @@ class DailyRefresh(StreamingJob):
         label = f"{batch.stream_id} batch {batch.number}"
         load_history(batch.rows, self.bars, batch=label)
         is_new = F.col("batch") == label
-        scope = AllPairs(self.bars.partitioning())
-        if batch.number > 0:
-            gained = self.bars.read(self.bars.partitions_of(batch.rows)).where(is_new)
-            scope = SomePairs.of(materialize(gained.select(PAIR).distinct(), "pairs"), self.bars)
-            if not scope.partitions:
-                return
+        if batch.number == 0:
+            self._rebuild(AllPairs(self.bars.partitioning()), is_new)
+            return
+        gained = self.bars.read(self.bars.partitions_of(batch.rows)).where(is_new)
+        with scratch_tables(self.spark) as store:
+            scope = SomePairs.of(store(gained.select(PAIR).distinct(), "pairs"), self.bars)
+            if scope.partitions:
+                self._rebuild(scope, is_new)
+
+    def _rebuild(self, scope: Scope, is_new: Column) -> None:
         bars = scope.read(self.bars).withColumn(RUN, F.coalesce("fetched_at", instant(EPOCH)))
         turn = F.struct(*[F.when(is_new, F.col(name)).alias(name) for name in ARRIVAL])
         with cached(bars, eager=True):
