@@ -21,6 +21,7 @@ from wickline.llm.batches import text_slices, valid_text
 from wickline.llm.components import connected_components
 from wickline.llm.documents import document_key, join_aggregate, shuffle_join, unused_name
 from wickline.llm.minhash import Similarity
+from wickline.llm.workers import releases_memory
 from wickline.runtime import Store, materialize, scratch_tables
 
 
@@ -28,6 +29,7 @@ def _sketches(docs: DataFrame, how: Similarity) -> DataFrame:
     """Per row: its ``document`` key, the size and digest of its set, and its signature."""
 
     @F.arrow_udf("n_shingles long, digest binary, signature binary")
+    @releases_memory
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_slices(texts):

@@ -15,6 +15,7 @@ from wickline.llm import minhash
 from wickline.llm.batches import text_slices
 from wickline.llm.documents import join_aggregate, shuffle_join
 from wickline.llm.minhash import Similarity
+from wickline.llm.workers import releases_memory
 from wickline.runtime import Store
 
 _LINKS = "one long, other long"
@@ -33,6 +34,7 @@ def _links(nodes: np.ndarray, first_reachable: np.ndarray) -> np.ndarray:
 def _link_lists(lists: DataFrame, group: Callable[[pa.StructArray], np.ndarray]) -> DataFrame:
     """Apply ``group`` to each bounded list of ``members``, and return the links that it finds."""
 
+    @releases_memory
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
@@ -94,6 +96,7 @@ def rare_shingle_links(texts: DataFrame, how: Similarity, store: Store) -> DataF
                 sets = minhash.shingle_sets(batch["text"][part], how.shingle_words)
                 yield batch["node"][part].to_numpy(), [each.view(np.int64) for each in sets]
 
+    @releases_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in sets_of(batches):
             shingles, uses = np.unique(np.concatenate(sets), return_counts=True)
@@ -105,6 +108,7 @@ def rare_shingle_links(texts: DataFrame, how: Similarity, store: Store) -> DataF
     top = commonest.toArrow().sort_by("shingle")
     common, uses = top["shingle"].to_numpy(), top["uses"].to_numpy()
 
+    @releases_memory
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, sets in sets_of(batches):
             rare = [minhash.rarest_shingles(each, how.percent, common, uses) for each in sets]
@@ -191,6 +195,7 @@ def _links_across_blocks(texts: DataFrame, how: Similarity, store: Store) -> Dat
     their ``partner_blocks``, which finds the same links.
     """
 
+    @releases_memory
     def meet_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sample, own in zip(batch["sample"], batch["own"]):

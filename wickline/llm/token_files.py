@@ -22,6 +22,7 @@ from wickline.llm import pfor
 from wickline.llm.batches import bounded_slices, offsets_of, text_slices, valid_text
 from wickline.llm.storage import new_folder, open_file, published, task_file_name, task_per_file
 from wickline.llm.tokenizing import TextEncoder
+from wickline.llm.workers import releases_memory
 from wickline.runtime import shuffle_tasks
 from wickline.sources.files import Files, literal_path
 
@@ -137,6 +138,7 @@ def write_tokens(
     spark = docs.sparkSession
     folder, definition = new_folder(spark, folder), Path(tokenizer_path).read_text("utf-8")
 
+    @releases_memory
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
@@ -173,6 +175,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: doc_id, its ``start`` in the stream, n_tokens, and ``ids`` as binary u32."""
     folder = Files(spark, folder).absolute(folder)
 
+    @releases_memory
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(f"{folder}/{entry['file']}") as file:

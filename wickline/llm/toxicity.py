@@ -26,6 +26,7 @@ from wickline.llm.batches import (
     text_slices,
     valid_text,
 )
+from wickline.llm.workers import releases_memory
 
 GRAM_SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.3
@@ -217,6 +218,7 @@ def toxicity_score(model: ToxicityModel) -> Column:
     """The probability that the whole ``text`` is toxic. A null text scores as an empty one."""
 
     @F.arrow_udf("double")
+    @releases_memory
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_slices(texts):
