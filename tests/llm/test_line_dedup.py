@@ -1,6 +1,7 @@
-"""Winnowing over lines deletes exactly what comparing every run of lines deletes."""
+"""Winnowing deletes exactly what comparing every run of lines and every passage deletes."""
 
 import random
+import re
 
 import pytest
 
@@ -9,9 +10,24 @@ from tests.support import records, values
 from wickline.llm.line_dedup import ShortestRun, remove_repeated_runs
 
 
-def brute_force(rows, shortest):
-    """Delete every run, of any length, that counts and has come up before."""
-    seen, cleaned = set(), []
+def cut_passages(text, length, seen):
+    """The lines of a text without the words of any window in ``seen``, which gains the others."""
+    words, gone = text.split(), set()
+    for start in range(len(words) - length + 1):
+        window = tuple(words[start : start + length])
+        if window in seen:
+            gone.update(range(start, start + length))
+        seen.add(window)
+    positions, lines = iter(range(len(words))), []
+    for line in text.split("\n"):
+        kept = [word for word in re.findall(r"\S+\s*", line) if next(positions) not in gone]
+        lines.append(line.replace(line.strip(), "".join(kept).strip()))
+    return lines
+
+
+def brute_force(rows, shortest, passage_words=50):
+    """Delete every run, of any length, that counts and has come up before, and every passage."""
+    seen, windows, cleaned = set(), set(), []
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
         numbers, gone = [number for number, line in enumerate(lines) if line.strip()], set()
@@ -22,6 +38,8 @@ def brute_force(rows, shortest):
                 if counts and run in seen:
                     gone.update(numbers[start:end])
                 seen.add(run)
+        lines = cut_passages(text, passage_words, windows)
+        gone.update(number for number in numbers if not lines[number].strip())
         left = [line for number, line in enumerate(lines) if number not in gone]
         cleaned.append((doc_id, "\n".join(left), len(gone)))
     return cleaned
@@ -36,15 +54,55 @@ def test_random_texts_of_few_lines(spark, shortest):
     assert values(result, "doc_id", "clean_text", "n_removed_lines") == brute_force(rows, shortest)
 
 
-def test_long_passages_and_runs_go_but_short_repeats_stay(spark):
-    passage, almost = prose(50, 1), prose(49, 2)
+@pytest.mark.parametrize("passage_words", [2, 8, 50])
+def test_random_excerpts_with_new_line_breaks(spark, passage_words):
+    rng = random.Random(5)
+    source = rng.choices(["a", "b", "cé", "d"], k=400) + ["a"] * 70
+
+    def text():
+        starts = rng.choices(range(len(source)), k=rng.randrange(4))
+        words = ["", *(word for at in starts for word in source[at : at + rng.randrange(140)])]
+        spaces = rng.choices([" "] * 20 + ["\t ", "\n", " \r\n", "\n \n  "], k=len(words))
+        return "".join(word + space for word, space in zip(words, spaces))
+
+    rows = [(number, text()) for number in range(60)]
+    result = remove_repeated_runs(documents(spark, rows), passage_words=passage_words)
+    expected = brute_force(rows, ShortestRun(), passage_words)
+    assert values(result, "doc_id", "clean_text", "n_removed_lines") == expected
+
+
+def test_a_lone_footer_stays_only_where_it_first_occurs(spark):
+    footer = prose(5, "footer")
+    rows = [(number, f"{prose(20, number)}\n{footer}") for number in range(4)]
+    expected = [rows[0], *((number, prose(20, number)) for number in range(1, 4))]
+    assert values(remove_repeated_runs(documents(spark, rows)), "doc_id", "clean_text") == expected
+
+
+def test_passages_go_even_if_they_begin_or_end_inside_a_line(spark):
+    head, middle, tail, almost = prose(20, 1), prose(10, 2), prose(20, 3), prose(49, 4)
+    rows = [
+        (1, f"one {head}\n{middle}\n{tail} two {almost}"),
+        (2, f"  three {head}\r\n{middle}\n\n{tail} four"),
+        (3, f"five {head} {middle} {tail} six {almost} seven"),
+    ]
+    result = {row["doc_id"]: row for row in records(remove_repeated_runs(documents(spark, rows)))}
+    assert result[1]["clean_text"] == result[1]["text"]
+    assert result[2]["clean_text"] == "  three\r\n\nfour"
+    assert result[3]["clean_text"] == f"five six {almost} seven"
+    assert result[3]["removed_passages"] == [{"start": 1, "end": 51}]
+
+
+@pytest.mark.parametrize("shortest", [ShortestRun(), ShortestRun(3, 50)])
+def test_long_passages_and_runs_go_but_short_repeats_stay(spark, shortest):
+    passage, almost = prose(shortest.words, 1), prose(shortest.words - 1, 2)
     rows = [
         (3, f"own\n{passage}\nx\n\ny\nz\nmore\n{almost}"),
         (1, f"{passage}\n{almost}"),
         (2, "x\ny\nz"),
         (4, "x\ny"),
     ]
-    result = {row["doc_id"]: row for row in records(remove_repeated_runs(documents(spark, rows)))}
+    cleaned = remove_repeated_runs(documents(spark, rows), shortest)
+    result = {row["doc_id"]: row for row in records(cleaned)}
     assert result[3]["clean_text"] == f"own\n\nmore\n{almost}"
     assert result[3]["removed_runs"] == [{"start": 1, "end": 3}, {"start": 4, "end": 6}]
     assert all(result[doc_id]["clean_text"] == result[doc_id]["text"] for doc_id in (1, 2, 4))
@@ -53,7 +111,8 @@ def test_long_passages_and_runs_go_but_short_repeats_stay(spark):
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     result = records(remove_repeated_runs(docs))
-    assert_keeps_columns(result, docs, ("clean_text", "removed_runs", "n_removed_lines"))
+    added = ("clean_text", "removed_runs", "n_removed_lines", "removed_passages")
+    assert_keeps_columns(result, docs, added)
     assert len(result) == docs.count()
     changed = [row for row in result if row["clean_text"] != row["text"]]
     assert values(changed, "doc_id", "clean_text") == [(5, ""), (5, ""), (6, "")]

@@ -7,6 +7,8 @@
    every other position of its fingerprint, an extension meets only the earliest one that equals it,
    so a footer on a third of all pages costs no more per copy than a rare one.
 4. The extensions that have an earlier copy merge into runs, which are deleted.
+
+Long passages go as well where they begin or end inside a line; see ``passages``.
 """
 
 from dataclasses import dataclass
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 
 from wickline.llm import arrays
 from wickline.llm.arrays import let
+from wickline.llm.copies import mark_later, sharing_fingerprint, spans_by_document
 from wickline.llm.documents import document_key, shuffle_join, with_findings
-from wickline.runtime import materialize
+from wickline.llm.passages import later_passages, lines_without
+from wickline.runtime import Store, materialize, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -27,7 +31,7 @@ class ShortestRun:
     """A run counts if it has this many ``lines``, or this many ``words`` in fewer lines."""
 
     lines: int = 3
-    words: int = 50
+    words: int = 5
 
     def __post_init__(self) -> None:
         if self.lines < 1 or self.words < 1:
@@ -39,15 +43,15 @@ class ShortestRun:
         return words >= (0 if len(run) >= self.lines else self.words)
 
 
-def _hashed_lines(text: Column) -> Column:
-    """For each line that is not blank, two independent hashes and the number of words."""
+def _hashed_lines(text: Column, enough: int) -> Column:
+    """For each line that is not blank, two independent hashes and its words up to ``enough``."""
     lines = F.filter(F.transform(arrays.lines_of(text), arrays.stripped), lambda line: line != "")
     return F.transform(
         lines,
         lambda line: F.struct(
             F.xxhash64(line).alias("hash"),
             F.xxhash64(F.lit("check"), line).alias("check"),
-            F.size(arrays.words_of(line)).alias("words"),
+            F.size(F.split(line, f"[{arrays.WHITE_SPACE}]+", enough)).alias("words"),
         ),
     )
 
@@ -99,65 +103,75 @@ def _extensions(positions: DataFrame, shortest: ShortestRun) -> DataFrame:
     )
 
 
-def _repeated(rows: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
-    """The keys that occur more than once. Stored, so that Spark may split a hot key in a join."""
-    counted = rows.groupBy(keys).agg(F.count("*").alias("copies"), *measures)
-    return materialize(counted.filter("copies > 1").drop("copies"), "repeated-lines")
-
-
-def _later_copies(docs: DataFrame, shortest: ShortestRun) -> DataFrame:
+def _later_copies(docs: DataFrame, shortest: ShortestRun, store: Store) -> DataFrame:
     """Per ``document`` key, the ``positions`` among its non-blank lines that are to go."""
-    winnowed = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, shortest))
-    positions = materialize(
+    hashed = _hashed_lines(F.col("text"), shortest.words)
+    winnowed = let(hashed, lambda lines: _winnow(lines, shortest))
+    positions = store(
         docs.select(document_key().alias("document"), F.inline(winnowed)), "line-fingerprints"
     )
-    shared = shuffle_join(positions, _repeated(positions, ["fingerprint"]), "fingerprint")
-    runs = materialize(_extensions(shared, shortest), "line-runs")
-    match = ["fingerprint", "content"]
-    earliest = _repeated(runs, match, F.min("place").alias("earliest"))
-    later = shuffle_join(runs, earliest, match).filter(F.col("place") > F.col("earliest"))
-    return (
-        later.groupBy(F.col("place.document").alias("document"))
-        .agg(F.collect_set("place.span").alias("spans"))
-        .select("document", arrays.covered_positions(F.col("spans")).alias("positions"))
-    )
+    runs = store(_extensions(sharing_fingerprint(positions, store), shortest), "line-runs")
+    later = spans_by_document(mark_later(runs, store).filter("is_later"))
+    return later.select("document", arrays.covered_positions(F.col("spans")).alias("positions"))
 
 
-def _without_lines(text: Column, positions: Column) -> Column:
-    """The text without its non-blank lines at ``positions``, and which lines those were."""
+def _without_copies(text: Column, found: Column) -> Column:
+    """The text without the lines and passages that were ``found``, and which those were."""
+    no_spans = F.array().cast("array<struct<start:int,end:int>>")
+    positions, passages = F.coalesce(found["positions"], F.array()), found["passages"]
 
-    def result(lines: Column) -> Column:
-        numbers = arrays.window_starts(lines, 1)
-        worded = F.filter(numbers, lambda number: lines[number].rlike(arrays.WORD))
-        removed = let(worded, lambda numbers: F.transform(positions, lambda at: numbers[at]))
-        left = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
+    def worded(lines: Column) -> Column:
+        return F.filter(arrays.window_starts(lines, 1), lambda at: lines[at].rlike(arrays.WORD))
+
+    def removed_from(lines: Column) -> Column:
+        def copied_or_emptied(numbers: Column) -> Column:
+            copied = F.transform(positions, lambda at: numbers[at])
+            return F.sort_array(F.array_union(copied, F.array_except(numbers, worded(lines))))
+
+        return let(let(arrays.lines_of(text), worded), copied_or_emptied)
+
+    def result(lines: Column, removed: Column) -> Column:
+        numbers = F.array_except(arrays.window_starts(lines, 1), removed)
         return F.struct(
-            F.concat_ws("\n", left).alias("clean_text"),
+            F.concat_ws("\n", F.transform(numbers, lambda at: lines[at])).alias("clean_text"),
             arrays.runs_of(removed).alias("removed_runs"),
-            F.size(positions).cast("long").alias("n_removed_lines"),
+            F.size(removed).cast("long").alias("n_removed_lines"),
+            F.coalesce(passages, no_spans).alias("removed_passages"),
         )
 
     untouched = F.struct(
         text.alias("clean_text"),
-        F.array().cast("array<struct<start:int,end:int>>").alias("removed_runs"),
+        no_spans.alias("removed_runs"),
         F.lit(0).cast("long").alias("n_removed_lines"),
+        no_spans.alias("removed_passages"),
     )
-    return F.when(positions.isNull(), untouched).otherwise(let(arrays.lines_of(text), result))
+    cut = F.when(passages.isNull(), arrays.lines_of(text)).otherwise(lines_without(text, passages))
+    cleaned = let(cut, lambda lines: let(removed_from(lines), lambda gone: result(lines, gone)))
+    return F.when(found.isNull(), untouched).otherwise(cleaned)
 
 
-def remove_repeated_runs(docs: DataFrame, shortest: ShortestRun = ShortestRun()) -> DataFrame:
-    """Delete every long enough run of lines that occurs earlier in the corpus.
+def remove_repeated_runs(
+    docs: DataFrame, shortest: ShortestRun = ShortestRun(), passage_words: int = 50
+) -> DataFrame:
+    """Delete every long enough run of lines, and every passage, that occurs earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id`` or further up in the same one. Lines
     compare by 128 bits of hash, without the white space at their ends. Blank lines are skipped
-    when matching, and stay. The first occurrence of a line is never deleted. Adds ``clean_text``,
-    ``removed_runs`` (zero-based lines, end excluded) and ``n_removed_lines``.
+    when matching, and stay. A passage is ``passage_words`` or more consecutive words, whatever
+    white space parts them, and may begin or end inside a line. A line that loses all its words is
+    deleted. Both kinds of copy are sought in the texts as given. Adds ``clean_text``,
+    ``removed_runs`` (zero-based lines, end excluded), ``n_removed_lines`` and ``removed_passages``
+    (zero-based words, end excluded).
 
     Null and empty texts stay as they are. A null id comes first, and a hash of the text breaks ties
     between equal ids. Rows equal in id and text are one document, and all get its result. Added
     columns replace any of their name, and an empty table gives an empty result.
     """
-    copies = materialize(_later_copies(docs, shortest), "later-lines")
-    return with_findings(
-        docs, copies, lambda found: _without_lines(F.col("text"), found["positions"])
-    )
+    if passage_words < 1:
+        raise ValueError("a passage needs at least one word")
+    with scratch_tables(docs.sparkSession) as store:
+        with scratch_tables(docs.sparkSession) as briefly:
+            lines = store(_later_copies(docs, shortest, briefly), "later-lines")
+        passages = later_passages(docs, passage_words, store)
+        copies = materialize(shuffle_join(lines, passages, "document", "full"), "later-copies")
+    return with_findings(docs, copies, lambda found: _without_copies(F.col("text"), found))

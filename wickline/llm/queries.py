@@ -99,7 +99,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three lines, or of fifty words, that came up earlier."""
+    """Each text less its repeats: runs of three lines or five words, and fifty-word passages."""
     docs = read_table(spark, data_dir, "documents", spread=True)
     return remove_repeated_runs(docs).select(
         "doc_id",

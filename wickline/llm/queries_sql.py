@@ -10,6 +10,7 @@ def _literal(text: str) -> str:
 
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_SPACES = r"'[\x20\x09-\x0D]*'"
 _WHITE_SPACE = "' ' || chr(9) || chr(11) || chr(12) || chr(13)"
 _LOWER = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _LINES = f"""
@@ -130,19 +131,46 @@ runs AS (
             )
         )
     )
-    WHERE size = 3 OR len(regexp_extract_all(run, {_WORD})) >= 50
+    WHERE size = 3 OR len(regexp_extract_all(run, {_WORD})) >= 5
+),
+passages AS (
+    SELECT doc_id, i, array_to_string(w[i:i + 49], ' ') AS passage
+    FROM (
+        SELECT *, unnest(range(1, len(w) - 48)) AS i
+        FROM (SELECT doc_id, regexp_extract_all(text, {_WORD}) AS w FROM documents)
+    )
+),
+copied_words AS (
+    SELECT DISTINCT doc_id, unnest(range(i, i + 50)) AS i, true AS copied
+    FROM (FROM passages QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, i) > 1)
+),
+words AS (
+    SELECT doc_id, number, word, row_number() OVER (PARTITION BY doc_id ORDER BY number, nth) AS i
+    FROM (
+        SELECT doc_id, number, unnest(w) AS word, generate_subscripts(w, 1) AS nth
+        FROM (SELECT *, regexp_extract_all(line, {_WORD} || {_SPACES}) AS w FROM lines)
+    )
+),
+cut_lines AS (
+    SELECT doc_id, number,
+           trim(string_agg(word, '' ORDER BY i) FILTER (copied IS NULL), {_WHITE_SPACE}) AS kept
+    FROM words LEFT JOIN copied_words USING (doc_id, i)
+    GROUP BY doc_id, number HAVING count(copied) > 0
 ),
 removed AS (
-    SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS gone
+    SELECT doc_id, unnest(numbers) AS number, true AS gone
     FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, numbers) > 1)
+    UNION SELECT doc_id, number, true FROM cut_lines WHERE kept IS NULL
 ),
 cleaned AS (
     SELECT doc_id, count(gone) AS n_removed_lines,
            count(gone) FILTER (gone_before IS NULL) AS n_removed_runs,
-           string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL) AS rest
+           string_agg(new_line, chr(10) ORDER BY number) FILTER (gone IS NULL) AS rest
     FROM (
-        SELECT *, lag(gone) OVER (PARTITION BY doc_id ORDER BY number) AS gone_before
-        FROM lines LEFT JOIN removed USING (doc_id, number)
+        SELECT *, lag(gone) OVER (PARTITION BY doc_id ORDER BY number) AS gone_before,
+               if(kept IS NULL, line, replace(line, bare, kept)) AS new_line
+        FROM lines
+        LEFT JOIN removed USING (doc_id, number) LEFT JOIN cut_lines USING (doc_id, number)
     )
     GROUP BY doc_id
 )
