@@ -72,6 +72,33 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
     ]
 
 
+def test_links_are_followed_any_distance_to_the_nearest_capture(spark, tmp_path):
+    archive = [
+        record("response", "<a>"),
+        record("request", "<1>", "<a>"),
+        record("metadata", "<2>", "<1>"),
+        record("metadata", "<3>", "<2>", "<4>"),
+        record("metadata", "<4>"),
+        record("metadata", "<5>", "<4>", "<6>"),
+        record("metadata", "<6>", "<7>"),
+        record("request", "<7>", "<6>"),
+        record("response", "<b>", "<7>"),
+        record("metadata", "<x>", "<y>"),
+        record("metadata", "<y>", "<x>", "<y>"),
+    ]
+    (tmp_path / "chain.warc").write_bytes(b"".join(archive))
+    captures = records(assemble_captures(read_records(spark, str(tmp_path))))
+    assert {
+        row["capture_id"]: sorted(part["record_id"] for part in row["requests"] + row["metadata"])
+        for row in captures
+    } == {
+        "<a>": ["<1>", "<2>", "<3>", "<4>"],
+        "<b>": ["<5>", "<6>", "<7>"],
+        "<x>": ["<x>"],
+        "<y>": ["<y>"],
+    }
+
+
 def test_odd_pages_round_trip(spark, tmp_path):
     tricky = "<p>é</p>\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
     rows = [

@@ -102,8 +102,8 @@ def read_records(spark: SparkSession, folder: str, *, payloads: bool = True) ->
 def _captures_of_companions(records: DataFrame) -> DataFrame:
     """For each request or metadata ``record_id``, the ``capture_id`` that it is linked with.
 
-    A link may point either way, or pass through one other companion, as from metadata that names
-    the request. Of several captures a direct one is taken, then the smallest id.
+    A link may point either way, or pass through any number of other companions, as from metadata
+    that names the request. Of several captures the nearest is taken, then the smallest id.
     """
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = named.union(named.select("other", "record_id"))
@@ -114,9 +114,15 @@ def _captures_of_companions(records: DataFrame) -> DataFrame:
 
     captures = records.filter(F.col("record_type").isin(*CAPTURE_TYPES))
     captures = captures.select("record_id", F.col("record_id").alias("capture_id"))
-    direct = materialize(reached(captures, links), "warc-links")
-    settled = direct.select("record_id").union(captures.select("record_id"))
-    return direct.union(reached(direct, shuffle_join(links, settled, "record_id", "left_anti")))
+    assigned = newest = materialize(reached(captures, links), "warc-links")
+    settled = newest.union(captures)
+    while True:
+        links = shuffle_join(links, settled.select("record_id"), "record_id", "left_anti")
+        links = materialize(links, "warc-open-links")
+        newest = settled = materialize(reached(newest, links), "warc-links")
+        if newest.isEmpty():
+            return assigned
+        assigned = assigned.union(newest)
 
 
 def _of_type(parts: Column, *kinds: str) -> Column:
