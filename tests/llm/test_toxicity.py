@@ -1,6 +1,7 @@
 """The subword model finds held-out abuse and unseen misspellings, and leaves clean text alone."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -19,7 +20,7 @@ from tests.llm.corpus import (
     write_tables,
 )
 from tests.support import records, values
-from wickline.llm import queries, samples
+from wickline.llm import queries, samples, toxicity
 from wickline.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity, train
 
 # Made-up insults, and misspellings of them that no training text has.
@@ -111,3 +112,29 @@ def test_odd_rows_in_documents_and_labels(spark):
     assert values(result, "predicted") == [0] * len(odd_rows())
     assert len({row["score"] for row in result if row["doc_id"] in (1, 2, 3)}) == 1
     assert drop_toxic(training, model).count() == len(odd_rows()) + 160
+
+
+def test_fitting_a_rich_vocabulary_takes_little_memory():
+    rng = random.Random(1)
+    labels = np.arange(1500) % 2
+    words = [[f"{rng.getrandbits(28):x}" for _ in range(250)] for _ in labels]
+    texts = pa.array([" ".join([*own, *INSULTS[:label]]) for own, label in zip(words, labels)])
+    tracemalloc.start()
+    try:
+        model = train(texts, labels, 0.5, Training())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 96 << 20
+    assert np.array_equal(model.scores(texts[:20]) > 0.5, labels[:20])
+
+
+def test_fitting_ends_by_giving_back_the_memory_of_its_sample(spark, monkeypatch):
+    held = []
+    monkeypatch.setattr(
+        toxicity, "release_free_memory", lambda: held.append(pa.total_allocated_bytes())
+    )
+    rows = [(number, prose(200, number)) for number in range(20)]
+    labels = spark.range(20).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    fit_toxicity(documents(spark, rows), labels)
+    assert held[0] - held[-1] >= sum(len(text) for _, text in rows)

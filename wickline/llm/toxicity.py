@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm import samples
 from wickline.llm.batches import (
+    BATCH_BYTES,
     Words,
     character_grams,
     offsets_of,
@@ -26,7 +27,7 @@ from wickline.llm.batches import (
     text_slices,
     valid_text,
 )
-from wickline.llm.workers import releases_memory
+from wickline.llm.workers import release_free_memory, releases_memory
 
 GRAM_SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.3
@@ -35,6 +36,9 @@ _BUCKET_BITS = 22
 _LEAST_EVIDENCE = 0.5
 # Zero vectors in every bag, some twenty words' worth, so that one n-gram cannot sway a short text.
 _PADDING_GRAMS = 300
+# Fitting shares its memory with the Spark session, so it takes few texts and buckets at a time.
+_FIT_BYTES = 1 << 19
+_FIT_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -66,27 +70,29 @@ class _Bags:
     n_texts: int
 
     @classmethod
-    def of(cls, texts: pa.Array, buckets: np.ndarray) -> "_Bags":
+    def of(cls, texts: pa.Array, buckets: np.ndarray, slice_bytes: int = BATCH_BYTES) -> "_Bags":
         """The bags of ``texts``, where vector ``i`` belongs to hash bucket ``buckets[i]``."""
         vector_of = np.full(1 << _BUCKET_BITS, -1, np.int32)
         vector_of[buckets] = np.arange(len(buckets))
         entries = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0))]
-        for part in text_slices(texts):
+        for part in text_slices(texts, slice_bytes):
             text, vector, share = _bag_entries(Words.split(texts[part]).folded(), vector_of)
             entries.append((text + part.start, vector, share))
         return cls(*map(np.concatenate, zip(*entries)), len(texts))
 
     def mean_of(self, table: np.ndarray) -> np.ndarray:
         """For each text, the mean over its n-grams of their rows in ``table``."""
-        return _sums_by(self.text, table[self.vector] * self.share[:, None], self.n_texts)
+        return self._sums_by(self.text, self.n_texts, table, self.vector)
 
     def spread(self, per_text: np.ndarray, n_vectors: int) -> np.ndarray:
         """The transpose of ``mean_of``, which carries gradients from texts back to vectors."""
-        return _sums_by(self.vector, per_text[self.text] * self.share[:, None], n_vectors)
+        return self._sums_by(self.vector, n_vectors, per_text, self.text)
 
-
-def _sums_by(group: np.ndarray, rows: np.ndarray, groups: int) -> np.ndarray:
-    return np.stack([np.bincount(group, column, groups) for column in rows.T], axis=1)
+    def _sums_by(
+        self, group: np.ndarray, groups: int, table: np.ndarray, row: np.ndarray
+    ) -> np.ndarray:
+        sums = [np.bincount(group, column[row] * self.share, groups) for column in table.T]
+        return np.stack(sums, axis=1)
 
 
 def _bag_entries(words: Words, vector_of: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -124,13 +130,10 @@ class ToxicityModel:
         return _softmax(logits + self.bias)[:, 1]
 
 
-def _evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets in use, each with a cautious estimate of its log rate ratio between the labels.
-
-    A word counts once per text. The estimate is the ratio's size less two standard errors.
-    """
+def _gram_counts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """The uses of each bucket under each label. A word counts once per text."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
-    for part in text_slices(texts):
+    for part in text_slices(texts, _FIT_BYTES):
         words = Words.split(texts[part]).folded()
         size = len(words.vocabulary)
         pairs = np.sort(words.owners() * size + words.codes)
@@ -139,12 +142,25 @@ def _evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarr
         for grams in character_grams(words.vocabulary, GRAM_SIZES, _BUCKET_BITS):
             for label in (0, 1):
                 np.add.at(counts[label], grams.bucket, uses[label * size + grams.word])
-    buckets = np.flatnonzero(counts.any(axis=0))
+    return counts
+
+
+def _evidence(counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The telling buckets, each with a cautious estimate of its log rate ratio between the labels.
+
+    The estimate is the ratio's size less two standard errors.
+    """
     totals = counts.sum(axis=1, keepdims=True, dtype=np.float64) + 1
-    smoothed = counts[:, buckets] + totals / totals.sum()
-    clean_rate, toxic_rate = smoothed / totals
-    error = np.sqrt((1 / (counts[:, buckets] + 0.5)).sum(axis=0))
-    return buckets, np.abs(np.log(toxic_rate / clean_rate)) - 2 * error
+    found = []
+    for first in range(0, counts.shape[1], _FIT_BUCKETS):
+        buckets = first + np.flatnonzero(counts[:, first : first + _FIT_BUCKETS].any(axis=0))
+        smoothed = counts[:, buckets] + totals / totals.sum()
+        clean_rate, toxic_rate = smoothed / totals
+        error = np.sqrt((1 / (counts[:, buckets] + 0.5)).sum(axis=0))
+        evidence = np.abs(np.log(toxic_rate / clean_rate)) - 2 * error
+        telling = evidence > _LEAST_EVIDENCE
+        found.append((buckets[telling], evidence[telling]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 class _Descent:
@@ -170,9 +186,9 @@ class _Descent:
 
 def train(texts: pa.Array, labels: np.ndarray, prior: float, how: Training) -> ToxicityModel:
     """Fit vectors and softmax to ``labels`` (0 or 1), weighted as if ``prior`` of them were 1."""
-    buckets, evidence = _evidence(texts, labels)
+    buckets, evidence = _evidence(_gram_counts(texts, labels))
     best = np.argsort(-evidence, stable=True)[: how.max_vectors]
-    best = best[evidence[best] > _LEAST_EVIDENCE] if 0 < labels.sum() < len(labels) else best[:0]
+    best = best if 0 < labels.sum() < len(labels) else best[:0]
     random = np.random.default_rng(how.seed)
     vectors = np.zeros((len(best), how.dimensions))
     weights = random.normal(0, how.dimensions**-0.5, (how.dimensions, 2))
@@ -180,7 +196,7 @@ def train(texts: pa.Array, labels: np.ndarray, prior: float, how: Training) -> T
     if not len(best):
         return ToxicityModel(buckets[best], vectors, weights, bias)
 
-    bags = _Bags.of(texts, buckets[best])
+    bags = _Bags.of(texts, buckets[best], _FIT_BYTES)
     rates = evidence[best, None] ** 3
     rates /= bags.mean_of(rates).mean()
     truth = np.eye(2)[labels]
@@ -211,7 +227,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, how: Training = Training())
     examples = docs.select("doc_id", "text").join(chosen, "doc_id")
     texts, marks = samples.collect_texts(examples, how.max_texts, how.max_bytes)
     prior = (counts.get(1, 0) + 0.1) / (sum(counts.values()) + 1)
-    return train(texts, marks.to_numpy().astype(np.int64), prior, how)
+    release_free_memory()
+    model = train(texts, marks.to_numpy().astype(np.int64), prior, how)
+    # Otherwise this process stays as large as the fit made it, through every later job.
+    del texts, marks
+    release_free_memory()
+    return model
 
 
 def toxicity_score(model: ToxicityModel) -> Column:

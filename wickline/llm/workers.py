@@ -15,7 +15,8 @@ import pyarrow as pa
 BatchTask = Callable[[Iterator], Iterator]
 
 
-def _release_free_memory() -> None:
+def release_free_memory() -> None:
+    """Hand the memory that this process has freed back to the system."""
     pa.default_memory_pool().release_unused()
     # NumPy and the tokenizers allocate through the C library, which only glibc can trim.
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
@@ -30,6 +31,6 @@ def releases_memory(task: BatchTask) -> BatchTask:
         try:
             yield from task(batches)
         finally:
-            _release_free_memory()
+            release_free_memory()
 
     return releasing
