@@ -24,7 +24,11 @@ from wickline.functions.utc import EPOCH, HOUR, from_micros, shift_time
 from wickline.jobs.analytics import build_indicators
 from wickline.jobs.daily import run_daily_chain
 from wickline.jobs.loads import daily_table
-from wickline.operators.indicators import hourly_indicators
+from wickline.operators.checks import Unique
+from wickline.operators.incremental import as_first_published, backfilled_pairs
+from wickline.operators.indicators import daily_indicators, hourly_indicators
+from wickline.operators.keyed import union_all
+from wickline.operators.prices import daily_prices
 from wickline.plans import jobs, streams, streams_sql
 from wickline.schemas import END, START
 from wickline.sources.datasets import read_dataset
@@ -294,3 +298,49 @@ def test_the_continuous_chain_equals_a_run_per_response_and_rests_without_new_ba
     before = versions()
     deliver(job, [HISTORIES[1], response(9, "quiet", day(6), daily_series("", [7.0, 8.0]))])
     assert versions() == before
+
+
+def loads_of(spark, *loads):
+    """Bars with a ``turn``, from triples of a turn, a pair and its days."""
+    parts = [
+        frame(spark, [daily_series(pair, [1.0 + at * at % 17], first_day=at)[0] for at in days])
+        .withColumn("turn", F.lit(turn).cast("int"))
+        .withColumn("run_at", F.lit(EPOCH))
+        for turn, pair, days in loads
+    ]
+    return union_all(*parts)
+
+
+def test_only_backfilled_pairs_need_their_earlier_states(spark):
+    grows = (None, "grows", [0, 1]), (1, "grows", [2]), (2, "grows", [5])
+    bars = loads_of(spark, *grows, (None, "filled", [0, 2]), (1, "filled", [3]), (2, "filled", [1]))
+    assert values(backfilled_pairs(daily_prices(bars), "turn"), "asset_pair") == ["filled"]
+
+
+def test_published_bars_fill_whole_frames_but_are_not_published_again(spark):
+    gaps = [40, 75, 90]
+    published = (None, "A", sorted(set(range(100)).difference(gaps)))
+    bars = loads_of(spark, published, (1, "A", [40, 100]), (2, "A", [75, 90, 101]))
+    rebuilds = [
+        daily_indicators(bars.where(f"turn IS NULL OR turn <= {turn}"), "turn")
+        .where(F.col("turn") == turn)
+        .drop("turn")
+        for turn in (1, 2)
+    ]
+    first = as_first_published(bars, F.col("turn"))
+    assert_same_rows(first.select(rebuilds[0].columns), union_all(*rebuilds))
+
+
+def test_repeated_dates_are_found_on_both_sides_of_the_epoch(spark):
+    days = [*range(-40, 40), -17, -16, -1, 0, 0, 15, 16, None, None]
+    rows = spark.range(1).select(F.lit("A").alias("asset_pair"), F.explode(F.lit(days)))
+    rows = rows.withColumn("date", F.date_from_unix_date("col"))
+    expected = rows.dropna().groupBy("asset_pair", "date").count().where("count > 1")
+    assert_same_rows(Unique("rsi", "date").violations(rows, ["asset_pair"]), expected)
+
+
+def test_few_bars_are_not_scattered_over_a_bucket_per_shuffle_task(spark, tmp_path):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "2000")
+    job = DailyRefresh(wide, str(tmp_path), frame(wide, STORED_DAYS))
+    assert job.bars.partitioning().buckets == spark.sparkContext.defaultParallelism

@@ -17,7 +17,7 @@ from wickline.jobs.scope import WHOLE_TABLES, Scope
 from wickline.jobs.snapshots import Snapshot, model_snapshot
 from wickline.operators.bars import bars_from_trades
 from wickline.operators.checks import CHECKS, find_failures, summarize_failures
-from wickline.operators.incremental import as_first_published, recompute_affected
+from wickline.operators.incremental import as_first_published, backfilled_pairs, recompute_affected
 from wickline.operators.indicators import (
     MODEL_KEY,
     MODELS,
@@ -138,24 +138,26 @@ def extend_indicators(bars: DataFrame, turn: Column, output: str, scope: Scope)
     """The analytics build for the pairs in ``scope``, as if it had run after each of many loads.
 
     ``bars`` are all the bars of those pairs, each with the ``run_at`` of the load that added it,
-    and ``turn`` orders the loads. Bars are only ever added, so no version closes.
+    and ``turn`` orders the loads; it is null for those that an earlier build has covered. Bars are
+    only ever added, so no version closes. Earlier states are rebuilt only for the pairs that fail
+    or were backfilled. The current rows of all others are those that were first published.
     """
     spark = bars.sparkSession
     tables = IndicatorTables(spark, output)
-
-    def rebuild() -> None:
-        with cached(daily_indicators(bars), eager=True) as indicators:
-            tables.replace(indicator_models(indicators), scope)
-        run_checks(spark, tables.read(scope), output, scope)
+    indicators = daily_indicators(bars.withColumn("turn", turn), RUN, "turn")
 
     def snapshot(model: str, published: DataFrame) -> None:
         sources = published.select(*MODEL_KEY, *MODELS[model], RUN)
         tables.snapshot(model, scope.partitioning).open_unseen(sources, scope)
 
-    with scratch_tables(spark) as store:
-        _, published = run_together(
-            spark, rebuild, lambda: store(as_first_published(bars, turn), "first-published")
-        )
+    with cached(indicators, eager=True), scratch_tables(spark) as store:
+        tables.replace(indicator_models(indicators), scope)
+        failing = run_checks(spark, tables.read(scope), output, scope).failures.read().select(PAIR)
+        revised = store(failing.union(backfilled_pairs(indicators, "turn")).distinct(), "revised")
+        rebuilt = as_first_published(bars.join(revised, PAIR, "left_semi"), turn)
+        unchanged = indicators.where(present("turn")).join(revised, PAIR, "left_anti")
+        values = unchanged.drop("turn").columns
+        published = unchanged.select(values).union(store(rebuilt.select(values), "first-published"))
         run_together(spark, *[partial(snapshot, model, published) for model in MODELS])
     return tables
 

@@ -18,6 +18,7 @@ from wickline.jobs.extracts import refused_files, through_stage
 from wickline.jobs.maintenance import insert_deliveries, upsert_deliveries
 from wickline.jobs.receipts import unapplied
 from wickline.operators import merge
+from wickline.operators.keyed import matching
 from wickline.operators.selection import LOOKBACK_DAYS, requested_history
 from wickline.runtime import cached, run_together
 from wickline.schemas import BAR, PAIR, START
@@ -89,7 +90,7 @@ def load_history(
     def merge_bars(usable: DataFrame) -> None:
         bars = requested_history(usable, lookback_days)
         stored = table.read(table.partitions_of(bars))
-        unseen = merge.unseen_deliveries(stored, bars, ARRIVAL)
+        unseen = merge.unseen_deliveries(matching(stored, usable, [PAIR]), bars, ARRIVAL)
         labelled = unseen.withColumns({name: F.lit(label) for name, label in labels.items()})
         staged = through_stage(stage, labelled.select(stored.columns))
         table.append(staged, receipts=usable.select(*ARRIVAL))

@@ -7,6 +7,7 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from wickline.operators.indicators import MODEL_KEY, MODELS
 from wickline.operators.keyed import present, union_all
@@ -14,6 +15,8 @@ from wickline.schemas import CLOSE, PAIR
 
 LABELS = ("model", "column_name", "check_name")
 
+_DAYS_PER_GROUP = 16
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -48,8 +51,21 @@ class Unique(Check):
     name = "unique"
 
     def violations(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-        counts = rows.where(present(self.column)).groupBy(*scope, self.column).count()
-        return counts.where(F.col("count") > 1)
+        known = rows.where(present(self.column))
+        if not isinstance(rows.schema[self.column].dataType, DateType):
+            return known.groupBy(*scope, self.column).count().where(F.col("count") > 1)
+        # Neighbouring dates share a group with a counter each, so that far fewer rows are shuffled.
+        day = F.unix_date(self.column)
+        offset = F.pmod(day, F.lit(_DAYS_PER_GROUP))
+        counts = F.array(*[F.count_if(offset == number) for number in range(_DAYS_PER_GROUP)])
+        date = F.date_from_unix_date(F.col("_first") + F.col("_offset")).alias(self.column)
+        return (
+            known.groupBy(*scope, (day - offset).alias("_first"))
+            .agg(counts.alias("_counts"))
+            .select(*scope, "_first", F.posexplode("_counts").alias("_offset", "count"))
+            .where(F.col("count") > 1)
+            .select(*scope, date, "count")
+        )
 
 
 NOT_NULL_CHECKS = (*[NotNull(model, "date") for model in MODELS], NotNull("moving_avg", CLOSE))

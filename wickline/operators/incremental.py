@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.operators.indicators import REACH, with_indicators, with_price_volume_ratio
 from wickline.operators.keyed import lookup, present, top_per_key, union_all
 from wickline.operators.prices import daily_prices
-from wickline.operators.series import PairSeries, WindowStep, trailing
+from wickline.operators.series import PairSeries, WindowStep, earlier, so_far, trailing
 from wickline.schemas import CLOSE, PAIR, RUN, VOLUME
 
 
@@ -54,11 +54,30 @@ def recompute_affected(
     return rows.where("_affected").drop("_affected", "_is_stored")
 
 
+def backfilled_pairs(prices: DataFrame, turn: str) -> DataFrame:
+    """The pairs to which a load added a date before one that they had. ``turn`` orders loads."""
+    loads = prices.groupBy(PAIR, turn).agg(F.min("date").alias("from"), F.max("date").alias("to"))
+    had = F.max("to").over(earlier(Window.partitionBy(PAIR).orderBy(turn)))
+    return loads.withColumn("had", had).where(F.col("from") < F.col("had")).select(PAIR).distinct()
+
+
+def _in_frames_of(rows: DataFrame, is_wanted: Column, series: WindowSpec) -> DataFrame:
+    """The wanted rows of each of the ``series``, and the ``REACH`` rows before each of them."""
+    newest_first = series.orderBy(F.desc("date"))
+    return (
+        rows.withColumn("_age", F.row_number().over(newest_first))
+        .withColumn("_next", F.max(F.when(is_wanted, F.col("_age"))).over(so_far(newest_first)))
+        .where(F.col("_age") - F.col("_next") <= REACH)
+        .drop("_age", "_next")
+    )
+
+
 def as_first_published(bars: DataFrame, turn: Column) -> DataFrame:
     """Each date's indicators and ``run_at`` as of the load that added it, if its pair then passed.
 
     ``turn`` orders the loads that added ``bars``. A pair fails the checks from the first load on
     that brings it a missing date or close, or a repeated date. All loads take two shuffles.
+    Bars with a null turn were published before: they fill the frames, but are not returned.
     """
     prices = daily_prices(bars.where(present(PAIR))).withColumn("_turn", turn)
     days = prices.groupBy(PAIR, "date", "_turn").agg(
@@ -67,7 +86,8 @@ def as_first_published(bars: DataFrame, turn: Column) -> DataFrame:
     pair = Window.partitionBy(PAIR)
     is_repeat = F.row_number().over(Window.partitionBy(PAIR, "date").orderBy("_turn")) > 1
     fails = is_repeat | (F.col("_copies") > 1) | ~present("date", CLOSE)
-    later_turns = F.filter("_turns", lambda later: later >= F.col("_turn"))
+    own = F.col("_turn")
+    later_turns = F.filter("_turns", lambda later: own.isNull() | (later >= own))
     rebuilds = (
         days.repartition(PAIR)
         .withColumn("_fails", fails)
@@ -76,5 +96,6 @@ def as_first_published(bars: DataFrame, turn: Column) -> DataFrame:
         .withColumn("_turns", F.collect_set("_turn").over(pair))
         .withColumn("_rebuild", F.explode(later_turns))
     )
-    rebuilt = with_indicators(rebuilds, Window.partitionBy(PAIR, "_rebuild").orderBy("date"))
-    return with_price_volume_ratio(rebuilt.where(F.col("_rebuild") == F.col("_turn")))
+    rebuild, is_added = Window.partitionBy(PAIR, "_rebuild"), F.col("_rebuild") == own
+    rebuilt = with_indicators(_in_frames_of(rebuilds, is_added, rebuild), rebuild.orderBy("date"))
+    return with_price_volume_ratio(rebuilt.where(is_added))

@@ -123,9 +123,9 @@ def price_changes(bars: DataFrame) -> DataFrame:
     return _along_stored_bars(bars, with_price_change)
 
 
-def daily_indicators(bars: DataFrame) -> DataFrame:
-    """Every daily bar's moving averages, volatility, RSI and price/volume ratio."""
-    rows = with_price_volume_ratio(_along_stored_bars(bars, with_indicators, VOLUME))
+def daily_indicators(bars: DataFrame, *carried: str) -> DataFrame:
+    """Every daily bar's moving averages, volatility, RSI, price/volume ratio and ``carried``."""
+    rows = with_price_volume_ratio(_along_stored_bars(bars, with_indicators, VOLUME, *carried))
     return rows.drop("prev_close", "change", "change_ratio", "gain", "loss")
 
 

@@ -1,10 +1,12 @@
 """Streams of landed responses: the hourly feed's health, its refresh, and the daily chain."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.forecasting.training import TARGET
 from wickline.functions.utc import EPOCH, instant
 from wickline.jobs.analytics import extend_indicators
 from wickline.jobs.daily import chain_summary
@@ -15,13 +17,23 @@ from wickline.jobs.scope import AllPairs, Scope, SomePairs
 from wickline.operators.audits import feed_health
 from wickline.operators.merge import PROVISIONAL
 from wickline.runtime import cached, run_together, scratch_tables, shuffle_tasks
-from wickline.schemas import PAIR, RESPONSE, RUN
+from wickline.schemas import BAR_KEY, CLOSE, END, PAIR, RESPONSE, RUN, VOLUME
 from wickline.sources.partitioning import by_day, by_pair
 from wickline.sources.responses import ARRIVAL, parse_responses
-from wickline.sources.table import no_rows
+from wickline.sources.table import Table, no_rows
 from wickline.streaming.base import StreamingJob
 from wickline.streaming.batches import MicroBatch
 
+# Every batch writes a file per bucket to each of a dozen tables, so small buckets are costly.
+_BUCKET_ROWS = 1_000_000
+
+
+def _bucket_count(bars: DataFrame) -> int:
+    """As many buckets as ``bars`` fill, from one per core up to one per shuffle task."""
+    spark = bars.sparkSession
+    filled = math.ceil(bars.count() / _BUCKET_ROWS)
+    return min(max(filled, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))
+
 
 class FeedHealth(StreamingJob):
     """Counts failed, empty and stale hourly polls per exchange and hour as they land.
@@ -90,31 +102,39 @@ class DailyRefresh(StreamingJob):
         self.stored_bars = stored_bars
         origin = {name: F.lit(None).cast(RESPONSE[name].dataType) for name in ARRIVAL}
         labelled = stored_bars.withColumns({**origin, "batch": F.lit("stored")})
-        self.bars = self.table("daily_bars", by_pair(shuffle_tasks(spark)))
+        resumes = Table(spark, f"{output}/daily_bars").exists()
+        layout = None if resumes else by_pair(_bucket_count(stored_bars))
+        self.bars = self.table("daily_bars", layout)
         self.bars.create_if_absent(labelled)
 
     def apply(self, batch: MicroBatch) -> None:
         label = f"{batch.stream_id} batch {batch.number}"
         load_history(batch.rows, self.bars, batch=label)
         is_new = F.col("batch") == label
+        turn = F.struct(*[F.when(is_new, F.col(name)).alias(name) for name in ARRIVAL])
         if batch.number == 0:
-            self._rebuild(AllPairs(self.bars.partitioning()), is_new)
+            scope = AllPairs(self.bars.partitioning())
+            self._rebuild(self._runs(scope, turn), scope)
             return
         gained = self.bars.read(self.bars.partitions_of(batch.rows)).where(is_new)
         with scratch_tables(self.spark) as store:
             scope = SomePairs.of(store(gained.select(PAIR).distinct(), "pairs"), self.bars)
             if scope.partitions:
-                self._rebuild(scope, is_new)
-
-    def _rebuild(self, scope: Scope, is_new: Column) -> None:
-        bars = scope.read(self.bars).withColumn(RUN, F.coalesce("fetched_at", instant(EPOCH)))
-        turn = F.struct(*[F.when(is_new, F.col(name)).alias(name) for name in ARRIVAL])
-        with cached(bars, eager=True):
-            run_together(
-                self.spark,
-                lambda: extend_indicators(bars, turn, self.output, scope),
-                lambda: build_forecasts(bars, self.output, scope=scope),
-            )
+                with cached(self._runs(scope, F.when(is_new, turn)), eager=True) as bars:
+                    self._rebuild(bars, scope)
+
+    def _runs(self, scope: Scope, turn: Column) -> DataFrame:
+        """What the builds need of the bars in ``scope``, with the time and turn of their runs."""
+        run = F.coalesce("fetched_at", instant(EPOCH)).alias(RUN)
+        values = (END, TARGET, CLOSE, VOLUME)
+        return scope.read(self.bars).select(*BAR_KEY, *values, run, turn.alias("turn"))
+
+    def _rebuild(self, bars: DataFrame, scope: Scope) -> None:
+        run_together(
+            self.spark,
+            lambda: extend_indicators(bars, F.col("turn"), self.output, scope),
+            lambda: build_forecasts(bars, self.output, scope=scope),
+        )
 
     def result(self) -> DataFrame:
         return chain_summary(self.bars, self.output, self.stored_bars)
