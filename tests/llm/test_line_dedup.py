@@ -4,9 +4,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_keeps_columns, documents, odd_documents, prose
 from tests.support import records, values
+from wickline.llm import line_dedup, passages
+from wickline.llm.documents import document_key
 from wickline.llm.line_dedup import ShortestRun, remove_repeated_runs
 
 
@@ -116,3 +119,41 @@ def test_odd_rows(spark):
     assert len(result) == docs.count()
     changed = [row for row in result if row["clean_text"] != row["text"]]
     assert values(changed, "doc_id", "clean_text") == [(5, ""), (5, ""), (6, "")]
+
+
+def test_a_repeated_long_line_is_compared_once_and_not_with_its_neighbours(spark):
+    text, tables = "\n".join(prose(6, number) for number in range(20)), {}
+
+    def store(rows, purpose):
+        tables[purpose] = rows
+        return rows
+
+    line_dedup._later_copies(documents(spark, [(1, text), (2, text)]), ShortestRun(), store)
+    assert tables["line-runs"].count() == 40
+
+
+def test_winnowing_passes_over_the_words_with_a_single_lambda(spark, capsys):
+    docs = spark.range(2).selectExpr("id AS doc_id", "repeat(concat(id, ' '), 60) AS text")
+    passages._stretches(docs.select(document_key().alias("document"), "text"), 50).explain()
+    assert capsys.readouterr().out.count("lambdafunction") == 1
+
+
+@pytest.mark.parametrize("count, length", [(1, 30_000), (16, 5), (17, 5)])
+def test_few_and_many_passages_are_cut_alike(spark, count, length):
+    rng = random.Random(count)
+    words = [f"é{number}" for number in range(2 * count * length)]
+    spaces = rng.choices([" ", " ", "\x0b", "\x0c\t", "\n", " \r\n", "\n \n  "], k=len(words))
+    text = " \n\t" + "".join(word + space for word, space in zip(words, spaces))
+    spans = [(start, start + length) for start in range(0, len(words), 2 * length)]
+    gone = {(word,) for start, end in spans for word in words[start:end]}
+    schema = "text string, spans array<struct<start:int,end:int>>"
+    rows = spark.createDataFrame([(text, spans)], schema)
+    counts = passages._words_kept_and_gone(rows.spans)
+    lines, skipped, word_by_word = rows.select(
+        passages.lines_without(rows.text, rows.spans),
+        passages._cut_by_skipping(rows.text, counts),
+        passages._cut_word_by_word(rows.text, counts),
+    ).first()
+    assert skipped == word_by_word
+    expected = [line.strip() and line for line in cut_passages(text, 1, gone)]
+    assert [line.strip() and line for line in lines] == expected

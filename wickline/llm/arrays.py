@@ -5,6 +5,8 @@ its whole array. To stay linear in the length of a text, bind arrays with ``let`
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +40,11 @@ def stripped(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def ends_in_space(text: Column) -> Column:
+    """Whether the last character is ASCII white space. Unlike trimming, this reads no other."""
+    return reduce(or_, [text.endswith(space) for space in WHITE_SPACE])
+
+
 def window_starts(items: Column, length: int) -> Column:
     """The zero-based positions at which ``length`` consecutive items begin."""
     last = F.size(items) - length

@@ -1,37 +1,59 @@
 """Telling the first occurrence of a piece of text from its later copies.
 
-A piece is a row of ``fingerprint`` and ``content``, two hashes that together identify it, and
-``place``, its document and span. It meets only the earliest piece that equals it.
+A piece is a row of ``fingerprint`` and ``content``, two hashes that together identify it, and the
+columns of ``PLACE``, its document's key and its span. It meets only the earliest piece that equals
+it. Pieces are many, and flat columns are cheaper to store, shuffle and sort than nested ones.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.documents import shuffle_join
+from wickline.llm import arrays
+from wickline.llm.documents import keyed_by_id
 from wickline.runtime import Store
 
+DOCUMENT = ("doc_id", "content_hash")
+PLACE = (*DOCUMENT, "start", "end")
+
 
 def _repeated(rows: DataFrame, keys: list[str], store: Store, *measures: Column) -> DataFrame:
-    """The keys that occur more than once. Stored, so that Spark may split a hot key in a join."""
+    """The keys that occur more than once. Stored, so that Spark may split a hot key in a join.
+
+    A join hashes each partition of these distinct, narrow rows, which spares sorting the pieces.
+    """
     counted = rows.groupBy(keys).agg(F.count("*").alias("copies"), *measures)
-    return store(counted.filter("copies > 1").drop("copies"), "repeated")
+    return store(counted.filter("copies > 1").drop("copies"), "repeated").hint("shuffle_hash")
 
 
-def sharing_fingerprint(rows: DataFrame, store: Store) -> DataFrame:
-    """The rows whose ``fingerprint`` another row has too."""
-    return shuffle_join(rows, _repeated(rows, ["fingerprint"], store), "fingerprint")
+def sharing(rows: DataFrame, key: str, store: Store) -> DataFrame:
+    """The rows whose value of ``key`` another row has too."""
+    return rows.join(_repeated(rows, [key], store), key)
 
 
 def mark_later(pieces: DataFrame, store: Store) -> DataFrame:
-    """``pieces`` with ``is_later``: whether an equal one has an earlier place."""
-    match = ["fingerprint", "content"]
-    earliest = _repeated(pieces, match, store, F.min("place").alias("earliest"))
-    is_later = F.coalesce(F.col("place") > F.col("earliest"), F.lit(False))
-    joined = shuffle_join(pieces, earliest, match, "left")
-    return joined.select(*match, "place", is_later.alias("is_later"))
+    """Each piece's fingerprint and place, and ``is_later``: whether an equal one is earlier."""
+    # Many pieces share a fingerprint, and a sort is fastest if its first key tells rows apart.
+    match, place = ["content", "fingerprint"], F.struct(*PLACE)
+    earliest = _repeated(pieces, match, store, F.min(place).alias("earliest"))
+    is_later = F.coalesce(place > F.col("earliest"), F.lit(False))
+    joined = pieces.join(earliest, match, "left")
+    return joined.select("fingerprint", *PLACE, is_later.alias("is_later"))
+
+
+def by_document(pieces: DataFrame, item: Column) -> DataFrame:
+    """Per ``document`` key, the distinct ``items`` of its pieces."""
+    key = keyed_by_id(F.col("content_hash")).alias("document")
+    return pieces.groupBy(*DOCUMENT).agg(F.collect_set(item).alias("items")).select(key, "items")
 
 
 def spans_by_document(pieces: DataFrame) -> DataFrame:
     """Per ``document`` key, the distinct ``spans`` of its pieces, in order."""
-    spans = F.sort_array(F.collect_set("place.span")).alias("spans")
-    return pieces.groupBy(F.col("place.document").alias("document")).agg(spans)
+
+    def unpacked(span: Column) -> Column:
+        start, end = F.shiftright(span, 32), span.bitwiseAND((1 << 32) - 1)
+        return arrays.span(start.cast("int"), end.cast("int"))
+
+    # Numbers are much cheaper to collect and sort than structs.
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    spans = F.transform(F.sort_array("items"), unpacked).alias("spans")
+    return by_document(pieces, packed).select("document", spans)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm import arrays
 from wickline.llm.arrays import let
-from wickline.llm.copies import mark_later, sharing_fingerprint, spans_by_document
+from wickline.llm.copies import DOCUMENT, mark_later, sharing, spans_by_document
 from wickline.llm.documents import document_key, shuffle_join, with_findings
 from wickline.llm.passages import later_passages, lines_without
 from wickline.runtime import Store, materialize, scratch_tables
@@ -45,72 +45,100 @@ class ShortestRun:
 
 def _hashed_lines(text: Column, enough: int) -> Column:
     """For each line that is not blank, two independent hashes and its words up to ``enough``."""
-    lines = F.filter(F.transform(arrays.lines_of(text), arrays.stripped), lambda line: line != "")
+    gap = f"[{arrays.WHITE_SPACE}]+"
+
+    def words(line: Column) -> Column:
+        is_long = line.rlike(f"^(?>{arrays.WORD}+{gap}){{{enough - 1}}}")
+        return F.when(is_long, enough).otherwise(F.size(F.split(line, gap)))
+
+    def bare(line: Column) -> Column:
+        may_be_padded = (line < "!") | arrays.ends_in_space(line)
+        return F.when(may_be_padded, arrays.stripped(line)).otherwise(line)
+
+    lines = F.array_remove(F.transform(arrays.lines_of(text), bare), "")
     return F.transform(
         lines,
         lambda line: F.struct(
             F.xxhash64(line).alias("hash"),
             F.xxhash64(F.lit("check"), line).alias("check"),
-            F.size(F.split(line, f"[{arrays.WHITE_SPACE}]+", enough)).alias("words"),
+            words(line).alias("words"),
         ),
     )
 
 
 def _winnow(lines: Column, shortest: ShortestRun) -> Column:
-    """The fingerprints of hashed lines. A window is the shortest run from a line that counts."""
-    reach = shortest.lines - 1
+    """The positions of fingerprints. A window is the shortest run from a line that counts."""
 
-    def smallest_in_window(start: Column) -> Column:
+    def smallest_in_window(first: Column, start: Column) -> Column:
         run = arrays.window_at(lines, start, shortest.lines)
         ranks = [
             F.struct(line["hash"].alias("hash"), (start + offset).alias("position"))
             for offset, line in enumerate(run)
         ]
-        minima = [
-            F.when(shortest.is_met_by(run[:length]), F.array_min(F.array(*ranks[:length])))
-            for length in range(1, shortest.lines + 1)
-        ]
-        return F.coalesce(*minima)["position"]
+        chosen = F.when(shortest.is_met_by([first]), start)
+        for length in range(2, shortest.lines + 1):
+            smallest = F.array_min(F.array(*ranks[:length]))
+            chosen = chosen.when(shortest.is_met_by(run[:length]), smallest["position"])
+        return chosen
 
-    def fingerprint(position: Column) -> Column:
-        around = arrays.window_at(lines, position - reach, 2 * reach + 1)
-        return F.struct(
+    return F.array_compact(F.array_distinct(F.transform(lines, smallest_in_window)))
+
+
+def _fingerprints(docs: DataFrame, shortest: ShortestRun) -> DataFrame:
+    """Every ``fingerprint`` with its document, its ``position`` and the lines ``around`` it.
+
+    No extension holds two lines that each count alone, so that side of such a pair is left null.
+    """
+    lines, position, reach = F.col("lines"), F.col("position"), shortest.lines - 1
+
+    def neighbours(side: int) -> list[Column]:
+        pair = [shortest.is_met_by([F.get(lines, at)]) for at in (position, position + side)]
+        others = [F.get(lines, position + side * (passed + 1)) for passed in range(reach)]
+        return [F.when(~(pair[0] & pair[1]), line.dropFields("hash")) for line in others]
+
+    around = [*reversed(neighbours(-1)), lines[position].dropFields("hash"), *neighbours(1)]
+    hashed = _hashed_lines(F.col("text"), shortest.words)
+    return (
+        docs.select(document_key().alias("document"), hashed.alias("lines"))
+        .withColumn("chosen", _winnow(lines, shortest))
+        .select("document", "lines", F.explode_outer("chosen").alias("position"))
+        .filter(position.isNotNull())
+        .select(
+            "document.*",
             lines[position]["hash"].alias("fingerprint"),
-            position.alias("position"),
-            F.array(*(line.dropFields("hash") for line in around)).alias("around"),
+            position,
+            F.array(*around).alias("around"),
         )
-
-    chosen = F.transform(arrays.window_starts(lines, 1), smallest_in_window)
-    return F.transform(F.array_compact(F.array_distinct(chosen)), fingerprint)
+    )
 
 
 def _extensions(positions: DataFrame, shortest: ShortestRun) -> DataFrame:
-    """Every run that counts, has at most a full window of lines, and holds a fingerprint."""
+    """Every run that counts, has at most a full window of lines, and holds a fingerprint.
+
+    A run that counts without its first line and also without its last is left out: wherever it is a
+    later copy, so are those two shorter runs, and they cover it.
+    """
     reach = shortest.lines - 1
 
     def extension(up: int, down: int) -> Column:
         run = [F.col("around")[reach + offset] for offset in range(-up, down + 1)]
         content = F.xxhash64(*(line["check"] for line in run))
         span = arrays.span(F.col("position") - up, F.col("position") + down + 1)
-        return F.when(
-            shortest.is_met_by(run), F.struct(content.alias("content"), span.alias("span"))
-        )
+        is_needed = shortest.is_met_by(run)
+        if len(run) > 1:
+            is_needed &= ~(shortest.is_met_by(run[1:]) & shortest.is_met_by(run[:-1]))
+        return F.when(is_needed, F.struct(content.alias("content"), span.alias("span")))
 
     both_ways = [extension(up, down) for up in range(reach + 1) for down in range(reach + 1 - up)]
-    extended = positions.select("document", "fingerprint", F.inline(F.array(*both_ways)))
-    return extended.filter(F.col("span").isNotNull()).select(
-        "fingerprint", "content", F.struct("document", "span").alias("place")
-    )
+    extended = positions.select(*DOCUMENT, "fingerprint", F.inline(F.array(*both_ways)))
+    needed = extended.filter(F.col("span").isNotNull())
+    return needed.select("fingerprint", "content", *DOCUMENT, "span.*")
 
 
 def _later_copies(docs: DataFrame, shortest: ShortestRun, store: Store) -> DataFrame:
     """Per ``document`` key, the ``positions`` among its non-blank lines that are to go."""
-    hashed = _hashed_lines(F.col("text"), shortest.words)
-    winnowed = let(hashed, lambda lines: _winnow(lines, shortest))
-    positions = store(
-        docs.select(document_key().alias("document"), F.inline(winnowed)), "line-fingerprints"
-    )
-    runs = store(_extensions(sharing_fingerprint(positions, store), shortest), "line-runs")
+    positions = store(_fingerprints(docs, shortest), "line-fingerprints")
+    runs = store(_extensions(sharing(positions, "fingerprint", store), shortest), "line-runs")
     later = spans_by_document(mark_later(runs, store).filter("is_later"))
     return later.select("document", arrays.covered_positions(F.col("spans")).alias("positions"))
 
@@ -124,11 +152,15 @@ def _without_copies(text: Column, found: Column) -> Column:
         return F.filter(arrays.window_starts(lines, 1), lambda at: lines[at].rlike(arrays.WORD))
 
     def removed_from(lines: Column) -> Column:
+        def copied(numbers: Column) -> Column:
+            return F.transform(positions, lambda at: numbers[at])
+
         def copied_or_emptied(numbers: Column) -> Column:
-            copied = F.transform(positions, lambda at: numbers[at])
-            return F.sort_array(F.array_union(copied, F.array_except(numbers, worded(lines))))
+            emptied = F.array_except(numbers, worded(lines))
+            return F.sort_array(F.array_union(copied(numbers), emptied))
 
-        return let(let(arrays.lines_of(text), worded), copied_or_emptied)
+        emptying = let(let(arrays.lines_of(text), worded), copied_or_emptied)
+        return F.when(passages.isNull(), let(worded(lines), copied)).otherwise(emptying)
 
     def result(lines: Column, removed: Column) -> Column:
         numbers = F.array_except(arrays.window_starts(lines, 1), removed)

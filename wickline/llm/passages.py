@@ -8,94 +8,104 @@
    word at which a copy begins or ends.
 """
 
-from math import isqrt
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm import arrays
 from wickline.llm.arrays import let
-from wickline.llm.copies import mark_later, sharing_fingerprint, spans_by_document
-from wickline.llm.documents import document_key, shuffle_join
+from wickline.llm.copies import by_document, mark_later, sharing, spans_by_document
+from wickline.llm.documents import document_key
 from wickline.runtime import Store, scratch_tables
 
-_POSITION_BITS = (1 << 31) - 1
-_SPACES = r"[\x20\x09-\x0D]*"
+# A window chooses its anchor among at most this many words, each of which takes a comparison.
+_MOST_CHOICES = 36
+# Skipping to a passage copies the rest of the text, so texts with more are cut word by word.
+_FEW_PASSAGES = 16
+# In Java's patterns, the class of spaces is exactly ``arrays.WHITE_SPACE``.
+_INDENT = r"^\s*"
+_SPACED_WORD = r"\S++\s*+"
 
 
 def _word_hashes(text: Column) -> Column:
-    return F.transform(arrays.words_of(text), lambda word: F.xxhash64(word))
+    """A hash per word. Splitting at a plain space is much cheaper than matching a pattern."""
+    unusual = reduce(or_, [text.contains(it) for it in arrays.WHITE_SPACE if it not in " \n"])
+    spaced = F.when(unusual, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(
+        F.replace(text, F.lit("\n"), F.lit(" "))
+    )
+    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def _hash_of_words(start: Column, length: Column | int) -> Column:
     return F.xxhash64(F.slice("hashes", start + 1, length))
 
 
-def _place(start: Column, end: Column) -> Column:
-    return F.struct("document", arrays.span(start, end).alias("span")).alias("place")
-
-
-def _winnow(hashes: Column, window: int, step: int) -> Column:
-    """The stretches of a text. A window's ``anchor`` is the least of its first step² hashes.
-
-    A position rides in the low bits of its hash, so that of equal hashes the leftmost wins.
-    """
+def _is_outranked(offset: int) -> Column:
+    """Whether the word ``offset`` from the ``anchor`` wins: the least hash, then the leftmost."""
+    other, own = F.get("hashes", F.col("anchor") + offset), F.col("rank")
+    return other <= own if offset < 0 else other < own
 
-    def minima(ranks: Column, length: int, stride: int) -> Column:
-        def least(start: Column) -> Column:
-            others = [ranks[start + stride * number] for number in range(1, step)]
-            return F.least(ranks[start], *others) if others else ranks[start]
 
-        return F.transform(arrays.window_starts(hashes, length), least)
+def _lead(side: int, most: int) -> Column:
+    """How many words in a row on one ``side`` of the anchor, up to ``most``, do not outrank it."""
+    lead = F.when(F.lit(False), 0)
+    for beaten in range(most):
+        lead = lead.when(_is_outranked(side * (beaten + 1)), beaten)
+    return lead.otherwise(most)
 
-    def stretches(chosen: Column) -> Column:
-        def stretch(start: Column, following: Column) -> Column:
-            anchor = chosen[start].bitwiseAND(_POSITION_BITS).cast("int")
-            end = F.coalesce(following, F.size(chosen)) + (window - 1)
-            return F.struct(anchor.alias("anchor"), start.alias("start"), end.alias("end"))
 
-        starts = arrays.window_starts(chosen, 1)
-        changes = F.filter(starts, lambda at: ~F.get(chosen, at - 1).eqNullSafe(chosen[at]))
-        return let(changes, lambda at: F.transform(at, lambda it, i: stretch(it, F.get(at, i + 1))))
+def _stretches(texts: DataFrame, window: int) -> DataFrame:
+    """One piece per stretch. The words of its fingerprint lie inside each of its windows.
 
-    ranks = F.transform(hashes, lambda it, at: it.bitwiseAND(~_POSITION_BITS).bitwiseOR(at))
-    nearby = let(ranks, lambda ranks: minima(ranks, step, 1))
-    return let(let(nearby, lambda ranks: minima(ranks, window, step)), stretches)
+    A window's anchor is the least of its first hashes. Instead of searching every window, each word
+    looks for the nearest lesser one on both sides, which takes a few comparisons on average. It is
+    the anchor of the windows whose choices fit between those two.
+    """
+    choices = min(max(window * 3 // 4, 1), _MOST_CHOICES)
+    anchor, start, end, reach = F.col("anchor"), F.col("start"), F.col("end"), choices - 1
 
+    def leads_halfway(side: int) -> Column:
+        nearest = [~_is_outranked(side * (beaten + 1)) for beaten in range(choices // 2)]
+        return reduce(and_, nearest, F.lit(True))
 
-def _stretches(texts: DataFrame, window: int) -> DataFrame:
-    """One piece per stretch. The words of its fingerprint lie inside each of its windows."""
-    step = max(isqrt(window * 3 // 4), 1)
-    start, end = F.col("start"), F.col("end")
-    # The outer generator keeps Spark from winnowing once more to filter out empty arrays.
+    first = F.greatest(anchor - _lead(-1, reach), F.lit(0))
+    last = F.least(anchor + _lead(1, reach) + (window - reach), F.size("hashes"))
+    # Generators keep Spark from computing their input once more for a filter. They also part the
+    # generated code into methods that are short enough to be compiled.
     return (
         texts.select("document", _word_hashes(F.col("text")).alias("hashes"))
-        .withColumn("stretches", _winnow(F.col("hashes"), window, step))
-        .select("document", "hashes", F.inline_outer("stretches"))
-        .filter(start.isNotNull())
+        .select("document", "hashes", F.posexplode_outer("hashes").alias("anchor", "rank"))
+        .filter(leads_halfway(-1) | leads_halfway(1))
+        .withColumn("start", F.explode(F.array(first)))
+        .withColumn("end", F.explode(F.array(last)))
+        .filter(end - start >= window)
         .select(
-            _hash_of_words(F.col("anchor"), window - step * step + 1).alias("fingerprint"),
+            _hash_of_words(anchor, window - reach).alias("fingerprint"),
             _hash_of_words(start, end - start).alias("content"),
-            _place(start, end),
+            "document.*",
+            start,
+            end,
         )
     )
 
 
 def _windows(texts: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     """One piece for each window of ``stretches``."""
-    wanted = stretches.groupBy(F.col("place.document").alias("document")).agg(
-        F.collect_set(F.struct("fingerprint", "place.span")).alias("stretches")
-    )
-    start = F.col("start")
+    start, wanted = F.col("start"), by_document(stretches, F.struct("fingerprint", "start", "end"))
     return (
-        shuffle_join(texts, wanted, "document")
-        .select("document", "stretches", _word_hashes(F.col("text")).alias("hashes"))
-        .select("document", "hashes", F.inline("stretches"))
-        .withColumn("start", F.explode(F.sequence("span.start", F.col("span.end") - window)))
+        texts.join(wanted.hint("shuffle_hash"), "document")
+        .select("document", "items", _word_hashes(F.col("text")).alias("hashes"))
+        .select("document", "hashes", F.inline("items"))
+        .withColumn("start", F.explode(F.sequence(start, F.col("end") - window)))
         .select(
             "fingerprint",
             _hash_of_words(start, window).alias("content"),
-            _place(start, start + window),
+            "document.*",
+            start,
+            (start + window).alias("end"),
         )
     )
 
@@ -116,35 +126,84 @@ def later_passages(docs: DataFrame, window: int, store: Store) -> DataFrame:
     texts = docs.select(document_key().alias("document"), "text")
     with scratch_tables(docs.sparkSession) as briefly:
         stretches = briefly(_stretches(texts, window), "stretches")
-        shared = briefly(sharing_fingerprint(stretches, briefly), "shared-stretches")
+        shared = briefly(sharing(stretches, "fingerprint", briefly), "shared-stretches")
         marked = store(mark_later(shared, briefly), "marked-stretches")
-    unsettled = sharing_fingerprint(marked.filter("NOT is_later"), store)
-    windows = store(_windows(texts, unsettled, window), "windows")
-    later = spans_by_document(marked.unionByName(mark_later(windows, store)).filter("is_later"))
+    with scratch_tables(docs.sparkSession) as briefly:
+        unsettled = sharing(marked.filter("NOT is_later"), "fingerprint", briefly)
+        windows = briefly(_windows(texts, unsettled, window), "windows")
+        shared = store(sharing(windows, "content", briefly), "shared-windows")
+    later = spans_by_document(marked.unionByName(mark_later(shared, store)).filter("is_later"))
     return later.select("document", _merged(F.col("spans")).alias("passages"))
 
 
-def lines_without(text: Column, passages: Column) -> Column:
-    """Every line of a text, less its words in ``passages`` and the white space after each.
+def _words_kept_and_gone(passages: Column) -> Column:
+    """For each passage, how many words are ``kept`` since the one before, and ``gone`` in it."""
 
-    A line that keeps a word also keeps the white space at its own two ends.
-    """
-
-    def flags(span: Column, i: Column) -> Column:
+    def counts(span: Column, i: Column) -> Column:
         kept = span["start"] - F.coalesce(F.get(passages, i - 1)["end"], F.lit(0))
-        gone = span["end"] - span["start"]
+        return F.struct(kept.alias("kept"), (span["end"] - span["start"]).alias("gone"))
+
+    return F.transform(passages, counts)
+
+
+def _cut_word_by_word(text: Column, counts: Column) -> Column:
+    """The text in which a word that is gone leaves only the white space from a line break on."""
+
+    def flags(count: Column) -> Column:
+        kept, gone = count["kept"], count["gone"]
         return F.concat(F.array_repeat(F.lit(False), kept), F.array_repeat(F.lit(True), gone))
 
     def rest(word: Column, is_gone: Column) -> Column:
         line_breaks = F.when(word.contains("\n"), F.substr(word, F.instr(word, "\n")))
         return F.when(is_gone, line_breaks).otherwise(word)
 
+    words = arrays.words_of(text, _SPACED_WORD)
+    left = F.zip_with(words, F.flatten(F.transform(counts, flags)), rest)
+    return F.concat_ws("", F.regexp_extract(text, _INDENT, 0), left)
+
+
+def _cut_by_skipping(text: Column, counts: Column) -> Column:
+    """Like ``_cut_word_by_word``, with one match for all the words that stay or go together."""
+
+    def state(done: Column, rest: Column) -> Column:
+        return F.struct(done.alias("done"), rest.alias("rest"))
+
+    def line_breaks(gone: Column) -> Column:
+        indents = F.transform(F.split(gone, "\n"), lambda line: F.regexp_extract(line, _INDENT, 0))
+        return F.concat_ws("\n", indents)
+
+    def skip(at: Column, pattern: Column, *, keep: bool) -> Column:
+        def after(match: Column) -> Column:
+            rest = F.substr(at["rest"].cast("binary"), F.octet_length(match) + 1).cast("string")
+            return state(F.concat(at["done"], match if keep else line_breaks(match)), rest)
+
+        return let(F.regexp_extract_all(at["rest"], pattern, 0)[0], after)
+
+    def words(count: Column) -> Column:
+        return F.concat(F.lit(f"^(?:{_SPACED_WORD}){{"), count.cast("string"), F.lit("}+"))
+
+    def skip_passage(at: Column, count: Column) -> Column:
+        before = skip(at, words(count["kept"]), keep=True)
+        return let(before, lambda it: skip(it, words(count["gone"]), keep=False))
+
+    whole = state(F.lit(""), F.make_valid_utf8(text))
+    first_word = let(whole, lambda it: skip(it, F.lit(_INDENT), keep=True))
+    return F.aggregate(counts, first_word, skip_passage, lambda it: F.concat(it.done, it.rest))
+
+
+def lines_without(text: Column, passages: Column) -> Column:
+    """Every line of a text, less its words in ``passages`` and the white space after each.
+
+    A line that keeps a word also keeps the white space at its own two ends.
+    """
+
     def with_ending(line: Column, cut: Column) -> Column:
         spaces = F.lit(arrays.WHITE_SPACE)
         ending = F.substr(line, F.length(F.rtrim(line, spaces)) + 1)
+        ending = F.when(arrays.ends_in_space(line), ending).otherwise("")
         return F.when(line == cut, line).otherwise(F.concat(F.rtrim(cut, spaces), ending))
 
-    words = arrays.words_of(text, arrays.WORD + _SPACES)
-    left = F.zip_with(words, F.flatten(F.transform(passages, flags)), rest)
-    cut = F.concat_ws("", F.regexp_extract(text, f"^{_SPACES}", 0), left)
+    counts = _words_kept_and_gone(passages)
+    cut = F.when(F.size(passages) <= _FEW_PASSAGES, _cut_by_skipping(text, counts))
+    cut = cut.otherwise(_cut_word_by_word(text, counts))
     return F.zip_with(arrays.lines_of(text), arrays.lines_of(cut), with_ending)
